@@ -1,6 +1,8 @@
 """Comparing a Spark result with DuckDB's, as bags of rows."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -43,6 +45,13 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             )
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _types(table: pa.Table) -> dict[str, pa.DataType]:
     return {field.name: field.type for field in table.schema}
 

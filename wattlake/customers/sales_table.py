@@ -41,7 +41,7 @@ class SalesTable:
     def refresh(self, transactions: DataFrame, customers: DataFrame, day: date) -> None:
         """Store the pairs that one day's loads add. Only that day's partition is written."""
         pairs = pairs_completed_at(transactions, customers, "load_date", day)
-        self._table.publish(_dated(pairs), layout=None)
+        self._table.publish(_dated(pairs), single_date=True)
 
     def read(self) -> DataFrame:
         return self._table.read(schema=StructType.fromDDL(SCHEMA))

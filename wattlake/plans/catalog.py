@@ -1,10 +1,11 @@
 """Registering the staged zone as tables that SQL can name."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -14,6 +15,7 @@ from wattlake.operators.frames import union_all
 from wattlake.plans.staging import staged_table
 from wattlake.session import run_concurrently
 from wattlake.sources import storage
+from wattlake.sources.dated_table import DatedTable
 from wattlake.sources.lake import Lake
 from wattlake.sources.tables import literal_frame
 
@@ -39,26 +41,27 @@ def register_tables(
 
     The database and its tables are created if absent and point at the staged folders. Columns
     come from the files: new ones are added and read as null in older loads, none is dropped,
-    and a changed type is an error. `changed_dates` limits that inspection to some loads of an
-    existing table. `declare_documented` also registers the documented tables and columns that
-    no file has yet, so that the standard reports always resolve.
+    and a changed type is an error. With `changed_dates`, only those loads and the new ones are
+    inspected. `declare_documented` also registers the documented tables and columns that no
+    file has yet, so that the standard reports always resolve.
     """
     home = storage.qualified(spark, lake.path("catalog", _identifier(database)))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(home)}")
 
     def register(entity: str) -> list[date]:
-        name, files = f"{database}.{_identifier(entity)}", staged_table(spark, lake, entity)
-        loads, exists = files.dates(), spark.catalog.tableExists(name)
-        only = set(loads) & set(changed_dates) if exists and changed_dates is not None else None
-        fields = list(files.read(only).schema) if (loads if only is None else only) else []
+        table, files = f"{database}.{_identifier(entity)}", staged_table(spark, lake, entity)
+        loads, exists = set(files.dates()), spark.catalog.tableExists(table)
+        added = loads.difference(registered_loads(spark, table) if exists else ())
+        inspected = loads if changed_dates is None else added | loads.intersection(changed_dates)
+        fields = _staged_fields(files, inspected)
         if declare_documented and entity in DOCUMENTED_COLUMNS:
             found = {field.name for field in fields}
             fields += [field for field in staged_schema(entity) if field.name not in found]
-        if not (exists or fields):
-            return []
-        location = storage.qualified(spark, files.path)
-        (_extend_table if exists else _create_table)(spark, name, fields, location)
-        return _add_partitions(spark, name, loads)
+        if exists or fields:
+            location = storage.qualified(spark, files.path)
+            (_extend_table if exists else _create_table)(spark, table, fields, location)
+            _add_partitions(spark, table, sorted(added))
+        return sorted(added)
 
     return dict(zip(entities, run_concurrently(spark, register, entities)))
 
@@ -120,6 +123,15 @@ def _columns_of(spark: SparkSession, schemas: dict[str, StructType]) -> DataFram
     return literal_frame(spark, rows, COLUMNS_SCHEMA)
 
 
+def _staged_fields(files: DatedTable, loads: Collection[date]) -> list[StructField]:
+    try:
+        return list(files.read(loads).schema) if loads else []
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise CatalogConflict(f"The loads in {files.path} disagree on a column's type.") from error
+
+
 def _create_table(
     spark: SparkSession, table: str, fields: Sequence[StructField], location: str
 ) -> None:
@@ -147,14 +159,12 @@ def _extend_table(
         spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({_column_list(added)})")
 
 
-def _add_partitions(spark: SparkSession, table: str, loads: Sequence[date]) -> list[date]:
-    added = sorted(set(loads) - set(registered_loads(spark, table)))
-    if added:
-        partitions = " ".join(f"PARTITION (load_date = '{day}')" for day in added)
+def _add_partitions(spark: SparkSession, table: str, loads: Sequence[date]) -> None:
+    if loads:
+        partitions = " ".join(f"PARTITION (load_date = '{day}')" for day in loads)
         spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
     # Also drops the session's cached file lists of loads that were replaced.
     spark.catalog.refreshTable(table)
-    return added
 
 
 def _column_list(fields: Sequence[StructField]) -> str:

@@ -1,19 +1,18 @@
 """The lake's jobs over a folder of tables. Those that write do so in a scratch lake."""
 
 from collections.abc import Sequence
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.entities import ALL_COLUMNS, CUSTOMERS, ENTITIES, TRANSACTIONS
+from wattlake.entities import ALL_COLUMNS, CUSTOMERS, TRANSACTIONS
 from wattlake.functions.rules import BASE_RULES
 from wattlake.operators.frames import stack
 from wattlake.plans import catalog, evolution, ingest, maintenance, reports, runbook, statements
+from wattlake.plans.scratch_lakes import cataloged_lake, new_database, staged_lake
 from wattlake.plans.staging import read_staged, stage_tables
 from wattlake.sources import exports
 from wattlake.sources.dated_table import date_span
-from wattlake.sources.lake import Lake
 from wattlake.sources.results import read_result, save_result
 from wattlake.sources.scratch import scratch_lake
 from wattlake.sources.tables import Tables
@@ -39,27 +38,6 @@ REPORT_BATCH_SQL = (
 )
 
 
-def new_database() -> str:
-    """A database name that no other run uses."""
-    return f"wattlake_{uuid4().hex}"
-
-
-def staged_lake(spark: SparkSession, data_dir: str, entities: Sequence[str] = ENTITIES) -> Lake:
-    """A scratch lake in which the folder's raw tables are staged."""
-    lake = scratch_lake(spark)
-    stage_tables(spark, lake, Tables(spark, data_dir).raw_entities(entities))
-    return lake
-
-
-def cataloged_lake(
-    spark: SparkSession, data_dir: str, entities: Sequence[str] = ENTITIES
-) -> tuple[Lake, str]:
-    """A staged scratch lake, and the database in which it is registered."""
-    lake, database = staged_lake(spark, data_dir, entities), new_database()
-    catalog.register_tables(spark, lake, database, entities=entities, declare_documented=True)
-    return lake, database
-
-
 def ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the export files in the raw zone by entity and day, and report on each file."""
     files = Tables(spark, data_dir).export_files
@@ -133,7 +111,7 @@ def run_report_batch(
 ) -> DataFrame:
     """Run and save a list of SQL reports, carrying on past any that fails."""
     lake, database = cataloged_lake(spark, data_dir, [CUSTOMERS, TRANSACTIONS])
-    return statements.run_batch(spark, lake, database, batch)
+    return statements.run_batch(spark, lake, database, batch).drop("folder")
 
 
 def run_sql_as_text(

@@ -60,25 +60,22 @@ def stage_loads(
     entities: Sequence[str] = ENTITIES,
     rules: Rules = STAGING_RULES,
     multiline: bool = False,
-    layout: FileLayout | None = None,
+    layout: FileLayout = SIZED_FILES,
 ) -> list[StagingReport]:
     """Stage the given raw loads, or all of them. Each replaces its day and no other.
 
     A day is staged with the columns that its files have. Malformed lines replace that day's
-    quarantine. See `read_raw_loads` for `multiline`. Without a `layout`, files are sized by
-    volume.
+    quarantine. See `read_raw_loads` for `multiline`.
     """
 
     def stage(entity: str) -> StagingReport:
         loads = read_raw_loads(spark, lake, entity, load_dates, multiline=multiline)
         _quarantine(spark, lake, entity, loads)
-        row_count = 0
+        table, row_count = staged_table(spark, lake, entity), 0
         for batch in loads.batches:
             counted = Observation()
             rows = standardize(batch.rows, rules).observe(counted, F.count("*").alias("rows"))
-            # The scan of a single day is cut into even tasks already and needs no shuffle.
-            default_layout = SIZED_FILES if len(batch.dates) > 1 else None
-            staged_table(spark, lake, entity).publish(rows, layout or default_layout)
+            table.publish(rows, layout, single_date=len(batch.dates) == 1)
             row_count += counted.get["rows"]
         published = sorted(day for batch in loads.batches for day in batch.dates)
         empty = sorted(set(loads.dates) - set(published))

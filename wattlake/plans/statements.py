@@ -15,7 +15,10 @@ from wattlake.sources.lake import Lake
 from wattlake.sources.results import save_result
 from wattlake.sources.tables import literal_frame
 
-OUTCOME_SCHEMA = "statement_no int, status string, column_count int, row_count bigint, error string"
+OUTCOME_SCHEMA = (
+    "statement_no int, status string, column_count int, row_count bigint, error string, "
+    "folder string"
+)
 
 
 def run_statement(
@@ -53,11 +56,11 @@ def run_batch(
         try:
             result = run_statement(spark, database, statement)
             width = len(result.columns)
-            rows = save_result(result, lake, f"statement_{number}").row_count if width else 0
-            outcomes.append((number, "succeeded", width, rows, None))
+            folder, rows = save_result(result, lake, f"statement_{number}") if width else (None, 0)
+            outcomes.append((number, "succeeded", width, rows, None, folder))
         except (PySparkException, Py4JJavaError) as error:
             cause = error.java_exception.toString() if isinstance(error, Py4JJavaError) else error
-            outcomes.append((number, "failed", 0, 0, str(cause).strip().partition("\n")[0]))
+            outcomes.append((number, "failed", 0, 0, str(cause).strip().partition("\n")[0], None))
     return literal_frame(spark, outcomes, OUTCOME_SCHEMA)
 
 

@@ -9,12 +9,8 @@ from wattlake.operators.frames import stack, union_all
 from wattlake.operators.standardize import standardize
 from wattlake.operators.transactions import is_sale, with_amount
 from wattlake.plans import catalog, ingest, maintenance, reports, statements
-from wattlake.plans.queries import (
-    COUNTERPARTY_ACTIVITY_SQL,
-    cataloged_lake,
-    new_database,
-    staged_lake,
-)
+from wattlake.plans.queries import COUNTERPARTY_ACTIVITY_SQL
+from wattlake.plans.scratch_lakes import cataloged_lake, new_database, staged_lake
 from wattlake.plans.staging import read_staged, stage_tables
 from wattlake.sources.dated_table import date_span
 from wattlake.sources.exports import is_top_level_csv, route_exports

@@ -1,9 +1,6 @@
 """Headed UTF-8 CSV with RFC 4180 quoting, through Spark's own reader and writer."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, DataFrameWriter
 
 # Left to its defaults, Spark escapes quotes with backslashes and trims the values it writes.
 DIALECT = {
@@ -16,28 +13,7 @@ DIALECT = {
 }
 
 
-def read_csv(
-    spark: SparkSession,
-    paths: str | Sequence[str],
-    schema: StructType | None = None,
-    *,
-    multiline: bool = False,
-    base_path: str | None = None,
-) -> DataFrame:
-    """Read files that share one header. Without `schema`, every column is text.
-
-    A differing header or a malformed line is an error, never a shifted column. `multiline`
-    allows line breaks inside quoted values; each file is then read by one task.
-    """
-    reader = spark.read.options(**DIALECT, enforceSchema=False, mode="FAILFAST")
-    if base_path:
-        reader = reader.option("basePath", base_path)
-    if schema:
-        reader = reader.schema(schema)
-    return reader.csv(paths if isinstance(paths, str) else list(paths), multiLine=multiline)
-
-
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer whose files `read_csv` reads back unchanged, but for empty text becoming null."""
+    """A writer whose files read back unchanged, but for empty text becoming null."""
     # A lone null would be an empty line, which readers skip, so a single column is quoted.
     return rows.write.format("csv").options(**DIALECT, quoteAll=len(rows.columns) == 1)

@@ -99,18 +99,18 @@ class DatedTable:
         by_file = scan.groupBy(self.column, "_metadata.file_path", "_metadata.file_size")
         return by_file.agg(F.count("*").alias("row_count"))
 
-    def publish(self, rows: DataFrame, layout: FileLayout | None = SIZED_FILES) -> None:
+    def publish(
+        self, rows: DataFrame, layout: FileLayout = SIZED_FILES, *, single_date: bool = False
+    ) -> None:
         """Replace each date that occurs in `rows`, and leave all other dates alone.
 
         Spark writes to a hidden folder and swaps the dates in once every task has finished.
-        With `layout=None`, rows are written from the tasks that hold them, without a shuffle.
+        Rows of a `single_date` need no shuffle, unless the layout fixes the number of files.
         """
-        placed = layout.distribute(rows, self.column) if layout else rows
+        in_place = single_date and layout.files is None
+        placed = rows if in_place else layout.distribute(rows, self.column)
         placed.write.option("partitionOverwriteMode", "dynamic").parquet(
-            self.path,
-            mode="overwrite",
-            partitionBy=self.column,
-            compression=(layout or SIZED_FILES).compression,
+            self.path, mode="overwrite", partitionBy=self.column, compression=layout.compression
         )
 
     def replace(self, rows: DataFrame, dates: Iterable[date]) -> None:
@@ -125,6 +125,5 @@ class DatedTable:
 
     def _paths(self, dates: Iterable[date] | None) -> list[str]:
         folders = dated_folders(self.spark, self.path, self.column)
-        if dates is None:
-            return [self.path] if folders else []
-        return [folders[day] for day in sorted(folders.keys() & set(dates))]
+        wanted = sorted(folders if dates is None else folders.keys() & set(dates))
+        return [self.path] if 0 < len(wanted) == len(folders) else [folders[day] for day in wanted]

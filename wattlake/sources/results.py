@@ -1,7 +1,7 @@
 """Query results kept as CSV in the lake."""
 
-from dataclasses import dataclass
 from datetime import UTC, datetime
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -10,15 +10,14 @@ from pyspark.sql.types import StructType
 
 from wattlake.operators.frames import map_columns
 from wattlake.sources import storage
-from wattlake.sources.csv_files import csv_writer, read_csv
+from wattlake.sources.csv_files import DIALECT, csv_writer
 from wattlake.sources.lake import Lake
 
 # Values may hold line breaks, so a result file cannot be split when read. This bounds its size.
 ROWS_PER_FILE = 2_000_000
 
 
-@dataclass(frozen=True)
-class SavedResult:
+class SavedResult(NamedTuple):
     folder: str
     row_count: int
 
@@ -34,6 +33,10 @@ def save_result(result: DataFrame, lake: Lake, name: str) -> SavedResult:
     return SavedResult(folder, written.get["rows"])
 
 
-def read_result(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read a saved result with its report's schema. Empty text comes back as null."""
-    return read_csv(spark, folder, schema, multiline=True)
+def read_result(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
+    """Read a saved result with its report's schema, or else as text. Empty text becomes null.
+
+    A header or a value that does not fit the schema is an error, never a shifted column.
+    """
+    reader = spark.read.options(**DIALECT, enforceSchema=schema is None)
+    return reader.csv(folder, schema, mode="FAILFAST", multiLine=True)

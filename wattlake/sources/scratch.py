@@ -12,7 +12,7 @@ from wattlake.sources.lake import Lake
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new shared folder that lasts until the application ends."""
-    folder = f"{_shared_root(spark).rstrip('/')}/wattlake-{label}-{uuid4().hex}"
+    folder = f"{shared_root(spark).rstrip('/')}/wattlake-{label}-{uuid4().hex}"
     storage.make_session_folder(spark, folder)
     return folder
 
@@ -37,7 +37,8 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, written.get["rows"]
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattlake.entities import CUSTOMERS, TRANSACTIONS, raw_schema
 from wattlake.functions.numbers import is_finite, sum_where
 from wattlake.operators.transactions import with_amount
-from wattlake.plans.queries import staged_lake
+from wattlake.plans.scratch_lakes import staged_lake
 from wattlake.plans.staging import read_staged
 from wattlake.sources.exports import EXPORT_SCHEMA
 from wattlake.sources.scratch import scratch_lake
