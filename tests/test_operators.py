@@ -51,6 +51,14 @@ def test_a_key_with_a_third_of_the_rows_is_spread_even_if_they_are_identical(spa
     assert right.where("key >= 0").count() == 9
 
 
+def test_a_key_that_multiplies_is_spread_even_if_its_rows_are_few(spark):
+    key = F.when(F.col("id") < 8_000, -1).otherwise(F.col("id"))
+    rows = spark.range(50_000).withColumn("key", key)
+    left, right = salt_hot_keys(rows, rows, ["key"], split_right=True)
+    for side in (left, right):
+        assert side.where("key = -1").select(SALT).distinct().count() > 32
+
+
 @pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(10_000, True), (10, False)])
 def test_a_lookup_is_broadcast_only_within_its_size_limit(spark, max_bytes, is_broadcast):
     lookup = Lookup(keyed(spark, {"a": 1, None: 1}, "y"), ["key"], max_bytes)

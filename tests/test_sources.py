@@ -60,7 +60,7 @@ def test_a_failed_publish_leaves_the_old_load(spark, tmp_path):
     table = DatedTable(spark, str(tmp_path))
     table.publish(literal_frame(spark, [(1, day(0))], "value int, load_date date"))
     with pytest.raises((PySparkException, Py4JJavaError)):
-        table.publish(failing(table.read()), single_date=True)
+        table.publish(failing(table.read()), grouped=True)
     assert bag(table.read()) == {(1, day(0)): 1}
 
 

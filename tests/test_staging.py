@@ -10,16 +10,18 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from tests.made_up import bag, day, files_under, moment, put_raw, raw, sale, staged
+from tests.made_up import bag, day, files_under, moment, odd_exports, put_raw, raw, sale, staged
 from wattlake.entities import CUSTOMERS, ENTITIES, SUPPLIERS, TRANSACTIONS
 from wattlake.operators.frames import map_columns
 from wattlake.operators.standardize import standardize
 from wattlake.plans import maintenance, staging
+from wattlake.plans.ingest import land_exports
 from wattlake.plans.staging import StagingReport, read_staged, staged_table
 from wattlake.quality.load_checks import load_sizes
+from wattlake.sources import raw_files
 from wattlake.sources.dated_table import DatedTable, FileLayout
 from wattlake.sources.raw_zone import read_raw_loads, write_raw_loads
-from wattlake.sources.tables import CORRECTIONS, Tables
+from wattlake.sources.tables import CORRECTIONS, EXPORT_FILES, Tables
 
 BOTH_READERS = pytest.mark.parametrize("multiline", [False, True])
 
@@ -99,9 +101,9 @@ def test_each_day_keeps_its_own_columns_and_odd_names_are_rescued(spark, lake, m
 
 
 def test_a_large_file_is_split_over_tasks_and_loses_only_its_header(spark, lake):
-    lines = [f"n{number},c" for number in range(2000)]
+    lines = [f"n{number},c" for number in range(40_000)]
     put_raw(lake, CUSTOMERS, 0, "\n".join(["", "nombre,ciudad", *lines, "nombre,ciudad"]))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32768")
     try:
         (batch,) = read_raw_loads(spark, lake, CUSTOMERS).batches
         rows = batch.rows.withColumn("task", F.spark_partition_id()).collect()
@@ -111,6 +113,17 @@ def test_a_large_file_is_split_over_tasks_and_loses_only_its_header(spark, lake)
     assert len({row.task for row in rows}) > 5
 
 
+def test_large_and_small_files_are_read_alike(spark, lake, monkeypatch):
+    land_exports(raw(spark, EXPORT_FILES, odd_exports()), lake)
+
+    def read(small_file_bytes):
+        monkeypatch.setattr(raw_files, "SMALL_FILE_BYTES", small_file_bytes)
+        loads = read_raw_loads(spark, lake, CUSTOMERS)
+        return [bag(loads.malformed), *[(batch.dates, bag(batch.rows)) for batch in loads.batches]]
+
+    assert read(10_000) == read(90) == read(0)
+
+
 def test_malformed_lines_are_quarantined_until_they_are_mended(spark, lake):
     # Deliberately corrupted lines, made up for this test.
     put_raw(lake, CUSTOMERS, 0, 'nombre,ciudad\n"Ana,x\nBea,x\nshort\nshort\n')

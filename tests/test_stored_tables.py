@@ -46,6 +46,16 @@ def test_a_refresh_adds_only_its_own_pairs_and_only_once(spark, lake):
     assert built.items() <= files_under(lake.root).items()
 
 
+def test_a_corrected_load_also_changes_the_pairs_that_later_days_added(spark, lake):
+    records = [("CC", "1", name, "Alba", day(n)) for n, name in enumerate(["Ana", "Bea", "Cris"])]
+    customers, report = staged(spark, CUSTOMERS, records), SalesTable(spark, lake)
+    report.build(staged(spark, TRANSACTIONS, [sale("Bea", 0)]), customers, through=day(2))
+
+    report.restate(staged(spark, TRANSACTIONS, [sale("Cris", 0)]), customers, since=day(0))
+
+    assert bag(report.read().select("nombre_entidad", "added_on")) == {("Cris", day(2)): 1}
+
+
 def test_a_restatement_inserts_updates_and_deletes_in_its_months_only(spark, lake):
     loads = [sale("Ana", 0), sale("Ana", 31), sale("Ana", 32), sale("Gone", 32), sale("Ana", 60)]
     versions = [sale("Ana", 32, price=5), sale("New", 32), sale("Ana", 60, price="n/a")]

@@ -18,11 +18,12 @@ def refresh_curated(spark: SparkSession, lake: Lake, load_dates: Sequence[date])
 
     Running it again for the same days changes nothing.
     """
+    if not load_dates:
+        return
     customers = read_staged(spark, lake, CUSTOMERS)
     transactions = read_staged(spark, lake, TRANSACTIONS)
     current = records.current_customers(spark, lake)
     records.merge_loads(current, read_staged(spark, lake, CUSTOMERS, load_dates))
     records.publish_history(customers, lake)
     MonthlyTotals(spark, lake).apply_loads(read_staged(spark, lake, TRANSACTIONS, load_dates))
-    for day in sorted(load_dates):
-        SalesTable(spark, lake).refresh(transactions, customers, day)
+    SalesTable(spark, lake).restate(transactions, customers, since=min(load_dates))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattlake.plans.reports import sale_customer_pairs
+from wattlake.operators.pairs import pairs_added_by, sale_customer_pairs
 from wattlake.sources.dated_table import DatedTable
 from wattlake.sources.lake import Lake
 
@@ -16,16 +16,6 @@ SCHEMA = (
 )
 
 
-def pairs_completed_at(
-    transactions: DataFrame, customers: DataFrame, arrival: str, moment: date | int
-) -> DataFrame:
-    """The sale and customer pairs whose later half has `moment` in its `arrival` column."""
-    is_new, is_old = F.col(arrival) == moment, F.col(arrival) < moment
-    new_sales = sale_customer_pairs(transactions.where(is_new), customers.where(is_new | is_old))
-    new_customers = sale_customer_pairs(transactions.where(is_old), customers.where(is_new))
-    return new_sales.unionByName(new_customers)
-
-
 class SalesTable:
     """Sale and customer pairs, partitioned by the day on which the later of the two was loaded."""
 
@@ -40,8 +30,17 @@ class SalesTable:
 
     def refresh(self, transactions: DataFrame, customers: DataFrame, day: date) -> None:
         """Store the pairs that one day's loads add. Only that day's partition is written."""
-        pairs = pairs_completed_at(transactions, customers, "load_date", day)
-        self._table.publish(_dated(pairs), single_date=True)
+        loaded, is_new = F.col("load_date") <= day, F.col("load_date") == day
+        pairs = pairs_added_by(transactions.where(loaded), customers.where(loaded), is_new)
+        self._table.publish(_dated(pairs), grouped=True)
+
+    def restate(self, transactions: DataFrame, customers: DataFrame, since: date) -> None:
+        """Replace the partitions from a day on.
+
+        A corrected load needs this, because it also has pairs with what was loaded after it.
+        """
+        pairs = pairs_added_by(transactions, customers, F.col("load_date") >= since)
+        self._table.replace(_dated(pairs), [day for day in self._table.dates() if day >= since])
 
     def read(self) -> DataFrame:
         return self._table.read(schema=StructType.fromDDL(SCHEMA))

@@ -2,6 +2,7 @@
 
 Spark's CSV reader needs one layout per scan and guesses its way past broken quoting. Exports
 mix layouts and their broken lines must be found, so these expressions work on plain text.
+Lines without a quote, which are nearly all, never meet a regular expression.
 """
 
 from pyspark.sql import Column
@@ -9,51 +10,68 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "﻿"
 
-# One RFC 4180 field, quoted or bare. Possessive quantifiers keep long lines off the stack.
-FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+# What may stand between a field's quotes. Possessive quantifiers keep long lines off the stack.
+QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+BARE_TEXT = r'[^",]*+'
+FIELD = rf'(?>"{QUOTED_TEXT}"|{BARE_TEXT})'
 SOUND_LINE = rf"\A{FIELD}(?:,{FIELD})*+\z"
+# One field of a sound line and the comma after it. The group leaves out the outer quotes.
+FIELD_AND_COMMA = rf'"?+((?<="){QUOTED_TEXT}|{BARE_TEXT})"?+,'
 
 
 def split_lines(content: Column) -> Column:
     """All lines of a file, empty ones too, without byte order mark or line ends."""
-    text = F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(
-        content
-    )
+    has_mark = content.startswith(BYTE_ORDER_MARK)
+    text = F.when(has_mark, F.substr(content, F.lit(2))).otherwise(content)
     return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line as written, quotes included; null if its quoting is broken."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(SOUND_LINE), quoted)
+    """The fields of a line, with inner quotes still doubled; null if its quoting is broken."""
+    return F.when(line.contains('"'), _quoted_fields(line)).otherwise(F.split(line, ","))
 
 
-def unquote(field: Column) -> Column:
-    """The text that a field stands for."""
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+def count_fields(line: Column) -> Column:
+    """The number of fields in a line; null if its quoting is broken."""
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return F.when(line.contains('"'), F.array_size(_quoted_fields(line))).otherwise(commas + 1)
 
 
 def field_value(field: Column) -> Column:
-    """The value of a field; empty fields, quoted or not, are null."""
-    return F.when(~field.isin("", '""'), unquote(field))
+    """The value of a split field; empty fields, quoted or not, are null."""
+    return F.nullif(_undouble_quotes(field), F.lit(""))
 
 
 def header_names(header: Column) -> Column:
     """The column names in a header line; null if its quoting is broken."""
-    return F.transform(split_fields(header), unquote)
+    return F.transform(split_fields(header), _undouble_quotes)
 
 
 def value_under(name: Column | str, names: Column, fields: Column) -> Column:
     """The value under the first header name equal to `name`; null if there is none."""
-    return field_value(F.get(fields, F.array_position(names, name).cast("int") - 1))
+    return field_value(F.get(fields, (F.array_position(names, name) - 1).cast("int")))
+
 
+def fits_header(line: Column, names: Column) -> Column:
+    """Whether a line has sound quoting and one field for each of its header's names."""
+    return F.coalesce(count_fields(line) == F.array_size(names), F.lit(False))
 
-def malformed_reason(names: Column, fields: Column) -> Column:
+
+def malformed_reason(line: Column, names: Column) -> Column:
     """Why a line cannot be read under its header; null if it can."""
     return (
-        F.when(names.isNull(), "bad_header")
-        .when(fields.isNull(), "bad_quotes")
-        .when(F.size(fields) < F.size(names), "too_few_fields")
-        .when(F.size(fields) > F.size(names), "too_many_fields")
+        F.when(fits_header(line, names), None)
+        .when(names.isNull(), "bad_header")
+        .when(count_fields(line) < F.size(names), "too_few_fields")
+        .when(count_fields(line) > F.size(names), "too_many_fields")
+        .otherwise("bad_quotes")
     )
+
+
+def _quoted_fields(line: Column) -> Column:
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
+    return F.when(line.rlike(SOUND_LINE), fields)
+
+
+def _undouble_quotes(field: Column) -> Column:
+    return F.replace(field, F.lit('""'), F.lit('"'))

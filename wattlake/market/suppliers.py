@@ -46,7 +46,7 @@ def check_purchases(transactions: DataFrame, suppliers: DataFrame) -> DataFrame:
 
 def roster_changes(suppliers: DataFrame) -> DataFrame:
     """The supplier and source pairs that each roster adds to the one before, or removes."""
-    # Each roster takes part in two comparisons: as the later one and as the earlier one.
+    # Two rows per calendar day at most: a roster is compared as the later and as the earlier one.
     comparisons = literal_frame(
         suppliers.sparkSession,
         [
@@ -60,7 +60,7 @@ def roster_changes(suppliers: DataFrame) -> DataFrame:
     return (
         suppliers.where(F.col("nombre_proveedor").isNotNull())
         .withColumnRenamed("load_date", "roster_date")
-        .join(comparisons, "roster_date")
+        .join(F.broadcast(comparisons), "roster_date")
         .groupBy("load_date", *offer, "previous_load_date")
         .agg((F.min("change") + F.max("change")).alias("net"))
         .where(F.col("net") != 0)
@@ -104,7 +104,7 @@ def _with_roster_date(purchases: DataFrame, suppliers: DataFrame) -> DataFrame:
         for age in range((end - start).days)
     ]
     calendar = literal_frame(purchases.sparkSession, in_force, "load_date date, in_force date")
-    roster_date = F.when(F.col("load_date") >= rosters[-1], rosters[-1]).otherwise(F.col("in_force"))
-    return purchases.join(calendar, "load_date", "left").select(
+    roster_date = F.coalesce("in_force", F.when(F.col("load_date") >= rosters[-1], rosters[-1]))
+    return purchases.join(F.broadcast(calendar), "load_date", "left").select(
         *purchases.columns, roster_date.alias("roster_date")
     )

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.operators.frames import stack, union_all
+from wattlake.operators.joins import Lookup
 from wattlake.operators.skew import shuffle_width
-from wattlake.sources.scratch import materialize, materialize_counted
+from wattlake.sources.scratch import materialize
 
 KEPT_SEGMENTS = 3
 # A key is crowded when comparing its texts would cost more than this for each of them.
@@ -42,33 +43,46 @@ def near_pairs(
     pending = stack(sides, "side").withColumns(
         {"key": F.xxhash64(F.lit(0), *within), "rest": F.col("text")}
     )
-    candidates, crowded_count = [], 1
-    while crowded_count:
+    candidates = []
+    while pending is not None:
         # Each text is about to become many keys, so the texts are spread over all tasks first.
         texts = materialize(pending.repartition(shuffle_width(spark), "key", "text"))
-        keyed = {side: _keyed(texts, side, max_distance) for side in sides}
-        everything = union_all(keyed.values())
-        crowded, crowded_count = materialize_counted(
-            _crowded_keys(everything, max_distance, comparisons_per_text)
-        )
+        keyed, pending = [_keyed(texts, side, max_distance) for side in sides], None
+        crowded = _crowded_keys(*keyed, max_distance, comparisons_per_text)
+        if not crowded.is_empty:
+            marked = [crowded.add_to(rows, "left") for rows in keyed]
+            keyed = [rows.where(F.col("targets").isNull()) for rows in marked]
+            pending = union_all(marked).dropna(subset="targets").drop("targets").distinct()
         left, right = (
-            rows.join(crowded, "key", "left_anti").select("key", *within, F.col("text").alias(side))
-            for side, rows in keyed.items()
+            rows.select("key", *within, F.col("text").alias(side))
+            for side, rows in zip(sides, keyed)
         )
         # The optimizer sizes both sides before their keys multiply them; neither may be broadcast.
         candidates.append(left.hint("merge").join(right, ["key", *within]).drop("key"))
-        pending = everything.join(crowded, "key", "left_semi").distinct()
     distance = F.levenshtein("probe", "target", max_distance)
     return union_all(candidates).withColumn("distance", distance).where("distance >= 0").distinct()
 
 
-def _crowded_keys(keyed: DataFrame, max_distance: int, comparisons_per_text: int) -> DataFrame:
-    """Keys with too many pairs, unless so little is left out that the pairs are near anyway."""
-    is_target = F.col("side") == "target"
-    pairs = F.count_if(is_target).cast("double") * F.count_if(~is_target)
-    divisible = F.max(F.when(is_target, F.length("rest"))) > max_distance
-    is_crowded = (pairs > F.count("*") * comparisons_per_text) & divisible
-    return keyed.groupBy("key").agg(is_crowded.alias("crowded")).where("crowded").select("key")
+def _crowded_keys(
+    probes: DataFrame, targets: DataFrame, max_distance: int, comparisons_per_text: int
+) -> Lookup:
+    """Keys with too many pairs, unless so little is left out that the pairs are near anyway.
+
+    Probes have far more keys than targets, so they are counted only where targets are many.
+    """
+    probe_count, target_count = F.col("count").cast("double"), F.col("targets")
+    popular = Lookup(
+        targets.groupBy("key")
+        .agg(F.count("*").alias("targets"), F.max(F.length("rest")).alias("longest_rest"))
+        .where((target_count > comparisons_per_text) & (F.col("longest_rest") > max_distance))
+        .drop("longest_rest"),
+        ["key"],
+    )
+    if popular.is_empty:
+        return popular
+    counts = popular.add_to(probes).groupBy("key", "targets").count()
+    is_crowded = probe_count * target_count > (probe_count + target_count) * comparisons_per_text
+    return Lookup(counts.where(is_crowded).drop("count"), ["key"])
 
 
 def _keyed(texts: DataFrame, side: str, max_distance: int) -> DataFrame:
@@ -87,7 +101,8 @@ def _keyed(texts: DataFrame, side: str, max_distance: int) -> DataFrame:
     ]
     pieces = [F.substr("rest", start + 1, end - start) for start, end in pairwise(offsets)]
     key = F.xxhash64("key", bounds, target_length, *pieces[::2])
-    return cut.withColumns({"key": key, "rest": F.concat_ws("", *pieces[1::2])}).select(texts.columns)
+    rest = F.concat_ws("", *pieces[1::2])
+    return cut.withColumns({"key": key, "rest": rest}).select(texts.columns)
 
 
 def _cuts(gaps: int, slack: int) -> Iterator[tuple[tuple[int, ...], tuple[int, ...]]]:

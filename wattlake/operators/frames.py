@@ -38,3 +38,13 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     others = [name for name in rows.columns if name not in (*keys, *order)]
     best = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_best"))
     return best.select(*keys, "_best.*").select(*rows.columns)
+
+
+def computed_once(rows: DataFrame, *names: str) -> DataFrame:
+    """Pass columns through a one-row generator, which filters on them cannot be pushed below.
+
+    A pushed-down filter would parse the exported text again for each of its comparisons,
+    which more than doubles the cost of the scan.
+    """
+    others = [name for name in rows.columns if name not in names]
+    return rows.select(*others, F.inline(F.array(F.struct(*names))))

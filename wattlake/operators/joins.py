@@ -57,7 +57,8 @@ class Lookup:
         size = Observation()
         self.rows = materialize(rows.observe(size, F.sum(row_bytes).alias("bytes")))
         self.keys = list(keys)
-        self.is_small = (size.get["bytes"] or 0) <= max_bytes
+        self.is_empty = size.get["bytes"] is None
+        self.is_small = self.is_empty or size.get["bytes"] <= max_bytes
 
     def add_to(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join on the keys, with null matching null."""

@@ -30,7 +30,8 @@ def rank_with_running_total(rows: DataFrame, order: Sequence[Column], value: str
         offsets.append((number, rows_before, total))
         rows_before, total = rows_before + slice_rows, total + slice_total
     before = literal_frame(spark, offsets, "_slice int, _rows_before bigint, _sum_before double")
-    return ranked.join(before, "_slice").select(
+    # One row per slice, so the cluster's width bounds the broadcast.
+    return ranked.join(F.broadcast(before), "_slice").select(
         *rows.columns,
         (F.col("_rows_before") + F.col("_rank")).alias("position"),
         (F.col("_sum_before") + F.col("_sum")).alias("running_total"),

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.functions.hashing import row_hash, unit_uniform
 from wattlake.operators.joins import Lookup
 
-BUCKETS_PER_DRAW = 16
+# At most one row in this many is shuffled, on average.
+BUCKETS_PER_DRAW = 64
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
@@ -44,10 +45,19 @@ def _draw_order(groups: DataFrame, within: Sequence[str], size: int, seed: int)
     however large that is.
     """
     identity = groups.drop("count").columns
-    members = groups.withColumn("_member", F.explode(F.sequence(F.lit(1), F.least("count", F.lit(size)))))
-    waiting = F.col("count") - F.col("_member") + 1
-    gap = -F.log(unit_uniform(row_hash([*identity, "_member"], seed))) / waiting
-    arrival = F.sum(gap).over(Window.partitionBy(*identity).orderBy("_member"))
-    draw = F.row_number().over(Window.partitionBy(*within).orderBy("_arrival"))
-    ordered = members.withColumn("_arrival", arrival).withColumn("_draw", draw)
-    return ordered.where(F.col("_draw") <= size)
+
+    def wait(member: Column) -> Column:
+        chance = unit_uniform(F.xxhash64(row_hash(identity, seed), member.cast("long")))
+        return -F.log(chance) / (F.col("count") - member + 1)
+
+    def earliest(rows: DataFrame, arrival: Column) -> DataFrame:
+        draw = F.row_number().over(Window.partitionBy(*within).orderBy("_arrival"))
+        ordered = rows.withColumn("_arrival", arrival).withColumn("_draw", draw)
+        return ordered.where(F.col("_draw") <= size)
+
+    # Only the groups whose first member is early enough can have a later one that is.
+    leaders = earliest(groups, wait(F.lit(1)))
+    member = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(size))))
+    in_turn = Window.partitionBy(*identity).orderBy("_member")
+    arrival = F.sum(wait(F.col("_member"))).over(in_turn)
+    return earliest(leaders.withColumn("_member", member), arrival)

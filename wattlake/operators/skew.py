@@ -69,7 +69,8 @@ def _hot_key_hashes(
 ) -> tuple[list[int], list[int]]:
     """Hashes of the keys to scatter on the first side and on the second.
 
-    The sample steers only where rows go, never which rows come out.
+    A key is also hot if fewer rows, on both sides, multiply into many pairs. The sample steers
+    only where rows go, never which rows come out.
     """
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     sampled = union_all(
@@ -78,11 +79,13 @@ def _hot_key_hashes(
         .select(F.xxhash64(*keys).alias("key_hash"), F.lit(side).alias("side"))
         for side, rows in enumerate(sides)
     )
+    first, second = (F.count_if(F.col("side") == side) for side in (0, 1))
+    work = first + second + first.cast("double") * second
     hot = (
         sampled.groupBy("key_hash")
-        .agg(F.count("*").alias("rows"), (F.avg("side") > 0.5).alias("on_second"))
-        .where(F.col("rows") >= hot_rows * fraction)
-        .orderBy(F.desc("rows"))
+        .agg(work.alias("work"), (second > first).alias("on_second"))
+        .where(F.col("work") >= hot_rows * fraction)
+        .orderBy(F.desc("work"))
         .limit(MAX_HOT_KEYS)
         .collect()
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wattlake.entities import MEASURES, PURCHASE, SALE
 from wattlake.functions.numbers import is_finite, is_positive, line_total
+from wattlake.operators.frames import computed_once
 
 
 def is_sale() -> Column:
@@ -22,12 +23,12 @@ def named_sales(transactions: DataFrame) -> DataFrame:
 
 def with_finite(transactions: DataFrame, measure: str) -> DataFrame:
     """The rows where a measure is finite."""
-    return _computed_once(transactions, measure).where(is_finite(measure))
+    return computed_once(transactions, measure).where(is_finite(measure))
 
 
 def with_positive(transactions: DataFrame, measure: str) -> DataFrame:
     """The rows where a measure is finite and above zero."""
-    return _computed_once(transactions, measure).where(is_positive(measure))
+    return computed_once(transactions, measure).where(is_positive(measure))
 
 
 def with_amount(transactions: DataFrame) -> DataFrame:
@@ -37,20 +38,10 @@ def with_amount(transactions: DataFrame) -> DataFrame:
 
 def billed(transactions: DataFrame) -> DataFrame:
     """The rows with a finite `amount`; refunds and zeros count."""
-    return with_amount(_computed_once(transactions, *MEASURES)).where(is_finite("amount"))
+    return with_amount(computed_once(transactions, *MEASURES)).where(is_finite("amount"))
 
 
 def priced(transactions: DataFrame) -> DataFrame:
     """The rows whose quantity and price are both positive, with their `amount`."""
     usable = is_positive("cantidad_comprada") & is_positive("precio")
-    return with_amount(_computed_once(transactions, *MEASURES).where(usable))
-
-
-def _computed_once(rows: DataFrame, *names: str) -> DataFrame:
-    """Pass columns through a one-row generator, which filters on them cannot be pushed below.
-
-    A pushed-down filter would parse the exported text again for each of its comparisons,
-    which more than doubles the cost of the scan.
-    """
-    others = [name for name in rows.columns if name not in names]
-    return rows.select(*others, F.inline(F.array(F.struct(*names))))
+    return with_amount(computed_once(transactions, *MEASURES).where(usable))

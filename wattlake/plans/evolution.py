@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from wattlake.entities import ENTITIES
 from wattlake.operators.frames import union_all
 from wattlake.plans.catalog import register_tables
-from wattlake.plans.staging import stage_day
+from wattlake.plans.staging import stage_day_by_day
 from wattlake.session import run_concurrently
-from wattlake.sources.dated_table import dated_folders
 from wattlake.sources.lake import Lake
 from wattlake.sources.raw_zone import RESERVED_NAMES
 from wattlake.sources.tables import literal_frame
@@ -30,10 +29,7 @@ def replay_days(
 
     def replay(entity: str) -> DataFrame:
         table, arrivals = f"{database}.{entity}", {}
-        for day in dated_folders(spark, lake.raw(entity)):
-            (report,) = stage_day(spark, lake, day, entities=[entity])
-            if not report.published:
-                continue
+        for day in stage_day_by_day(spark, lake, entity):
             register_tables(spark, lake, database, entities=[entity], changed_dates=[day])
             for name, data_type in spark.table(table).drop(*RESERVED_NAMES).dtypes:
                 arrivals.setdefault(name, (entity, name, data_type, day))

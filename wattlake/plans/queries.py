@@ -11,8 +11,8 @@ from wattlake.operators.frames import stack
 from wattlake.plans import catalog, evolution, ingest, maintenance, reports, runbook, statements
 from wattlake.plans.scratch_lakes import cataloged_lake, new_database, staged_lake
 from wattlake.plans.staging import read_staged, stage_tables
-from wattlake.sources import exports
 from wattlake.sources.dated_table import date_span
+from wattlake.sources.export_lines import export_records, standardized_fields
 from wattlake.sources.results import read_result, save_result
 from wattlake.sources.scratch import scratch_lake
 from wattlake.sources.tables import Tables
@@ -46,12 +46,12 @@ def ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read exports of mixed layouts into raw rows that name their file and line."""
-    return exports.export_records(Tables(spark, data_dir).export_files, ALL_COLUMNS)
+    return export_records(Tables(spark, data_dir).export_files, ALL_COLUMNS)
 
 
 def standardize_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the base rules to each exported field by its header name, in files of any shape."""
-    return exports.standardized_fields(Tables(spark, data_dir).export_files, BASE_RULES)
+    return standardized_fields(Tables(spark, data_dir).export_files, BASE_RULES)
 
 
 def catalog_staged_zone(spark: SparkSession, data_dir: str) -> DataFrame:

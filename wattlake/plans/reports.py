@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from wattlake.entities import CUSTOMERS, TRANSACTIONS
 from wattlake.functions.numbers import line_total
-from wattlake.operators.joins import skew_join
-from wattlake.operators.transactions import named_sales
+from wattlake.operators.pairs import sale_customer_pairs
 from wattlake.sources.lake import Lake
 from wattlake.sources.results import save_result
 
@@ -27,29 +26,6 @@ def totals_paid(transactions: DataFrame) -> DataFrame:
     )
 
 
-def sale_customer_pairs(transactions: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each sale with each customer record of exactly its name, and the load date of both."""
-    sales = named_sales(transactions).select(
-        "nombre_entidad", "tipo_energia", F.col("load_date").alias("sale_load_date")
-    )
-    records = customers.where(F.col("nombre").isNotNull()).select(
-        F.col("nombre").alias("nombre_entidad"),
-        "tipo_identificacion",
-        "identificacion",
-        "ciudad",
-        F.col("load_date").alias("customer_load_date"),
-    )
-    return skew_join(sales, records, ["nombre_entidad"]).select(
-        "nombre_entidad",
-        "tipo_identificacion",
-        "identificacion",
-        "ciudad",
-        "tipo_energia",
-        "sale_load_date",
-        "customer_load_date",
-    )
-
-
 def sales_report(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales with their customer's ID and city. Unmatched sales drop out; namesakes multiply."""
     return sale_customer_pairs(transactions, customers).drop("sale_load_date", "customer_load_date")

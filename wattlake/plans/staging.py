@@ -1,6 +1,7 @@
 """Turning raw loads into standardized Parquet, one whole day at a time."""
 
-from collections.abc import Callable, Mapping, Sequence
+import re
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -75,7 +76,7 @@ def stage_loads(
         for batch in loads.batches:
             counted = Observation()
             rows = standardize(batch.rows, rules).observe(counted, F.count("*").alias("rows"))
-            table.publish(rows, layout, single_date=len(batch.dates) == 1)
+            table.publish(rows, layout, grouped=True)
             row_count += counted.get["rows"]
         published = sorted(day for batch in loads.batches for day in batch.dates)
         empty = sorted(set(loads.dates) - set(published))
@@ -92,6 +93,19 @@ def stage_day(
     return stage_loads(spark, lake, [load_date or today_utc()], **options)
 
 
+def stage_day_by_day(
+    spark: SparkSession, lake: Lake, entity: str, *, rules: Rules = STAGING_RULES
+) -> Iterator[date]:
+    """Stage all of an entity's raw loads in date order, yielding each day once it is published."""
+    loads, table = read_raw_loads(spark, lake, entity), staged_table(spark, lake, entity)
+    _quarantine(spark, lake, entity, loads)
+    rows_of = {day: batch.rows for batch in loads.batches for day in batch.dates}
+    for day in sorted(rows_of):
+        load = rows_of[day].where(F.col("load_date") == day)
+        table.publish(standardize(load, rules), grouped=True)
+        yield day
+
+
 def stage_tables(
     spark: SparkSession,
     lake: Lake,
@@ -124,6 +138,8 @@ def backfill(
     only then published. Calling again with the same `run_id` skips the finished entities and
     writes over the stopped run's draft. Returns the entities that this call staged.
     """
+    if not re.fullmatch(r"[\w-]+", run_id, re.ASCII):
+        raise ValueError(f"{run_id!r} cannot name a folder; use letters, digits and hyphens.")
     finished = lake.progress(f"backfill-{run_id}")
     pending = [name for name in entities if not storage.is_complete(spark, f"{finished}/{name}")]
     for entity in pending:
@@ -133,7 +149,7 @@ def backfill(
             with storage.draft(standardize(batch.rows, rules), folder) as drafted:
                 if audit:
                     audit(entity, drafted)
-                staged_table(spark, lake, entity).publish(drafted)
+                staged_table(spark, lake, entity).publish(drafted, grouped=True)
         _quarantine(spark, lake, entity, loads)
         days = literal_frame(spark, [[day] for day in loads.dates], "load_date date")
         storage.write_marked(days, f"{finished}/{entity}")

@@ -1,13 +1,14 @@
 """Checks on the export files themselves: broken lines, drifting headers and lost lines."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.entities import DOCUMENTED_COLUMNS, ENTITIES
 from wattlake.functions import csv_text
 from wattlake.plans.ingest import mark_replaced
 from wattlake.sources.dated_table import DatedTable, dates_in
-from wattlake.sources.exports import entity_files, export_lines, is_top_level_csv, route_exports
+from wattlake.sources.export_lines import data_lines, entity_files, malformed_lines
+from wattlake.sources.exports import is_top_level_csv, route_exports
 from wattlake.sources.lake import Lake
 
 
@@ -16,8 +17,9 @@ def quarantine_lines(exports: DataFrame, lake: Lake) -> DataFrame:
 
     The quarantine of every checked day is replaced, also where no bad line is left.
     """
-    malformed = export_lines(exports).where(F.col("reason").isNotNull())
-    malformed = malformed.select("file_id", "line_no", "load_date", "reason", "line_text")
+    malformed = malformed_lines(data_lines(exports)).select(
+        "file_id", "line_no", "load_date", "reason", "line_text"
+    )
     days = dates_in(route_exports(exports))
     quarantine = DatedTable(exports.sparkSession, lake.quarantine("export_lines"))
     quarantine.replace(malformed, days)
@@ -60,18 +62,14 @@ def line_reconciliation(exports: DataFrame) -> DataFrame:
     files = mark_replaced(route_exports(exports)).select(
         "load_date", outcome.alias("outcome"), F.coalesce(lines, F.array()).alias("lines")
     )
-    header_width = F.when(F.col("outcome") == "staged", _field_count(F.get("lines", 0)))
+    header_width = F.when(F.col("outcome") == "staged", csv_text.count_fields(F.get("lines", 0)))
     rows = files.withColumn("width", header_width).select(
         "load_date", "outcome", "width", F.posexplode_outer("lines").alias("offset", "line")
     )
     is_data = F.coalesce(F.col("offset") > 0, F.lit(False))
-    fits_header = F.col("width") == _field_count(F.col("line"))
+    fits_header = F.col("width") == csv_text.count_fields(F.col("line"))
     return rows.groupBy("load_date", "outcome").agg(
         F.count_if(~is_data).alias("file_count"),
         F.count_if(is_data).alias("data_lines"),
         F.count_if(is_data & fits_header).alias("staged_lines"),
     )
-
-
-def _field_count(line: Column) -> Column:
-    return F.array_size(csv_text.split_fields(line))

@@ -15,6 +15,9 @@ from wattlake.session import run_concurrently
 from wattlake.sources.dated_table import dates_in
 from wattlake.sources.tables import literal_frame
 
+# Few enough bits per row that their sum over a trillion rows cannot overflow.
+FINGERPRINT_BITS = 23
+
 
 def calendar(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each entity's rows on every day of the lake's span, against its previous load."""
@@ -84,7 +87,7 @@ def correction_differences(transactions: DataFrame, corrections: DataFrame) -> D
 
 def _copied_loads_of(rows: DataFrame) -> DataFrame:
     """A sum of row hashes, which needs no shuffle of rows, picks the loads worth comparing."""
-    hashed = row_hash(rows.drop("load_date").columns).cast("decimal(28, 0)")
+    hashed = F.shiftright(row_hash(rows.drop("load_date").columns), 64 - FINGERPRINT_BITS)
     loads = (
         rows.groupBy("load_date")
         .agg(F.count("*").alias("rows"), F.sum(hashed).alias("fingerprint"))
@@ -103,11 +106,12 @@ def _copied_loads_of(rows: DataFrame) -> DataFrame:
 
 def _loads_unlike_their_first(rows: DataFrame, groups: Sequence[Sequence[date]]) -> set[date]:
     first_of = {day: days[0] for days in groups for day in days}
+    # One row per calendar day at most.
     members = literal_frame(rows.sparkSession, first_of.items(), "load_date date, first_date date")
     values = rows.drop("load_date").columns
     copies = (
         rows.where(F.col("load_date").isin(list(first_of)))
-        .join(members, "load_date")
+        .join(F.broadcast(members), "load_date")
         .groupBy("first_date", "load_date", *values)
         .agg(F.count("*").alias("copies"))
     )

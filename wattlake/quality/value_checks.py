@@ -1,65 +1,72 @@
 """Checks on values and rows: profiles, the effect of the rules, validity and repeats."""
 
+import operator
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from wattlake.entities import DOCUMENTED_COLUMNS, PURCHASE, SALE, TRANSACTIONS
-from wattlake.functions.numbers import is_finite, parse_float, sum_where
+from wattlake.entities import DOCUMENTED_COLUMNS, MEASURES, PURCHASE, SALE, TRANSACTIONS
+from wattlake.functions.numbers import is_finite, sum_where
 from wattlake.functions.rules import STAGING_RULES, Rules
 from wattlake.functions.text import is_blank
-from wattlake.operators.frames import stack
+from wattlake.operators.frames import computed_once, stack, union_all
 from wattlake.operators.sampling import stratified_sample
 from wattlake.operators.standardize import standardize
+from wattlake.session import run_concurrently
 from wattlake.sources.dated_table import DatedTable, dates_in
 from wattlake.sources.lake import Lake
 from wattlake.sources.tables import literal_frame
 
-# The test that each raw column of a transaction must pass, in the order they are reported.
+# The test that each staged column of a transaction must pass, in the order they are reported.
 TRANSACTION_CHECKS: Rules = {
-    "tipo_transaccion": lambda text: F.lower(text).isin(SALE, PURCHASE),
-    "nombre_entidad": lambda text: ~is_blank(text),
-    "cantidad_comprada": lambda text: is_finite(parse_float(text)),
-    "precio": lambda text: is_finite(parse_float(text)),
-    "tipo_energia": lambda text: ~is_blank(text),
+    "tipo_transaccion": lambda kind: kind.isin(SALE, PURCHASE),
+    "nombre_entidad": lambda name: ~is_blank(name),
+    "cantidad_comprada": is_finite,
+    "precio": is_finite,
+    "tipo_energia": lambda source: ~is_blank(source),
 }
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Gaps, distinct values, longest value and most common value of every text column.
 
-    Each table is scanned once, and values are counted before anything is shuffled.
+    Each table is scanned once, and values are counted before anything is shuffled. Until the
+    end, a column goes by its number, which is much cheaper to group on than its name.
     """
-    text_columns = {
-        entity: [name for name, data_type in rows.dtypes if data_type == "string"]
-        for entity, rows in tables.items()
-    }
-    cells = stack(
-        {
-            entity: tables[entity].unpivot([], names, "column_name", "value")
-            for entity, names in text_columns.items()
-        }
-    )
-    values = cells.groupBy("entity", "column_name", "value").agg(F.count("*").alias("rows"))
+    labels, cells = [], []
+    for entity, rows in tables.items():
+        names = [name for name, data_type in rows.dtypes if data_type == "string"]
+        unpivoted = rows.select(F.posexplode(F.array(*names)).alias("number", "value"))
+        cells.append(unpivoted.withColumn("number", F.col("number") + len(labels)))
+        labels += [
+            F.struct(F.lit(entity).alias("entity"), F.lit(name).alias("column_name"))
+            for name in names
+        ]
+    values = union_all(cells).groupBy("number", "value").agg(F.count("*").alias("rows"))
     # A value without rows per column, so that an empty table is profiled too.
     every_column = literal_frame(
-        cells.sparkSession,
-        [(entity, name, None, 0) for entity, names in text_columns.items() for name in names],
-        values.schema,
+        values.sparkSession, [(number, None, 0) for number in range(len(labels))], values.schema
     )
     value = F.col("value")
     by_frequency = F.when(value.isNotNull(), F.struct(-F.col("rows"), value))
-    return values.union(every_column).groupBy("entity", "column_name").agg(
-        F.sum("rows").alias("row_count"),
-        sum_where(value.isNull(), "rows").alias("null_count"),
-        sum_where(value == "", "rows").alias("empty_count"),
-        F.count(value).alias("distinct_count"),
-        F.max(F.length(value)).alias("max_length"),
-        F.min(by_frequency)["value"].alias("top_value"),
-        F.max(F.when(value.isNotNull(), F.col("rows")).otherwise(0)).alias("top_count"),
+    profiles = (
+        values.union(every_column)
+        .groupBy("number")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            sum_where(value.isNull(), "rows").alias("null_count"),
+            sum_where(value == "", "rows").alias("empty_count"),
+            F.count(value).alias("distinct_count"),
+            F.max(F.length(value)).alias("max_length"),
+            F.min(by_frequency)["value"].alias("top_value"),
+            F.max(F.when(value.isNotNull(), F.col("rows")).otherwise(0)).alias("top_count"),
+        )
     )
+    labelled = profiles.withColumn("label", F.get(F.array(*labels), "number"))
+    return labelled.select("label.*", *profiles.drop("number").columns)
 
 
 def audit_rules(tables: Mapping[str, DataFrame], rules: Rules = STAGING_RULES) -> DataFrame:
@@ -73,17 +80,19 @@ def split_valid(raw: DataFrame, lake: Lake, checks: Rules = TRANSACTION_CHECKS)
 
     Both tables are replaced for every day that occurs in `raw`.
     """
-    failures = [
-        F.when(passes(F.col(name)), None).otherwise(name) for name, passes in checks.items()
-    ]
-    checked = raw.withColumn("failed_checks", F.concat_ws(",", *failures))
-    is_valid = F.col("failed_checks") == ""
-    days = dates_in(raw)
-    accepted = DatedTable(raw.sparkSession, lake.curated("valid_transactions"))
-    accepted.replace(standardize(checked.where(is_valid).drop("failed_checks")), days)
-    rejected = DatedTable(raw.sparkSession, lake.quarantine("invalid_transactions"))
-    rejected.replace(checked.where(~is_valid), days)
-    return rejected.read(days, checked.schema)
+    staged = computed_once(standardize(raw.withColumn("exported", F.struct("*"))), *MEASURES)
+    passed = {name: F.coalesce(check(F.col(name)), F.lit(False)) for name, check in checks.items()}
+    is_valid = reduce(operator.and_, passed.values())
+    failures = F.concat_ws(",", *[F.when(~passes, name) for name, passes in passed.items()])
+    valid = staged.where(is_valid).select(raw.columns)
+    invalid = staged.where(~is_valid).select("exported.*", failures.alias("failed_checks"))
+
+    spark, days = raw.sparkSession, dates_in(raw)
+    accepted = DatedTable(spark, lake.curated("valid_transactions"))
+    rejected = DatedTable(spark, lake.quarantine("invalid_transactions"))
+    rows_of = {accepted: valid, rejected: invalid}
+    run_concurrently(spark, lambda table: table.replace(rows_of[table], days), rows_of)
+    return rejected.read(days, invalid.schema)
 
 
 def duplicate_transactions(transactions: DataFrame) -> DataFrame:

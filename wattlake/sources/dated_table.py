@@ -100,14 +100,15 @@ class DatedTable:
         return by_file.agg(F.count("*").alias("row_count"))
 
     def publish(
-        self, rows: DataFrame, layout: FileLayout = SIZED_FILES, *, single_date: bool = False
+        self, rows: DataFrame, layout: FileLayout = SIZED_FILES, *, grouped: bool = False
     ) -> None:
         """Replace each date that occurs in `rows`, and leave all other dates alone.
 
         Spark writes to a hidden folder and swaps the dates in once every task has finished.
-        Rows of a `single_date` need no shuffle, unless the layout fixes the number of files.
+        Rows that are `grouped` already, with few dates in each task, are written where they
+        are, unless the layout fixes the number of files.
         """
-        in_place = single_date and layout.files is None
+        in_place = grouped and layout.files is None
         placed = rows if in_place else layout.distribute(rows, self.column)
         placed.write.option("partitionOverwriteMode", "dynamic").parquet(
             self.path, mode="overwrite", partitionBy=self.column, compression=layout.compression

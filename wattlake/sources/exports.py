@@ -1,4 +1,4 @@
-"""Export files: where they belong in the lake, and the lines and records inside them.
+"""Export files, and where they belong in the lake.
 
 An export source has one row per file that an upload run found: `file_id`, `run_at` (UTC) and
 `file_path`, plus either the file's `content` (null if unreadable) or its `source` location.
@@ -9,11 +9,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from wattlake.entities import ENTITIES
-from wattlake.functions import csv_text
-from wattlake.functions.rules import Rules
 from wattlake.sources import storage
 from wattlake.sources.tables import literal_frame
 
@@ -65,81 +62,3 @@ def route_exports(
     )
     folder = F.concat("entity", F.lit("/load_date="), F.col("load_date").cast("string"))
     return routed.withColumn("raw_key", F.concat(F.lit(f"{raw_prefix}/"), folder, F.lit("/"), path))
-
-
-def entity_files(exports: DataFrame) -> DataFrame:
-    """The readable files that are named exactly after an entity, with their `header` and `lines`.
-
-    `header_no` is the header's line number and `names` its column names. Files without any
-    non-empty line are left out.
-    """
-    files = route_exports(exports).where(F.col("entity").isin(*ENTITIES) & F.col("is_readable"))
-    has_header = ~F.col("content").rlike(rf"\A{csv_text.BYTE_ORDER_MARK}?+(?:\r?\n)*+\z")
-    return (
-        files.where(has_header)
-        .withColumn("lines", csv_text.split_lines(F.col("content")))
-        .withColumn("header", F.get(F.array_remove("lines", ""), 0))
-        .withColumn("header_no", F.array_position("lines", F.col("header")))
-        .withColumn("names", csv_text.header_names(F.col("header")))
-    )
-
-
-def export_lines(exports: DataFrame) -> DataFrame:
-    """The data lines of all entity files, numbered from 1 within their file, and checked."""
-    numbered = entity_files(exports).select(
-        "file_id",
-        "entity",
-        "load_date",
-        "header_no",
-        "names",
-        F.posexplode_outer("lines").alias("offset", "line_text"),
-    )
-    lines = numbered.withColumn("line_no", F.col("offset") + 1)
-    is_data = (F.col("line_no") > F.col("header_no")) & (F.col("line_text") != "")
-    return check_lines(lines.where(is_data).drop("offset", "header_no"))
-
-
-def check_lines(lines: DataFrame) -> DataFrame:
-    """Split `line_text` into `fields`, and give the `reason` why they do not fit `names`."""
-    # The one-row generator keeps later filters from splitting each line again.
-    fields = F.explode(F.array(csv_text.split_fields(F.col("line_text"))))
-    reason = csv_text.malformed_reason(F.col("names"), F.col("fields"))
-    return lines.withColumn("fields", fields).withColumn("reason", reason)
-
-
-def values_by_name(columns: Sequence[str]) -> list[Column]:
-    """The given columns of checked lines, each looked up in the line's own header."""
-    return [
-        csv_text.value_under(name, F.col("names"), F.col("fields")).alias(name) for name in columns
-    ]
-
-
-def export_records(exports: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The sound lines as raw rows that can be traced to their file and line."""
-    sound = export_lines(exports).where(F.col("reason").isNull())
-    return sound.select("file_id", "line_no", "entity", "load_date", *values_by_name(columns))
-
-
-def standardized_fields(exports: DataFrame, rules: Rules) -> DataFrame:
-    """One row per field of each sound line, after the rule for its header name, if any.
-
-    Rules that give numbers fill `float_value`; all other fields fill `text_value`.
-    """
-    sound = export_lines(exports).where(F.col("reason").isNull())
-    fields = sound.select("*", F.posexplode_outer("fields").alias("offset", "field")).select(
-        "file_id",
-        "line_no",
-        (F.col("offset") + 1).alias("position"),
-        F.nullif(F.get("names", F.col("offset")), F.lit("")).alias("column_name"),
-        csv_text.field_value(F.col("field")).alias("value"),
-    )
-    text, number = F.col("value"), F.lit(None)
-    for name, rule in rules.items():
-        applies, result = F.col("column_name") == name, rule(F.col("value"))
-        if isinstance(fields.select(result).schema[0].dataType, NumericType):
-            number = F.when(applies, result).otherwise(number)
-            result = F.lit(None)
-        text = F.when(applies, result.cast("string")).otherwise(text)
-    return fields.withColumns({"text_value": text, "float_value": number.cast("float")}).drop(
-        "value"
-    )

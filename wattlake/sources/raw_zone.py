@@ -6,17 +6,16 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wattlake.functions import csv_text
-from wattlake.operators.joins import Lookup
-from wattlake.sources import task_files
 from wattlake.sources.csv_files import DIALECT, csv_writer
 from wattlake.sources.dated_table import SIZED_FILES, dated_folders
-from wattlake.sources.exports import check_lines, values_by_name
+from wattlake.sources.export_lines import sound_lines, values_by_name
 from wattlake.sources.lake import Lake
+from wattlake.sources.raw_files import RawFiles
 from wattlake.sources.scratch import materialize
 
 # Catalogs ignore case and reject most punctuation, so only such header names become columns.
@@ -29,7 +28,10 @@ KEEP_NULLS = {"ignoreNullFields": "false"}
 
 @dataclass(frozen=True)
 class RawBatch:
-    """The records of the days that have the same columns, all as text, plus `load_date`."""
+    """The records of the days that have the same columns, all as text, plus `load_date`.
+
+    Each task holds few days, so the rows can be written by day without another shuffle.
+    """
 
     dates: list[date]
     rows: DataFrame
@@ -64,41 +66,38 @@ def read_raw_loads(
     tasks, and malformed lines are set aside. With `multiline`, quoted values may hold line
     breaks; a day's files must then share one header, and a malformed record is an error.
     """
-    root = lake.raw(entity)
-    folders = dated_folders(spark, root)
+    folders = dated_folders(spark, lake.raw(entity))
     if load_dates is not None:
         folders = {day: folders[day] for day in sorted(folders.keys() & set(load_dates))}
     if not folders:
         return RawLoads([], [])
-    return (_read_multiline if multiline else _read_by_line)(spark, root, folders)
-
-
-def _read_by_line(spark: SparkSession, root: str, folders: Mapping[date, str]) -> RawLoads:
-    files = _file_headers(spark, root, folders.values())
-    headers = Lookup(_with_names(files.select("file_path", "header")), ["file_path"])
-
-    def lines_of(days: Iterable[date]) -> DataFrame:
-        text = _files_reader(spark, root).text([folders[day] for day in days], lineSep="\n")
-        line = F.col("value")
-        line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-        lines = text.select("load_date", "_metadata.file_path", line.alias("line_text"))
-        return check_lines(headers.add_to(lines.where(F.col("line_text") != "")))
-
-    is_sound = F.col("reason").isNull()
-    tally = _tally_lines(lines_of(folders))
-    header_repeats = check_lines(tally.where(is_sound & F.col("line_text").isNotNull())).withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), "copies"))
+    files = RawFiles(spark, lake.raw(entity), folders.values())
+    return _read_multiline(files, folders) if multiline else _read_by_line(files, list(folders))
+
+
+def _read_by_line(files: RawFiles, dates: list[date]) -> RawLoads:
+    """One cheap pass finds each day's columns and malformed lines; a second gives the records."""
+    small, large = files.lines_of_small_files(), files.lines_of_large_files()
+    tally = _tally_lines(small if large is None else small.unionByName(large))
+    is_sound, is_header = F.col("reason").isNull(), F.col("line_text") == F.col("header")
+    header_repeats = (
+        tally.where(is_sound & is_header)
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        .select(small.columns)
     )
+    scattered = small.where(~is_header).unionByName(header_repeats)
+
     batches = []
-    for names, days in _days_by_columns(tally.where(is_sound)).items():
-        columns = [*_record_columns(names), "load_date"]
-        records = lines_of(days).where(is_sound & (F.col("line_text") != F.col("header")))
-        repeats = header_repeats.where(F.col("load_date").isin(days))
-        batches.append(RawBatch(days, records.select(columns).union(repeats.select(columns))))
+    for columns, days in _days_by_columns(tally.where(is_sound)).items():
+        # A split of a large file belongs to one day already; only the other rows are regrouped.
+        rows = SIZED_FILES.distribute(_records(scattered, columns, days), "load_date")
+        if large is not None:
+            rows = rows.unionByName(_records(large.where(~is_header), columns, days))
+        batches.append(RawBatch(days, rows))
     malformed = tally.where(~is_sound).select(
         "file_path", "reason", "line_text", "copies", "load_date"
     )
-    return RawLoads(list(folders), batches, malformed)
+    return RawLoads(dates, batches, malformed)
 
 
 def _tally_lines(lines: DataFrame) -> DataFrame:
@@ -107,19 +106,22 @@ def _tally_lines(lines: DataFrame) -> DataFrame:
     A split scan cannot tell which copy of the header came first, so one copy per file is
     taken off here, and the others rejoin the records later.
     """
-    is_header = F.col("line_text").eqNullSafe(F.col("header"))
-    notable_text = F.when(F.col("reason").isNotNull() | is_header, F.col("line_text"))
-    tally = (
-        lines.groupBy("load_date", "file_path", "header", "reason", notable_text.alias("line_text"))
+    line = F.col("line_text")
+    is_header = line.eqNullSafe(F.col("header"))
+    notable_text = F.when(F.col("reason").isNotNull() | is_header, line)
+    return materialize(
+        lines.withColumn("reason", csv_text.malformed_reason(line, F.col("names")))
+        .groupBy("load_date", "file_path", "header", "reason", notable_text.alias("line_text"))
         .count()
         .withColumn("copies", F.col("count") - is_header.cast("long"))
         .where(F.col("copies") > 0)
+        .withColumn("names", csv_text.header_names(F.col("header")))
     )
-    return materialize(_with_names(tally))
 
 
 def _days_by_columns(tally: DataFrame) -> dict[tuple[str, ...], list[date]]:
     """Group days by the columns that their files have, ordered as in the most used header."""
+    # One row per day and distinct header, which is at most one per listed file.
     headers = tally.groupBy("load_date", "names").agg(F.sum("copies").alias("rows")).collect()
     columns_of_day = defaultdict(dict)
     for header in sorted(headers, key=lambda row: (row.load_date, -row.rows, row.names)):
@@ -131,63 +133,38 @@ def _days_by_columns(tally: DataFrame) -> dict[tuple[str, ...], list[date]]:
     return days
 
 
-def _record_columns(names: Sequence[str]) -> list[Column]:
-    columns = values_by_name([name for name in names if name != RESCUED])
-    if RESCUED not in names:
-        return columns
-    others = F.col("other_names")
-    values = F.transform(others, lambda n: csv_text.value_under(n, F.col("names"), F.col("fields")))
-    rescued = F.when(F.size(others) > 0, F.to_json(F.map_from_arrays(others, values)))
-    return [*columns, rescued.alias(RESCUED)]
+def _records(lines: DataFrame, columns: Sequence[str], days: Sequence[date]) -> DataFrame:
+    plain = [name for name in columns if name != RESCUED]
+    values = values_by_name(plain)
+    if RESCUED in columns:
+        names, fields = F.col("names"), F.col("fields")
+        others = F.array_except(names, F.lit(plain).cast("array<string>"))
+        their_values = F.transform(others, lambda name: csv_text.value_under(name, names, fields))
+        as_json = F.to_json(F.map_from_arrays(others, their_values))
+        values.append(F.when(F.size(others) > 0, as_json).alias(RESCUED))
+    return sound_lines(lines.where(F.col("load_date").isin(days))).select(*values, "load_date")
 
 
-def _read_multiline(spark: SparkSession, root: str, folders: Mapping[date, str]) -> RawLoads:
-    files = _file_headers(spark, root, folders.values()).where("has_data")
-    headers = _with_names(files.select("load_date", "header").distinct()).collect()
-    names_of_day, days_of_names = {}, defaultdict(set)
-    for header in headers:
-        expected = names_of_day.setdefault(header.load_date, header.names)
-        if header.names is None or header.names != expected:
-            raise ValueError(f"The files in {folders[header.load_date]} need one sound header.")
-        days_of_names[tuple(header.names)].add(header.load_date)
+def _read_multiline(files: RawFiles, folders: Mapping[date, str]) -> RawLoads:
+    """Read with Spark's own CSV reader, one scan for each run of days under the same header."""
+    headers = files.headers().where("has_data").select("load_date", "names").distinct()
+    names_of_day, days_of_names = {}, defaultdict(list)
+    for day, names in sorted(headers.collect(), key=lambda header: header.load_date):
+        if names is None or names != names_of_day.setdefault(day, names):
+            raise ValueError(f"The files in {folders[day]} need one sound header.")
+        days_of_names[tuple(names)].append(day)
 
     batches = []
     for names, days in days_of_names.items():
         slots = StructType([StructField(f"_{n}", StringType()) for n in range(len(names))])
-        paths = [folders[day] for day in sorted(days)]
-        rows = _files_reader(spark, root).options(**DIALECT).csv(
-            paths, slots, mode="FAILFAST", multiLine=True
-        )
-        value = {name: F.col(f"_{names.index(name)}") for name in names}
-        columns = [value[name].alias(name) for name in value if _is_column(name)]
-        if others := [value[name].alias(name) for name in value if not _is_column(name)]:
+        reader = files.reader().options(**DIALECT, mode="FAILFAST", multiLine=True)
+        rows = reader.csv([folders[day] for day in days], slots)
+        value = {name: F.col(f"_{names.index(name)}").alias(name) for name in names}
+        columns = [value[name] for name in value if _is_column(name)]
+        if others := [value[name] for name in value if not _is_column(name)]:
             columns.append(F.to_json(F.struct(*others), KEEP_NULLS).alias(RESCUED))
-        batches.append(RawBatch(sorted(days), rows.select(*columns, "load_date")))
-    return RawLoads(list(folders), sorted(batches, key=lambda batch: batch.dates))
-
-
-def _files_reader(spark: SparkSession, root: str) -> DataFrameReader:
-    return spark.read.options(basePath=root, pathGlobFilter="*.csv")
-
-
-def _file_headers(spark: SparkSession, root: str, folders: Iterable[str]) -> DataFrame:
-    """Each file's `header` line and whether it `has_data`, from its first bytes alone."""
-    listing = _files_reader(spark, root).format("binaryFile").load(list(folders))
-    peeked = listing.select("load_date", "_metadata.file_path", "path").mapInArrow(
-        task_files.read_headers,
-        "load_date date, file_path string, path string, header binary, has_data boolean",
-    )
-    return peeked.withColumn("header", F.col("header").cast("string"))
-
-
-def _with_names(headers: DataFrame) -> DataFrame:
-    """Add each header's `names`, and the `other_names` among them that cannot be columns."""
-
-    def is_other(name: Column) -> Column:
-        return ~name.rlike(rf"\A{COLUMN_NAME}\z") | name.isin(*RESERVED_NAMES)
-
-    named = headers.withColumn("names", csv_text.header_names(F.col("header")))
-    return named.withColumn("other_names", F.filter(F.array_distinct("names"), is_other))
+        batches.append(RawBatch(days, rows.select(*columns, "load_date")))
+    return RawLoads(list(folders), batches)
 
 
 def _is_column(name: str) -> bool:

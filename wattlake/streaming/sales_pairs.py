@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattlake.customers.sales_table import pairs_completed_at
 from wattlake.entities import CUSTOMERS, TRANSACTIONS
 from wattlake.operators.frames import stack
+from wattlake.operators.pairs import pairs_added_by, sale_customer_pairs
 from wattlake.operators.standardize import standardize
 from wattlake.operators.transactions import named_sales
 from wattlake.sources import storage
@@ -38,7 +38,8 @@ def pair_continuously(
         rows.write.parquet(f"{history}/batch={batch_id}", mode="overwrite", partitionBy="entity")
         seen = spark.read.schema(f"{rows.schema.toDDL()}, batch bigint").parquet(history)
         sides = [seen.where(F.col("entity") == entity) for entity in (TRANSACTIONS, CUSTOMERS)]
-        pairs = pairs_completed_at(*sides, "batch", batch_id)
+        is_new = F.col("batch") == batch_id
+        pairs = pairs_added_by(*sides, is_new) if batch_id else sale_customer_pairs(*sides)
         pairs.write.parquet(f"{lake.curated(PAIRS_TABLE)}/batch={batch_id}", mode="overwrite")
 
     return start(arrivals.writeStream.foreachBatch(pair), lake, PAIRS_TABLE, every)
