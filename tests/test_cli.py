@@ -2,11 +2,23 @@
 
 import pytest
 
-from tests.made_up import CUSTOMER_HEADER, TRANSACTION_HEADER, bag, files_under
+from tests.made_up import (
+    CUSTOMER_HEADER,
+    TRANSACTION_HEADER,
+    add_file,
+    bag,
+    files_under,
+    moment,
+    sale,
+)
 from wattlake.cli import main
 from wattlake.customers.records import current_customers
 from wattlake.customers.sales_table import SalesTable
+from wattlake.entities import TRANSACTIONS
 from wattlake.market.monthly_totals import MonthlyTotals
+from wattlake.plans.staging import read_staged
+from wattlake.sources.tables import CORRECTIONS
+from wattlake.streaming.live_tables import weekly_totals
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -58,3 +70,19 @@ def test_each_step_runs_alone(spark, lake, database, exports):
     assert current_customers(spark, lake).read().count() == 2
     assert SalesTable(spark, lake).read().count() == 4
     assert set(bag(MonthlyTotals(spark, lake).read().select("total_amount"))) == {(14.0,), (10.0,)}
+
+
+def test_a_caught_up_day_can_be_corrected(spark, lake, exports, tmp_path):
+    add_file(tmp_path, CORRECTIONS, [(*sale("Bea", 0), moment(1))])
+    assert main(["land", exports, "--date", "2024-01-01", "--lake", lake.root]) == 0
+    assert main(["catch-up", "--lake", lake.root]) == 0
+    assert read_staged(spark, lake, TRANSACTIONS).count() == 2
+    assert main(["correct", str(tmp_path), "--lake", lake.root]) == 0
+    assert bag(read_staged(spark, lake, TRANSACTIONS).select("nombre_entidad")) == {("Bea",): 1}
+
+
+def test_a_stream_resumes_from_one_command_to_the_next(spark, lake, tmp_path):
+    for total in (1, 2):
+        add_file(tmp_path, TRANSACTIONS, [sale("Ana", 0)])
+        assert main(["stream", "weekly_totals", str(tmp_path), "--lake", lake.root]) == 0
+        assert [week.row_count for week in weekly_totals(spark, lake).read().collect()] == [total]

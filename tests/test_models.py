@@ -52,6 +52,13 @@ def test_the_forecast_sees_through_missing_and_doubled_loads(spark):
     assert list(week.baseline) == pytest.approx([650 / 7] * 7)
 
 
+def test_the_purchase_plan_sets_next_week_against_the_last(spark):
+    sales = [sale("Ana", number, 100) for number in range(28)]
+    purchases = [("compra", "Sol", "250", "1", "solar", day(number)) for number in (20, 21, 27)]
+    plan = demand.purchase_plan(staged(spark, TRANSACTIONS, sales + purchases))
+    assert plan.collect() == [("solar", day(28), day(34), 700, 500, 200)]
+
+
 def test_imputed_prices_beat_the_median_of_the_source(spark, medium_dir):
     transactions = Tables(spark, medium_dir).transactions
     cutoff = date_span(transactions)[1] - timedelta(7)
@@ -194,6 +201,7 @@ def test_linkage_joins_a_party_and_keeps_namesakes_and_placeholders_apart(spark)
     ("query", "column", "low", "high"),
     [
         (queries.forecast_daily_demand, "forecast", 0, 1e300),
+        (queries.plan_energy_purchases, "expected_demand", 0, 1e300),
         (queries.impute_sale_prices, "predicted_price", 1e-300, 1e300),
         (queries.segment_customers, "segment", 0, 2),
         (queries.infer_id_type, "nit_probability", 0, 1),

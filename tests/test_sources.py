@@ -3,6 +3,7 @@
 import csv
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from hypothesis import example, given
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.made_up import bag, day
+from wattlake.session import run_concurrently
 from wattlake.sources import scratch
 from wattlake.sources.dated_table import DatedTable
 from wattlake.sources.keyed_table import KeyedTable
@@ -92,6 +94,19 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert scratch.shared_root(spark).removeprefix("file:") in path
 
 
+def test_a_scope_gives_back_its_own_scratch_tables_only(spark):
+    def new_file(_=None):
+        (uri,) = scratch.materialize(spark.range(1, numPartitions=1)).inputFiles()
+        return Path(urlparse(uri).path)
+
+    before = new_file()
+    with scratch.scratch_scope():
+        inside = [new_file(), *run_concurrently(spark, new_file, range(2))]
+        assert all(path.exists() for path in inside)
+    assert not any(path.exists() for path in inside)
+    assert before.exists() and new_file().exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

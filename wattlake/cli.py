@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from wattlake.curation import refresh_curated
 from wattlake.functions.dates import today_utc
 from wattlake.plans import catalog, ingest, maintenance, reports, runbook, staging, statements
+from wattlake.plans.catch_up import stage_changed_loads
 from wattlake.registry import QUERIES
 from wattlake.session import build_session
 from wattlake.sources.dated_table import FileLayout
 from wattlake.sources.exports import list_export_folder
 from wattlake.sources.lake import Lake
 from wattlake.sources.results import read_result, save_result
+from wattlake.sources.tables import Tables
+from wattlake.streaming.jobs import JOB_NAMES, StreamJobs
 
 SHOWN_ROWS = 50
 
@@ -25,6 +28,9 @@ OPTIONS = {
     "folder": {"help": "the folder that holds the CSV exports"},
     "statement": {"nargs": "+", "help": "SQL that names the lake's tables"},
     "name": {"choices": list(QUERIES), "metavar": "NAME", "help": "one of those listed below"},
+    "job": {"choices": JOB_NAMES, "help": "the streaming job"},
+    "tables": {"help": "a folder of raw Parquet tables"},
+    "--every": {"help": "an interval such as '1 minute' (default: catch up, then stop)"},
     "--lake": {"required": True, "help": "the lake's root path or URI"},
     "--raw-prefix": {"default": "raw", "help": "the raw zone's folder (default: raw)"},
     "--database": {"default": "wattlake", "help": "the catalog database (default: wattlake)"},
@@ -52,12 +58,24 @@ def stage(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> bool:
     return True
 
 
+def catch_up(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> bool:
+    """Stage the raw loads that are new or changed since the last catch-up."""
+    _show_staging(stage_changed_loads(spark, lake, multiline=args.multiline))
+    return True
+
+
 def backfill(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> bool:
     """Restage the whole raw zone in a run that can be resumed."""
     print("staged:", *staging.backfill(spark, lake, args.run_id, multiline=args.multiline))
     return True
 
 
+def correct(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> bool:
+    """Replace staged days with the latest versions in the table transacciones_reexport."""
+    maintenance.apply_corrections(Tables(spark, args.tables).corrections, lake)
+    return True
+
+
 def compact(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> bool:
     """Rewrite some days' staged loads in another file layout."""
     layout, days = FileLayout(args.files, args.compression), args.dates or [today_utc()]
@@ -112,17 +130,27 @@ def query(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> bool:
     return True
 
 
+def stream(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> bool:
+    """Follow a folder of growing tables with a streaming job, resuming where it last stopped."""
+    jobs = StreamJobs(Tables(spark, args.tables), lake, every=args.every)
+    getattr(jobs, args.job)().awaitTermination()
+    return True
+
+
 COMMANDS: dict[Callable[..., bool], list[str]] = {
     run: ["folder", "--date", "--database"],
     land: ["folder", "--date"],
     stage: ["--dates", "--multiline", "--files", "--compression"],
+    catch_up: ["--multiline"],
     backfill: ["--run-id", "--multiline"],
+    correct: ["tables"],
     compact: ["--dates", "--files", "--compression"],
     register: ["--database"],
     report: ["--database"],
     sql: ["statement", "--database"],
     refresh: ["--dates"],
     query: ["name", "--tables", "--params"],
+    stream: ["job", "tables", "--every"],
 }
 
 
@@ -131,7 +159,7 @@ def build_parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, options in COMMANDS.items():
         subparser = subparsers.add_parser(
-            command.__name__,
+            command.__name__.replace("_", "-"),
             help=command.__doc__,
             description=command.__doc__,
             epilog=_query_list() if command is query else None,

@@ -11,8 +11,10 @@ from wattlake.entities import CUSTOMERS, TRANSACTIONS
 from wattlake.market.monthly_totals import MonthlyTotals
 from wattlake.plans.staging import read_staged
 from wattlake.sources.lake import Lake
+from wattlake.sources.scratch import scratch_scope
 
 
+@scratch_scope()
 def refresh_curated(spark: SparkSession, lake: Lake, load_dates: Sequence[date]) -> None:
     """Update current customers, customer history, monthly totals and the stored sales report.
 

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # What a number may be spelled with. The cast checks the grammar, but on its own it would also
 # take Java literals such as "12f" or "0x1p3", and "inf".
 NUMBER_SPELLING = r"\A(?:[0-9.eE+\- ]++| *(?:NaN|[+-]?Infinity) *)\z"
+CURRENCY_OR_UNIT = r"(?i)\A *\$|kwh *\z"
+# One or two decimals only, because '1,500' could as well be fifteen hundred.
+DECIMAL_COMMA = r"\A *[+-]?(?:[0-9]+|[0-9]{1,3}(?:\.[0-9]{3})++),[0-9]{1,2} *\z"
 
 
 def parse_float(text: Column) -> Column:
@@ -13,6 +16,13 @@ def parse_float(text: Column) -> Column:
     return F.when(text.rlike(NUMBER_SPELLING), text.try_cast("float"))
 
 
+def parse_float_leniently(text: Column) -> Column:
+    """`parse_float` that also reads '$12', '12 kWh', '12,50' and '1.234,50'."""
+    bare = F.regexp_replace(text, CURRENCY_OR_UNIT, "")
+    with_point = F.translate(bare, ",.", ".")
+    return parse_float(F.when(bare.rlike(DECIMAL_COMMA), with_point).otherwise(bare))
+
+
 def is_finite(value: Column | str) -> Column:
     """False for NaN and the infinities, null for null. Spark orders NaN above infinity."""
     return F.abs(value) < float("inf")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattlake.market import prices, suppliers, volumes
+from wattlake.market import bridge, prices, suppliers, volumes
 from wattlake.market.monthly_totals import MonthlyTotals
 from wattlake.sources.scratch import scratch_lake
 from wattlake.sources.tables import Tables
@@ -62,3 +62,8 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def like_for_like_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how retail prices move, free of changes in who buys which source."""
     return prices.retail_price_index(Tables(spark, data_dir).transactions)
+
+
+def weekly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each week's change in revenue into customers gained and lost, volume and price."""
+    return bridge.revenue_bridge(Tables(spark, data_dir).transactions)

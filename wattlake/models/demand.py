@@ -6,7 +6,7 @@ from statistics import fmean, median
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.operators.transactions import is_sale, with_finite
+from wattlake.operators.transactions import is_purchase, is_sale, with_finite
 from wattlake.sources.dated_table import date_span
 from wattlake.sources.scratch import materialize
 
@@ -58,6 +58,35 @@ def backtest(transactions: DataFrame, horizon: int = 7) -> DataFrame:
     )
 
 
+def purchase_plan(transactions: DataFrame, horizon: int = 7) -> DataFrame:
+    """Each source's `expected_demand` in the `horizon` days after the last load.
+
+    `extra_needed` is how much that exceeds what was bought in as many days before; it is
+    negative where purchases could be cut.
+    """
+    first, last = date_span(transactions)
+    expected = (
+        forecast(materialize(daily_demand(transactions)), first, last, horizon)
+        .groupBy("tipo_energia")
+        .agg(
+            F.min("load_date").alias("first_date"),
+            F.max("load_date").alias("last_date"),
+            F.sum("forecast").alias("expected_demand"),
+        )
+    )
+    recent = transactions.where(is_purchase() & (F.col("load_date") > last - timedelta(horizon)))
+    bought = (
+        with_finite(recent, "cantidad_comprada")
+        .groupBy("tipo_energia")
+        .agg(F.sum("cantidad_comprada").alias("recently_bought"))
+    )
+    return (
+        expected.join(bought, "tipo_energia", "left")
+        .fillna({"recently_bought": 0.0})
+        .withColumn("extra_needed", F.col("expected_demand") - F.col("recently_bought"))
+    )
+
+
 def _weekday_factors(history: DataFrame, first: date, last: date) -> list[float]:
     """Each weekday's median total against the mean of those, Monday first."""
     totals = dict(history.groupBy("load_date").sum("demand").collect())

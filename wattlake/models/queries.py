@@ -11,6 +11,11 @@ def forecast_daily_demand(spark: SparkSession, data_dir: str, horizon: int = 7)
     return demand.backtest(Tables(spark, data_dir).transactions, horizon)
 
 
+def plan_energy_purchases(spark: SparkSession, data_dir: str, horizon: int = 7) -> DataFrame:
+    """Forecast the coming week's demand per source, against what was bought in the last one."""
+    return demand.purchase_plan(Tables(spark, data_dir).transactions, horizon)
+
+
 def impute_sale_prices(spark: SparkSession, data_dir: str, holdout_days: int = 7) -> DataFrame:
     """Estimate a unit price wherever a sale's is unusable, and test it on the last week."""
     return sale_prices.impute(Tables(spark, data_dir).transactions, holdout_days)

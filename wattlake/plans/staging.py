@@ -18,6 +18,7 @@ from wattlake.sources import storage
 from wattlake.sources.dated_table import SIZED_FILES, DatedTable, FileLayout
 from wattlake.sources.lake import Lake
 from wattlake.sources.raw_zone import RawLoads, read_raw_loads
+from wattlake.sources.scratch import scratch_scope
 from wattlake.sources.tables import literal_frame
 
 type Audit = Callable[[str, DataFrame], None]
@@ -69,6 +70,7 @@ def stage_loads(
     quarantine. See `read_raw_loads` for `multiline`.
     """
 
+    @scratch_scope()
     def stage(entity: str) -> StagingReport:
         loads = read_raw_loads(spark, lake, entity, load_dates, multiline=multiline)
         _quarantine(spark, lake, entity, loads)
@@ -122,6 +124,7 @@ def stage_tables(
     run_concurrently(spark, stage, tables)
 
 
+@scratch_scope()
 def backfill(
     spark: SparkSession,
     lake: Lake,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattlake.entities import TRANSACTIONS
-from wattlake.quality import export_checks, join_checks, load_checks, value_checks
+from wattlake.quality import drift, export_checks, join_checks, load_checks, repairs, value_checks
 from wattlake.sources.scratch import scratch_lake
 from wattlake.sources.tables import Tables
 
@@ -82,3 +82,20 @@ def late_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int = 0) -> DataFrame:
     """Draw a repeatable sample of raw transactions from each load and type, to check by hand."""
     return value_checks.sample_for_audit(Tables(spark, data_dir).raw(TRANSACTIONS), size, seed)
+
+
+def load_value_drift(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Measure how far each load's codes, quantities and prices depart from the week before."""
+    return drift.value_drift(Tables(spark, data_dir).transactions, days)
+
+
+def recover_unreadable_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose values for numbers such as '12,50' or '$12', with the amount that reports miss."""
+    return repairs.recovered_numbers(Tables(spark, data_dir).raw(TRANSACTIONS))
+
+
+def energy_source_aliases(
+    spark: SparkSession, data_dir: str, main_share: float = 0.01
+) -> DataFrame:
+    """Map misspelt energy codes and synonyms to the source that they stand for."""
+    return repairs.source_aliases(Tables(spark, data_dir).transactions, main_share)

@@ -1,6 +1,9 @@
 """Intermediate tables in the cluster's shared checkpoint folder, safe from executor loss."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -9,16 +12,31 @@ from pyspark.sql import functions as F
 from wattlake.sources import storage
 from wattlake.sources.lake import Lake
 
+_open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new shared folder that lasts until the application ends."""
+    """A new shared folder that lasts until its `scratch_scope` ends, or else the application."""
     folder = f"{shared_root(spark).rstrip('/')}/wattlake-{label}-{uuid4().hex}"
-    storage.make_session_folder(spark, folder)
+    remove = storage.make_session_folder(spark, folder)
+    if scope := _open_scope.get():
+        scope.callback(remove)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back the scratch folders of a block that leaves no unread frame behind.
+
+    A stream would otherwise keep those of every batch for as long as it runs.
+    """
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        yield
+
+
 def scratch_lake(spark: SparkSession) -> Lake:
-    """An empty lake that lasts until the application ends."""
+    """An empty lake in a scratch folder."""
     return Lake(scratch_folder(spark, "lake"))
 
 

@@ -1,6 +1,6 @@
 """Folder listings and clean-up through the file systems that the Spark session knows."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,11 +44,17 @@ def child_names(spark: SparkSession, folder: str, *, files_only: bool = False) -
     )
 
 
-def make_session_folder(spark: SparkSession, folder: str) -> None:
-    """Make a new folder that is removed again when the application ends."""
+def make_session_folder(spark: SparkSession, folder: str) -> Callable[[], None]:
+    """Make a new folder that goes when the application ends, or when the result is called."""
     file_system, location = _make_new(spark, folder)
     file_system.deleteOnExit(location)
 
+    def remove() -> None:
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+    return remove
+
 
 @contextmanager
 def new_folder(spark: SparkSession, folder: str) -> Iterator[None]:

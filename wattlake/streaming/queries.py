@@ -1,29 +1,22 @@
 """The streaming jobs over a folder of tables: each works off all files, then returns its table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wattlake.entities import CUSTOMERS, TRANSACTIONS, raw_schema
-from wattlake.functions.numbers import is_finite, sum_where
-from wattlake.operators.transactions import with_amount
+from wattlake.entities import TRANSACTIONS
 from wattlake.plans.scratch_lakes import staged_lake
-from wattlake.plans.staging import read_staged
-from wattlake.sources.exports import EXPORT_SCHEMA
 from wattlake.sources.scratch import scratch_lake
-from wattlake.sources.tables import CORRECTIONS, EXPORT_FILES, Tables
+from wattlake.sources.tables import Tables
 from wattlake.streaming import landing, live_tables, sales_pairs, staged_zone
+from wattlake.streaming.jobs import FILES_PER_BATCH, StreamJobs
 from wattlake.streaming.spells import ActivitySpells
 
-FILES_PER_BATCH = 10_000
-
 
 def stream_ingest_exports(
     spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Land export files as they appear, and list the version that each raw key ends up with."""
     lake = scratch_lake(spark)
-    files = Tables(spark, data_dir).stream(EXPORT_FILES, EXPORT_SCHEMA, files_per_batch)
-    landing.land_continuously(files, lake).awaitTermination()
+    StreamJobs(Tables(spark, data_dir), lake, files_per_batch).land().awaitTermination()
     return landing.manifest(spark, lake).read().drop("run_at")
 
 
@@ -31,8 +24,8 @@ def stream_weekly_totals(
     spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep weekly totals per transaction type and energy source while transactions arrive."""
-    lake, rows = scratch_lake(spark), _follow(spark, data_dir, TRANSACTIONS, files_per_batch)
-    live_tables.keep_weekly_totals(rows, lake).awaitTermination()
+    lake = scratch_lake(spark)
+    StreamJobs(Tables(spark, data_dir), lake, files_per_batch).weekly_totals().awaitTermination()
     return live_tables.weekly_totals(spark, lake).read()
 
 
@@ -40,8 +33,8 @@ def stream_current_customers(
     spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep one current record per ID from customer records that arrive in any order."""
-    lake, rows = scratch_lake(spark), _follow(spark, data_dir, CUSTOMERS, files_per_batch)
-    live_tables.keep_live_customers(rows, lake).awaitTermination()
+    lake = scratch_lake(spark)
+    StreamJobs(Tables(spark, data_dir), lake, files_per_batch).customers().awaitTermination()
     return live_tables.live_customers(spark, lake).read()
 
 
@@ -50,8 +43,7 @@ def stream_sales_with_customers(
 ) -> DataFrame:
     """Build the sales report from streams of sales and customers."""
     lake = scratch_lake(spark)
-    sides = [_follow(spark, data_dir, name, files_per_batch) for name in (TRANSACTIONS, CUSTOMERS)]
-    sales_pairs.pair_continuously(*sides, lake).awaitTermination()
+    StreamJobs(Tables(spark, data_dir), lake, files_per_batch).sales_report().awaitTermination()
     return sales_pairs.read_pairs(spark, lake)
 
 
@@ -59,9 +51,9 @@ def stream_customer_activity_spells(
     spark: SparkSession, data_dir: str, max_gap: int = 7, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Follow each customer's spells of buying as sales arrive, and mark those that have ended."""
-    spells = ActivitySpells(spark, scratch_lake(spark), max_gap)
-    spells.follow(_follow(spark, data_dir, TRANSACTIONS, files_per_batch)).awaitTermination()
-    return spells.read()
+    lake = scratch_lake(spark)
+    StreamJobs(Tables(spark, data_dir), lake, files_per_batch).spells(max_gap).awaitTermination()
+    return ActivitySpells(spark, lake, max_gap).read()
 
 
 def stream_replace_loads(
@@ -69,24 +61,5 @@ def stream_replace_loads(
 ) -> DataFrame:
     """Apply a stream of corrected exports to the staged transactions, and describe each day."""
     lake = staged_lake(spark, data_dir, [TRANSACTIONS])
-    schema = raw_schema(TRANSACTIONS).add("exported_at", "timestamp_ntz")
-    corrections = Tables(spark, data_dir).stream(CORRECTIONS, schema, files_per_batch)
-    staged_zone.correct_continuously(corrections, lake).awaitTermination()
-
-    versions = staged_zone.correction_versions(spark, lake).read().groupBy("load_date").count()
-    loads = (
-        with_amount(read_staged(spark, lake, TRANSACTIONS))
-        .groupBy("load_date")
-        .agg(
-            F.count("*").alias("row_count"),
-            sum_where(is_finite("amount"), "amount").alias("total_amount"),
-        )
-    )
-    version_count = F.coalesce("count", F.lit(0)).cast("int")
-    return loads.join(versions, "load_date", "left").select(
-        "load_date", version_count.alias("version_count"), "row_count", "total_amount"
-    )
-
-
-def _follow(spark: SparkSession, data_dir: str, entity: str, files_per_batch: int) -> DataFrame:
-    return Tables(spark, data_dir).stream(entity, raw_schema(entity), files_per_batch)
+    StreamJobs(Tables(spark, data_dir), lake, files_per_batch).correct().awaitTermination()
+    return staged_zone.describe_corrected_loads(spark, lake)

@@ -11,6 +11,7 @@ from wattlake.operators.standardize import standardize
 from wattlake.operators.transactions import named_sales
 from wattlake.sources import storage
 from wattlake.sources.lake import Lake
+from wattlake.sources.scratch import scratch_scope
 from wattlake.sources.tables import literal_frame
 from wattlake.streaming.runner import start
 
@@ -34,6 +35,7 @@ def pair_continuously(
     sales = named_sales(standardize(raw_transactions)).drop("cantidad_comprada", "precio")
     arrivals = stack({TRANSACTIONS: sales, CUSTOMERS: standardize(raw_customers)})
 
+    @scratch_scope()
     def pair(rows: DataFrame, batch_id: int) -> None:
         rows.write.parquet(f"{history}/batch={batch_id}", mode="overwrite", partitionBy="entity")
         seen = spark.read.schema(f"{rows.schema.toDDL()}, batch bigint").parquet(history)

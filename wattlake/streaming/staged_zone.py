@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattlake.entities import TRANSACTIONS
+from wattlake.functions.numbers import is_finite, sum_where
 from wattlake.operators.standardize import standardize
-from wattlake.plans.staging import staged_table
+from wattlake.operators.transactions import with_amount
+from wattlake.plans.staging import read_staged, staged_table
 from wattlake.sources import storage
 from wattlake.sources.keyed_table import KeyedTable
 from wattlake.sources.lake import Lake
@@ -26,9 +28,8 @@ def stage_continuously(
     stream must therefore own the folder: loads that a batch job put there would be hidden.
     """
     spark, folder = raw.sparkSession, lake.staged(entity)
-    if staged_table(spark, lake, entity).dates() and not storage.exists(
-        spark, f"{folder}/_spark_metadata"
-    ):
+    has_log = storage.exists(spark, f"{folder}/_spark_metadata")
+    if staged_table(spark, lake, entity).dates() and not has_log:
         raise ValueError(f"{folder} holds batch loads, which a stream's log would hide.")
     writer = standardize(raw).writeStream.format("parquet").option("path", folder)
     return start(writer.partitionBy("load_date"), lake, f"stage_{entity}", every)
@@ -67,3 +68,20 @@ def correct_continuously(raw: DataFrame, lake: Lake, every: str | None = None) -
         staged_table(spark, lake, TRANSACTIONS).publish(loads)
 
     return start(standardize(raw).writeStream.foreachBatch(correct), lake, "correct_loads", every)
+
+
+def describe_corrected_loads(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Each staged day's rows and finite amounts, and how many corrections of it have arrived."""
+    versions = correction_versions(spark, lake).read().groupBy("load_date").count()
+    loads = (
+        with_amount(read_staged(spark, lake, TRANSACTIONS))
+        .groupBy("load_date")
+        .agg(
+            F.count("*").alias("row_count"),
+            sum_where(is_finite("amount"), "amount").alias("total_amount"),
+        )
+    )
+    version_count = F.coalesce("count", F.lit(0)).cast("int")
+    return loads.join(versions, "load_date", "left").select(
+        "load_date", version_count.alias("version_count"), "row_count", "total_amount"
+    )
