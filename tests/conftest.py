@@ -3,6 +3,7 @@
 import os
 from collections.abc import Iterator
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from hypothesis import HealthCheck, settings
@@ -10,7 +11,6 @@ from pyspark.sql import SparkSession
 
 from tests import made_up
 from wattlake import Lake
-from wattlake.plans.scratch_lakes import new_database
 from wattlake.session import build_session
 
 settings.register_profile(
@@ -67,7 +67,7 @@ def lake(tmp_path: Path) -> Lake:
 
 @pytest.fixture
 def database() -> str:
-    return new_database()
+    return f"test_{uuid4().hex}"
 
 
 @pytest.fixture

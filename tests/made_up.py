@@ -9,23 +9,12 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from wattlake import Lake
-from wattlake.entities import CUSTOMERS, ENTITIES, TRANSACTIONS, raw_schema
+from wattlake.entities import CUSTOMERS, TRANSACTIONS
 from wattlake.operators.standardize import standardize
-from wattlake.sources.tables import CORRECTIONS, EXPORT_FILES
-
-SCHEMAS = {entity: to_arrow_schema(raw_schema(entity)) for entity in ENTITIES}
-SCHEMAS[CORRECTIONS] = SCHEMAS[TRANSACTIONS].append(pa.field("exported_at", pa.timestamp("us")))
-SCHEMAS[EXPORT_FILES] = pa.schema(
-    {
-        "file_id": pa.int64(),
-        "run_at": pa.timestamp("us"),
-        "file_path": pa.string(),
-        "content": pa.string(),
-    }
-)
+from wattlake.sources.tables import CORRECTIONS, EXPORT_FILES, RAW_SCHEMAS
 
 CUSTOMER_HEADER = "tipo_identificacion,identificacion,nombre,ciudad"
 TRANSACTION_HEADER = "tipo_transaccion,nombre_entidad,cantidad_comprada,precio,tipo_energia"
@@ -58,13 +47,12 @@ def moment(number: int, hour: int = 0) -> datetime:
 
 
 def arrow_table(name: str, rows: Sequence[Sequence]) -> pa.Table:
-    schema = SCHEMAS[name]
+    schema = to_arrow_schema(RAW_SCHEMAS[name])
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
 def raw(spark: SparkSession, name: str, rows: Sequence[Sequence]) -> DataFrame:
-    schema = from_arrow_schema(SCHEMAS[name], prefer_timestamp_ntz=True)
-    return spark.createDataFrame(arrow_table(name, rows), schema)
+    return spark.createDataFrame(arrow_table(name, rows), RAW_SCHEMAS[name])
 
 
 def staged(spark: SparkSession, name: str, rows: Sequence[Sequence]) -> DataFrame:
@@ -103,7 +91,7 @@ def add_file(folder: Path, name: str, rows: Sequence[Sequence]) -> None:
 
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence[Sequence]], files: int = 1) -> str:
-    for name in SCHEMAS:
+    for name in RAW_SCHEMAS:
         for part in range(files):
             add_file(folder, name, tables.get(name, [])[part::files])
     return str(folder)

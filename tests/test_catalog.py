@@ -8,10 +8,10 @@ from pyspark.errors import AnalysisException
 from tests.made_up import bag, day, files_under
 from wattlake import Lake
 from wattlake.entities import CUSTOMERS, ENTITIES
+from wattlake.operators.frames import literal_frame
 from wattlake.plans import catalog, statements
 from wattlake.plans.staging import staged_table
 from wattlake.sources.results import read_result
-from wattlake.sources.tables import literal_frame
 
 
 def stage(spark, lake, number, columns, *rows):

@@ -12,8 +12,8 @@ from wattlake.functions import csv_text
 from wattlake.functions.numbers import line_total, parse_float
 from wattlake.functions.rules import BASE_RULES, STAGING_RULES
 from wattlake.functions.text import fold_name, folded_words
+from wattlake.operators.frames import literal_frame
 from wattlake.operators.standardize import standardize
-from wattlake.sources.tables import literal_frame
 
 
 def applied(spark, function, texts) -> dict:

@@ -20,7 +20,7 @@ def land(spark, lake, *files):
 
 
 def test_content_lands_unchanged_under_the_raw_prefix(spark, tmp_path):
-    content = '﻿a,b\r\n"é\n'
+    content = '\ufeffa,b\r\n"é\n'
     land(spark, Lake(str(tmp_path), "in"), ("clientes.1.csv", content), ("_Clientes 1%.csv", ""))
     assert files_under(tmp_path) == {
         f"in/clientes/{DAY}/clientes.1.csv": content.encode(),
@@ -39,7 +39,8 @@ def test_a_rerun_replaces_only_the_file_of_that_name(spark, lake):
 
 def test_the_last_readable_upload_is_current(spark, lake):
     versions = [("clientes.csv", content) for content in ("first", "second", None)]
-    assert land(spark, lake, *versions) == [("uploaded", False), ("uploaded", True), ("failed", False)]
+    outcomes = land(spark, lake, *versions)
+    assert outcomes == [("uploaded", False), ("uploaded", True), ("failed", False)]
     assert list(files_under(lake.root).values()) == [b"second"]
 
 
@@ -48,7 +49,8 @@ def test_an_unwritable_file_fails_alone_and_leaves_nothing(spark, lake):
     blocked.mkdir(parents=True)
     outcomes = land(spark, lake, ("clientes.csv", "a"), ("clientes.2.csv", "b"))
     assert outcomes == [("failed", False), ("uploaded", True)]
-    assert [path.name for path in Path(lake.root).rglob("*") if path.is_file()] == ["clientes.2.csv"]
+    left = [path.name for path in Path(lake.root).rglob("*") if path.is_file()]
+    assert left == ["clientes.2.csv"]
 
 
 def test_a_real_folder_is_copied_byte_for_byte(spark, lake, tmp_path):

@@ -39,7 +39,8 @@ def with_last_days_changed(rows, days, column, value):
 def test_the_forecast_beats_the_daily_mean(spark, medium_dir):
     week = frame(queries.forecast_daily_demand(spark, medium_dir))
     assert (week.groupby("tipo_energia").size() == 7).all()
-    assert (week.forecast - week.actual).abs().sum() < 0.7 * (week.baseline - week.actual).abs().sum()
+    errors = week[["forecast", "baseline"]].sub(week.actual, axis=0).abs().sum()
+    assert errors.forecast < 0.7 * errors.baseline
 
 
 def test_the_forecast_sees_through_missing_and_doubled_loads(spark):
@@ -62,7 +63,8 @@ def test_the_purchase_plan_sets_next_week_against_the_last(spark):
 def test_imputed_prices_beat_the_median_of_the_source(spark, medium_dir):
     transactions = Tables(spark, medium_dir).transactions
     cutoff = date_span(transactions)[1] - timedelta(7)
-    past = frame(with_positive(named_sales(transactions), "precio").where(F.col("load_date") <= cutoff))
+    sales = with_positive(named_sales(transactions), "precio")
+    past = frame(sales.where(F.col("load_date") <= cutoff))
     prices = frame(queries.impute_sale_prices(spark, medium_dir))
     held_out = prices[(prices.load_date > cutoff) & prices.actual_price.notna()]
     naive = held_out.tipo_energia.map(past.groupby("tipo_energia").precio.median())
@@ -190,7 +192,8 @@ def test_linkage_joins_a_party_and_keeps_namesakes_and_placeholders_apart(spark)
 
     linked = frame(linkage.link_records(records))
 
-    linked["truth"] = [truth[key] for key in zip(linked.identificacion, linked.nombre, linked.ciudad)]
+    keys = zip(linked.identificacion, linked.nombre, linked.ciudad)
+    linked["truth"] = [truth[key] for key in keys]
     assert len(linked) == len(truth)
     assert (linked.groupby("party_id").truth.nunique() == 1).all()
     assert (linked.groupby("truth", sort=False).party_id.nunique() == 1).all()

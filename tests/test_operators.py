@@ -15,12 +15,12 @@ from tests.made_up import bag, day
 from wattlake.operators import components
 from wattlake.operators.edit_distance import near_pairs
 from wattlake.operators.fixed_effects import day_effects
+from wattlake.operators.frames import literal_frame
 from wattlake.operators.joins import Lookup, as_of_join, skew_join
 from wattlake.operators.medians import exact_median
 from wattlake.operators.ranking import rank_with_running_total
 from wattlake.operators.sampling import stratified_sample
 from wattlake.operators.skew import SALT, salt_hot_keys
-from wattlake.sources.tables import literal_frame
 
 pytestmark = pytest.mark.usefixtures("no_broadcast")
 
@@ -39,7 +39,8 @@ def keyed(spark, counts, value):
 def test_salting_does_not_change_a_join(spark, how):
     left = keyed(spark, {"left": 90, "right": 2, "both": 30, None: 40, "alone": 30, "a": 1}, "x")
     right = keyed(spark, {"left": 2, "right": 90, "both": 40, None: 30, "a": 2, "b": 1}, "y")
-    assert bag(skew_join(left, right, ["key"], how, hot_rows=20)) == bag(left.join(right, "key", how))
+    salted = skew_join(left, right, ["key"], how, hot_rows=20)
+    assert bag(salted) == bag(left.join(right, "key", how))
 
 
 def test_a_key_with_a_third_of_the_rows_is_spread_even_if_they_are_identical(spark):
@@ -114,7 +115,8 @@ def test_ranking_runs_on_across_slices(spark, rng):
 def test_components_follow_long_chains_and_large_stars(spark, rng, monkeypatch):
     monkeypatch.setattr(components, "HOT_KEY_ROWS", 500)
     edges = [(n, n + 1) for n in range(600)] + [(1000, n) for n in range(1001, 1400)]
-    edges += [(rng.randrange(2000, 2200), rng.randrange(2000, 2200)) for _ in range(90)] + [(-1, -1)]
+    edges += [(rng.randrange(2000, 2200), rng.randrange(2000, 2200)) for _ in range(90)]
+    edges += [(-1, -1)]
     members = defaultdict(set)
     labels = components.connected_components(literal_frame(spark, edges, "src int, dst int"))
     for node, component in labels.collect():
@@ -154,7 +156,7 @@ def test_day_effects_are_least_squares_and_null_where_unconnected(spark, rng):
     apart = [(200, day(30), 1.0), (200, day(31), 2.0), (201, day(32), 3.0)]
     rows = literal_frame(spark, connected + apart, "account int, day date, value double")
 
-    fitted = {row.day: row.effect for row in day_effects(rows, ["account"], "day", "value").collect()}
+    fitted = dict(day_effects(rows, ["account"], "day", "value").drop("row_count").collect())
 
     expected = least_squares_day_effects(connected) | dict.fromkeys(map(day, (30, 31, 32)))
     assert fitted == pytest.approx(expected)
@@ -169,7 +171,8 @@ def test_sampling_is_uniform_over_rows_and_their_copies(spark):
     sample = bag(stratified_sample(table, ["stratum"], size, seed=3).select("stratum", "value"))
 
     assert sample <= Counter(rows)
-    assert Counter(stratum for stratum, _ in sample.elements()) == dict.fromkeys(range(strata), size)
+    sizes = Counter(stratum for stratum, _ in sample.elements())
+    assert sizes == dict.fromkeys(range(strata), size)
     for value, copies in Counter(values).items():
         drawn = np.array([sample[stratum, value] for stratum in range(strata)])
         share = copies / len(values)

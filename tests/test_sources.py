@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.made_up import bag, day
+from wattlake.operators.frames import literal_frame
 from wattlake.session import run_concurrently
 from wattlake.sources import scratch
 from wattlake.sources.dated_table import DatedTable
 from wattlake.sources.keyed_table import KeyedTable
 from wattlake.sources.results import read_result, save_result
-from wattlake.sources.tables import literal_frame
 
 PAIRS = "key string, value int"
 

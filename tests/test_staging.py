@@ -89,7 +89,7 @@ def test_the_daily_run_reads_the_clock_once(spark, lake, monkeypatch):
 
 @BOTH_READERS
 def test_each_day_keeps_its_own_columns_and_odd_names_are_rescued(spark, lake, multiline):
-    put_raw(lake, CUSTOMERS, 0, "﻿nombre,identificacion\r\nAna,00-7")
+    put_raw(lake, CUSTOMERS, 0, "\ufeffnombre,identificacion\r\nAna,00-7")
     put_raw(lake, CUSTOMERS, 1, "estrato,Nombre,nombre,nombre,load_date\n3,BEA,Bea,Other,\n")
 
     stage_customers(spark, lake, multiline=multiline)

@@ -21,7 +21,8 @@ from wattlake.sources.tables import CORRECTIONS, EXPORT_FILES, Tables
 def test_customer_loads_merge_in_any_order_and_twice(spark, lake, odd_dir):
     customers, table = Tables(spark, odd_dir).customers, records.current_customers(spark, lake)
     for first, last in [(45, 200), (0, 9), (0, 44), (45, 200)]:
-        records.merge_loads(table, customers.where(F.col("load_date").between(day(first), day(last))))
+        loads = customers.where(F.col("load_date").between(day(first), day(last)))
+        records.merge_loads(table, loads)
     sql = expected_sql("wattlake.customers", "upsert_current_customers")
     assert_matches_sql(table.read(), sql, odd_dir)
 

@@ -22,8 +22,7 @@ class Feed:
         self.spark, self.lake, self.folder = spark, lake, folder
 
     def stream(self, name):
-        schema = raw(self.spark, name, []).schema
-        return Tables(self.spark, self.folder).stream(name, schema, files_per_batch=1)
+        return Tables(self.spark, self.folder).stream(name, files_per_batch=1)
 
     def deliver(self, job, **tables):
         """Add one file to each table, and start the job anew on all of them."""

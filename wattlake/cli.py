@@ -19,6 +19,7 @@ from wattlake.sources.dated_table import FileLayout
 from wattlake.sources.exports import list_export_folder
 from wattlake.sources.lake import Lake
 from wattlake.sources.results import read_result, save_result
+from wattlake.sources.scratch import scratch_scope
 from wattlake.sources.tables import Tables
 from wattlake.streaming.jobs import JOB_NAMES, StreamJobs
 
@@ -174,7 +175,9 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a file or a statement failed."""
     args = build_parser().parse_args(argv)
-    return 0 if args.command(build_session(), Lake(args.lake, args.raw_prefix), args) else 1
+    with scratch_scope():
+        succeeded = args.command(build_session(), Lake(args.lake, args.raw_prefix), args)
+    return 0 if succeeded else 1
 
 
 def _exports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -39,11 +39,10 @@ def id_clusters(customers: DataFrame) -> DataFrame:
     named = aliases.where(is_filled("nombre"))
     # A name lies in one cluster only, so it is counted once, at its least ID.
     owners = named.groupBy("nombre").agg(F.min("node").alias("node"))
-    ids = union_all([aliases.select("node"), owners]).groupBy("node").agg(F.count("nombre").alias("names"))
-    components = connected_components(star_edges(named, ["nombre"], "node"))
-    members = materialize(
-        ids.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    )
+    mentions = union_all([aliases.select("node"), owners])
+    ids = mentions.groupBy("node").agg(F.count("nombre").alias("names"))
+    labelled = ids.join(connected_components(star_edges(named, ["nombre"], "node")), "node", "left")
+    members = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
     clusters = members.groupBy("component").agg(
         F.min("node").alias("cluster_id"),
         F.count("*").alias("id_count"),

@@ -8,7 +8,7 @@ Lines without a quote, which are nearly all, never meet a regular expression.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # What may stand between a field's quotes. Possessive quantifiers keep long lines off the stack.
 QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'

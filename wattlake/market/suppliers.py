@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from wattlake.functions.dates import load_month
 from wattlake.functions.numbers import line_total
+from wattlake.operators.frames import literal_frame
 from wattlake.operators.joins import Lookup
 from wattlake.operators.transactions import is_purchase, priced
 from wattlake.sources.dated_table import dates_in
 from wattlake.sources.scratch import materialize
-from wattlake.sources.tables import literal_frame
 
 
 def check_purchases(transactions: DataFrame, suppliers: DataFrame) -> DataFrame:

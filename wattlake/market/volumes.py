@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.functions.numbers import sum_where
+from wattlake.operators.frames import literal_frame
 from wattlake.operators.skew import shuffle_width
 from wattlake.operators.transactions import is_purchase, is_sale, with_finite
-from wattlake.sources.tables import literal_frame
 
 
 def energy_balance(transactions: DataFrame) -> DataFrame:

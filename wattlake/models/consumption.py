@@ -1,11 +1,10 @@
 """Scoring sales against each customer's usual quantity, to find meter and billing errors."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.operators.joins import skew_join
+from wattlake.operators.joins import Lookup
 from wattlake.operators.transactions import named_sales, with_finite
-from wattlake.sources.scratch import materialize
 
 # The interquartile range of a normal distribution, in standard deviations.
 NORMAL_IQR = 1.349
@@ -16,29 +15,6 @@ MIN_HISTORY = 3
 DEFAULT_SPREAD, MIN_SPREAD = 0.25, 0.05
 
 
-def usual_quantities(sales: DataFrame) -> DataFrame:
-    """Each name's `usual_quantity` and logarithmic `spread`, from its `history_sales` sales.
-
-    Quartiles are used so that the errors being looked for do not widen the norm, and a sketch
-    keeps their memory fixed for a hot name. Short histories lean on the typical spread.
-    """
-    quartiles = F.percentile_approx("cantidad_comprada", [0.25, 0.5, 0.75], 1000)
-    norms = materialize(
-        sales.where(F.col("cantidad_comprada") > 0)
-        .groupBy("nombre_entidad")
-        .agg(
-            F.count("*").alias("history_sales"),
-            quartiles[1].cast("double").alias("usual_quantity"),
-            (F.log(quartiles[2] / quartiles[0]) / NORMAL_IQR).alias("spread"),
-        )
-    )
-    history = F.col("history_sales")
-    (typical,) = norms.where(history >= PRIOR_SALES).agg(F.percentile_approx("spread", 0.5)).first()
-    prior = DEFAULT_SPREAD if typical is None else typical
-    variance = (history * F.col("spread") ** 2 + PRIOR_SALES * prior**2) / (history + PRIOR_SALES)
-    return norms.withColumn("spread", F.greatest(F.sqrt(variance), F.lit(MIN_SPREAD)))
-
-
 def score_sales(transactions: DataFrame, threshold: float = 4.5) -> DataFrame:
     """Each named sale of finite quantity, with its `score` in spreads from the usual quantity.
 
@@ -55,10 +31,38 @@ def score_sales(transactions: DataFrame, threshold: float = 4.5) -> DataFrame:
         .when(score < -threshold, "low")
         .otherwise("usual")
     )
-    departure = F.log(quantity / F.col("usual_quantity")) / F.col("spread")
+    norms = Lookup(_norms(sales), ["nombre_entidad"])
+    departure = F.log(quantity / F.col("usual_quantity")) / _steadied_spread(norms.rows)
     return (
-        skew_join(sales, usual_quantities(sales), ["nombre_entidad"], "left")
+        norms.add_to(sales, "left")
         .fillna({"history_sales": 0})
         .withColumn("score", F.when(F.col("history_sales") >= MIN_HISTORY, departure))
         .select(*columns, "history_sales", "usual_quantity", "score", verdict.alias("verdict"))
     )
+
+
+def _norms(sales: DataFrame) -> DataFrame:
+    """Each name's `usual_quantity` and logarithmic `spread`, from its `history_sales` sales.
+
+    Quartiles are used so that the errors being looked for do not widen the norm, and a sketch
+    keeps their memory fixed for a hot name.
+    """
+    quartiles = F.percentile_approx("cantidad_comprada", [0.25, 0.5, 0.75], 1000)
+    return (
+        sales.where(F.col("cantidad_comprada") > 0)
+        .groupBy("nombre_entidad")
+        .agg(
+            F.count("*").alias("history_sales"),
+            quartiles[1].cast("double").alias("usual_quantity"),
+            (F.log(quartiles[2] / quartiles[0]) / NORMAL_IQR).alias("spread"),
+        )
+    )
+
+
+def _steadied_spread(norms: DataFrame) -> Column:
+    """A name's spread, leaning on the typical one the more, the shorter its history is."""
+    history = F.col("history_sales")
+    (typical,) = norms.where(history >= PRIOR_SALES).agg(F.percentile_approx("spread", 0.5)).first()
+    prior = DEFAULT_SPREAD if typical is None else typical
+    variance = (history * F.col("spread") ** 2 + PRIOR_SALES * prior**2) / (history + PRIOR_SALES)
+    return F.greatest(F.sqrt(variance), F.lit(MIN_SPREAD))

@@ -24,7 +24,7 @@ def infer(customers: DataFrame, holdout_days: int = 28) -> DataFrame:
     """
     cutoff = date_span(customers)[1] - timedelta(holdout_days)
     people, businesses = (F.count_if(F.col("tipo_identificacion") == t) for t in (PERSON, BUSINESS))
-    names = materialize(
+    names = (
         customers.where(F.col("nombre").isNotNull())
         .groupBy("nombre")
         .agg(
@@ -33,7 +33,8 @@ def infer(customers: DataFrame, holdout_days: int = 28) -> DataFrame:
         )
     )
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURE_COUNT)
-    described = hashing.setBinary(True).transform(names.withColumn("terms", _terms("nombre")))
+    worded = names.withColumn("words", folded_words("nombre")).withColumn("terms", _terms("words"))
+    described = materialize(hashing.setBinary(True).transform(worded).drop("words", "terms"))
     examples = described.where(~F.col("is_held_out") & F.col("known_type").isNotNull())
     scored = add_probability(
         described,
@@ -48,9 +49,8 @@ def infer(customers: DataFrame, holdout_days: int = 28) -> DataFrame:
     return scored.select(*names.columns, "nit_probability", predicted.alias("predicted_type"))
 
 
-def _terms(name: str) -> Column:
-    """A name's words, which give away trades and legal forms, and the endings of its outer words."""
-    words = folded_words(name)
+def _terms(words: str) -> Column:
+    """A name's words, which give away trades and legal forms, and how its outer words end."""
     endings = [
         F.concat_ws(":", F.lit(place), F.right(F.try_element_at(words, F.lit(place)), F.lit(size)))
         for place in (1, -1)

@@ -3,7 +3,7 @@
 from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.models.classifier import add_probability
@@ -22,25 +22,30 @@ def score(
     what really happened.
     """
     cutoff = cutoff or date_span(transactions)[1] - timedelta(horizon)
+    asked_on = {"earlier": cutoff - timedelta(horizon), "now": cutoff}
     registered = customers.groupBy("nombre").agg(F.min("load_date").alias("registered_on"))
-    buying_days = materialize(
+    buyers = materialize(
         named_sales(transactions)
         .groupBy(F.col("nombre_entidad").alias("nombre"), "load_date")
         .agg(F.count("*").alias("sales"))
+        .groupBy("nombre")
+        .agg(*[_habits(day, horizon).alias(name) for name, day in asked_on.items()])
+        .join(registered, "nombre")
     )
     earlier, now = (
-        _snapshot(buying_days, day, horizon).join(
-            registered.where(F.col("registered_on") <= day), "nombre", "left_semi"
-        )
-        for day in (cutoff - timedelta(horizon), cutoff)
+        buyers.where(F.col("registered_on") <= day)
+        .select("nombre", f"{name}.*")
+        .where(F.col("past_sales") > 0)
+        .withColumn("features", array_to_vector(F.col("features")))
+        for name, day in asked_on.items()
     )
-    examples = materialize(earlier.select("features", F.col("lapsed").alias("label")))
+    examples = earlier.withColumnRenamed("lapsed", "label")
     scored = add_probability(now, examples, "lapse_probability", regParam=0.001, maxIter=30)
     return scored.drop("features")
 
 
-def _snapshot(buying_days: DataFrame, day: date, horizon: int) -> DataFrame:
-    """Each buyer's habits up to `day`, and whether they `lapsed` in the horizon after it.
+def _habits(day: date, horizon: int) -> Column:
+    """Aggregates a name's buying days to its habits up to `day`, and whether it then `lapsed`.
 
     The features are rates and fixed windows, so they mean the same however long the history is.
     """
@@ -57,15 +62,9 @@ def _snapshot(buying_days: DataFrame, day: date, horizon: int) -> DataFrame:
         F.log1p(F.count_if(age.between(0, horizon - 1))),
         F.log1p(F.count_if(age.between(0, 2 * horizon - 1))),
     )
-    return (
-        buying_days.where(age >= -horizon)
-        .groupBy("nombre")
-        .agg(
-            F.sum(F.when(is_past, F.col("sales"))).alias("past_sales"),
-            idle_days.alias("days_since_sale"),
-            F.every(is_past).alias("lapsed"),
-            features.alias("features"),
-        )
-        .where(F.col("past_sales") > 0)
-        .withColumn("features", array_to_vector(F.col("features")))
+    return F.struct(
+        F.sum(F.when(is_past, F.col("sales"))).alias("past_sales"),
+        idle_days.alias("days_since_sale"),
+        (F.count_if(age.between(-horizon, -1)) == 0).alias("lapsed"),
+        features.alias("features"),
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wattlake.customers.records import RECORD
 from wattlake.functions.text import fold_name
-from wattlake.operators.components import connected_components
+from wattlake.operators.components import connected_components, star_edges
 from wattlake.operators.edit_distance import near_pairs
 from wattlake.operators.frames import greatest_per_key
 from wattlake.operators.joins import Lookup, skew_join
@@ -46,14 +46,11 @@ def link_records(customers: DataFrame, threshold: float = 0.75, max_typos: int =
     """
     records = _normalized_records(customers, max_typos)
     evidence = materialize(_evidence(records).where(F.col("link_probability") >= threshold))
-    groups = (
-        evidence.groupBy("shared")
-        .agg(F.min("node").alias("dst"), F.count("*").alias("members"))
-        .where(F.col("members") > 1)
+    links = materialize(star_edges(evidence, ["shared"], "node").drop("shared"))
+    components = connected_components(links)
+    strongest = greatest_per_key(
+        links.withColumnRenamed("src", "node").drop("dst"), ["node"], ["link_probability"]
     )
-    links = materialize(skew_join(evidence, groups, ["shared"]).drop("shared", "members"))
-    components = connected_components(links.select(F.col("node").alias("src"), "dst"))
-    strongest = greatest_per_key(links.drop("dst"), ["node"], ["link_probability"])
     members = materialize(
         records.join(components, "node", "left")
         .join(strongest, "node", "left")
@@ -84,9 +81,11 @@ def _normalized_records(customers: DataFrame, max_typos: int) -> DataFrame:
 
 def _mend_typos(records: DataFrame, field: str, within: list[str], max_typos: int) -> DataFrame:
     """Replace each value by the most used one among itself and its near spellings."""
-    spellings = records.groupBy(*within, F.col(field).alias("text")).agg(
-        F.sum("row_count").alias("uses")
-    ).dropna()
+    by_spelling = records.groupBy(*within, F.col(field).alias("text"))
+    spellings = materialize(by_spelling.agg(F.sum("row_count").alias("uses")).dropna())
+    if within:
+        contested = spellings.groupBy(within).count().where("count > 1").drop("count")
+        spellings = Lookup(contested, within).add_to(spellings)
     neighbours = near_pairs(spellings, spellings, max_typos, within=within).join(
         spellings.withColumnRenamed("text", "target"), [*within, "target"]
     )
@@ -95,7 +94,7 @@ def _mend_typos(records: DataFrame, field: str, within: list[str], max_typos: in
         .where(F.col("probe") != F.col("target"))
         .select(*within, F.col("probe").alias(field), "target")
     )
-    mended = skew_join(records, mends, [*within, field], "left")
+    mended = Lookup(mends, [*within, field]).add_to(records, "left")
     return materialize(mended.withColumn(field, F.coalesce("target", field)).drop("target"))
 
 
@@ -136,7 +135,7 @@ def _evidence(records: DataFrame) -> DataFrame:
     offers = [
         F.struct(
             F.lit("+".join(parts)).alias("linked_by"),
-            F.concat(*[F.concat(F.lit(f"|{part}:"), f"{part}_key") for part in parts]).alias("shared"),
+            _shared_values(parts).alias("shared"),
             probability.alias("link_probability"),
         )
         for parts, probability in ways.items()
@@ -144,6 +143,11 @@ def _evidence(records: DataFrame) -> DataFrame:
     return weighed.select("node", F.inline(F.array(*offers))).where(F.col("shared").isNotNull())
 
 
+def _shared_values(parts: tuple[str, ...]) -> Column:
+    """Some of a record's keys as one text; null if any of them is."""
+    return F.concat(*[F.concat(F.lit(f"|{part}:"), f"{part}_key") for part in parts])
+
+
 def _sharing(profiles: DataFrame, field: str, other: str) -> DataFrame:
     """Values of `field` that occur with several of `other`, and the pairs of profiles that do.
 

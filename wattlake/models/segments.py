@@ -43,7 +43,8 @@ def segment(transactions: DataFrame, segments: int = 3, attempts: int = 3) -> Da
 
     models = run_concurrently(points.sparkSession, fit, range(attempts))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    quantities = [centre[HABITS.index("log_quantity")] for centre in best.clusterCenters()]
-    by_quantity = sorted(range(len(quantities)), key=quantities.__getitem__)
+    clustered = best.transform(points)
+    quantities = dict(clustered.groupBy("prediction").avg("log_quantity").collect())
+    by_quantity = sorted(quantities, key=quantities.get)
     number = F.array_position(F.lit(by_quantity), F.col("prediction")).cast("int") - 1
-    return best.transform(points).select(*habits.columns, number.alias("segment"))
+    return clustered.select(*habits.columns, number.alias("segment"))

@@ -8,19 +8,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.operators.joins import skew_join
+from wattlake.operators.joins import Lookup, skew_join
 from wattlake.operators.skew import HOT_KEY_ROWS
 from wattlake.sources.scratch import materialize, materialize_counted
 
 
 def star_edges(members: DataFrame, group: Sequence[str], node: str) -> DataFrame:
-    """Edges that connect each group of nodes through its least one, rather than pair by pair."""
+    """Edges that connect each group of nodes through its least one, rather than pair by pair.
+
+    Members keep their other columns. Those that are alone in their group are left out.
+    """
     hubs = (
         members.groupBy(*group)
         .agg(F.min(node).alias("dst"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
-    return skew_join(members, hubs, group).select(F.col(node).alias("src"), "dst")
+    return Lookup(hubs.drop("members"), group).add_to(members).withColumnRenamed(node, "src")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

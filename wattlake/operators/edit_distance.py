@@ -59,7 +59,8 @@ def near_pairs(
         )
         # The optimizer sizes both sides before their keys multiply them; neither may be broadcast.
         candidates.append(left.hint("merge").join(right, ["key", *within]).drop("key"))
-    distance = F.levenshtein("probe", "target", max_distance)
+    edits = F.levenshtein("probe", "target", max_distance)
+    distance = F.when(F.col("probe") == F.col("target"), 0).otherwise(edits)
     return union_all(candidates).withColumn("distance", distance).where("distance >= 0").distinct()
 
 

@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattlake.operators.frames import literal_frame
 from wattlake.sources.scratch import materialize
-from wattlake.sources.tables import literal_frame
 
 ACCOUNTS_PER_BLOCK = 2048
 

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattlake.operators.frames import literal_frame
 from wattlake.operators.skew import shuffle_width
 from wattlake.sources.scratch import materialize
-from wattlake.sources.tables import literal_frame
 
 
 def rank_with_running_total(rows: DataFrame, order: Sequence[Column], value: str) -> DataFrame:

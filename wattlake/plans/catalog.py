@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from wattlake.entities import DOCUMENTED_COLUMNS, ENTITIES, staged_schema
-from wattlake.operators.frames import union_all
+from wattlake.operators.frames import literal_frame, union_all
 from wattlake.plans.staging import staged_table
 from wattlake.session import run_concurrently
 from wattlake.sources import storage
 from wattlake.sources.dated_table import DatedTable
 from wattlake.sources.lake import Lake
-from wattlake.sources.tables import literal_frame
 
 COLUMNS_SCHEMA = (
     "table_name string, position int, column_name string, data_type string, is_partition boolean"

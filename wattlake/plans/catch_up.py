@@ -6,13 +6,13 @@ from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.entities import ENTITIES
+from wattlake.operators.frames import literal_frame
 from wattlake.plans.staging import StagingReport, stage_loads
 from wattlake.session import run_concurrently
 from wattlake.sources.dated_table import dated_folders
 from wattlake.sources.keyed_table import KeyedTable
 from wattlake.sources.lake import Lake
 from wattlake.sources.raw_files import RawFiles
-from wattlake.sources.tables import literal_frame
 
 LEDGER_SCHEMA = "load_date date, fingerprint bigint"
 

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.entities import ENTITIES
-from wattlake.operators.frames import union_all
+from wattlake.operators.frames import literal_frame, union_all
 from wattlake.plans.catalog import register_tables
 from wattlake.plans.staging import stage_day_by_day
 from wattlake.session import run_concurrently
 from wattlake.sources.lake import Lake
 from wattlake.sources.raw_zone import RESERVED_NAMES
-from wattlake.sources.tables import literal_frame
 
 ARRIVALS_SCHEMA = "table_name string, column_name string, data_type string, first_load_date date"
 REPORT_SCHEMA = f"{ARRIVALS_SCHEMA}, table_rows bigint, filled_rows bigint"

@@ -9,7 +9,7 @@ from wattlake.entities import ALL_COLUMNS, CUSTOMERS, TRANSACTIONS
 from wattlake.functions.rules import BASE_RULES
 from wattlake.operators.frames import stack
 from wattlake.plans import catalog, evolution, ingest, maintenance, reports, runbook, statements
-from wattlake.plans.scratch_lakes import cataloged_lake, new_database, staged_lake
+from wattlake.plans.scratch_lakes import cataloged_lake, scratch_database, staged_lake
 from wattlake.plans.staging import read_staged, stage_tables
 from wattlake.sources.dated_table import date_span
 from wattlake.sources.export_lines import export_records, standardized_fields
@@ -56,7 +56,7 @@ def standardize_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_staged_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage and register the entities, and describe the tables as the catalog shows them."""
-    database = new_database()
+    database = scratch_database(spark)
     catalog.register_tables(spark, staged_lake(spark, data_dir), database)
     return catalog.describe_tables(spark, database)
 
@@ -64,7 +64,7 @@ def catalog_staged_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_new_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the latest day to a cataloged history, and list all loads with the new ones marked."""
     tables = Tables(spark, data_dir).raw_entities()
-    lake, database = scratch_lake(spark), new_database()
+    lake, database = scratch_lake(spark), scratch_database(spark)
     _, latest = date_span(stack(tables))
     for selected in (F.col("load_date") < latest, F.col("load_date") == latest):
         stage_tables(spark, lake, {name: rows.where(selected) for name, rows in tables.items()})
@@ -78,7 +78,7 @@ def evolve_staged_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage and catalog the exports day by day, and show when each column arrived and its use."""
     lake = scratch_lake(spark)
     ingest.land_exports(Tables(spark, data_dir).export_files, lake)
-    return evolution.replay_days(spark, lake, new_database())
+    return evolution.replay_days(spark, lake, scratch_database(spark))
 
 
 def replace_reexported_loads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,4 +132,5 @@ def reload_saved_result(spark: SparkSession, data_dir: str) -> DataFrame:
 def exports_to_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the export files through raw zone, staged zone and catalog to the sales report."""
     files, report = Tables(spark, data_dir).export_files, "sales_with_customers"
-    return runbook.run_all(files, scratch_lake(spark), new_database(), [report]).reports[report]
+    outcome = runbook.run_all(files, scratch_lake(spark), scratch_database(spark), [report])
+    return outcome.reports[report]

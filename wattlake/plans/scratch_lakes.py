@@ -9,13 +9,15 @@ from wattlake.entities import ENTITIES
 from wattlake.plans import catalog
 from wattlake.plans.staging import stage_tables
 from wattlake.sources.lake import Lake
-from wattlake.sources.scratch import scratch_lake
+from wattlake.sources.scratch import at_end_of_scope, scratch_lake
 from wattlake.sources.tables import Tables
 
 
-def new_database() -> str:
-    """A database name that no other run uses."""
-    return f"wattlake_{uuid4().hex}"
+def scratch_database(spark: SparkSession) -> str:
+    """A database name that no other run uses. The database goes when its scratch scope ends."""
+    name = f"wattlake_{uuid4().hex}"
+    at_end_of_scope(lambda: spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE"))
+    return name
 
 
 def staged_lake(spark: SparkSession, data_dir: str, entities: Sequence[str] = ENTITIES) -> Lake:
@@ -29,6 +31,6 @@ def cataloged_lake(
     spark: SparkSession, data_dir: str, entities: Sequence[str] = ENTITIES
 ) -> tuple[Lake, str]:
     """A staged scratch lake, and the database in which it is registered."""
-    lake, database = staged_lake(spark, data_dir, entities), new_database()
+    lake, database = staged_lake(spark, data_dir, entities), scratch_database(spark)
     catalog.register_tables(spark, lake, database, entities=entities, declare_documented=True)
     return lake, database

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wattlake.entities import ALL_COLUMNS, ENTITIES, staged_schema
 from wattlake.functions.dates import today_utc
 from wattlake.functions.rules import STAGING_RULES, Rules
-from wattlake.operators.frames import stack
+from wattlake.operators.frames import literal_frame, stack
 from wattlake.operators.standardize import standardize
 from wattlake.session import run_concurrently
 from wattlake.sources import storage
@@ -19,7 +19,6 @@ from wattlake.sources.dated_table import SIZED_FILES, DatedTable, FileLayout
 from wattlake.sources.lake import Lake
 from wattlake.sources.raw_zone import RawLoads, read_raw_loads
 from wattlake.sources.scratch import scratch_scope
-from wattlake.sources.tables import literal_frame
 
 type Audit = Callable[[str, DataFrame], None]
 

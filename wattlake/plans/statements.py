@@ -9,11 +9,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from wattlake.functions.text import as_text
-from wattlake.operators.frames import map_columns
+from wattlake.operators.frames import literal_frame, map_columns
 from wattlake.plans.catalog import table_names
 from wattlake.sources.lake import Lake
 from wattlake.sources.results import save_result
-from wattlake.sources.tables import literal_frame
 
 OUTCOME_SCHEMA = (
     "statement_no int, status string, column_count int, row_count bigint, error string, "

@@ -5,19 +5,19 @@ from pyspark.sql import functions as F
 
 from wattlake.entities import CUSTOMERS, DOCUMENTED_COLUMNS, ENTITIES, TRANSACTIONS, raw_schema
 from wattlake.functions.rules import STAGING_RULES
-from wattlake.operators.frames import stack, union_all
+from wattlake.operators.frames import literal_frame, stack, union_all
 from wattlake.operators.standardize import standardize
 from wattlake.operators.transactions import is_sale, with_amount
 from wattlake.plans import catalog, ingest, maintenance, reports, statements
 from wattlake.plans.queries import COUNTERPARTY_ACTIVITY_SQL
-from wattlake.plans.scratch_lakes import cataloged_lake, new_database, staged_lake
+from wattlake.plans.scratch_lakes import cataloged_lake, scratch_database, staged_lake
 from wattlake.plans.staging import read_staged, stage_tables
 from wattlake.sources.dated_table import date_span
 from wattlake.sources.exports import is_top_level_csv, route_exports
 from wattlake.sources.raw_zone import RawLoads, read_raw_loads, write_raw_loads
 from wattlake.sources.results import read_result, save_result
 from wattlake.sources.scratch import scratch_lake
-from wattlake.sources.tables import Tables, literal_frame
+from wattlake.sources.tables import Tables
 
 
 def export_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,8 @@ def customers_landed_as_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the customer table as raw CSV loads, and read them back."""
     lake = scratch_lake(spark)
     write_raw_loads(Tables(spark, data_dir).raw(CUSTOMERS), lake, CUSTOMERS)
-    return _documented_rows(spark, read_raw_loads(spark, lake, CUSTOMERS, multiline=True), CUSTOMERS)
+    loads = read_raw_loads(spark, lake, CUSTOMERS, multiline=True)
+    return _documented_rows(spark, loads, CUSTOMERS)
 
 
 def landed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +145,7 @@ def staged_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registered_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage and register the entities, and list each load with its rows."""
-    database = new_database()
+    database = scratch_database(spark)
     catalog.register_tables(spark, staged_lake(spark, data_dir), database)
     return catalog.describe_partitions(spark, database)
 

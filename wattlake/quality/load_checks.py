@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from wattlake.entities import DOCUMENTED_COLUMNS, NAME_COLUMN, TRANSACTIONS
 from wattlake.functions.hashing import row_hash
-from wattlake.operators.frames import stack
+from wattlake.operators.frames import literal_frame, stack
 from wattlake.plans.maintenance import latest_versions
 from wattlake.session import run_concurrently
 from wattlake.sources.dated_table import dates_in
-from wattlake.sources.tables import literal_frame
 
 # Few enough bits per row that their sum over a trillion rows cannot overflow.
 FINGERPRINT_BITS = 23

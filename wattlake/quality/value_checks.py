@@ -12,13 +12,12 @@ from wattlake.entities import DOCUMENTED_COLUMNS, MEASURES, PURCHASE, SALE, TRAN
 from wattlake.functions.numbers import is_finite, sum_where
 from wattlake.functions.rules import STAGING_RULES, Rules
 from wattlake.functions.text import is_blank
-from wattlake.operators.frames import computed_once, stack, union_all
+from wattlake.operators.frames import computed_once, literal_frame, stack, union_all
 from wattlake.operators.sampling import stratified_sample
 from wattlake.operators.standardize import standardize
 from wattlake.session import run_concurrently
 from wattlake.sources.dated_table import DatedTable, dates_in
 from wattlake.sources.lake import Lake
-from wattlake.sources.tables import literal_frame
 
 # The test that each staged column of a transaction must pass, in the order they are reported.
 TRANSACTION_CHECKS: Rules = {

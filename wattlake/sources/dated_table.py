@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattlake.functions.dates import today_utc
+from wattlake.operators.frames import literal_frame
 from wattlake.operators.skew import scatter, shuffle_width
 from wattlake.sources import storage
-from wattlake.sources.tables import literal_frame
 
 
 def dates_in(rows: DataFrame, column: str = "load_date") -> list[date]:

@@ -11,10 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.entities import ENTITIES
+from wattlake.operators.frames import literal_frame
 from wattlake.sources import storage
-from wattlake.sources.tables import literal_frame
-
-EXPORT_SCHEMA = "file_id bigint, run_at timestamp_ntz, file_path string, content string"
 
 
 def list_export_folder(

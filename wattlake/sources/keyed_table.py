@@ -6,10 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.operators.frames import greatest_per_key, union_all
+from wattlake.operators.frames import greatest_per_key, literal_frame, union_all
 from wattlake.operators.joins import join_null_safe
 from wattlake.sources import storage
-from wattlake.sources.tables import literal_frame
 
 
 @dataclass(frozen=True)

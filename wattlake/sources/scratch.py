@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder, safe from executor loss."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -18,9 +18,7 @@ _open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new shared folder that lasts until its `scratch_scope` ends, or else the application."""
     folder = f"{shared_root(spark).rstrip('/')}/wattlake-{label}-{uuid4().hex}"
-    remove = storage.make_session_folder(spark, folder)
-    if scope := _open_scope.get():
-        scope.callback(remove)
+    at_end_of_scope(storage.make_session_folder(spark, folder))
     return folder
 
 
@@ -35,6 +33,12 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def at_end_of_scope(clean_up: Callable[[], object]) -> None:
+    """Run `clean_up` when the enclosing `scratch_scope` ends, if there is one."""
+    if scope := _open_scope.get():
+        scope.callback(clean_up)
+
+
 def scratch_lake(spark: SparkSession) -> Lake:
     """An empty lake in a scratch folder."""
     return Lake(scratch_folder(spark, "lake"))

@@ -1,25 +1,40 @@
 """Reading a folder of Parquet tables, in batch or as a stream."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from wattlake.entities import CUSTOMERS, ENTITIES, SUPPLIERS, TRANSACTIONS
+from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
+
+from wattlake.entities import (
+    CUSTOMERS,
+    ENTITIES,
+    SUPPLIERS,
+    TRANSACTIONS,
+    raw_schema,
+    staged_schema,
+)
 from wattlake.operators.standardize import standardize
 from wattlake.sources import storage
 
 CORRECTIONS = "transacciones_reexport"
 EXPORT_FILES = "export_files"
 
+RAW_SCHEMAS = {
+    **{entity: raw_schema(entity) for entity in ENTITIES},
+    CORRECTIONS: raw_schema(TRANSACTIONS).add("exported_at", TimestampNTZType()),
+    EXPORT_FILES: StructType()
+    .add("file_id", LongType())
+    .add("run_at", TimestampNTZType())
+    .add("file_path", StringType())
+    .add("content", StringType()),
+}
+
 
 class Tables:
-    """The tables in `folder`, each stored as `<name>.parquet` or as a folder `<name>`.
+    """The documented columns of the raw tables in `folder`, each stored as `<name>.parquet`.
 
-    The second form makes a lake's staged zone a valid folder of tables. The entity properties
-    return standardized rows either way; `raw` returns a table as it is stored.
+    A lake's staged zone, with a plain folder per entity, can stand in for the raw entities.
+    Schemas are declared, so no footer is read before a query runs.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -27,7 +42,11 @@ class Tables:
         self.folder = str(folder).rstrip("/")
 
     def raw(self, name: str) -> DataFrame:
-        return self.spark.read.option("mergeSchema", True).parquet(self._path(name))
+        """A table with its values as they are stored."""
+        path, schema = self._raw_path(name), RAW_SCHEMAS[name]
+        if name in ENTITIES and not storage.exists(self.spark, path):
+            path, schema = f"{self.folder}/{name}", staged_schema(name)
+        return self.spark.read.schema(schema).parquet(path)
 
     def raw_entities(self, entities: Sequence[str] = ENTITIES) -> dict[str, DataFrame]:
         return {entity: self.raw(entity) for entity in entities}
@@ -54,23 +73,13 @@ class Tables:
         """The export folder as each upload run found it, one row per file."""
         return self.raw(EXPORT_FILES)
 
-    def stream(self, name: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
-        """Follow a table as files are added to it, with a declared schema."""
-        path = self._path(name)
+    def stream(self, name: str, files_per_batch: int) -> DataFrame:
+        """Follow a raw table as files are added to it."""
+        path = self._raw_path(name)
         # A file stream refuses a plain file path, but takes a pattern that matches only it.
         pattern = f"{path[:-1]}[{path[-1]}]" if storage.is_file(self.spark, path) else path
-        reader = self.spark.readStream.schema(schema)
+        reader = self.spark.readStream.schema(RAW_SCHEMAS[name])
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
-    def _path(self, name: str) -> str:
-        with_suffix = f"{self.folder}/{name}.parquet"
-        return with_suffix if storage.exists(self.spark, with_suffix) else f"{self.folder}/{name}"
-
-
-def literal_frame(
-    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
-) -> DataFrame:
-    """A few rows of job metadata as a DataFrame whose exact size the optimizer knows."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    def _raw_path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"

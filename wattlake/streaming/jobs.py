@@ -5,21 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wattlake.entities import CUSTOMERS, TRANSACTIONS, raw_schema
-from wattlake.sources.exports import EXPORT_SCHEMA
+from wattlake.entities import CUSTOMERS, TRANSACTIONS
 from wattlake.sources.lake import Lake
 from wattlake.sources.tables import CORRECTIONS, EXPORT_FILES, Tables
 from wattlake.streaming import landing, live_tables, sales_pairs, staged_zone
 from wattlake.streaming.spells import ActivitySpells
 
 FILES_PER_BATCH = 10_000
-
-SCHEMAS = {
-    CUSTOMERS: raw_schema(CUSTOMERS),
-    TRANSACTIONS: raw_schema(TRANSACTIONS),
-    CORRECTIONS: raw_schema(TRANSACTIONS).add("exported_at", "timestamp_ntz"),
-    EXPORT_FILES: EXPORT_SCHEMA,
-}
 JOB_NAMES = ("land", "stage", "correct", "weekly_totals", "customers", "sales_report", "spells")
 
 
@@ -60,4 +52,4 @@ class StreamJobs:
         return table.follow(self._follow(TRANSACTIONS), self.every)
 
     def _follow(self, name: str) -> DataFrame:
-        return self.tables.stream(name, SCHEMAS[name], self.files_per_batch)
+        return self.tables.stream(name, self.files_per_batch)

@@ -31,7 +31,7 @@ def land_continuously(exports: DataFrame, lake: Lake, every: str | None = None)
         table = manifest(files.sparkSession, lake)
         with cached(_newer_than_landed(files, table)) as newer:
             winners = files.join(newer.select("file_id"), "file_id", "left_semi")
-            if failure := write_raw_files(winners, lake).first():
+            if failure := write_raw_files(winners, lake).orderBy("raw_key").first():
                 raise OSError(f"Could not write {failure.raw_key}: {failure.error}")
             table.upsert(newer, batch_id)
 

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattlake.entities import CUSTOMERS, TRANSACTIONS
-from wattlake.operators.frames import stack
+from wattlake.operators.frames import literal_frame, stack
 from wattlake.operators.pairs import pairs_added_by, sale_customer_pairs
 from wattlake.operators.standardize import standardize
 from wattlake.operators.transactions import named_sales
 from wattlake.sources import storage
 from wattlake.sources.lake import Lake
 from wattlake.sources.scratch import scratch_scope
-from wattlake.sources.tables import literal_frame
 from wattlake.streaming.runner import start
 
 PAIRS_TABLE = "live_sales_report"

@@ -6,13 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattlake.entities import TRANSACTIONS
 from wattlake.functions.numbers import is_finite, sum_where
+from wattlake.operators.frames import literal_frame
 from wattlake.operators.standardize import standardize
 from wattlake.operators.transactions import with_amount
 from wattlake.plans.staging import read_staged, staged_table
 from wattlake.sources import storage
 from wattlake.sources.keyed_table import KeyedTable
 from wattlake.sources.lake import Lake
-from wattlake.sources.tables import literal_frame
 from wattlake.streaming.runner import start
 
 VERSION = ["load_date", "exported_at"]
