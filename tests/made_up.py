@@ -146,6 +146,7 @@ def odd_exports() -> list[tuple]:
         (0, 1, "clientes.4.csv", f'"{CUSTOMER_HEADER}\nCC,1,Ana,Alba\n"{CUSTOMER_HEADER}\n'),
         (1, 1, "clientes.csv", f'estrato,{CUSTOMER_HEADER},load_date\n3,CC,"", Ana ,"a,b",x\n'),
         (1, 1, "clientes.é 100%.csv", f"{CUSTOMER_HEADER}\n" * 3 + ",,,\nCC,2,A\rna,\\\n"),
+        (1, 1, "clientes.10:00 [a]*{b}#?.csv", "nombre\nAna\n"),
         (0, 1, "proveedores.csv", "nombre_proveedor;tipo_energia\nSol;solar\n \nSol, S.A.;gas\n"),
         (1, 1, "proveedores.csv", "\ufeffnombre_proveedor,tipo_energia\r\nSol,EÓLICA"),
         (0, 1, "transacciones.csv", sales + "\n".join([*broken, "   ", "", "venta,Ana,1e1,NaN,x"])),

@@ -15,6 +15,13 @@ from wattlake.sources.scratch import materialize
 # Up to this size, opening a file costs about as much as reading it, or more.
 SMALL_FILE_BYTES = 256 * 1024
 
+# Hadoop's checksum layer for local files fails on a name with a colon, as in a time of day.
+# Landed files have no checksums anyway.
+NO_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 FILE_COLUMNS = ("load_date", "file_path", "header", "names")
 
 
@@ -27,7 +34,8 @@ class RawFiles:
 
     def reader(self) -> DataFrameReader:
         """A reader that sees only CSV files and takes `load_date` from their folder's name."""
-        return self._spark.read.options(basePath=self._root, pathGlobFilter="*.csv")
+        reader = self._spark.read.options(**NO_LOCAL_CHECKSUMS)
+        return reader.options(basePath=self._root, pathGlobFilter="*.csv")
 
     def versions(self) -> DataFrame:
         """Each non-empty file's `path`, `length` and `modificationTime`. None is opened."""
