@@ -57,6 +57,30 @@ def test_on_empty_tables(spark, empty_dir, name):
     assert_matches_sql(QUERIES[name](spark, empty_dir), statement_of(name), empty_dir)
 
 
+@pytest.fixture
+def other_settings(spark):
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.ansi.enabled": "false",
+        "spark.sql.session.timeZone": "America/Bogota",
+        "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.mark.usefixtures("other_settings")
+@pytest.mark.parametrize(
+    "name", ["customers_by_id_type", "customers_landed_as_csv", "evolve_staged_schema"]
+)
+def test_in_a_session_with_other_settings(spark, odd_dir, name):
+    assert_matches_sql(QUERIES[name](spark, odd_dir), statement_of(name), odd_dir)
+
+
 def test_text_result_spells_floats_that_read_back_the_same(spark, odd_dir):
     def with_parsed_price(table: pa.Table) -> pa.Table:
         prices = [None if text == "" else float(text) for text in table["max_precio"].to_pylist()]

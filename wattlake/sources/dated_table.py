@@ -83,7 +83,8 @@ class DatedTable:
         if schema is None:
             if not paths:
                 raise FileNotFoundError(f"No such loads in {self.path}")
-            return reader.option("mergeSchema", True).parquet(*paths)
+            rows = reader.option("mergeSchema", True).parquet(*paths)
+            return rows.withColumn(self.column, F.col(self.column).cast("date"))
         if not paths:
             return literal_frame(self.spark, [], schema)
         return reader.schema(schema).parquet(*paths).select(*schema.names)

@@ -22,6 +22,7 @@ NO_LOCAL_CHECKSUMS = {
     "fs.file.impl.disable.cache": "true",
 }
 
+LISTING_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 FILE_COLUMNS = ("load_date", "file_path", "header", "names")
 
 
@@ -30,12 +31,12 @@ class RawFiles:
 
     def __init__(self, spark: SparkSession, root: str, folders: Iterable[str]) -> None:
         self._spark, self._root, self._folders = spark, root, list(folders)
-        self._listing = self.reader().format("binaryFile").load(self._folders)
+        self._listing = self.reader(LISTING_COLUMNS).format("binaryFile").load(self._folders)
 
-    def reader(self) -> DataFrameReader:
-        """A reader that sees only CSV files and takes `load_date` from their folder's name."""
-        reader = self._spark.read.options(**NO_LOCAL_CHECKSUMS)
-        return reader.options(basePath=self._root, pathGlobFilter="*.csv")
+    def reader(self, columns: str) -> DataFrameReader:
+        """A reader that sees only CSV files and adds `load_date` from their folder's name."""
+        reader = self._spark.read.schema(f"{columns}, load_date date")
+        return reader.options(basePath=self._root, pathGlobFilter="*.csv", **NO_LOCAL_CHECKSUMS)
 
     def versions(self) -> DataFrame:
         """Each non-empty file's `path`, `length` and `modificationTime`. None is opened."""
@@ -66,7 +67,7 @@ class RawFiles:
         line = F.col("value")
         line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
         lines = (
-            self.reader()
+            self.reader("value string")
             .text(self._folders, lineSep="\n")
             .where(~_is_small() & ~F.col("value").isin("", "\r"))
             .select("load_date", "_metadata.file_path", line.alias("line_text"))

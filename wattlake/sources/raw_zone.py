@@ -8,7 +8,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from wattlake.functions import csv_text
 from wattlake.sources.csv_files import DIALECT, csv_writer
@@ -156,9 +155,9 @@ def _read_multiline(files: RawFiles, folders: Mapping[date, str]) -> RawLoads:
 
     batches = []
     for names, days in days_of_names.items():
-        slots = StructType([StructField(f"_{n}", StringType()) for n in range(len(names))])
-        reader = files.reader().options(**DIALECT, mode="FAILFAST", multiLine=True)
-        rows = reader.csv([folders[day] for day in days], slots)
+        slots = ", ".join(f"_{position} string" for position in range(len(names)))
+        reader = files.reader(slots).options(**DIALECT, mode="FAILFAST", multiLine=True)
+        rows = reader.csv([folders[day] for day in days])
         value = {name: F.col(f"_{names.index(name)}").alias(name) for name in names}
         columns = [value[name] for name in value if _is_column(name)]
         if others := [value[name] for name in value if not _is_column(name)]:
