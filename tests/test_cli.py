@@ -17,6 +17,8 @@ from wattlake.customers.sales_table import SalesTable
 from wattlake.entities import TRANSACTIONS
 from wattlake.market.monthly_totals import MonthlyTotals
 from wattlake.plans.staging import read_staged
+from wattlake.sources import storage
+from wattlake.sources.scratch import shared_root
 from wattlake.sources.tables import CORRECTIONS
 from wattlake.streaming.live_tables import weekly_totals
 
@@ -86,3 +88,19 @@ def test_a_stream_resumes_from_one_command_to_the_next(spark, lake, tmp_path):
         add_file(tmp_path, TRANSACTIONS, [sale("Ana", 0)])
         assert main(["stream", "weekly_totals", str(tmp_path), "--lake", lake.root]) == 0
         assert [week.row_count for week in weekly_totals(spark, lake).read().collect()] == [total]
+
+
+def test_a_missing_export_folder_fails_with_one_line(lake, tmp_path, capsys):
+    assert main(["land", str(tmp_path / "nowhere"), "--lake", lake.root]) == 1
+    (message,) = capsys.readouterr().err.splitlines()
+    assert "nowhere" in message
+
+
+def test_a_query_leaves_only_its_result_behind(spark, lake, odd_dir):
+    def leftovers():
+        return spark.sql("SHOW DATABASES").count(), storage.child_names(spark, shared_root(spark))
+
+    before = leftovers()
+    assert main(["query", "customers_by_id_type", "--tables", odd_dir, "--lake", lake.root]) == 0
+    assert saved_lines(lake, "customers_by_id_type")
+    assert leftovers() == before

@@ -68,11 +68,12 @@ def test_a_failed_publish_leaves_the_old_load(spark, tmp_path):
 
 def test_a_keyed_table_acts_like_a_dict_across_snapshots(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], max_changes=2), {}
-    for step, keys in enumerate([["a", "b", None], ["b"], [None, "b"], ["c"], [], ["a"]]):
+    steps = [["a", "b", None], ["b"], [None, "b"], ["c"], [], ["a"], ["d"], ["b"], ["c"]]
+    for step, keys in enumerate(steps):
         table.upsert(literal_frame(spark, [(key, step) for key in keys], PAIRS))
         expected |= dict.fromkeys(keys, step)
         assert bag(table.read()) == dict.fromkeys(expected.items(), 1)
-    assert len(list(tmp_path.glob("*-snapshot"))) == 2
+    assert len(list(tmp_path.glob("*/table_version=*"))) == 6
     wanted = literal_frame(spark, [[None], ["a"], ["z"]], "key string")
     assert dict(table.read(only=wanted).collect()) == {None: 2, "a": 5}
 
@@ -81,7 +82,7 @@ def test_a_keyed_table_ignores_unfinished_and_replayed_writes(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     table.upsert(literal_frame(spark, [("a", 0)], PAIRS), version=0)
     table.upsert(literal_frame(spark, [("half", 1)], PAIRS), version=1)
-    next(tmp_path.glob("*-changes/_SUCCESS")).unlink()
+    (tmp_path / "0-1" / "_SUCCESS").unlink()
     assert dict(table.read().collect()) == {"a": 0}
 
     table.upsert(literal_frame(spark, [("b", 1)], PAIRS), version=1)
@@ -89,6 +90,19 @@ def test_a_keyed_table_ignores_unfinished_and_replayed_writes(spark, tmp_path):
     assert dict(table.read().collect()) == {"a": 0, "b": 1}
 
 
+def test_a_rebuild_replaces_everything_unless_it_fails(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
+    for key in "abc":
+        table.upsert(literal_frame(spark, [(key, 0)], PAIRS))
+    for key in "de":
+        table.rebuild(literal_frame(spark, [(key, 1)], PAIRS))
+        assert dict(table.read().collect()) == {key: 1}
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        table.rebuild(failing(table.read()))
+    table.upsert(literal_frame(spark, [("f", 2)], PAIRS))
+    assert dict(table.read().collect()) == {"e": 1, "f": 2}
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     (path,) = scratch.materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert scratch.shared_root(spark).removeprefix("file:") in path

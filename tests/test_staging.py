@@ -19,7 +19,7 @@ from wattlake.plans.ingest import land_exports
 from wattlake.plans.staging import StagingReport, read_staged, staged_table
 from wattlake.quality.load_checks import load_sizes
 from wattlake.sources import raw_files
-from wattlake.sources.dated_table import DatedTable, FileLayout
+from wattlake.sources.dated_table import DatedTable, FileLayout, is_grouped_by_date
 from wattlake.sources.raw_zone import read_raw_loads, write_raw_loads
 from wattlake.sources.tables import CORRECTIONS, EXPORT_FILES, Tables
 
@@ -127,7 +127,7 @@ def test_large_and_small_files_are_read_alike(spark, lake, monkeypatch):
 def test_malformed_lines_are_quarantined_until_they_are_mended(spark, lake):
     # Deliberately corrupted lines, made up for this test.
     put_raw(lake, CUSTOMERS, 0, 'nombre,ciudad\n"Ana,x\nBea,x\nshort\nshort\n')
-    stage_customers(spark, lake)
+    assert stage_customers(spark, lake).quarantined_lines == 3
     quarantine = DatedTable(spark, lake.quarantine("clientes_lines"))
     assert set(bag(quarantine.read().select("reason", "line_text", "copies"))) == {
         ("bad_quotes", '"Ana,x', 1),
@@ -174,6 +174,15 @@ def test_a_stopped_backfill_resumes_where_it_stopped(spark, lake):
     assert not list(Path(lake.path("temp")).iterdir())
 
 
+def test_a_table_is_shuffled_only_if_its_dates_are_scattered(spark):
+    def loads(day_number):
+        load_date = F.date_add(F.lit(day(0)), day_number.cast("int"))
+        return spark.range(1_000_000, numPartitions=5).select(load_date.alias("load_date"))
+
+    assert is_grouped_by_date(loads(F.col("id") / 250_000))
+    assert not is_grouped_by_date(loads(F.col("id") % 4))
+
+
 def test_corrections_replace_whole_days_and_can_be_repeated(spark, lake):
     original = raw(spark, TRANSACTIONS, [sale("kept", 0), sale("a", 1), sale("b", 1)])
     staging.stage_tables(spark, lake, {TRANSACTIONS: original})

@@ -66,6 +66,17 @@ def test_staging_refuses_to_hide_batch_loads(spark, lake, feed):
         feed.deliver(lambda rows: staged_zone.stage_continuously(rows, lake), transacciones=[])
 
 
+def test_only_committed_files_count_in_a_folder_that_a_stream_owns(spark, lake, feed):
+    sales = [sale("Ana", 0), sale("Bea", 1)]
+    feed.deliver(lambda rows: staged_zone.stage_continuously(rows, lake), transacciones=sales)
+    (committed,) = Path(lake.staged(TRANSACTIONS)).glob(f"load_date={day(0)}/*.parquet")
+    committed.with_name("left-by-a-lost-task.parquet").write_bytes(committed.read_bytes())
+
+    assert read_staged(spark, lake, TRANSACTIONS, [day(0)]).count() == 1
+    with pytest.raises(ValueError, match="stream owns"):
+        stage_tables(spark, lake, {TRANSACTIONS: raw(spark, TRANSACTIONS, sales)})
+
+
 def test_weekly_totals(spark, lake, feed, odd_dir):
     feed.deliver_odd_tables(lambda rows: live_tables.keep_weekly_totals(rows, lake), TRANSACTIONS)
     check(live_tables.weekly_totals(spark, lake).read(), "stream_weekly_totals", odd_dir)

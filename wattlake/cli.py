@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, time
 
@@ -173,10 +174,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a file or a statement failed."""
+    """Run one command. The exit status is 1 if it, or any of its files or statements, failed."""
     args = build_parser().parse_args(argv)
-    with scratch_scope():
-        succeeded = args.command(build_session(), Lake(args.lake, args.raw_prefix), args)
+    try:
+        with scratch_scope():
+            succeeded = args.command(build_session(), Lake(args.lake, args.raw_prefix), args)
+    except (FileNotFoundError, catalog.CatalogConflict) as error:
+        print(f"wattlake: {error}", file=sys.stderr)
+        return 1
     return 0 if succeeded else 1
 
 
@@ -207,6 +212,8 @@ def _show_outcomes(outcomes: DataFrame) -> bool:
 def _show_staging(entities: Sequence[staging.StagingReport]) -> None:
     for staged in entities:
         print(f"{staged.entity}: {staged.row_count} rows in {len(staged.published)} load(s)")
+        if staged.quarantined_lines:
+            print(f"{staged.entity}: {staged.quarantined_lines} malformed line(s) in quarantine")
         for problem, days in (("empty", staged.empty), ("missing", staged.missing)):
             for day in days:
                 print(f"{staged.entity}: the raw load of {day} is {problem}; staged rows were kept")

@@ -67,11 +67,18 @@ def versions(customers: DataFrame) -> DataFrame:
     )
 
 
+def history(spark: SparkSession, lake: Lake) -> KeyedTable:
+    """The stored table of `versions`."""
+    schema = f"{RECORD_SCHEMA}, version int, valid_from date, valid_to date"
+    keys = ["identificacion", "version"]
+    return KeyedTable(spark, lake.curated("customer_history"), schema, keys)
+
+
 def publish_history(customers: DataFrame, lake: Lake) -> DataFrame:
-    """Rebuild the stored history table from all staged loads, and return it."""
-    history, path = versions(customers), lake.curated("customer_history")
-    history.write.parquet(path, mode="overwrite")
-    return customers.sparkSession.read.schema(history.schema).parquet(path)
+    """Rebuild the stored history from all staged loads. The old one stays readable meanwhile."""
+    table = history(customers.sparkSession, lake)
+    table.rebuild(versions(customers))
+    return table.read()
 
 
 def latest_by_name(customers: DataFrame, *columns: str) -> DataFrame:

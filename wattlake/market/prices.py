@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.functions.dates import load_month, trailing_days
-from wattlake.functions.numbers import sum_where
 from wattlake.operators.fixed_effects import day_effects
+from wattlake.operators.frames import union_all
 from wattlake.operators.joins import Lookup
 from wattlake.operators.medians import exact_median
 from wattlake.operators.transactions import (
@@ -23,13 +23,12 @@ QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 def wholesale_prices_in_force(transactions: DataFrame) -> DataFrame:
     """For each source and trading day, the mean purchase price of its latest day that has one."""
-    trades = transactions.where((is_purchase() | is_sale()) & F.col("tipo_energia").isNotNull())
-    day_price = F.try_divide(
-        sum_where(is_purchase(), "amount"), sum_where(is_purchase(), "cantidad_comprada")
-    )
+    selling_days = transactions.where(is_sale()).select("tipo_energia", "load_date")
+    day_price = F.sum("amount") / F.sum("cantidad_comprada")
     by_day = Window.partitionBy("tipo_energia").orderBy("load_date")
     return (
-        priced(trades)
+        union_all([priced(transactions.where(is_purchase())), selling_days])
+        .where(F.col("tipo_energia").isNotNull())
         .groupBy("tipo_energia", "load_date")
         .agg(day_price.alias("wholesale_price"))
         .withColumn("wholesale_price", F.last("wholesale_price", ignorenulls=True).over(by_day))

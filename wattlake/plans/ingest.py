@@ -1,11 +1,11 @@
 """Landing export files in the raw zone, unchanged."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.operators.joins import Lookup
 from wattlake.sources import storage, task_files
-from wattlake.sources.exports import is_top_level_csv, route_exports
+from wattlake.sources.exports import is_top_level_csv, is_upload, route_exports
 from wattlake.sources.lake import Lake
 from wattlake.sources.scratch import materialize
 
@@ -18,14 +18,16 @@ def land_exports(exports: DataFrame, lake: Lake) -> DataFrame:
     last is written, and `is_current` marks it. A failed file replaces nothing and stops nothing.
     """
     routed = mark_replaced(route_exports(exports.where(is_top_level_csv()), lake.raw_prefix))
-    is_upload = F.col("raw_key").isNotNull() & F.col("is_readable")
-    failures = materialize(write_raw_files(routed.where(is_upload & ~F.col("is_replaced")), lake))
+    files = materialize(write_raw_files(routed, lake, only=is_upload() & ~F.col("is_replaced")))
+    # If the last upload of a name cannot be written, the earlier ones have not landed either.
+    failures = files.select("raw_key", "error").dropna()
+    outcomes = files.drop("error").join(failures, "raw_key", "left")
     status = (
         F.when(F.col("raw_key").isNull(), "skipped")
         .when(~F.col("is_readable") | F.col("error").isNotNull(), "failed")
         .otherwise("uploaded")
     )
-    return routed.join(failures, "raw_key", "left").select(
+    return outcomes.select(
         "file_id",
         "file_path",
         "load_date",
@@ -45,7 +47,7 @@ def mark_replaced(routed: DataFrame) -> DataFrame:
     """
     version = F.struct("run_at", "file_id")
     contested = (
-        routed.where(F.col("raw_key").isNotNull() & F.col("is_readable"))
+        routed.where(is_upload())
         .groupBy("raw_key")
         .agg(F.max(version).alias("latest"), F.count("*").alias("uploads"))
         .where(F.col("uploads") > 1)
@@ -56,13 +58,15 @@ def mark_replaced(routed: DataFrame) -> DataFrame:
     return marked.withColumn("is_replaced", is_replaced).drop("latest")
 
 
-def write_raw_files(files: DataFrame, lake: Lake) -> DataFrame:
-    """A frame that writes routed files to their raw_key when it is computed.
+def write_raw_files(files: DataFrame, lake: Lake, only: Column | None = None) -> DataFrame:
+    """A frame that writes routed files, or `only` some, to their raw_key when it is computed.
 
-    Its rows are the raw_key and error of the files that could not be written.
+    It holds all the files without their content, and the `error` of any failed write.
     """
     root = storage.qualified(files.sparkSession, lake.root).rstrip("/")
     target = F.concat(F.lit(f"{root}/"), "raw_key")
-    payload = F.col("content").cast("binary") if "content" in files.columns else F.col("source")
-    copies = files.select("raw_key", target.alias("target"), payload)
-    return copies.mapInArrow(task_files.put_files, "raw_key string, error string")
+    copies = files.withColumn("target", target if only is None else F.when(only, target))
+    if "content" in files.columns:
+        copies = copies.withColumn("content", F.col("content").cast("binary"))
+    kept = copies.drop(*task_files.COPY_COLUMNS).schema
+    return copies.mapInArrow(task_files.put_files, f"{kept.toDDL()}, error string")

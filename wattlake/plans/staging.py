@@ -15,7 +15,7 @@ from wattlake.operators.frames import literal_frame, stack
 from wattlake.operators.standardize import standardize
 from wattlake.session import run_concurrently
 from wattlake.sources import storage
-from wattlake.sources.dated_table import SIZED_FILES, DatedTable, FileLayout
+from wattlake.sources.dated_table import SIZED_FILES, DatedTable, FileLayout, is_grouped_by_date
 from wattlake.sources.lake import Lake
 from wattlake.sources.raw_zone import RawLoads, read_raw_loads
 from wattlake.sources.scratch import scratch_scope
@@ -32,6 +32,7 @@ class StagingReport:
     published: list[date]
     empty: list[date]
     missing: list[date]
+    quarantined_lines: int = 0
 
 
 def staged_table(spark: SparkSession, lake: Lake, entity: str) -> DatedTable:
@@ -82,7 +83,7 @@ def stage_loads(
         published = sorted(day for batch in loads.batches for day in batch.dates)
         empty = sorted(set(loads.dates) - set(published))
         missing = sorted(set(load_dates or ()) - set(loads.dates))
-        return StagingReport(entity, row_count, published, empty, missing)
+        return StagingReport(entity, row_count, published, empty, missing, loads.malformed_count)
 
     return run_concurrently(spark, stage, entities)
 
@@ -118,7 +119,8 @@ def stage_tables(
     """Stage raw rows that arrive as tables with a `load_date` rather than as CSV."""
 
     def stage(entity: str) -> None:
-        staged_table(spark, lake, entity).publish(standardize(tables[entity], rules), layout)
+        rows = standardize(tables[entity], rules)
+        staged_table(spark, lake, entity).publish(rows, layout, grouped=is_grouped_by_date(rows))
 
     run_concurrently(spark, stage, tables)
 

@@ -13,6 +13,9 @@ from wattlake.operators.frames import literal_frame
 from wattlake.operators.skew import scatter, shuffle_width
 from wattlake.sources import storage
 
+# Files of this many rows on average are large enough not to be worth a shuffle.
+MIN_ROWS_PER_FILE = 100_000
+
 
 def dates_in(rows: DataFrame, column: str = "load_date") -> list[date]:
     """The sorted distinct dates of a column. The calendar bounds them, not the data."""
@@ -25,6 +28,16 @@ def date_span(rows: DataFrame) -> tuple[date, date]:
     return (first, last) if first else (today_utc(),) * 2
 
 
+def is_grouped_by_date(rows: DataFrame) -> bool:
+    """Whether a table is stored in such order that its tasks can write large files per load.
+
+    Only the date column is read to find that out.
+    """
+    tasks = rows.select("load_date").withColumn("task", F.spark_partition_id())
+    (rows_per_file,) = tasks.groupBy("task", "load_date").count().agg(F.avg("count")).first()
+    return (rows_per_file or 0) >= MIN_ROWS_PER_FILE
+
+
 def dated_folders(spark: SparkSession, path: str, column: str = "load_date") -> dict[date, str]:
     """The `<column>=YYYY-MM-DD` folders under a path, in date order."""
     prefix = f"{column}="
@@ -70,6 +83,10 @@ class DatedTable:
     def dates(self) -> list[date]:
         return list(dated_folders(self.spark, self.path, self.column))
 
+    def is_stream_sink(self) -> bool:
+        """Whether a stream writes here. Only the files in its log then count as written."""
+        return storage.exists(self.spark, f"{self.path}/_spark_metadata")
+
     def read(
         self, dates: Iterable[date] | None = None, schema: StructType | None = None
     ) -> DataFrame:
@@ -78,25 +95,20 @@ class DatedTable:
         Without `schema`, the columns are those found in any of the files. With it, a table
         that holds none of the dates reads as empty.
         """
-        paths = self._paths(dates)
-        reader = self.spark.read.option("basePath", self.path)
-        if schema is None:
-            if not paths:
-                raise FileNotFoundError(f"No such loads in {self.path}")
-            rows = reader.option("mergeSchema", True).parquet(*paths)
-            return rows.withColumn(self.column, F.col(self.column).cast("date"))
-        if not paths:
-            return literal_frame(self.spark, [], schema)
-        return reader.schema(schema).parquet(*paths).select(*schema.names)
+        rows = self._scan(dates, schema)
+        if schema is not None:
+            return literal_frame(self.spark, [], schema) if rows is None else rows[schema.names]
+        if rows is None:
+            raise FileNotFoundError(f"No such loads in {self.path}")
+        return rows.withColumn(self.column, F.col(self.column).cast("date"))
 
     def files(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The date, `file_path`, `file_size` and `row_count` of each file that has rows."""
         date_only = f"{self.column} date"
-        paths = self._paths(dates)
-        if not paths:
+        scan = self._scan(dates, date_only)
+        if scan is None:
             columns = "file_path string, file_size bigint, row_count bigint"
             return literal_frame(self.spark, [], f"{date_only}, {columns}")
-        scan = self.spark.read.option("basePath", self.path).schema(date_only).parquet(*paths)
         by_file = scan.groupBy(self.column, "_metadata.file_path", "_metadata.file_size")
         return by_file.agg(F.count("*").alias("row_count"))
 
@@ -109,6 +121,8 @@ class DatedTable:
         Rows that are `grouped` already, with few dates in each task, are written where they
         are, unless the layout fixes the number of files.
         """
+        if self.is_stream_sink():
+            raise ValueError(f"A stream owns {self.path}; its log would hide these rows.")
         in_place = grouped and layout.files is None
         placed = rows if in_place else layout.distribute(rows, self.column)
         placed.write.option("partitionOverwriteMode", "dynamic").parquet(
@@ -125,7 +139,17 @@ class DatedTable:
         for day in outdated:
             rows.drop(self.column).limit(0).write.parquet(stored[day], mode="overwrite")
 
-    def _paths(self, dates: Iterable[date] | None) -> list[str]:
+    def _scan(
+        self, dates: Iterable[date] | None, schema: StructType | str | None
+    ) -> DataFrame | None:
         folders = dated_folders(self.spark, self.path, self.column)
         wanted = sorted(folders if dates is None else folders.keys() & set(dates))
-        return [self.path] if 0 < len(wanted) == len(folders) else [folders[day] for day in wanted]
+        if not wanted:
+            return None
+        reader = self.spark.read.options(basePath=self.path, mergeSchema=True)
+        reader = reader if schema is None else reader.schema(schema)
+        if len(wanted) == len(folders):
+            return reader.parquet(self.path)
+        if self.is_stream_sink():
+            return reader.parquet(self.path).where(F.col(self.column).isin(wanted))
+        return reader.parquet(*[folders[day] for day in wanted])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wattlake.entities import ENTITIES
 from wattlake.operators.frames import literal_frame
 from wattlake.sources import storage
+from wattlake.sources.task_files import TaskFiles
 
 
 def list_export_folder(
@@ -22,13 +23,11 @@ def list_export_folder(
 
     Spark's own file listing would hide empty files and names that start with an underscore.
     """
-    if not storage.exists(spark, folder):
-        raise FileNotFoundError(folder)
     run_at = run_at or datetime.now(UTC)
     if run_at.tzinfo:
         run_at = run_at.astimezone(UTC).replace(tzinfo=None)
     location = storage.qualified(spark, folder)
-    names = storage.child_names(spark, folder, files_only=True)
+    names = TaskFiles().names_in(location)
     rows = [(number, run_at, name, f"{location}/{name}") for number, name in enumerate(names)]
     schema = "file_id bigint, run_at timestamp_ntz, file_path string, source string"
     return literal_frame(spark, rows, schema)
@@ -39,6 +38,11 @@ def is_top_level_csv() -> Column:
     return ~F.col("file_path").contains("/") & F.col("file_path").endswith(".csv")
 
 
+def is_upload() -> Column:
+    """Whether a routed file is both accepted and readable."""
+    return F.col("raw_key").isNotNull() & F.col("is_readable")
+
+
 def route_exports(
     exports: DataFrame, raw_prefix: str = "raw", entities: Sequence[str] = ENTITIES
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +11,29 @@ from wattlake.operators.frames import greatest_per_key, literal_frame, union_all
 from wattlake.operators.joins import join_null_safe
 from wattlake.sources import storage
 
+VERSION = "table_version"
+
+
+class Write(NamedTuple):
+    """A version, and its place in series 0 or 1. Place 0 holds the series' snapshot."""
+
+    version: int
+    series: int
+    place: int
+
+    @property
+    def folder(self) -> str:
+        return f"{self.series}-{self.place}"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A full snapshot plus the rows changed since, each write in a numbered folder of its own.
+    """A full snapshot plus up to `max_changes` sets of changed rows, each in a folder of its own.
 
     A folder counts only once it is complete, so a stopped write leaves the table as it was.
-    After `max_changes` change folders, the next write is a new snapshot. Folders numbered
-    below the newest snapshot are no longer read and are left to the store's retention policy.
-    Null is a key like any other. One writer at a time.
+    Two such series of folders take turns. A stream can therefore write forever in bounded
+    space, and a reader keeps its files until the snapshot after next. Null is a key like any
+    other. One writer at a time.
     """
 
     spark: SparkSession
@@ -28,14 +43,16 @@ class KeyedTable:
     max_changes: int = 8
 
     def version(self) -> int:
-        """The number of the last complete write; -1 for a new table."""
-        folders = self._live_folders()
-        return int(folders[-1].partition("-")[0]) if folders else -1
+        """The number of the last complete write that had rows; -1 for a new table."""
+        return self._last_write().version
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those whose key occurs in `only`."""
         reader = self.spark.read.schema(self.schema)
-        parts = [reader.parquet(f"{self.path}/{name}") for name in self._live_folders()]
+        parts = [
+            reader.parquet(f"{self.path}/{write.folder}/{VERSION}={write.version}")
+            for write in self._live_writes()
+        ]
         if not parts:
             return literal_frame(self.spark, [], self.schema)
         current = self._overlay(parts[0], parts[1:])
@@ -48,15 +65,39 @@ class KeyedTable:
 
         A `version` that is already written is skipped, so replaying a stream's batch is safe.
         """
-        current = self.version()
-        version = current + 1 if version is None else version
-        if version <= current:
+        last = self._last_write()
+        version = last.version + 1 if version is None else version
+        if version <= last.version:
             return
-        live = len(self._live_folders())
-        if live > self.max_changes:
-            rows = self._overlay(self.read(), [rows])
-        kind = "changes" if 0 < live <= self.max_changes else "snapshot"
-        storage.write_marked(rows, f"{self.path}/{version:012d}-{kind}")
+        if last.version < 0:
+            self._write(rows, Write(version, 0, 0))
+        elif last.place < self.max_changes:
+            self._write(rows, Write(version, last.series, last.place + 1))
+        else:
+            self._write(self._overlay(self.read(), [rows]), Write(version, 1 - last.series, 0))
+
+    def rebuild(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table. Without any, it stays as it is."""
+        last = self._last_write()
+        self._write(rows, Write(last.version + 1, 1 - last.series, 0))
+
+    def _write(self, rows: DataFrame, write: Write) -> None:
+        numbered = rows.withColumn(VERSION, F.lit(write.version))
+        storage.write_marked(numbered, f"{self.path}/{write.folder}", partition_by=VERSION)
+
+    def _last_write(self) -> Write:
+        return max(self._live_writes(), default=Write(-1, 1, 0))
+
+    def _live_writes(self) -> list[Write]:
+        """The newest snapshot and the changes after it, oldest first."""
+        writes = sorted(
+            Write(int(name.removeprefix(f"{VERSION}=")), *map(int, folder.split("-")))
+            for folder in storage.child_names(self.spark, self.path)
+            if storage.is_complete(self.spark, f"{self.path}/{folder}")
+            for name in storage.child_names(self.spark, f"{self.path}/{folder}")
+            if name.startswith(VERSION)
+        )
+        return writes[-1 - writes[-1].place :] if writes else []
 
     def _overlay(self, snapshot: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
         if not changes:
@@ -65,12 +106,3 @@ class KeyedTable:
         changed = greatest_per_key(numbered, self.keys, ["_write"]).drop("_write")
         kept = join_null_safe(snapshot, numbered.select(*self.keys), self.keys, "left_anti")
         return kept.unionByName(changed)
-
-    def _live_folders(self) -> list[str]:
-        live = []
-        for name in reversed(storage.child_names(self.spark, self.path)):
-            if storage.is_complete(self.spark, f"{self.path}/{name}"):
-                live.insert(0, name)
-                if name.endswith("-snapshot"):
-                    break
-        return live

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.functions import csv_text
@@ -43,6 +43,7 @@ class RawLoads:
     dates: list[date]
     batches: list[RawBatch]
     malformed: DataFrame | None = None
+    malformed_count: int = 0
 
 
 def write_raw_loads(rows: DataFrame, lake: Lake, entity: str) -> None:
@@ -78,7 +79,7 @@ def _read_by_line(files: RawFiles, dates: list[date]) -> RawLoads:
     """One cheap pass finds each day's columns and malformed lines; a second gives the records."""
     small, large = files.lines_of_small_files(), files.lines_of_large_files()
     tally = _tally_lines(small if large is None else small.unionByName(large))
-    is_sound, is_header = F.col("reason").isNull(), F.col("line_text") == F.col("header")
+    is_sound, is_header = F.col("reason").isNull(), _is_header()
     header_repeats = (
         tally.where(is_sound & is_header)
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
@@ -86,8 +87,13 @@ def _read_by_line(files: RawFiles, dates: list[date]) -> RawLoads:
     )
     scattered = small.where(~is_header).unionByName(header_repeats)
 
+    # One row per day and distinct header, which is at most one per listed file. The malformed
+    # lines of a day are counted under no names.
+    by_header = tally.groupBy("load_date", F.when(is_sound, F.col("names")).alias("names"))
+    headers = by_header.agg(F.sum("copies").alias("rows")).collect()
+
     batches = []
-    for columns, days in _days_by_columns(tally.where(is_sound)).items():
+    for columns, days in _days_by_columns([header for header in headers if header.names]).items():
         # A split of a large file belongs to one day already; only the other rows are regrouped.
         rows = SIZED_FILES.distribute(_records(scattered, columns, days), "load_date")
         if large is not None:
@@ -96,32 +102,30 @@ def _read_by_line(files: RawFiles, dates: list[date]) -> RawLoads:
     malformed = tally.where(~is_sound).select(
         "file_path", "reason", "line_text", "copies", "load_date"
     )
-    return RawLoads(dates, batches, malformed)
+    malformed_count = sum(header.rows for header in headers if not header.names)
+    return RawLoads(dates, batches, malformed, malformed_count)
 
 
 def _tally_lines(lines: DataFrame) -> DataFrame:
-    """Count each file's data lines, keeping the text of malformed ones and of header repeats.
+    """Count the data lines by header, keeping file and text of malformed ones and header repeats.
 
     A split scan cannot tell which copy of the header came first, so one copy per file is
     taken off here, and the others rejoin the records later.
     """
-    line = F.col("line_text")
-    is_header = line.eqNullSafe(F.col("header"))
-    notable_text = F.when(F.col("reason").isNotNull() | is_header, line)
+    is_notable = F.col("reason").isNotNull() | _is_header()
+    details = [F.when(is_notable, F.col(name)).alias(name) for name in ("file_path", "line_text")]
     return materialize(
-        lines.withColumn("reason", csv_text.malformed_reason(line, F.col("names")))
-        .groupBy("load_date", "file_path", "header", "reason", notable_text.alias("line_text"))
+        lines.withColumn("reason", csv_text.malformed_reason(F.col("line_text"), F.col("names")))
+        .groupBy("load_date", "header", "reason", *details)
         .count()
-        .withColumn("copies", F.col("count") - is_header.cast("long"))
+        .withColumn("copies", F.col("count") - _is_header().cast("long"))
         .where(F.col("copies") > 0)
         .withColumn("names", csv_text.header_names(F.col("header")))
     )
 
 
-def _days_by_columns(tally: DataFrame) -> dict[tuple[str, ...], list[date]]:
+def _days_by_columns(headers: Sequence[Row]) -> dict[tuple[str, ...], list[date]]:
     """Group days by the columns that their files have, ordered as in the most used header."""
-    # One row per day and distinct header, which is at most one per listed file.
-    headers = tally.groupBy("load_date", "names").agg(F.sum("copies").alias("rows")).collect()
     columns_of_day = defaultdict(dict)
     for header in sorted(headers, key=lambda row: (row.load_date, -row.rows, row.names)):
         columns = (name if _is_column(name) else RESCUED for name in header.names)
@@ -145,7 +149,7 @@ def _records(lines: DataFrame, columns: Sequence[str], days: Sequence[date]) ->
 
 
 def _read_multiline(files: RawFiles, folders: Mapping[date, str]) -> RawLoads:
-    """Read with Spark's own CSV reader, one scan for each run of days under the same header."""
+    """Read with Spark's own CSV reader, in one scan for all days that share a header."""
     headers = files.headers().where("has_data").select("load_date", "names").distinct()
     names_of_day, days_of_names = {}, defaultdict(list)
     for day, names in sorted(headers.collect(), key=lambda header: header.load_date):
@@ -166,5 +170,9 @@ def _read_multiline(files: RawFiles, folders: Mapping[date, str]) -> RawLoads:
     return RawLoads(list(folders), batches)
 
 
+def _is_header() -> Column:
+    return F.col("line_text").eqNullSafe(F.col("header"))
+
+
 def _is_column(name: str) -> bool:
     return bool(re.fullmatch(COLUMN_NAME, name)) and name not in RESERVED_NAMES

@@ -27,21 +27,19 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def write_marked(rows: DataFrame, folder: str) -> None:
-    """Write Parquet followed by a completion marker, replacing any earlier attempt."""
+def write_marked(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+    """Write Parquet followed by a completion marker, in place of all that the folder held."""
     marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    marked.parquet(folder, mode="overwrite")
+    whole = marked.option("partitionOverwriteMode", "static")
+    whole.parquet(folder, mode="overwrite", partitionBy=partition_by)
 
 
-def child_names(spark: SparkSession, folder: str, *, files_only: bool = False) -> list[str]:
+def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    children = file_system.listStatus(location)
-    return sorted(
-        child.getPath().getName() for child in children if not files_only or child.isFile()
-    )
+    return sorted(child.getPath().getName() for child in file_system.listStatus(location))
 
 
 def make_session_folder(spark: SparkSession, folder: str) -> Callable[[], None]:

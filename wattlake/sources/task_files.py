@@ -24,6 +24,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Hadoop's URI schemes that Arrow knows under another name.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 COPY_BUFFER_BYTES = 8 * 1024 * 1024
+COPY_COLUMNS = ("content", "source", "target")
 
 
 class TaskFiles:
@@ -36,6 +37,12 @@ class TaskFiles:
         store, path = self._locate(uri)
         return store.open_input_stream(path, compression=None)
 
+    def names_in(self, folder: str) -> list[str]:
+        """The sorted names of the files directly inside a folder."""
+        store, path = self._locate(folder)
+        children = store.get_file_info(fs.FileSelector(path))
+        return sorted(child.base_name for child in children if child.is_file)
+
     def put(self, source: pa.NativeFile, uri: str) -> None:
         """Write under a hidden name, then rename, so a retried task never shows half a file."""
         store, path = self._locate(uri)
@@ -78,16 +85,22 @@ def read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def put_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write each row's `content`, or the file at its `source`, to its `target`.
+    """Write each row's `content`, or the file at its `source`, to its `target`, if it has one.
 
-    Yields the `raw_key` and `error` of the files that could not be written.
+    Those columns are replaced by an `error`, which is null unless the write failed.
     """
     files = TaskFiles()
+
+    def put(target: str | None, content: bytes = b"", source: str | None = None) -> str | None:
+        try:
+            if target:
+                with files.open(source) if source else pa.BufferReader(content) as data:
+                    files.put(data, target)
+        except (OSError, pa.ArrowInvalid) as error:
+            return str(error)
+        return None
+
     for batch in batches:
-        for row in batch.to_pylist():
-            source = row.get("source")
-            try:
-                with files.open(source) if source else pa.BufferReader(row["content"]) as data:
-                    files.put(data, row["target"])
-            except (OSError, pa.ArrowInvalid) as error:
-                yield pa.record_batch({"raw_key": [row["raw_key"]], "error": [str(error)]})
+        used = [name for name in batch.column_names if name in COPY_COLUMNS]
+        errors = pa.array([put(**row) for row in batch.select(used).to_pylist()], pa.string())
+        yield batch.drop_columns(used).append_column("error", errors)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattlake.operators.frames import greatest_per_key, stack
 from wattlake.plans.ingest import write_raw_files
-from wattlake.sources.exports import route_exports
+from wattlake.sources.exports import is_upload, route_exports
 from wattlake.sources.keyed_table import KeyedTable
 from wattlake.sources.lake import Lake
 from wattlake.streaming.runner import cached, start
@@ -31,12 +31,12 @@ def land_continuously(exports: DataFrame, lake: Lake, every: str | None = None)
         table = manifest(files.sparkSession, lake)
         with cached(_newer_than_landed(files, table)) as newer:
             winners = files.join(newer.select("file_id"), "file_id", "left_semi")
-            if failure := write_raw_files(winners, lake).orderBy("raw_key").first():
+            failures = write_raw_files(winners, lake).dropna(subset="error")
+            if failure := failures.orderBy("raw_key").first():
                 raise OSError(f"Could not write {failure.raw_key}: {failure.error}")
             table.upsert(newer, batch_id)
 
-    routed = route_exports(exports, lake.raw_prefix)
-    accepted = routed.where(F.col("raw_key").isNotNull() & F.col("is_readable"))
+    accepted = route_exports(exports, lake.raw_prefix).where(is_upload())
     return start(accepted.writeStream.foreachBatch(land), lake, "land_exports", every)
 
 

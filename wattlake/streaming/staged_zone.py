@@ -10,7 +10,6 @@ from wattlake.operators.frames import literal_frame
 from wattlake.operators.standardize import standardize
 from wattlake.operators.transactions import with_amount
 from wattlake.plans.staging import read_staged, staged_table
-from wattlake.sources import storage
 from wattlake.sources.keyed_table import KeyedTable
 from wattlake.sources.lake import Lake
 from wattlake.streaming.runner import start
@@ -27,11 +26,10 @@ def stage_continuously(
     The file sink logs what it commits, and readers of the entity's folder see only that. The
     stream must therefore own the folder: loads that a batch job put there would be hidden.
     """
-    spark, folder = raw.sparkSession, lake.staged(entity)
-    has_log = storage.exists(spark, f"{folder}/_spark_metadata")
-    if staged_table(spark, lake, entity).dates() and not has_log:
-        raise ValueError(f"{folder} holds batch loads, which a stream's log would hide.")
-    writer = standardize(raw).writeStream.format("parquet").option("path", folder)
+    table = staged_table(raw.sparkSession, lake, entity)
+    if table.dates() and not table.is_stream_sink():
+        raise ValueError(f"{table.path} holds batch loads, which a stream's log would hide.")
+    writer = standardize(raw).writeStream.format("parquet").option("path", table.path)
     return start(writer.partitionBy("load_date"), lake, f"stage_{entity}", every)
 
 
