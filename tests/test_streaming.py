@@ -4,6 +4,7 @@ from hashlib import sha256
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_matches_sql
 from tests.made_up import add_file, bag, day, files_under, moment, odd_tables, raw, sale
@@ -122,6 +123,20 @@ def test_landing(spark, lake, feed, odd_dir):
     }
 
 
+def test_an_unwritable_file_stops_the_landing_until_it_can_be_written(spark, lake, feed):
+    def deliver(*files):
+        feed.deliver(lambda rows: landing.land_continuously(rows, lake), export_files=files)
+
+    obstacle = Path(lake.raw(CUSTOMERS), f"load_date={day(0)}", "clientes.csv")
+    obstacle.mkdir(parents=True)
+    with pytest.raises(StreamingQueryException, match="Could not write"):
+        deliver((2, moment(0, 2), "clientes.csv", "newer"))
+
+    obstacle.rmdir()
+    deliver((1, moment(0, 1), "clientes.csv", "older, and late"))
+    assert obstacle.read_text() == "newer"
+
+
 def test_a_day_always_holds_the_newest_version_seen(spark, lake, feed):
     original = raw(spark, TRANSACTIONS, [sale("other day", 0), sale("original", 1)])
     stage_tables(spark, lake, {TRANSACTIONS: original})

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from wattlake.functions.numbers import is_positive
 from wattlake.operators.joins import Lookup
-from wattlake.operators.medians import exact_median
 from wattlake.operators.transactions import named_sales
 from wattlake.sources.dated_table import date_span
 from wattlake.sources.scratch import materialize
@@ -49,25 +48,24 @@ def impute(transactions: DataFrame, holdout_days: int = 7) -> DataFrame:
 
 def _learn(cells: DataFrame, cutoff: date) -> tuple[Lookup, DataFrame]:
     """The logarithmic `level` of every source and day in `cells`, and each name's `premium`."""
-    known = cells.where((F.col("load_date") <= cutoff) & F.col("log_price").isNotNull())
-    means = Lookup(known.groupBy(MARKET).agg(F.avg("log_price").alias("mean")), MARKET)
+    is_past = F.col("load_date") <= cutoff
+    mean = F.avg(F.when(is_past, F.col("log_price")))
+    markets = Lookup(cells.groupBy(MARKET).agg(mean.alias("mean")), MARKET)
     markup = F.col("log_price") - F.col("mean")
-    premiums = materialize(
-        means.add_to(known)
-        .where(F.abs(markup) < MAX_PREMIUM)
-        .groupBy("nombre_entidad")
-        .agg(F.median(markup).alias("premium"))
+    plausible = markets.add_to(cells.where(is_past)).where(F.abs(markup) < MAX_PREMIUM)
+    premiums = materialize(plausible.groupBy("nombre_entidad").agg(F.avg(markup).alias("premium")))
+    observed = (
+        plausible.join(premiums, "nombre_entidad")
+        .groupBy(MARKET)
+        .agg(F.avg(F.col("log_price") - F.col("premium")).alias("observed"))
     )
-    list_price = F.col("log_price") - F.coalesce("premium", F.lit(0))
-    adjusted = known.join(premiums, "nombre_entidad", "left").select(*MARKET, list_price.alias("y"))
-    observed = exact_median(materialize(adjusted), MARKET, F.col("y"))
 
     # A day without prices takes the source's previous level, or else its next, or else the mean.
     source = Window.partitionBy("tipo_energia")
     level = F.coalesce(
-        F.last("median", ignorenulls=True).over(source.orderBy("load_date")),
-        F.last("median", ignorenulls=True).over(source.orderBy(F.desc("load_date"))),
-        means.rows.agg(F.avg("mean")).scalar(),
+        F.last("observed", ignorenulls=True).over(source.orderBy("load_date")),
+        F.last("observed", ignorenulls=True).over(source.orderBy(F.desc("load_date"))),
+        markets.rows.agg(F.avg("mean")).scalar(),
     )
-    markets = cells.select(MARKET).distinct().join(observed, MARKET, "left")
-    return Lookup(markets.select(*MARKET, level.alias("level")), MARKET), premiums
+    levels = markets.rows.join(observed, MARKET, "left").select(*MARKET, level.alias("level"))
+    return Lookup(levels, MARKET), premiums

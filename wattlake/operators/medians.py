@@ -36,13 +36,14 @@ def exact_median(
         .where(F.col("_half").between(F.col("_below"), F.col("_below") + F.col("_weight")))
         .drop("_weight")
     )
-    in_bin = Window.partitionBy(*keys, "_bin").orderBy("_value")
+    # A group has one middle bin, or two with no row between them.
+    rising = group.orderBy("_value")
     ranked = (
         Lookup(middle_bins, [*keys, "_bin"])
         .add_to(binned)
-        .groupBy(*keys, "_bin", "_below", "_half", "_value")
+        .groupBy(*keys, "_below", "_half", "_value")
         .agg(F.sum("_weight").alias("_weight"))
-        .withColumn("_through", F.col("_below") + F.sum("_weight").over(in_bin))
+        .withColumn("_through", F.min("_below").over(rising) + F.sum("_weight").over(rising))
     )
     lower = F.min(F.when(F.col("_through") >= F.col("_half"), F.col("_value")))
     upper = F.min(F.when(F.col("_through") > F.col("_half"), F.col("_value")))

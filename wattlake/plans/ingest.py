@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattlake.operators.frames import union_all
 from wattlake.operators.joins import Lookup
 from wattlake.sources import storage, task_files
 from wattlake.sources.exports import is_top_level_csv, is_upload, route_exports
@@ -39,15 +40,16 @@ def land_exports(exports: DataFrame, lake: Lake) -> DataFrame:
     )
 
 
-def mark_replaced(routed: DataFrame) -> DataFrame:
-    """Add `is_replaced`: whether a readable file with the same raw_key came later.
+def mark_replaced(routed: DataFrame, landed: DataFrame | None = None) -> DataFrame:
+    """Add `is_replaced`: whether a later upload, here or in `landed`, has the same raw_key.
 
     Only the keys with several uploads are looked up. They are few, so file contents normally
     stay in the tasks that read them.
     """
     version = F.struct("run_at", "file_id")
+    uploads = routed.where(is_upload())
     contested = (
-        routed.where(is_upload())
+        (uploads if landed is None else union_all([uploads, landed]))
         .groupBy("raw_key")
         .agg(F.max(version).alias("latest"), F.count("*").alias("uploads"))
         .where(F.col("uploads") > 1)

@@ -120,7 +120,8 @@ def stage_tables(
 
     def stage(entity: str) -> None:
         rows = standardize(tables[entity], rules)
-        staged_table(spark, lake, entity).publish(rows, layout, grouped=is_grouped_by_date(rows))
+        grouped = layout.files is None and is_grouped_by_date(rows)
+        staged_table(spark, lake, entity).publish(rows, layout, grouped=grouped)
 
     run_concurrently(spark, stage, tables)
 

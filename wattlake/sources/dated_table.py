@@ -33,9 +33,9 @@ def is_grouped_by_date(rows: DataFrame) -> bool:
 
     Only the date column is read to find that out.
     """
-    tasks = rows.select("load_date").withColumn("task", F.spark_partition_id())
-    (rows_per_file,) = tasks.groupBy("task", "load_date").count().agg(F.avg("count")).first()
-    return (rows_per_file or 0) >= MIN_ROWS_PER_FILE
+    files = rows.select(F.xxhash64(F.spark_partition_id(), "load_date").alias("file"))
+    row_count, file_count = files.agg(F.count("*"), F.approx_count_distinct("file")).first()
+    return row_count >= file_count * MIN_ROWS_PER_FILE
 
 
 def dated_folders(spark: SparkSession, path: str, column: str = "load_date") -> dict[date, str]:

@@ -28,26 +28,33 @@ class StreamJobs:
     every: str | None = None
 
     def land(self) -> StreamingQuery:
+        """Write export files to the raw zone."""
         return landing.land_continuously(self._follow(EXPORT_FILES), self.lake, self.every)
 
     def stage(self) -> StreamingQuery:
+        """Append transactions to the staged zone."""
         rows = self._follow(TRANSACTIONS)
         return staged_zone.stage_continuously(rows, self.lake, every=self.every)
 
     def correct(self) -> StreamingQuery:
+        """Replace staged days as their corrections arrive."""
         return staged_zone.correct_continuously(self._follow(CORRECTIONS), self.lake, self.every)
 
     def weekly_totals(self) -> StreamingQuery:
+        """Keep totals by week, type and source."""
         return live_tables.keep_weekly_totals(self._follow(TRANSACTIONS), self.lake, self.every)
 
     def customers(self) -> StreamingQuery:
+        """Keep one current record per ID."""
         return live_tables.keep_live_customers(self._follow(CUSTOMERS), self.lake, self.every)
 
     def sales_report(self) -> StreamingQuery:
+        """Pair sales with customer records."""
         sides = self._follow(TRANSACTIONS), self._follow(CUSTOMERS)
         return sales_pairs.pair_continuously(*sides, self.lake, self.every)
 
     def spells(self, max_gap: int = 7) -> StreamingQuery:
+        """Keep each customer's spells of buying."""
         table = ActivitySpells(self.tables.spark, self.lake, max_gap)
         return table.follow(self._follow(TRANSACTIONS), self.every)
 

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattlake.operators.frames import greatest_per_key, stack
-from wattlake.plans.ingest import write_raw_files
+from wattlake.plans.ingest import mark_replaced, write_raw_files
 from wattlake.sources.exports import is_upload, route_exports
 from wattlake.sources.keyed_table import KeyedTable
 from wattlake.sources.lake import Lake
-from wattlake.streaming.runner import cached, start
+from wattlake.sources.scratch import materialize, scratch_scope
+from wattlake.streaming.runner import start
 
 MANIFEST_SCHEMA = (
     "raw_key string, run_at timestamp_ntz, file_id bigint, byte_count bigint, sha256 string"
@@ -24,31 +24,23 @@ def manifest(spark: SparkSession, lake: Lake) -> KeyedTable:
 def land_continuously(exports: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Write each accepted file of a stream to the raw zone, unless a newer version is there.
 
-    Files are written before the manifest, so a replayed batch writes the same files again.
+    Files are written before the manifest, so a replayed batch writes the same files again. A
+    file that cannot be written stops the stream, which retries it when it is started again.
     """
 
+    @scratch_scope()
     def land(files: DataFrame, batch_id: int) -> None:
         table = manifest(files.sparkSession, lake)
-        with cached(_newer_than_landed(files, table)) as newer:
-            winners = files.join(newer.select("file_id"), "file_id", "left_semi")
-            failures = write_raw_files(winners, lake).dropna(subset="error")
-            if failure := failures.orderBy("raw_key").first():
-                raise OSError(f"Could not write {failure.raw_key}: {failure.error}")
-            table.upsert(newer, batch_id)
+        landed = table.read(only=files.select("raw_key").distinct())
+        newest = mark_replaced(files, landed).where(~F.col("is_replaced"))
+        measures = {
+            "byte_count": F.octet_length("content").cast("long"),
+            "sha256": F.sha2("content", 256),
+        }
+        written = materialize(write_raw_files(newest.withColumns(measures), lake))
+        if failure := written.dropna(subset="error").first():
+            raise OSError(f"Could not write {failure.raw_key}: {failure.error}")
+        table.upsert(written.select(landed.columns), batch_id)
 
     accepted = route_exports(exports, lake.raw_prefix).where(is_upload())
     return start(accepted.writeStream.foreachBatch(land), lake, "land_exports", every)
-
-
-def _newer_than_landed(files: DataFrame, table: KeyedTable) -> DataFrame:
-    arrived = files.select(
-        "raw_key",
-        "run_at",
-        "file_id",
-        F.octet_length("content").cast("long").alias("byte_count"),
-        F.sha2("content", 256).alias("sha256"),
-    )
-    landed = table.read(only=files.select("raw_key").distinct())
-    versions = stack({"arrived": arrived, "landed": landed}, "origin")
-    newest = greatest_per_key(versions, ["raw_key"], ["run_at", "file_id", "origin"])
-    return newest.where(F.col("origin") == "arrived").drop("origin")

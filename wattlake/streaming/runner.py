@@ -1,9 +1,5 @@
 """Starting a stream with its progress kept in the lake."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wattlake.sources.lake import Lake
@@ -13,12 +9,3 @@ def start(writer: DataStreamWriter, lake: Lake, name: str, every: str | None) ->
     """Run a batch at an interval such as '1 minute', or else work off the backlog and stop."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", lake.progress(name)).trigger(**trigger).start()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of one batch. Lost partitions are recomputed from the source."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
