@@ -7,6 +7,7 @@ import pytest
 
 from tests.comparison import assert_matches_sql, assert_same_rows, run_duckdb
 from wattlake.expected_sql import expected_sql
+from wattlake.operators import joins
 from wattlake.registry import QUERIES
 
 # Previews return the rows of the report that they preview.
@@ -81,6 +82,34 @@ def test_in_a_session_with_other_settings(spark, odd_dir, name):
     assert_matches_sql(QUERIES[name](spark, odd_dir), statement_of(name), odd_dir)
 
 
+@pytest.fixture
+def as_if_huge(no_broadcast, monkeypatch):
+    """No lookup is small enough to broadcast, and a key is hot from its third row."""
+    monkeypatch.setattr(joins.Lookup.__init__, "__defaults__", (0,))
+    for join in (joins.skew_join, joins.as_of_join):
+        monkeypatch.setitem(join.__kwdefaults__, "hot_rows", 3)
+
+
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize(
+    "name",
+    [
+        "customer_identity_clusters",
+        "customer_margins",
+        "energy_source_aliases",
+        "ingest_exports",
+        "price_outliers",
+        "purchases_with_suppliers",
+        "refresh_sales_report",
+        "sales_with_customers",
+        "sales_with_customers_as_of",
+        "supplier_shares",
+    ],
+)
+def test_with_the_joins_of_huge_tables(spark, odd_dir, name):
+    assert_matches_sql(QUERIES[name](spark, odd_dir), statement_of(name), odd_dir)
+
+
 def test_text_result_spells_floats_that_read_back_the_same(spark, odd_dir):
     def with_parsed_price(table: pa.Table) -> pa.Table:
         prices = [None if text == "" else float(text) for text in table["max_precio"].to_pylist()]

@@ -1,6 +1,7 @@
 """The distributed operators against brute force, with their large-data paths forced on."""
 
 import random
+import re
 import statistics
 from collections import Counter, defaultdict
 from itertools import accumulate
@@ -20,7 +21,8 @@ from wattlake.operators.joins import Lookup, as_of_join, skew_join
 from wattlake.operators.medians import exact_median
 from wattlake.operators.ranking import rank_with_running_total
 from wattlake.operators.sampling import stratified_sample
-from wattlake.operators.skew import SALT, salt_hot_keys
+from wattlake.operators.skew import SALT, salt_hot_keys, scatter
+from wattlake.sources.scratch import materialize
 
 pytestmark = pytest.mark.usefixtures("no_broadcast")
 
@@ -40,18 +42,28 @@ def test_salting_does_not_change_a_join(spark, how):
     left = keyed(spark, {"left": 90, "right": 2, "both": 30, None: 40, "alone": 30, "a": 1}, "x")
     right = keyed(spark, {"left": 2, "right": 90, "both": 40, None: 30, "a": 2, "b": 1}, "y")
     salted = skew_join(left, right, ["key"], how, hot_rows=20)
+    assert re.search(r"xxhash64.* ASC NULLS FIRST", plan_of(salted)), "the fixed order was dropped"
     assert bag(salted) == bag(left.join(right, "key", how))
 
 
-def test_a_key_with_a_third_of_the_rows_is_spread_even_if_they_are_identical(spark):
+@pytest.mark.parametrize("partitions", [1, 100])
+def test_a_key_with_a_third_of_the_rows_is_spread_even_if_they_are_identical(spark, partitions):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
-    facts = spark.range(300_000, numPartitions=100).select(key.alias("key"))
+    facts = spark.range(300_000, numPartitions=partitions).select(key.alias("key"))
     left, right = salt_hot_keys(facts, spark.range(-1, 9).toDF("key"), ["key"])
     largest = left.groupBy("key", SALT).count().agg(F.max("count")).first()[0]
     assert largest <= 10_000
     assert right.where("key >= 0").count() == 9
 
 
+def test_a_retried_task_deals_its_rows_the_same_way_in_whatever_order_they_come(spark):
+    def dealt(seed):
+        rows = spark.range(500, numPartitions=1).sortWithinPartitions(F.rand(seed))
+        return bag(scatter(materialize(rows.select((F.col("id") % 40).alias("value"))), 7))
+
+    assert dealt(1) == dealt(2)
+
+
 def test_a_key_that_multiplies_is_spread_even_if_its_rows_are_few(spark):
     key = F.when(F.col("id") < 8_000, -1).otherwise(F.col("id"))
     rows = spark.range(50_000).withColumn("key", key)

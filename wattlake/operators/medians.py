@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from wattlake.operators.joins import Lookup
 
-# Each bin spans about half a percent, which is fewer than 100,000 distinct 32-bit floats.
-BINS_PER_DOUBLING = 128
+# Each bin spans about two percent, which is fewer than 400,000 distinct 32-bit floats.
+BINS_PER_DOUBLING = 32
 
 
 def exact_median(

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattlake.functions.hashing import row_hash
 from wattlake.operators.frames import union_all
 
 SALT = "_salt"
@@ -24,15 +25,17 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def scatter(rows: DataFrame, slots: int) -> Column:
-    """An evenly spread number below `slots` for each row.
+def scatter(rows: DataFrame, salts: int, only: Column | bool = True) -> DataFrame:
+    """Deal the rows, or `only` some, out over `salts` values of `SALT`. All others get 0.
 
-    It depends on the row's values and its input partition but not on row order, so a retried
-    task scatters its rows the same way, and a large group of identical rows still spreads.
+    Dealing in turn spreads even identical rows. Each task first puts its rows in a fixed
+    order, so that it deals them the same way if it is retried.
     """
-    if slots == 1:
-        return F.lit(0)
-    return F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(slots))
+    if salts == 1:
+        return rows.withColumn(SALT, F.lit(0))
+    in_fixed_order = rows.sortWithinPartitions(F.when(F.lit(only), row_hash(rows.columns)))
+    turn = (F.monotonically_increasing_id() + F.spark_partition_id()) % salts
+    return in_fixed_order.withColumn(SALT, F.when(F.lit(only), turn.cast("int")).otherwise(0))
 
 
 def salt_hot_keys(
@@ -54,8 +57,7 @@ def salt_hot_keys(
     key_hash = F.xxhash64(*keys)
 
     def salted(rows: DataFrame, scattered: list[int], copied: list[int]) -> DataFrame:
-        salt = F.when(key_hash.isin(scattered), scatter(rows, salts)).otherwise(0)
-        rows = rows.withColumn(SALT, salt if scattered else F.lit(0))
+        rows = scatter(rows, salts if scattered else 1, only=key_hash.isin(scattered))
         if not copied:
             return rows
         last_salt = F.when(key_hash.isin(copied), salts - 1).otherwise(F.col(SALT))

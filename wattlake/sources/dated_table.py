@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from wattlake.functions.dates import today_utc
 from wattlake.operators.frames import literal_frame
-from wattlake.operators.skew import scatter, shuffle_width
+from wattlake.operators.skew import SALT, scatter, shuffle_width
 from wattlake.sources import storage
 
 # Files of this many rows on average are large enough not to be worth a shuffle.
@@ -65,8 +65,9 @@ class FileLayout:
             # Adaptive execution splits a large date over tasks and merges small ones.
             return rows.hint("rebalance", column)
         tasks = max(self.files, shuffle_width(rows.sparkSession))
-        slot = F.unix_date(column).cast("long") * self.files + scatter(rows, self.files)
-        return rows.repartitionById(tasks, F.pmod(slot, F.lit(tasks)).cast("int"))
+        file = F.unix_date(column).cast("long") * self.files + F.col(SALT)
+        task = F.pmod(file, F.lit(tasks)).cast("int")
+        return scatter(rows, self.files).repartitionById(tasks, task).drop(SALT)
 
 
 SIZED_FILES = FileLayout()
