@@ -46,10 +46,14 @@ def scratch_lake(spark: SparkSession) -> Lake:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and read them back, which cuts lineage and gives Spark their true size."""
-    spark = rows.sparkSession
+    return _stored(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `steps` return, and give back the scratch folders that they needed."""
     folder = scratch_folder(spark, "table")
-    rows.write.parquet(folder, mode="append")
-    return spark.read.schema(rows.schema).parquet(folder)
+    with scratch_scope():
+        return _stored(steps(), folder)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -69,3 +73,8 @@ def shared_root(spark: SparkSession) -> str:
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wattlake-"))
     return context.getCheckpointDir()
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
