@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from wattlake.sources import storage
 from wattlake.sources.lake import Lake
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -33,6 +35,20 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each query in the block as soon as it has finished.
+
+    They would otherwise hold their disk space until a garbage collection finds them.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def at_end_of_scope(clean_up: Callable[[], object]) -> None:
     """Run `clean_up` when the enclosing `scratch_scope` ends, if there is one."""
     if scope := _open_scope.get():
