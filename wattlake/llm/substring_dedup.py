@@ -23,6 +23,7 @@ from wattlake.llm.arrays import is_among, mix, sliding, starts_run, window_hashe
 from wattlake.llm.batches import Columns, flat_map_texts, slices
 from wattlake.llm.rows import ROW, packed, row_key, unpacked, with_group_summary
 from wattlake.llm.words import Words
+from wattlake.sources.scratch import materialize, shuffles_released
 
 WINDOW_WORDS = 20
 # Stands for the surroundings of a minimizer that is to be examined whatever others report.
@@ -48,11 +49,12 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFr
     if window < 2:
         raise ValueError("A window needs at least two words.")
     texts = packed(docs, doc=row_key("doc_id", "text"), text=F.make_valid_utf8("text"))
-    # Each step below joins these very columns, so Spark shuffles the texts once for all of them.
+    # Every join below takes these very columns, so Spark shuffles the texts once for all of them.
     texts = texts.withColumn(ROW, F.col(ROW).dropFields("text"))
 
-    junctions = _junctions(texts, _unsettled_minimizers(texts, window), window)
-    repeats = _repeated_paths(texts, junctions, window)
+    with shuffles_released(docs.sparkSession):
+        unsettled = materialize(_unsettled_minimizers(texts, window))
+    repeats = _repeated_paths(texts, _junctions(texts, unsettled, window), window)
     fields = f"{texts.select(ROW).schema.toDDL()}, {RESULT_FIELDS}"
     cut = flat_map_texts(texts.join(repeats, "doc", "left"), _cut_texts, fields)
     return unpacked(cut, **{name: F.col(name) for name in cut.columns[1:]})
