@@ -1,8 +1,8 @@
 """A generative model of noisy, correlated voters, fitted by expectation-maximisation.
 
-A document is clean or toxic. Given that, each voter fires with a chance that depends on one other
-voter, its parent. The parents form the tree that keeps the most mutual information (Chow and Liu,
-1968), so voters that merely echo each other are not counted twice.
+A document is clean or toxic. Given that, each voter fires with a chance that may depend on one
+other voter, its parent. The parents come from the tree that keeps the most mutual information
+(Chow and Liu, 1968), so voters that merely echo each other are not counted twice.
 """
 
 from dataclasses import dataclass
@@ -13,6 +13,8 @@ from wattlake.llm.linear import softmax
 
 UNLABELLED = -1
 PSEUDO_COUNT = 0.1
+# An echo shows within both labels. Voters that agree less than this in either are independent.
+MIN_CORRELATION = 0.2
 MAX_STEPS, TOLERANCE = 100, 1e-6
 
 
@@ -20,8 +22,8 @@ MAX_STEPS, TOLERANCE = 100, 1e-6
 class LabelModel:
     """`chances[label, voter, parent's vote, vote]`, the `priors` of the labels, and the tree.
 
-    The root is its own parent. Also estimated: each voter's `accuracies`, the chance that a text
-    it fires on is toxic, and the `correlations` of the voters within a label.
+    A root is its own parent. Also estimated: each voter's `accuracies`, the chance that a text
+    it fires on is toxic, and the `correlations` of the voters, the lesser of those in each label.
     """
 
     priors: np.ndarray
@@ -32,24 +34,38 @@ class LabelModel:
 
     def posteriors(self, votes: np.ndarray) -> np.ndarray:
         """For each row of 0/1 votes, the chances of being clean and toxic."""
+        return softmax(self.log_chances(votes))
+
+    def log_chances(self, votes: np.ndarray) -> np.ndarray:
+        """The log probability of each row of votes together with either label."""
         votes, voters = votes.astype(int), np.arange(len(self.parents))
         likelihoods = np.log(self.chances)[:, voters, votes[:, self.parents], votes].sum(axis=2)
-        return softmax(likelihoods.T + np.log(self.priors))
+        return likelihoods.T + np.log(self.priors)
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
-    """Fit patterns of `votes` that occur `counts` times, starting from "any vote means toxic".
+    """Fit patterns of `votes` that occur `counts` times.
 
-    No label is needed. Those that are given, as 0 or 1, are held fixed.
+    No label is needed. Those that are given, as 0 or 1, are held fixed. The fit starts once from
+    "any vote means toxic", and once from trusting only the more sparing voters, since a bloc of
+    eager ones can pose as a label. The likelier result is kept.
     """
-    is_known = labels != UNLABELLED
-    beliefs = np.eye(2)[np.where(is_known, labels, votes.any(axis=1))]
-    for _ in range(MAX_STEPS):
-        model = _most_likely_model(votes, beliefs * counts[:, None])
-        previous, beliefs = beliefs, np.where(is_known[:, None], beliefs, model.posteriors(votes))
-        if np.allclose(beliefs, previous, rtol=0, atol=TOLERANCE):
-            break
-    return model
+    is_possible = (labels == UNLABELLED)[:, None] | (labels[:, None] == [0, 1])
+
+    def fit(is_suspect: np.ndarray) -> tuple[float, LabelModel]:
+        beliefs = np.eye(2)[np.where(labels == UNLABELLED, is_suspect, labels)]
+        for _ in range(MAX_STEPS):
+            model = _most_likely_model(votes, beliefs * counts[:, None])
+            log_chances = np.where(is_possible, model.log_chances(votes), -np.inf)
+            previous, beliefs = beliefs, softmax(log_chances)
+            if np.allclose(beliefs, previous, rtol=0, atol=TOLERANCE):
+                break
+        return counts @ np.logaddexp.reduce(log_chances, axis=1), model
+
+    fired = counts @ votes
+    is_sparing = fired * np.count_nonzero(fired) <= fired.sum()
+    fits = fit(votes.any(axis=1)), fit(votes[:, is_sparing].any(axis=1))
+    return max(fits, key=lambda fitted: fitted[0])[1]
 
 
 def _most_likely_model(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
@@ -63,15 +79,17 @@ def _most_likely_model(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     alone = joint[:, voters, voters].sum(axis=3)
     independent = alone[:, :, None, :, None] * alone[:, None, :, None, :]
 
+    variances = alone.prod(axis=2)
+    scales = np.sqrt(variances[:, :, None] * variances[:, None, :])
+    correlations = ((joint - independent)[..., 1, 1] / scales).min(axis=0)
+
     information = np.tensordot(priors, (joint * np.log(joint / independent)).sum(axis=(3, 4)), 1)
-    parents = _heaviest_tree(information)
+    tree = _heaviest_tree(np.where(correlations >= MIN_CORRELATION, information, 0.0))
+    parents = np.where(correlations[tree, voters] >= MIN_CORRELATION, tree, voters)
     chances = joint[:, parents, voters] / alone[:, parents, :, None]
-    chances[:, 0] = alone[:, 0, None]
+    chances[:, parents == voters] = alone[:, parents == voters, None]
 
     fires = priors[:, None] * alone[:, :, 1]
-    covariance = np.tensordot(priors, (joint - independent)[..., 1, 1], 1)
-    deviations = np.sqrt(priors @ alone.prod(axis=2))
-    correlations = covariance / np.outer(deviations, deviations)
     return LabelModel(priors, parents, chances, fires[1] / fires.sum(axis=0), correlations)
 
 

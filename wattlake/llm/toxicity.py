@@ -23,7 +23,7 @@ from wattlake.llm.voters import ENGLISH_PANEL, Panel, Terms
 
 MAX_LABELS = 100_000
 SAMPLE = SampleBound(rows=12_000, text_bytes=32 * 1024 * 1024)
-TRAINER = Ftrl(learning_rate=0.5, smoothing=1.0, l1=2.0, l2=0.1, epochs=4)
+TRAINER = Ftrl(learning_rate=1.0, smoothing=1.0, l1=1.0, l2=0.01, epochs=4)
 
 # A text's votes are the bits of one long.
 MAX_VOTERS = 63
