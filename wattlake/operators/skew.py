@@ -1,8 +1,9 @@
 """Finding hot keys, and spreading their rows over many tasks."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.functions.hashing import row_hash
@@ -10,13 +11,12 @@ from wattlake.operators.frames import union_all
 
 SALT = "_salt"
 
-# A key is hot from about this many rows.
-HOT_KEY_ROWS = 25_000
+# A key is hot if it has this many times a task's fair share of the work, and this many rows.
+HOT_SHARES, HOT_KEY_ROWS = 1.5, 25_000
 # Keys are counted on a sample that holds about this many rows of a barely hot key.
 SAMPLED_ROWS_PER_HOT_KEY = 100
-# Each key beyond the largest thousand holds under 0.1% of the rows and is joined unsalted.
-MAX_HOT_KEYS = 1000
-MIN_SALTS = 64
+# Salts are hashed to tasks, so they must be well below a fair share to even out.
+SALTS_PER_SHARE = 8
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -25,17 +25,16 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def scatter(rows: DataFrame, salts: int, only: Column | bool = True) -> DataFrame:
-    """Deal the rows, or `only` some, out over `salts` values of `SALT`. All others get 0.
+def scatter(rows: DataFrame, salts: Column | int) -> DataFrame:
+    """Deal the rows out over `salts` values of `SALT`.
 
     Dealing in turn spreads even identical rows. Each task first puts its rows in a fixed
     order, so that it deals them the same way if it is retried.
     """
-    if salts == 1:
+    if isinstance(salts, int) and salts == 1:
         return rows.withColumn(SALT, F.lit(0))
-    in_fixed_order = rows.sortWithinPartitions(F.when(F.lit(only), row_hash(rows.columns)))
     turn = (F.monotonically_increasing_id() + F.spark_partition_id()) % salts
-    return in_fixed_order.withColumn(SALT, F.when(F.lit(only), turn.cast("int")).otherwise(0))
+    return rows.sortWithinPartitions(row_hash(rows.columns)).withColumn(SALT, turn.cast("int"))
 
 
 def salt_hot_keys(
@@ -48,31 +47,39 @@ def salt_hot_keys(
 ) -> tuple[DataFrame, DataFrame]:
     """Add a `SALT` column to both sides, such that rows with equal keys share exactly one salt.
 
-    A hot key's rows are scattered over the salts, and its rows on the other side are copied to
-    each. With `split_right`, a key is scattered on whichever side has more of it; without,
-    left rows are never copied, as outer joins require.
+    A hot key gets salts in proportion to its size. Its rows are scattered over them, and its rows
+    on the other side are copied to each. No other row is sorted or copied. With `split_right`, a
+    key is scattered on whichever side has more of it; without, left rows are never copied, as
+    outer joins require.
     """
-    hot_left, hot_right = _hot_key_hashes([left, right] if split_right else [left], keys, hot_rows)
-    salts = max(MIN_SALTS, shuffle_width(left.sparkSession))
+    hot_left, hot_right = _hot_key_salts([left, right] if split_right else [left], keys, hot_rows)
     key_hash = F.xxhash64(*keys)
 
-    def salted(rows: DataFrame, scattered: list[int], copied: list[int]) -> DataFrame:
-        rows = scatter(rows, salts if scattered else 1, only=key_hash.isin(scattered))
-        if not copied:
-            return rows
-        last_salt = F.when(key_hash.isin(copied), salts - 1).otherwise(F.col(SALT))
-        return rows.withColumn(SALT, F.explode(F.sequence(SALT, last_salt)))
+    def salts_in(hot: Mapping[int, int]) -> Column:
+        hashes = F.lit(list(hot)).cast("array<bigint>")
+        return F.map_from_arrays(hashes, F.lit(list(hot.values())))[key_hash]
+
+    def salted(rows: DataFrame, scattered: Mapping, copied: Mapping) -> DataFrame:
+        salt = F.lit(0)
+        if copied:
+            last_salt = F.when(key_hash.isin(list(copied)), salts_in(copied) - 1).otherwise(0)
+            salt = F.explode(F.sequence(salt, last_salt))
+        if not scattered:
+            return rows.withColumn(SALT, salt)
+        is_hot = key_hash.isin(list(scattered))
+        ordinary = rows.where(~is_hot).withColumn(SALT, salt)
+        return ordinary.unionByName(scatter(rows.where(is_hot), salts_in(scattered)))
 
     return salted(left, hot_left, hot_right), salted(right, hot_right, hot_left)
 
 
-def _hot_key_hashes(
+def _hot_key_salts(
     sides: Sequence[DataFrame], keys: Sequence[str], hot_rows: int
-) -> tuple[list[int], list[int]]:
-    """Hashes of the keys to scatter on the first side and on the second.
+) -> tuple[dict[int, int], dict[int, int]]:
+    """The number of salts by key hash, for the keys to scatter on the first side and the second.
 
-    A key is also hot if fewer rows, on both sides, multiply into many pairs. The sample steers
-    only where rows go, never which rows come out.
+    A key is also hot if fewer rows, on both sides, multiply into many pairs. There cannot be more
+    hot keys than tasks. The sample steers only where rows go, never which rows come out.
     """
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     sampled = union_all(
@@ -81,17 +88,24 @@ def _hot_key_hashes(
         .select(F.xxhash64(*keys).alias("key_hash"), F.lit(side).alias("side"))
         for side, rows in enumerate(sides)
     )
+
+    def at_least(count: Column) -> Column:
+        """Less two standard errors, so that one chance row does not multiply a key's work."""
+        return F.greatest(count - 2 * F.sqrt(count * (1 - fraction)), F.lit(0.0))
+
     first, second = (F.count_if(F.col("side") == side) for side in (0, 1))
-    work = first + second + first.cast("double") * second
-    hot = (
+    work = first + second + at_least(first) * at_least(second)
+    tasks, total = shuffle_width(sampled.sparkSession), Observation()
+    largest = (
         sampled.groupBy("key_hash")
         .agg(work.alias("work"), (second > first).alias("on_second"))
+        .observe(total, F.sum("work").alias("work"))
         .where(F.col("work") >= hot_rows * fraction)
         .orderBy(F.desc("work"))
-        .limit(MAX_HOT_KEYS)
-        .collect()
-    )
-    return (
-        [key.key_hash for key in hot if not key.on_second],
-        [key.key_hash for key in hot if key.on_second],
+        .limit(tasks)
     )
+    salts = {}, {}
+    for key in largest.collect():
+        if (shares := key.work * tasks / total.get["work"]) > HOT_SHARES:
+            salts[key.on_second][key.key_hash] = ceil(SALTS_PER_SHARE * shares)
+    return salts
