@@ -51,7 +51,14 @@ def test_the_bridge_tells_customers_volume_and_price_apart(spark):
     rows += [sale("Joins", 13, 1, 100)]
     (week,) = revenue_bridge(staged(spark, TRANSACTIONS, rows)).collect()
     assert week[:2] == (day(7), "solar")
-    assert week[2:] == pytest.approx((27, 100, -7, 10, 15, 145))
+    assert week[2:] == pytest.approx((27, 100, -7, 10, 15, 145, 7))
+
+
+def test_unfinished_weeks_are_compared_by_the_same_weekdays(spark):
+    # Each name buys on one weekday. The data starts on a Thursday and ends on a Tuesday.
+    rows = [sale(f"Weekday {number % 7}", number) for number in range(3, 23)]
+    weeks = revenue_bridge(staged(spark, TRANSACTIONS, rows)).orderBy("week_start").collect()
+    assert [week[2:] for week in weeks] == [(days, 0, 0, 0, 0, days, days) for days in (4, 7, 2)]
 
 
 def test_loads_that_only_look_alike_are_told_apart_row_by_row(spark):

@@ -60,6 +60,15 @@ def test_the_purchase_plan_sets_next_week_against_the_last(spark):
     assert plan.collect() == [("solar", day(28), day(34), 700, 500, 200)]
 
 
+def test_the_purchase_plan_covers_every_source_once(spark):
+    codes = ["solar"] * 3 + ["solar ", ""]
+    sales = [("venta", "Ana", "1", "1", code, day(n)) for code in codes for n in range(28)]
+    never_sold = ("compra", "Sol", "900", "1", "eolica", day(27))
+    plan = demand.purchase_plan(staged(spark, TRANSACTIONS, [*sales, never_sold]))
+    needed = dict(plan.select("tipo_energia", "extra_needed").collect())
+    assert needed == {"solar": 28, "unspecified": 7, "eolica": -900}
+
+
 def test_imputed_prices_beat_the_median_of_the_source(spark, medium_dir):
     transactions = Tables(spark, medium_dir).transactions
     cutoff = date_span(transactions)[1] - timedelta(7)
@@ -165,7 +174,7 @@ def test_planted_meter_errors_are_found(spark):
 
 def test_linkage_joins_a_party_and_keeps_namesakes_and_placeholders_apart(spark):
     # Made-up people: random letters for names and random digits for IDs.
-    rng, truth = random.Random(9), {}
+    rng, truth, later = random.Random(9), {}, set()
 
     def person():
         words = ("".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(2))
@@ -184,11 +193,12 @@ def test_linkage_joins_a_party_and_keeps_namesakes_and_placeholders_apart(spark)
         truth[number, name, city] = party
         if party % 8 < len(variants):
             truth[variants[party % 8]] = party
+            later.add(variants[party % 8])
         elif party % 8 == 6:
-            truth[new_number, name, "Elsewhere"] = f"namesake of {party}"
+            truth[new_number, name, "Elsewhere" if party % 16 == 6 else city] = f"namesake {party}"
         else:
             truth["999999", new_name, city] = f"placeholder user {party}"
-    records = staged(spark, CUSTOMERS, [("CC", *record, day(0)) for record in truth])
+    records = staged(spark, CUSTOMERS, [("CC", *record, day(record in later)) for record in truth])
 
     linked = frame(linkage.link_records(records))
 

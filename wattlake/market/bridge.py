@@ -1,6 +1,6 @@
 """Explaining why revenue changed from one week to the next."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,13 @@ def revenue_bridge(transactions: DataFrame) -> DataFrame:
     `gained` comes from names that did not buy the source the week before, and `lost` from
     names that no longer do. For those who bought in both weeks, `volume_effect` is the change
     in quantity at their old price, and `price_effect` is the rest.
+
+    Where the data starts or ends within a week, only the weekdays that both weeks have are
+    compared. `days_covered` says how many those are.
     """
+    first, last = date_span(transactions)
+    start, monday = first + timedelta(7), F.col("week_start")
+    covered = F.datediff(F.least(monday + 6, F.lit(last)), F.greatest(monday, F.lit(start))) + 1
     quantity, old_quantity = F.col("quantity"), F.col("previous_quantity")
     revenue, old_revenue = F.col("revenue"), F.col("previous_revenue")
     at_old_price = F.when(quantity > 0, quantity * F.try_divide(old_revenue, old_quantity))
@@ -30,21 +36,21 @@ def revenue_bridge(transactions: DataFrame) -> DataFrame:
         "revenue": revenue,
     }
     totals = [F.coalesce(F.sum(step), F.lit(0.0)).alias(name) for name, step in steps.items()]
-    return _weeks_side_by_side(transactions).groupBy("week_start", "tipo_energia").agg(*totals)
+    weeks = _weeks_side_by_side(transactions, start, last).groupBy("week_start", "tipo_energia")
+    return weeks.agg(*totals).withColumn("days_covered", covered)
 
 
-def _weeks_side_by_side(transactions: DataFrame) -> DataFrame:
-    """Each name's sales of a source in a week and in the one before, from the second week on.
+def _weeks_side_by_side(transactions: DataFrame, start: date, last: date) -> DataFrame:
+    """Each name's sales of a source by week from `start` to `last`, and seven days before.
 
     A sale is counted toward its own week and toward the next, which spares a self-join.
     """
-    first, last = date_span(transactions)
     is_own_week = F.col("days_ahead") == 0
     return (
         priced(named_sales(transactions))
         .withColumn("days_ahead", F.explode(F.lit([0, 7])))
         .withColumn("week_start", F.date_add(load_week(), "days_ahead"))
-        .where(F.col("week_start").between(first + timedelta(1), last))
+        .where(F.date_add("load_date", "days_ahead").between(start, last))
         .groupBy("week_start", "tipo_energia", "nombre_entidad")
         .agg(
             sum_where(is_own_week, "cantidad_comprada").alias("quantity"),

@@ -6,11 +6,14 @@ from statistics import fmean, median
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattlake.operators.joins import Lookup
 from wattlake.operators.transactions import is_purchase, is_sale, with_finite
+from wattlake.quality.repairs import source_aliases
 from wattlake.sources.dated_table import date_span
 from wattlake.sources.scratch import materialize
 
 LEVEL_DAYS = 28
+NO_SOURCE = "unspecified"
 
 
 def daily_demand(transactions: DataFrame) -> DataFrame:
@@ -62,28 +65,34 @@ def purchase_plan(transactions: DataFrame, horizon: int = 7) -> DataFrame:
     """Each source's `expected_demand` in the `horizon` days after the last load.
 
     `extra_needed` is how much that exceeds what was bought in as many days before; it is
-    negative where purchases could be cut.
+    negative where purchases could be cut. Misspelt codes and synonyms count toward their main
+    source, and rows without a code toward 'unspecified'.
     """
     first, last = date_span(transactions)
+    source = F.coalesce("source", "tipo_energia").alias("source")
+    aliases = Lookup(source_aliases(transactions).select("tipo_energia", source), ["tipo_energia"])
+    trades = aliases.add_to(transactions, "left").withColumn(
+        "tipo_energia", F.coalesce("source", F.lit(NO_SOURCE))
+    )
     expected = (
-        forecast(materialize(daily_demand(transactions)), first, last, horizon)
+        forecast(materialize(daily_demand(trades)), first, last, horizon)
         .groupBy("tipo_energia")
-        .agg(
-            F.min("load_date").alias("first_date"),
-            F.max("load_date").alias("last_date"),
-            F.sum("forecast").alias("expected_demand"),
-        )
+        .agg(F.sum("forecast").alias("expected_demand"))
     )
-    recent = transactions.where(is_purchase() & (F.col("load_date") > last - timedelta(horizon)))
+    recent = trades.where(is_purchase() & (F.col("load_date") > last - timedelta(horizon)))
     bought = (
         with_finite(recent, "cantidad_comprada")
         .groupBy("tipo_energia")
         .agg(F.sum("cantidad_comprada").alias("recently_bought"))
     )
-    return (
-        expected.join(bought, "tipo_energia", "left")
-        .fillna({"recently_bought": 0.0})
-        .withColumn("extra_needed", F.col("expected_demand") - F.col("recently_bought"))
+    both = expected.join(bought, "tipo_energia", "full").fillna(0.0)
+    return both.select(
+        "tipo_energia",
+        F.lit(last + timedelta(1)).alias("first_date"),
+        F.lit(last + timedelta(horizon)).alias("last_date"),
+        "expected_demand",
+        "recently_bought",
+        (F.col("expected_demand") - F.col("recently_bought")).alias("extra_needed"),
     )
 
 

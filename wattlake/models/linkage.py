@@ -5,7 +5,9 @@
    to stay in one city, while namesakes and users of a placeholder ID meet in a city only by
    chance. So the rate at which such records agree on the city gives the share that is one
    party. That rate follows from group sizes.
-3. Records that share enough evidence form a group, and overlapping groups form a party.
+3. A party that changes its ID uses one after the other. Two different valid IDs that stand in one
+   load under one name and city are namesakes, and then the shared city is no evidence.
+4. Records that share enough evidence form a group, and overlapping groups form a party.
 """
 
 from dataclasses import dataclass
@@ -28,6 +30,10 @@ PRIOR_TRUST = {"id_key": 0.95, "name_key": 0.5}
 PRIOR_STAY_RATE = 0.8
 PRIOR_PAIRS = 20
 MAX_TRUST = 0.999
+# Shorter numbers are placeholders or fragments.
+MIN_ID_DIGITS = 6
+# How often two valid IDs in one load, under one name and city, are still one party.
+RIVAL_ID_TRUST = 0.1
 
 
 @dataclass(frozen=True)
@@ -55,7 +61,7 @@ def link_records(customers: DataFrame, threshold: float = 0.75, max_typos: int =
         records.join(components, "node", "left")
         .join(strongest, "node", "left")
         .withColumn("party_id", F.coalesce("component", "node"))
-        .drop("node", "component", *FIELDS)
+        .drop("node", "component", "loads", *FIELDS)
     )
     sizes = members.groupBy("party_id").agg(F.count("*").alias("party_records"))
     return skew_join(members, sizes, ["party_id"], "left")
@@ -70,7 +76,8 @@ def _normalized_records(customers: DataFrame, max_typos: int) -> DataFrame:
     }
     records = materialize(
         customers.groupBy(*RECORD)
-        .agg(F.count("*").alias("row_count"), F.max("load_date").alias("last_load_date"))
+        .agg(F.count("*").alias("row_count"), F.collect_set("load_date").alias("loads"))
+        .withColumn("last_load_date", F.array_max("loads"))
         .withColumns({name: F.nullif(key, F.lit("")) for name, key in keys.items()})
         .withColumn("node", F.md5(F.to_json(F.struct(*RECORD))))
     )
@@ -116,6 +123,7 @@ def _evidence(records: DataFrame) -> DataFrame:
     )
 
     weighed = cities.add_to(records.select("node", *FIELDS), "left")
+    weighed = _namesakes(records, sharing["id_key"]).add_to(weighed, "left")
     for field, values in sharing.items():
         weighed = skew_join(weighed, values.select(field, "crowding"), [field], "left")
         trust = F.lit(_trust_by_crowding(tallies[field], PRIOR_TRUST[field], odds))
@@ -129,7 +137,7 @@ def _evidence(records: DataFrame) -> DataFrame:
     ways = {
         ("id", "name"): 1 - (1 - id_trust) * (1 - name_trust),
         ("id", "city"): _updated(id_trust, same_city),
-        ("name", "city"): _updated(name_trust, same_city),
+        ("name", "city"): F.coalesce("rival_trust", _updated(name_trust, same_city)),
         ("id",): _updated(id_trust, other_city),
     }
     offers = [
@@ -143,6 +151,21 @@ def _evidence(records: DataFrame) -> DataFrame:
     return weighed.select("node", F.inline(F.array(*offers))).where(F.col("shared").isNotNull())
 
 
+def _namesakes(records: DataFrame, shared_ids: DataFrame) -> Lookup:
+    """The names and cities under which one load holds different IDs that are no placeholders."""
+    placeholders = shared_ids.where(F.col("crowding") > 0)
+    rivals = (
+        records.where(F.length("id_key") >= MIN_ID_DIGITS)
+        .join(placeholders, "id_key", "left_anti")
+        .withColumn("load_date", F.explode("loads"))
+        .groupBy("name_key", "city_key", "load_date")
+        .agg((F.min("id_key") != F.max("id_key")).alias("differ"))
+        .where("differ")
+        .select("name_key", "city_key", F.lit(RIVAL_ID_TRUST).alias("rival_trust"))
+    )
+    return Lookup(rivals.distinct(), ["name_key", "city_key"])
+
+
 def _shared_values(parts: tuple[str, ...]) -> Column:
     """Some of a record's keys as one text; null if any of them is."""
     return F.concat(*[F.concat(F.lit(f"|{part}:"), f"{part}_key") for part in parts])
