@@ -7,7 +7,7 @@ import pytest
 
 from tests.comparison import assert_matches_sql, assert_same_rows, run_duckdb
 from wattlake.expected_sql import expected_sql
-from wattlake.operators import joins
+from wattlake.operators import joins, skew
 from wattlake.registry import QUERIES
 
 # Previews return the rows of the report that they preview.
@@ -86,6 +86,7 @@ def test_in_a_session_with_other_settings(spark, odd_dir, name):
 def as_if_huge(no_broadcast, monkeypatch):
     """No lookup is small enough to broadcast, and a key is hot from its third row."""
     monkeypatch.setattr(joins.Lookup.__init__, "__defaults__", (0,))
+    monkeypatch.setattr(skew, "HOT_SHARES", 0)
     for join in (joins.skew_join, joins.as_of_join):
         monkeypatch.setitem(join.__kwdefaults__, "hot_rows", 3)
 

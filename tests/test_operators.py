@@ -56,6 +56,26 @@ def test_a_key_with_a_third_of_the_rows_is_spread_even_if_they_are_identical(spa
     assert right.where("key >= 0").count() == 9
 
 
+def test_evenly_loaded_keys_are_not_copied_however_large(spark):
+    def with_keys(rows):
+        return spark.range(rows).select((F.col("id") % 40).alias("key"))
+
+    left, right = salt_hot_keys(with_keys(4_000_000), with_keys(2_800), ["key"], split_right=True)
+    assert right.count() == 2_800
+    assert "Sort" not in plan_of(left)
+
+
+def test_salts_follow_a_keys_size_and_only_its_rows_are_sorted(spark):
+    place = F.col("id") % 12
+    key = F.when(place < 6, -1).when(place < 9, -2).otherwise(F.col("id")).alias("key")
+    facts, keys = spark.range(2_000_000).select(key), spark.range(-2, 1).toDF("key")
+    left, right = salt_hot_keys(facts, keys, ["key"])
+    copies = dict(right.groupBy("key").count().collect())
+    assert copies[0] == 1 and copies[-1] == pytest.approx(2 * copies[-2], rel=0.2)
+    ordinary, hot = plan_of(left).partition("\n\n")[0].split("\n+- ")
+    assert "Sort" not in ordinary and hot.index("Sort") < hot.index("Filter")
+
+
 def test_a_retried_task_deals_its_rows_the_same_way_in_whatever_order_they_come(spark):
     def dealt(seed):
         rows = spark.range(500, numPartitions=1).sortWithinPartitions(F.rand(seed))
@@ -156,6 +176,18 @@ def test_near_pairs_misses_nothing(spark, rng, max_distance, budget):
     assert bag(pairs) == {(*pair, d): 1 for pair, d in distances.items() if d <= max_distance}
 
 
+def test_the_nearest_pairs_survive_the_shortcut_for_crowded_keys(spark, rng):
+    targets = [f"Comercial Andina {number:04}" for number in rng.sample(range(3000), 400)]
+    probes = {f"Comercial Andina {rng.randrange(9999):04}{rng.choice(['', 'x'])}" for _ in range(40)}
+    frames = [literal_frame(spark, zip(texts), "text string") for texts in (probes, targets)]
+
+    pairs = set(bag(near_pairs(*frames, 2, nearest_only=True, comparisons_per_text=2)))
+
+    near = {(p, t, d) for p in probes for t in targets if (d := levenshtein(p[16:], t[16:])) <= 2}
+    least = {probe: distance for probe, _, distance in sorted(near, key=lambda pair: -pair[2])}
+    assert {pair for pair in near if pair[2] == least[pair[0]]} <= pairs < near
+
+
 def test_near_pairs_stay_within_their_group(spark):
     texts = literal_frame(spark, [(1, "abc"), (1, "abd"), (2, "abe")], "group int, text string")
     pairs = near_pairs(texts, texts, 1, within=["group"]).where("distance > 0")

@@ -45,7 +45,7 @@ def closest_names(
     )
     probes = unmatched.select(F.col("probe").alias("text")).distinct()
     by_distance = (
-        near_pairs(probes, spellings, max_distance)
+        near_pairs(probes, spellings, max_distance, nearest_only=True)
         .join(spellings.withColumnRenamed("text", "target"), "target")
         .groupBy("probe", "distance")
         .agg(F.min("nombre").alias("suggested_nombre"), F.sum("spellings").alias("ties"))

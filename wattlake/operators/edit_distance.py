@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wattlake.operators.frames import stack, union_all
 from wattlake.operators.joins import Lookup
 from wattlake.operators.skew import shuffle_width
-from wattlake.sources.scratch import materialize
+from wattlake.sources.scratch import materialize, materialize_counted
 
 KEPT_SEGMENTS = 3
 # A key is crowded when comparing its texts would cost more than this for each of them.
@@ -31,19 +31,24 @@ def near_pairs(
     max_distance: int,
     *,
     within: Sequence[str] = (),
+    nearest_only: bool = False,
     comparisons_per_text: int = COMPARISONS_PER_TEXT,
 ) -> DataFrame:
     """Every `probe` and `target` at most `max_distance` edits apart, with their `distance`.
 
     Both inputs hold distinct values of `text`. With `within`, only texts that agree on those
     columns are paired, and the columns are returned too.
+
+    With `nearest_only`, pairs beyond a probe's least distance may be left out. Probes that meet a
+    crowded key are then first tried at a smaller distance, which is far cheaper, and only those
+    that find nothing there are keyed again.
     """
     spark = probes.sparkSession
     sides = {"probe": probes.select(*within, "text"), "target": targets.select(*within, "text")}
     pending = stack(sides, "side").withColumns(
         {"key": F.xxhash64(F.lit(0), *within), "rest": F.col("text")}
     )
-    candidates = []
+    candidates, try_closer = [], nearest_only and max_distance > 1
     while pending is not None:
         # Each text is about to become many keys, so the texts are spread over all tasks first.
         texts = materialize(pending.repartition(shuffle_width(spark), "key", "text"))
@@ -53,6 +58,20 @@ def near_pairs(
             marked = [crowded.add_to(rows, "left") for rows in keyed]
             keyed = [rows.where(F.col("targets").isNull()) for rows in marked]
             pending = union_all(marked).dropna(subset="targets").drop("targets").distinct()
+        if try_closer and pending is not None:
+            is_probe, try_closer = F.col("side") == "probe", False
+            stuck = marked[0].dropna(subset="targets").select(*within, "text").distinct()
+            options = {"within": within, "comparisons_per_text": comparisons_per_text}
+            closer = materialize(
+                near_pairs(stuck, targets, max_distance - 1, nearest_only=True, **options)
+            )
+            candidates.append(closer.drop("distance"))
+            settled = closer.select(*within, F.col("probe").alias("text"))
+            still_open, count = materialize_counted(
+                pending.where(is_probe).join(settled, [*within, "text"], "left_anti")
+            )
+            partners = pending.where(~is_probe).join(still_open, "key", "left_semi")
+            pending = still_open.unionByName(partners) if count else None
         left, right = (
             rows.select("key", *within, F.col("text").alias(side))
             for side, rows in zip(sides, keyed)
