@@ -49,6 +49,23 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """Compute a frame, and count the rows that its Parquet scans could not skip."""
+    rows.collect()
+
+    def under(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec":
+            return under(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return under(node.plan())
+        return sum(under(node.children().apply(n)) for n in range(node.children().size()))
+
+    return under(rows._jdf.queryExecution().executedPlan())
+
+
 def _types(table: pa.Table) -> dict[str, pa.DataType]:
     return {field.name: field.type for field in table.schema}
 

@@ -76,11 +76,13 @@ def files_under(folder: str | Path) -> dict[str, bytes]:
     }
 
 
-def put_raw(lake: Lake, entity: str, number: int, content: str, name: str | None = None) -> None:
+def put_raw(
+    lake: Lake, entity: str, number: int, content: str, name: str = "", encoding: str = "utf-8"
+) -> None:
     """Put a CSV file into a day of the raw zone."""
     folder = Path(lake.raw(entity), f"load_date={day(number)}")
     folder.mkdir(parents=True, exist_ok=True)
-    (folder / (name or f"{entity}.csv")).write_bytes(content.encode())
+    (folder / (name or f"{entity}.csv")).write_bytes(content.encode(encoding))
 
 
 def add_file(folder: Path, name: str, rows: Sequence[Sequence]) -> None:
@@ -153,6 +155,8 @@ def odd_exports() -> list[tuple]:
         (0, 1, "transacciones.1.csv", sales.replace("precio", "Precio")),
         (1, 4, "transacciones.csv", "ignored,because\nit,ties\n"),
         (1, 4, "transacciones.csv", "precio,,nombre_entidad,tipo_transaccion\n12f,x,Ana,venta\n"),
+        (2, 1, "Proveedores.csv", 'TIPO_ENERGIA;"nombre_proveedor";ciudad\n"a;b";c,d;e\n"x"y;;\n'),
+        (2, 1, "Clientes.csv", f"{CUSTOMER_HEADER},nombre_proveedor,tipo_energia\n,,,,,\n"),
         (2, 1, "transacciones.csv", ""),
         (2, 1, "transacciones.1.csv", "\ufeff\r\n\n"),
         (2, 1, "transacciones.2.csv", "only_malformed,lines\n1\n"),

@@ -1,15 +1,20 @@
 """Registering staged tables, and running SQL on them."""
 
+import os
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.made_up import bag, day, files_under
+from tests.comparison import assert_matches_sql, plan_of
+from tests.made_up import bag, day, files_under, sale, staged
 from wattlake import Lake
-from wattlake.entities import CUSTOMERS, ENTITIES
+from wattlake.entities import CUSTOMERS, ENTITIES, TRANSACTIONS
+from wattlake.expected_sql import expected_sql
 from wattlake.operators.frames import literal_frame
 from wattlake.plans import catalog, statements
+from wattlake.plans.crawl import describe_crawled_loads
+from wattlake.plans.queries import REPORT_BATCH_SQL, query_saved_catalog
 from wattlake.plans.staging import staged_table
 from wattlake.sources.results import read_result
 
@@ -68,6 +73,53 @@ def test_a_database_cannot_serve_two_lakes(spark, tmp_path, database):
         catalog.register_tables(spark, other, database)
 
 
+def test_a_crawl_opens_only_changed_loads_and_opening_the_lake_none(spark, lake, database):
+    (untouched,) = Path(lake.staged(CUSTOMERS)).glob("*/*.parquet")
+    before = untouched.stat()
+    # Corrupted on purpose, with the same size and time: reading its footer would fail.
+    untouched.write_bytes(bytes(before.st_size))
+    os.utime(untouched, ns=(before.st_atime_ns, before.st_mtime_ns))
+    stage(spark, lake, 1, "estrato string", ["3"])
+
+    for _ in range(2):
+        catalog.register_tables(spark, lake, database)
+    first, second = sorted(describe_crawled_loads(spark, lake, database).collect())
+    assert (first.crawl_no, first.recorded_bytes, second.crawl_no) == (1, before.st_size, 2)
+
+    spark.sql(f"DROP DATABASE {database} CASCADE")
+    stage(spark, lake, 2, "uncrawled string", ["x"])
+    assert catalog.open_tables(spark, lake, database)[CUSTOMERS] == [day(0), day(1)]
+    assert spark.table(f"{database}.clientes").columns == ["nombre", "estrato", "load_date"]
+
+
+def test_a_small_table_is_broadcast_while_its_size_is_known(spark, lake, database):
+    query = f"SELECT * FROM range(1000000000) JOIN {database}.clientes ON nombre = string(id)"
+    assert "BroadcastHashJoin" in plan_of(spark.sql(query))
+    stage(spark, lake, 0, "nombre string", ["Bea"])
+    assert "BroadcastHashJoin" not in plan_of(spark.sql(query))
+    assert spark.table(f"{database}.clientes").collect() == [("Bea", day(0))]
+    catalog.register_tables(spark, lake, database)
+    assert "BroadcastHashJoin" in plan_of(spark.sql(query))
+
+
+def test_the_returned_rows_are_the_saved_ones(spark, lake, database):
+    text = statements.run_as_text(spark, lake, database, "SELECT now() AS a, uuid() AS b")
+    (saved,) = files_under(lake.results("sql")).values()
+    assert saved.decode() == f"a,b\n{','.join(text.first())}\n"
+
+
+def test_the_totals_statement_keeps_five_columns_on_an_evolved_lake(spark, lake, database):
+    load = staged(spark, TRANSACTIONS, [sale("Ana", 0)]).selectExpr("*", "'7' AS contrato")
+    staged_table(spark, lake, TRANSACTIONS).publish(load)
+    catalog.register_tables(spark, lake, database)
+    assert len(statements.run_statement(spark, database, REPORT_BATCH_SQL[2]).columns) == 5
+
+
+def test_the_saved_catalog_query(spark, odd_dir):
+    loads = query_saved_catalog(spark, odd_dir).where("recorded_bytes > 0").drop("recorded_bytes")
+    assert_matches_sql(loads, expected_sql("wattlake.plans", "crawled_load_counts"), odd_dir)
+
+
 def test_database_names_are_checked(spark, lake):
     with pytest.raises(ValueError, match="underscores"):
         catalog.register_tables(spark, lake, "energy-db")

@@ -1,5 +1,9 @@
 """The command line, from a folder of exports to saved reports."""
 
+import re
+import shutil
+from pathlib import Path
+
 import pytest
 
 from tests.made_up import (
@@ -11,11 +15,14 @@ from tests.made_up import (
     moment,
     sale,
 )
+from wattlake import Lake
 from wattlake.cli import main
-from wattlake.customers.records import current_customers
+from wattlake.customers.records import current_customers, history
 from wattlake.customers.sales_table import SalesTable
-from wattlake.entities import TRANSACTIONS
+from wattlake.entities import CUSTOMERS, NAME_COLUMN, TRANSACTIONS
 from wattlake.market.monthly_totals import MonthlyTotals
+from wattlake.plans.catch_up import stage_changed_loads
+from wattlake.plans.ingest import LANDING_REPORT
 from wattlake.plans.staging import read_staged
 from wattlake.sources import storage
 from wattlake.sources.scratch import shared_root
@@ -83,6 +90,53 @@ def test_a_caught_up_day_can_be_corrected(spark, lake, exports, tmp_path):
     assert bag(read_staged(spark, lake, TRANSACTIONS).select("nombre_entidad")) == {("Bea",): 1}
 
 
+def test_corrections_stay_through_every_job_of_one_session(spark, lake, database, exports, tmp_path):
+    def run(*arguments, root=lake.root):
+        assert main([*arguments, "--lake", root]) == 0
+
+    def names(entity):
+        return {row[0] for row in spark.table(f"{database}.{entity}")[[NAME_COLUMN[entity]]].collect()}
+
+    def curated(of):
+        tables = (current_customers, history, MonthlyTotals, SalesTable)
+        return [bag(table(spark, of).read()) for table in tables]
+
+    daily_run = ("run", exports, "--date", "2024-01-01", "--database", database)
+    refresh = ("refresh", "--dates", "2024-01-01")
+    run(*daily_run)
+    run(*refresh)
+    assert names(TRANSACTIONS) == names(CUSTOMERS) == {"Ana", "Sol"}
+
+    add_file(tmp_path, CORRECTIONS, [(*sale("Abel", 0), moment(1))])
+    run("correct", str(tmp_path))
+    assert names(TRANSACTIONS) == {"Abel"}
+    assert not any(report.published for report in stage_changed_loads(spark, lake))
+
+    Path(exports, "clientes.csv").write_text(f"{CUSTOMER_HEADER}\ncc,0-1,Abel,Alba\n")
+    run(*daily_run)
+    run(*refresh)
+    assert names(TRANSACTIONS) == names(CUSTOMERS) == {"Abel"}
+
+    rebuilt = Lake(str(tmp_path / "rebuilt"))
+    shutil.copytree(lake.path("staged"), rebuilt.path("staged"))
+    run(*refresh, root=rebuilt.root)
+    assert curated(lake) == curated(rebuilt)
+
+
+def test_every_outcome_of_a_landing_is_saved_and_every_failure_named(lake, tmp_path, capsys):
+    folder, names = tmp_path / "many", [f"clientes.{number}.csv" for number in range(200)]
+    folder.mkdir()
+    for name in names:
+        (folder / name).write_text("nombre\nAna\n")
+    for name in names[::3]:
+        Path(lake.raw(CUSTOMERS), "load_date=2024-01-01", name, "in the way").mkdir(parents=True)
+
+    assert main(["land", str(folder), "--date", "2024-01-01", "--lake", lake.root]) == 1
+
+    assert re.findall(r"failed: (\S+):", capsys.readouterr().out) == sorted(names[::3])
+    assert len(saved_lines(lake, LANDING_REPORT)) == 200
+
+
 def test_a_stream_resumes_from_one_command_to_the_next(spark, lake, tmp_path):
     for total in (1, 2):
         add_file(tmp_path, TRANSACTIONS, [sale("Ana", 0)])

@@ -1,25 +1,29 @@
 """Stored tables, saved results and the scratch folder."""
 
 import csv
+import time
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
+from pyarrow import fs
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows
-from tests.made_up import bag, day
+from tests.comparison import assert_same_rows, rows_scanned
+from tests.made_up import bag, day, files_under
 from wattlake.operators.frames import literal_frame
 from wattlake.session import run_concurrently
 from wattlake.sources import scratch
 from wattlake.sources.dated_table import DatedTable
-from wattlake.sources.keyed_table import KeyedTable
-from wattlake.sources.results import read_result, save_result
+from wattlake.sources.keyed_table import MARKER, GrowingTable, KeyedTable
+from wattlake.sources.results import read_result, save_and_reread, save_result
+from wattlake.sources.task_files import TaskFiles
 
 PAIRS = "key string, value int"
 
@@ -37,6 +41,7 @@ def test_a_saved_result_reads_back_without_loss(spark, lake, rows):
     expected = literal_frame(spark, [(text or None, number) for text, number in rows], schema)
     assert saved.row_count == len(rows)
     assert_same_rows(read_result(spark, saved.folder, result.schema).toArrow(), expected.toArrow())
+    assert_same_rows(save_and_reread(result, lake, "report").toArrow(), result.toArrow())
 
 
 def test_saved_files_are_headed_csv_that_other_tools_read(spark, lake):
@@ -73,7 +78,7 @@ def test_a_keyed_table_acts_like_a_dict_across_snapshots(spark, tmp_path):
         table.upsert(literal_frame(spark, [(key, step) for key in keys], PAIRS))
         expected |= dict.fromkeys(keys, step)
         assert bag(table.read()) == dict.fromkeys(expected.items(), 1)
-    assert len(list(tmp_path.glob("*/table_version=*"))) == 6
+    assert len(list(tmp_path.iterdir())) == 6
     wanted = literal_frame(spark, [[None], ["a"], ["z"]], "key string")
     assert dict(table.read(only=wanted).collect()) == {None: 2, "a": 5}
 
@@ -82,7 +87,7 @@ def test_a_keyed_table_ignores_unfinished_and_replayed_writes(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     table.upsert(literal_frame(spark, [("a", 0)], PAIRS), version=0)
     table.upsert(literal_frame(spark, [("half", 1)], PAIRS), version=1)
-    (tmp_path / "0-1" / "_SUCCESS").unlink()
+    next(tmp_path.glob(f"0-1/{MARKER}*")).unlink()
     assert dict(table.read().collect()) == {"a": 0}
 
     table.upsert(literal_frame(spark, [("b", 1)], PAIRS), version=1)
@@ -90,6 +95,62 @@ def test_a_keyed_table_ignores_unfinished_and_replayed_writes(spark, tmp_path):
     assert dict(table.read().collect()) == {"a": 0, "b": 1}
 
 
+def test_small_writes_merge_with_each_other_and_leave_the_snapshot_alone(spark, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path), PAIRS, ["key"]), dict.fromkeys("0123456", -1)
+    table.upsert(literal_frame(spark, expected.items(), PAIRS))
+    snapshot = files_under(tmp_path)
+    for step in range(11):
+        key, gone = str(step % 5), str(5 + step % 3)
+        deleted = literal_frame(spark, [[gone]], "key string")
+        table.upsert(literal_frame(spark, [(key, step)], PAIRS), deleted=deleted)
+        expected = {old: value for old, value in expected.items() if old != gone} | {key: step}
+    assert bag(table.read()) == dict.fromkeys(expected.items(), 1)
+    assert snapshot.items() <= files_under(tmp_path).items()
+    assert len(table.read().inputFiles()) == 4
+
+
+@pytest.mark.parametrize("kind", [GrowingTable, KeyedTable])
+def test_one_key_is_read_from_a_small_part_of_a_large_history(spark, tmp_path, kind):
+    table = kind(spark, str(tmp_path), PAIRS, ["key"])
+    table.append(spark.range(1_000_000).selectExpr("string(id) AS key", "int(id) AS value"))
+    found = table.read(only=literal_frame(spark, [["77"]], "key string"))
+    assert 0 < rows_scanned(found) <= 50_000
+    assert found.collect() == [("77", 77)]
+
+
+def test_tasks_reach_an_object_store_by_its_hadoop_address(tmp_path, monkeypatch):
+    connections = []
+
+    def connect(uri):
+        connections.append(uri)
+        return fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), urlparse(uri).netloc
+
+    monkeypatch.setattr(fs, "FileSystem", SimpleNamespace(from_uri=connect))
+    files, folder = TaskFiles(), "s3a://made-up-bucket/raw zone/load_date=2024-01-01"
+    files.put(pa.BufferReader(b"content"), f"{folder}/100% #1?.csv")
+    assert files.names_in(folder) == ["100% #1?.csv"]
+    assert files.holds(f"{folder}/100% #1?.csv", pa.BufferReader(b"content"))
+    assert not files.holds(f"{folder}/100% #1?.csv", pa.BufferReader(b"Content"))
+    assert list(files_under(tmp_path)) == [f"{folder.removeprefix('s3a://')}/100% #1?.csv"]
+    assert connections == ["s3://made-up-bucket/"]
+
+
+def test_shuffle_files_are_released_when_their_query_ends(spark):
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {path for folder in blocks.localDirsString() for path in Path(folder).rglob("*.data")}
+
+    before = shuffle_files()
+    with scratch.shuffles_released(spark):
+        scratch.materialize(spark.range(1000).repartition(3))
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files() <= before
+    assert spark.conf.get(scratch.SHUFFLE_CLEANUP) == "false"
+
+
 def test_a_rebuild_replaces_everything_unless_it_fails(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     for key in "abc":

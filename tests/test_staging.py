@@ -1,26 +1,32 @@
 """From the raw zone to the staged zone: reruns, gaps, odd files, stops and compaction."""
 
+import io
 import json
+import re
+from itertools import chain
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 from tests.made_up import bag, day, files_under, moment, odd_exports, put_raw, raw, sale, staged
 from wattlake.entities import CUSTOMERS, ENTITIES, SUPPLIERS, TRANSACTIONS
 from wattlake.operators.frames import map_columns
 from wattlake.operators.standardize import standardize
 from wattlake.plans import maintenance, staging
+from wattlake.plans.evolution import replay_days
 from wattlake.plans.ingest import land_exports
 from wattlake.plans.staging import StagingReport, read_staged, staged_table
 from wattlake.quality.load_checks import load_sizes
-from wattlake.sources import raw_files
+from wattlake.sources import raw_files, task_files
 from wattlake.sources.dated_table import DatedTable, FileLayout, is_grouped_by_date
-from wattlake.sources.raw_zone import read_raw_loads, write_raw_loads
+from wattlake.sources.raw_zone import RESCUED, read_raw_loads, write_raw_loads
 from wattlake.sources.tables import CORRECTIONS, EXPORT_FILES, Tables
 
 BOTH_READERS = pytest.mark.parametrize("multiline", [False, True])
@@ -97,31 +103,75 @@ def test_each_day_keeps_its_own_columns_and_odd_names_are_rescued(spark, lake, m
     first, second = (staged_table(spark, lake, CUSTOMERS).read([day(n)]).first() for n in (0, 1))
     assert first.asDict() == {"nombre": "Ana", "identificacion": "007", "load_date": day(0)}
     assert (second.estrato, second.nombre, second.load_date) == ("3", "Bea", day(1))
-    assert json.loads(second["_rescued"]) == {"Nombre": "BEA", "load_date": None}
+    assert json.loads(second[RESCUED]) == {"Nombre": "BEA", "load_date": None}
 
 
-def test_a_large_file_is_split_over_tasks_and_loses_only_its_header(spark, lake):
-    lines = [f"n{number},c" for number in range(40_000)]
+def test_a_header_may_use_any_plain_name(spark, lake, database):
+    put_raw(lake, CUSTOMERS, 0, "_rescued,Odd\nown,other\n")
+    columns = replay_days(spark, lake, database).select("column_name", "filled_rows")
+    assert columns.collect() == [("_rescued", 1)]
+
+
+def test_a_large_file_is_split_over_tasks_and_loses_only_its_header(spark, lake, monkeypatch):
+    monkeypatch.setattr(raw_files, "SPLIT_BYTES", 32768)
+    lines = [f"n{number},c" for number in range(120_000)]
     put_raw(lake, CUSTOMERS, 0, "\n".join(["", "nombre,ciudad", *lines, "nombre,ciudad"]))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "32768")
-    try:
-        (batch,) = read_raw_loads(spark, lake, CUSTOMERS).batches
-        rows = batch.rows.withColumn("task", F.spark_partition_id()).collect()
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    (batch,) = read_raw_loads(spark, lake, CUSTOMERS).batches
+    rows = batch.rows.withColumn("task", F.spark_partition_id()).collect()
     assert sorted(f"{row.nombre},{row.ciudad}" for row in rows) == sorted([*lines, "nombre,ciudad"])
     assert len({row.task for row in rows}) > 5
+    assert "Exchange" not in plan_of(batch.rows)
 
 
 def test_large_and_small_files_are_read_alike(spark, lake, monkeypatch):
     land_exports(raw(spark, EXPORT_FILES, odd_exports()), lake)
+    put_raw(lake, CUSTOMERS, 9, "nombre\nAna\r\nAna\r")
 
-    def read(small_file_bytes):
-        monkeypatch.setattr(raw_files, "SMALL_FILE_BYTES", small_file_bytes)
+    def read(split_bytes):
+        monkeypatch.setattr(raw_files, "SPLIT_BYTES", split_bytes)
         loads = read_raw_loads(spark, lake, CUSTOMERS)
         return [bag(loads.malformed), *[(batch.dates, bag(batch.rows)) for batch in loads.batches]]
 
-    assert read(10_000) == read(90) == read(0)
+    whole = read(10_000)
+    assert whole == read(90) == read(1)
+    assert whole[-1] == ([day(9)], {("Ana", day(9)): 1, ("Ana\r", day(9)): 1})
+
+
+@settings(max_examples=500)
+@given(st.text('a,"\r\n\ufeff'), st.integers(1, 12))
+def test_any_split_of_a_file_gives_the_same_lines(text, split_bytes):
+    content, lines = text.encode(), []
+    for start in range(0, len(content) + 1, split_bytes):
+        file = io.BytesIO(content)
+        header = task_files.next_line(file)
+        lines += chain(*task_files.lines_between(file, start, start + split_bytes))
+    expected = re.split("\r?\n", text.removeprefix("\ufeff"))
+    assert [line.decode() for line in [header, *lines] if line] == list(filter(None, expected))
+
+
+def test_lines_that_are_not_utf8_are_quarantined(spark, lake):
+    put_raw(lake, CUSTOMERS, 0, "nombre,ciudad\nPeña,Bogotá\nAna,Alba\n", encoding="cp1252")
+    assert stage_customers(spark, lake).quarantined_lines == 1
+    quarantine = DatedTable(spark, lake.quarantine("clientes_lines")).read()
+    assert quarantine.first()[1:3] == ("bad_encoding", "Pe\ufffda,Bogot\ufffd")
+    assert staged_names(spark, lake) == {("Ana", day(0)): 1}
+
+
+def test_headerless_files_do_not_grow_what_is_collected(spark, lake, monkeypatch):
+    for number in range(60):
+        put_raw(lake, CUSTOMERS, 0, f"Ana {number},Alba\nBea,Alba\n", f"clientes.{number}.csv")
+    frame, sizes = type(spark.range(0)), []
+    collect = frame.collect
+
+    def measured(rows):
+        sizes.append(len(collected := collect(rows)))
+        return collected
+
+    monkeypatch.setattr(frame, "collect", measured)
+    assert stage_customers(spark, lake).row_count == 60
+    with pytest.raises(ValueError, match="one sound header"):
+        stage_customers(spark, lake, multiline=True)
+    assert max(sizes) == 1
 
 
 def test_malformed_lines_are_quarantined_until_they_are_mended(spark, lake):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql
 from tests.made_up import bag, day, files_under, moment, odd_exports, raw, sale, staged
+from wattlake.curation import propagate_exports
 from wattlake.customers import records
 from wattlake.customers.sales_table import SalesTable
 from wattlake.entities import CUSTOMERS, TRANSACTIONS
@@ -105,3 +106,18 @@ def test_the_whole_run_can_be_repeated(spark, lake, database, odd_dir):
     sql = expected_sql("wattlake.plans", "exports_to_sales_report")
     assert_matches_sql(outcome.reports["sales_with_customers"], sql, odd_dir)
     assert len(list(Path(lake.results("sales_with_customers")).iterdir())) == 2
+
+
+def test_a_replaced_export_takes_back_what_it_brought(spark, lake, database):
+    def upload(*files):
+        rows = [(0, moment(n), "clientes.csv", f"identificacion,nombre\n{text}") for n, text in files]
+        outcome = propagate_exports(raw(spark, EXPORT_FILES, rows), lake, database)
+        stored = records.current_customers(spark, lake).read().select("identificacion", "nombre")
+        return outcome.staging[0].published, dict(stored.collect())
+
+    first = [(0, "1,Ana\n2,Bea"), (1, "1,Zoe\n3,Cris"), (2, "4,Dani")]
+    assert upload(*first)[1] == {"1": "Zoe", "2": "Bea", "3": "Cris", "4": "Dani"}
+    second, rebuilt = [first[0], (1, "5,Eva"), (2, "")], {"1": "Ana", "2": "Bea", "5": "Eva"}
+    assert upload(*second) == ([day(1)], rebuilt)
+    assert upload(*second) == ([], rebuilt)
+    assert spark.table(f"{database}.clientes").count() == 3

@@ -10,9 +10,13 @@ from tests.comparison import assert_matches_sql
 from tests.made_up import add_file, bag, day, files_under, moment, odd_tables, raw, sale
 from wattlake.entities import CUSTOMERS, TRANSACTIONS
 from wattlake.expected_sql import expected_sql
+from wattlake.operators.standardize import standardize
+from wattlake.plans.maintenance import compact, describe_files
 from wattlake.plans.staging import read_staged, stage_tables
+from wattlake.sources import storage
 from wattlake.sources.tables import CORRECTIONS, EXPORT_FILES, Tables
 from wattlake.streaming import landing, live_tables, sales_pairs, staged_zone
+from wattlake.streaming.runner import start
 from wattlake.streaming.spells import ActivitySpells
 
 
@@ -61,15 +65,56 @@ def test_staging(spark, lake, feed, odd_dir):
     check(read_staged(spark, lake, TRANSACTIONS), "staged_transactions", odd_dir, "wattlake.plans")
 
 
-def test_staging_refuses_to_hide_batch_loads(spark, lake, feed):
-    stage_tables(spark, lake, {TRANSACTIONS: raw(spark, TRANSACTIONS, [sale("Ana", 0)])})
-    with pytest.raises(ValueError, match="batch loads"):
-        feed.deliver(lambda rows: staged_zone.stage_continuously(rows, lake), transacciones=[])
+def test_a_streamed_table_can_be_corrected_and_compacted(spark, lake, feed):
+    def deliver(*sales):
+        feed.deliver(lambda rows: staged_zone.stage_continuously(rows, lake), transacciones=sales)
 
+    def files():
+        return dict(describe_files(spark, lake).select("load_date", "files").collect())
+
+    stage_tables(spark, lake, {TRANSACTIONS: raw(spark, TRANSACTIONS, [sale("batch", 0)])})
+    deliver(*[sale("first", number % 2) for number in range(100)])
+    assert files() == {day(0): 2, day(1): 1}
+
+    feed.lose_last_commit()
+    compact(spark, lake)
+    correction = {CORRECTIONS: [(*sale("corrected", 1), moment(5))]}
+    feed.deliver(lambda rows: staged_zone.correct_continuously(rows, lake), **correction)
+    deliver(sale("late", 0), sale("superseded", 1))
+
+    names = bag(read_staged(spark, lake, TRANSACTIONS).select("nombre_entidad"))
+    assert names == {("batch",): 1, ("first",): 50, ("corrected",): 1, ("late",): 1}
+    assert files() == {day(0): 2, day(1): 1}
+    assert spark.read.parquet(lake.quarantine("transacciones_superseded")).count() == 1
+
+
+def test_a_batch_that_stops_between_two_moves_is_finished_once(spark, lake, feed, monkeypatch):
+    move = storage.move_file
+
+    def stop_after_one(*arguments):
+        move(*arguments)
+        raise InterruptedError
+
+    def run():
+        rows = Tables(spark, feed.folder).stream(TRANSACTIONS, files_per_batch=9)
+        staged_zone.stage_continuously(rows, lake).awaitTermination()
+
+    for part in range(8):
+        add_file(feed.folder, TRANSACTIONS, [sale(f"n{part}", number) for number in range(5)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(storage, "move_file", stop_after_one)
+        run()
+    run()
+    assert bag(describe_files(spark, lake).select("files", "row_count")) == {(1, 8): 5}
+
+
+def test_only_committed_files_count_in_a_folder_that_a_file_sink_owns(spark, lake, feed):
+    def file_sink(rows):
+        writer = standardize(rows).writeStream.option("path", lake.staged(TRANSACTIONS))
+        return start(writer.partitionBy("load_date"), lake, "file_sink", None)
 
-def test_only_committed_files_count_in_a_folder_that_a_stream_owns(spark, lake, feed):
     sales = [sale("Ana", 0), sale("Bea", 1)]
-    feed.deliver(lambda rows: staged_zone.stage_continuously(rows, lake), transacciones=sales)
+    feed.deliver(file_sink, transacciones=sales)
     (committed,) = Path(lake.staged(TRANSACTIONS)).glob(f"load_date={day(0)}/*.parquet")
     committed.with_name("left-by-a-lost-task.parquet").write_bytes(committed.read_bytes())
 
@@ -95,6 +140,11 @@ def test_sales_pairs(spark, lake, feed, odd_dir):
     feed.deliver_odd_tables(job, TRANSACTIONS, CUSTOMERS)
     check(sales_pairs.read_pairs(spark, lake), "stream_sales_with_customers", odd_dir)
 
+    last = Path(lake.curated(sales_pairs.PAIRS_TABLE), "batch=2")
+    (last / "_SUCCESS").unlink()
+    read = {Path(file).parent.name for file in sales_pairs.read_pairs(spark, lake).inputFiles()}
+    assert read == {"batch=0", "batch=1"}
+
 
 def test_spells(spark, lake, feed, odd_dir):
     spells = ActivitySpells(spark, lake)

@@ -14,6 +14,8 @@ from wattlake.curation import refresh_curated
 from wattlake.functions.dates import today_utc
 from wattlake.plans import catalog, ingest, maintenance, reports, runbook, staging, statements
 from wattlake.plans.catch_up import stage_changed_loads
+from wattlake.plans.erasure import erase_expired
+from wattlake.plans.ingest import LANDING_REPORT
 from wattlake.registry import QUERIES
 from wattlake.session import build_session
 from wattlake.sources.dated_table import FileLayout
@@ -24,6 +26,7 @@ from wattlake.sources.scratch import scratch_scope
 from wattlake.sources.tables import Tables
 from wattlake.streaming.jobs import JOB_NAMES, StreamJobs
 
+# Results are saved whole; this many of their rows are also printed.
 SHOWN_ROWS = 50
 
 OPTIONS = {
@@ -36,8 +39,10 @@ OPTIONS = {
     "--lake": {"required": True, "help": "the lake's root path or URI"},
     "--raw-prefix": {"default": "raw", "help": "the raw zone's folder (default: raw)"},
     "--database": {"default": "wattlake", "help": "the catalog database (default: wattlake)"},
+    "--no-crawl": {"action": "store_true", "help": "use the catalog as it was last saved"},
     "--date": {"type": date.fromisoformat, "help": "the load date (default: today in UTC)"},
     "--dates": {"type": date.fromisoformat, "nargs": "+", "help": "default: today in UTC"},
+    "--retention-days": {"type": int, "required": True, "help": "counted back from the last load"},
     "--run-id": {"required": True, "help": "repeat it to resume a stopped run"},
     "--multiline": {"action": "store_true", "help": "allow line breaks in quoted values"},
     "--files": {"type": int, "help": "files per load (default: as many as its size calls for)"},
@@ -48,8 +53,9 @@ OPTIONS = {
 
 
 def land(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> bool:
-    """Copy a folder's exports into the raw zone."""
-    return _show_outcomes(ingest.land_exports(_exports(spark, args), lake))
+    """Copy a folder's exports into the raw zone, and save the outcome of each."""
+    files = ingest.land_exports(_exports(spark, args), lake)
+    return _show_outcomes(files, "file_path", save_result(files, lake, LANDING_REPORT).folder)
 
 
 def stage(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> bool:
@@ -61,7 +67,7 @@ def stage(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> bool:
 
 
 def catch_up(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> bool:
-    """Stage the raw loads that are new or changed since the last catch-up."""
+    """Stage the raw loads that are new or changed since they were last staged."""
     _show_staging(stage_changed_loads(spark, lake, multiline=args.multiline))
     return True
 
@@ -81,20 +87,20 @@ def correct(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> bool:
 def compact(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> bool:
     """Rewrite some days' staged loads in another file layout."""
     layout, days = FileLayout(args.files, args.compression), args.dates or [today_utc()]
-    _show(maintenance.compact(spark, lake, layout, load_dates=days))
+    _show_all(maintenance.compact(spark, lake, layout, load_dates=days))
     return True
 
 
 def register(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> bool:
     """Register the staged tables and their loads in the catalog."""
     catalog.register_tables(spark, lake, args.database)
-    _show(catalog.describe_tables(spark, args.database).orderBy("table_name", "position"))
+    _show_all(catalog.describe_tables(spark, args.database).orderBy("table_name", "position"))
     return True
 
 
 def report(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> bool:
     """Run and save the three standard reports."""
-    catalog.register_tables(spark, lake, args.database, declare_documented=True)
+    _open_database(spark, lake, args, declare_documented=True)
     for name in reports.STANDARD_REPORTS:
         _show(reports.run_report(spark, lake, args.database, name), name)
     return True
@@ -102,17 +108,17 @@ def report(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> bool:
 
 def sql(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> bool:
     """Run SQL statements and save each result, carrying on past any that fails."""
-    catalog.register_tables(spark, lake, args.database)
+    _open_database(spark, lake, args)
     outcomes = statements.run_batch(spark, lake, args.database, args.statement)
     for outcome in outcomes.dropna(subset="folder").collect():
         _show_saved(spark, outcome.folder)
-    return _show_outcomes(outcomes.drop("folder"))
+    return _show_outcomes(outcomes, "statement_no", save_result(outcomes, lake, "batch").folder)
 
 
 def run(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> bool:
     """Land, stage, register and report, in that order."""
     outcome = runbook.run_all(_exports(spark, args), lake, args.database)
-    all_landed = _show_outcomes(outcome.files)
+    all_landed = _show_outcomes(outcome.files, "file_path", lake.results(LANDING_REPORT))
     _show_staging(outcome.staging)
     for name, result in outcome.reports.items():
         _show(result, name)
@@ -120,11 +126,18 @@ def run(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> bool:
 
 
 def refresh(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> bool:
-    """Merge newly staged days into the curated tables."""
+    """Merge newly staged or corrected days into the curated tables."""
     refresh_curated(spark, lake, args.dates or [today_utc()])
     return True
 
 
+def erase(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> bool:
+    """Erase, for good, the customers who have not appeared within the retention period."""
+    erased = erase_expired(spark, lake, args.retention_days)
+    _show_saved(spark, save_result(erased, lake, "erasures").folder)
+    return True
+
+
 def query(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> bool:
     """Run a check, report or model by name, and save its result in the lake."""
     result = QUERIES[args.name](spark, args.tables or lake.path("staged"), **args.params)
@@ -148,9 +161,10 @@ COMMANDS: dict[Callable[..., bool], list[str]] = {
     correct: ["tables"],
     compact: ["--dates", "--files", "--compression"],
     register: ["--database"],
-    report: ["--database"],
-    sql: ["statement", "--database"],
+    report: ["--database", "--no-crawl"],
+    sql: ["statement", "--database", "--no-crawl"],
     refresh: ["--dates"],
+    erase: ["--retention-days"],
     query: ["name", "--tables", "--params"],
     stream: ["job", "tables", "--every"],
 }
@@ -190,6 +204,11 @@ def _exports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return list_export_folder(spark, args.folder, run_at)
 
 
+def _open_database(spark: SparkSession, lake: Lake, args: argparse.Namespace, **options) -> None:
+    opener = catalog.open_tables if args.no_crawl else catalog.register_tables
+    opener(spark, lake, args.database, **options)
+
+
 def _query_list() -> str:
     return "\n".join(f"{name}\n    {inspect.getdoc(run)}" for name, run in QUERIES.items())
 
@@ -204,9 +223,18 @@ def _show_saved(spark: SparkSession, folder: str) -> None:
     _show(read_result(spark, folder), f"saved in {folder}")
 
 
-def _show_outcomes(outcomes: DataFrame) -> bool:
-    _show(outcomes)
-    return outcomes.where(F.col("status") == "failed").isEmpty()
+def _show_all(rows: DataFrame) -> None:
+    rows.show(max(rows.count(), 1), truncate=False)
+
+
+def _show_outcomes(outcomes: DataFrame, subject: str, folder: str) -> bool:
+    """Name every failure, then count the outcomes by status. True if nothing failed."""
+    failures = outcomes.where(F.col("status") == "failed").orderBy(subject)
+    for failure in failures.toLocalIterator():
+        print(f"failed: {failure[subject]}: {failure.error}")
+    counts = dict(sorted(outcomes.groupBy("status").count().collect()))
+    print(*(f"{count} {status}," for status, count in counts.items()), f"all listed in {folder}")
+    return "failed" not in counts
 
 
 def _show_staging(entities: Sequence[staging.StagingReport]) -> None:

@@ -1,16 +1,19 @@
-"""Bringing the lake's curated tables up to date with newly staged days."""
+"""Bringing the lake's curated tables up to date with newly staged and restaged days."""
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wattlake.customers import records
 from wattlake.customers.sales_table import SalesTable
 from wattlake.entities import CUSTOMERS, TRANSACTIONS
 from wattlake.market.monthly_totals import MonthlyTotals
+from wattlake.plans.runbook import RunOutcome, run_all
 from wattlake.plans.staging import read_staged
 from wattlake.sources.lake import Lake
+from wattlake.sources.ledger import Ledger
+from wattlake.sources.listing import LoadFiles
 from wattlake.sources.scratch import scratch_scope
 
 
@@ -24,8 +27,29 @@ def refresh_curated(spark: SparkSession, lake: Lake, load_dates: Sequence[date])
         return
     customers = read_staged(spark, lake, CUSTOMERS)
     transactions = read_staged(spark, lake, TRANSACTIONS)
-    current = records.current_customers(spark, lake)
-    records.merge_loads(current, read_staged(spark, lake, CUSTOMERS, load_dates))
+    refresh_current_customers(spark, lake)
     records.publish_history(customers, lake)
     MonthlyTotals(spark, lake).apply_loads(read_staged(spark, lake, TRANSACTIONS, load_dates))
     SalesTable(spark, lake).restate(transactions, customers, since=min(load_dates))
+
+
+@scratch_scope()
+def refresh_current_customers(spark: SparkSession, lake: Lake) -> None:
+    """Apply the staged customer loads that are new or were replaced since this last ran."""
+    ledger = Ledger(spark, lake.progress("current_customers"))
+    changed = ledger.changed(LoadFiles(spark, lake.staged(CUSTOMERS), "*").versions())
+    if changed:
+        table = records.current_customers(spark, lake)
+        records.restate_loads(table, read_staged(spark, lake, CUSTOMERS), list(changed))
+        ledger.note(changed)
+
+
+def propagate_exports(exports: DataFrame, lake: Lake, database: str) -> RunOutcome:
+    """Carry new or re-uploaded exports through every zone into the current customers.
+
+    Only changed loads are redone, and whatever a replaced file had brought is taken back, even
+    if that empties its day. A stopped run is simply run again.
+    """
+    outcome = run_all(exports, lake, database, reports=[], keep_if_empty=False)
+    refresh_current_customers(exports.sparkSession, lake)
+    return outcome

@@ -1,15 +1,19 @@
 """From daily customer loads to current records, version histories and records as of a date."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattlake.functions.numbers import line_total
 from wattlake.functions.text import is_filled
 from wattlake.operators.frames import greatest_per_key
-from wattlake.operators.joins import as_of_join
+from wattlake.operators.joins import Lookup, as_of_join
 from wattlake.operators.transactions import is_sale
 from wattlake.sources.keyed_table import KeyedTable
 from wattlake.sources.lake import Lake
+from wattlake.sources.scratch import materialize
 
 RECORD = ("tipo_identificacion", "identificacion", "nombre", "ciudad")
 RECORD_SCHEMA = ", ".join(f"{name} string" for name in RECORD)
@@ -38,18 +42,48 @@ def merge_loads(table: KeyedTable, customers: DataFrame) -> None:
 
     Stored and incoming records compete on their dates, so loads may come in any order, or twice.
     """
-    incoming = identified(customers).select(
-        *RECORD,
-        F.col("load_date").alias("first_load_date"),
-        F.col("load_date").alias("last_load_date"),
-    )
+    incoming = _as_current(customers)
     stored = table.read(only=incoming.select("identificacion").distinct())
-    merged = (
-        incoming.unionByName(stored)
-        .groupBy("identificacion")
-        .agg(newest_record("last_load_date"), F.min("first_load_date").alias("first_load_date"))
+    table.upsert(_merged(incoming.unionByName(stored)))
+
+
+def restate_loads(table: KeyedTable, customers: DataFrame, load_dates: Sequence[date]) -> None:
+    """Apply some days of all staged `customers`, taking back what earlier versions of them brought.
+
+    An ID whose first or last record came from these days is worked out anew from all loads, and
+    deleted if none has it any more. If there is no such ID, no other day is read.
+    """
+    of_these_days = F.col("load_date").isin(load_dates)
+    is_stale = F.col("first_load_date").isin(load_dates) | F.col("last_load_date").isin(load_dates)
+    stale = Lookup(table.read().where(is_stale).select("identificacion"), ["identificacion"])
+    if stale.is_empty:
+        merge_loads(table, customers.where(of_these_days))
+        return
+    incoming = _as_current(
+        customers.where(of_these_days).unionByName(stale.add_to(customers.where(~of_these_days)))
+    )
+    stored = table.read(only=incoming.select("identificacion").distinct()).where(~is_stale)
+    current = materialize(_merged(incoming.unionByName(stored)))
+    table.upsert(current, deleted=stale.rows.join(current, "identificacion", "left_anti"))
+
+
+def record_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each ID of two states of the current customers, with its last record and `change_type`."""
+    load_date = F.col("last_load_date").alias("load_date")
+    record = F.struct("tipo_identificacion", "nombre", "ciudad", load_date)
+    old, new = F.col("old"), F.col("new")
+    change_type = (
+        F.when(old.isNull(), "inserted")
+        .when(new.isNull(), "deleted")
+        .when(old != new, "updated")
+        .otherwise("unchanged")
+    )
+    return (
+        before.select("identificacion", record.alias("old"))
+        .join(after.select("identificacion", record.alias("new")), "identificacion", "full")
+        .withColumn("last", F.coalesce(new, old))
+        .select("identificacion", "last.*", change_type.alias("change_type"))
     )
-    table.upsert(merged.select("*", "newest.*").select(incoming.columns))
 
 
 def versions(customers: DataFrame) -> DataFrame:
@@ -107,3 +141,15 @@ def sales_as_of(transactions: DataFrame, customers: DataFrame) -> DataFrame:
         "total_pagado",
         "customer_load_date",
     )
+
+
+def _as_current(customers: DataFrame) -> DataFrame:
+    dates = (F.col("load_date").alias(name) for name in ("first_load_date", "last_load_date"))
+    return identified(customers).select(*RECORD, *dates)
+
+
+def _merged(records: DataFrame) -> DataFrame:
+    by_id = records.groupBy("identificacion").agg(
+        newest_record("last_load_date"), F.min("first_load_date").alias("first_load_date")
+    )
+    return by_id.select("*", "newest.*").select(records.columns)

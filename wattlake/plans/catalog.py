@@ -1,32 +1,27 @@
 """Registering the staged zone as tables that SQL can name."""
 
-import re
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import date
 from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from wattlake.entities import DOCUMENTED_COLUMNS, ENTITIES, staged_schema
 from wattlake.operators.frames import literal_frame, union_all
+from wattlake.plans.crawl import CatalogConflict, crawl, identifier, new_fields, read_crawled
 from wattlake.plans.staging import staged_table
 from wattlake.session import run_concurrently
 from wattlake.sources import storage
-from wattlake.sources.dated_table import DatedTable
 from wattlake.sources.lake import Lake
+from wattlake.sources.session_tables import set_table_size
 
 COLUMNS_SCHEMA = (
     "table_name string, position int, column_name string, data_type string, is_partition boolean"
 )
 
 
-class CatalogConflict(ValueError):
-    """The staged files contradict the table that is registered under their entity's name."""
-
-
 def register_tables(
     spark: SparkSession,
     lake: Lake,
@@ -36,37 +31,51 @@ def register_tables(
     changed_dates: Sequence[date] | None = None,
     declare_documented: bool = False,
 ) -> dict[str, list[date]]:
-    """Register each staged entity and all its loads, and return the loads that were new.
+    """`crawl` the staged zone, then `open_tables`."""
+    crawl(spark, lake, database, entities=entities, changed_dates=changed_dates)
+    return open_tables(
+        spark, lake, database, entities=entities, declare_documented=declare_documented
+    )
+
+
+def open_tables(
+    spark: SparkSession,
+    lake: Lake,
+    database: str,
+    *,
+    entities: Sequence[str] = ENTITIES,
+    declare_documented: bool = False,
+) -> dict[str, list[date]]:
+    """Register the tables as the last crawl saved them, and return the loads that were new.
 
-    The database and its tables are created if absent and point at the staged folders. Columns
-    come from the files: new ones are added and read as null in older loads, none is dropped,
-    and a changed type is an error. With `changed_dates`, only those loads and the new ones are
-    inspected. `declare_documented` also registers the documented tables and columns that no
-    file has yet, so that the standard reports always resolve.
+    No staged file is listed or opened. The database and its tables are created if absent, point
+    at the staged folders and carry their sizes. A column reads as null in the loads that lack it.
+    `declare_documented` also registers the documented tables and columns that no file has yet,
+    so that the standard reports always resolve.
     """
-    home = storage.qualified(spark, lake.path("catalog", _identifier(database)))
+    home = storage.qualified(spark, lake.path("catalog", identifier(database)))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(home)}")
 
     def register(entity: str) -> list[date]:
-        table, files = f"{database}.{_identifier(entity)}", staged_table(spark, lake, entity)
-        loads, exists = set(files.dates()), spark.catalog.tableExists(table)
-        added = loads.difference(registered_loads(spark, table) if exists else ())
-        inspected = loads if changed_dates is None else added | loads.intersection(changed_dates)
-        fields = _staged_fields(files, inspected)
+        table, saved = f"{database}.{entity}", read_crawled(spark, lake, database, entity)
+        fields, exists = list(saved.fields), spark.catalog.tableExists(table)
+        added = sorted(saved.loads.keys() - (registered_loads(spark, table) if exists else ()))
         if declare_documented and entity in DOCUMENTED_COLUMNS:
             found = {field.name for field in fields}
             fields += [field for field in staged_schema(entity) if field.name not in found]
         if exists or fields:
-            location = storage.qualified(spark, files.path)
+            location = storage.qualified(spark, lake.staged(entity))
             (_extend_table if exists else _create_table)(spark, table, fields, location)
-            _add_partitions(spark, table, sorted(added))
-        return sorted(added)
+            _add_partitions(spark, table, added)
+            size = sum(load.byte_count for load in saved.loads.values())
+            set_table_size(spark, database, entity, size or None)
+        return added
 
     return dict(zip(entities, run_concurrently(spark, register, entities)))
 
 
 def table_names(spark: SparkSession, database: str) -> list[str]:
-    listed = spark.sql(f"SHOW TABLES IN {_identifier(database)}").collect()
+    listed = spark.sql(f"SHOW TABLES IN {identifier(database)}").collect()
     return sorted(table.tableName for table in listed if not table.isTemporary)
 
 
@@ -122,15 +131,6 @@ def _columns_of(spark: SparkSession, schemas: dict[str, StructType]) -> DataFram
     return literal_frame(spark, rows, COLUMNS_SCHEMA)
 
 
-def _staged_fields(files: DatedTable, loads: Collection[date]) -> list[StructField]:
-    try:
-        return list(files.read(loads).schema) if loads else []
-    except Py4JJavaError as error:
-        if "CANNOT_MERGE_SCHEMAS" not in str(error):
-            raise
-        raise CatalogConflict(f"The loads in {files.path} disagree on a column's type.") from error
-
-
 def _create_table(
     spark: SparkSession, table: str, fields: Sequence[StructField], location: str
 ) -> None:
@@ -147,14 +147,7 @@ def _extend_table(
     registered_at = storage.qualified(spark, details["Location"])
     if location not in (registered_at, unquote(registered_at)):
         raise CatalogConflict(f"{table} is registered at {registered_at}, not at {location}.")
-    known = {field.name: field.dataType for field in spark.table(table).schema}
-    for field in fields:
-        if known.get(field.name, field.dataType) != field.dataType:
-            raise CatalogConflict(
-                f"{table}.{field.name} is registered as {known[field.name].simpleString()} "
-                f"but staged as {field.dataType.simpleString()}."
-            )
-    if added := [field for field in fields if field.name not in known]:
+    if added := new_fields(table, spark.table(table).schema.fields, fields):
         spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({_column_list(added)})")
 
 
@@ -162,19 +155,11 @@ def _add_partitions(spark: SparkSession, table: str, loads: Sequence[date]) -> N
     if loads:
         partitions = " ".join(f"PARTITION (load_date = '{day}')" for day in loads)
         spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
-    # Also drops the session's cached file lists of loads that were replaced.
-    spark.catalog.refreshTable(table)
 
 
 def _column_list(fields: Sequence[StructField]) -> str:
     return StructType(list(fields)).toDDL()
 
 
-def _identifier(name: str) -> str:
-    if not re.fullmatch(r"\w+", name, re.ASCII):
-        raise ValueError(f"{name!r} is not a catalog name; use letters, digits and underscores.")
-    return name
-
-
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,49 +1,39 @@
 """Staging whatever has changed in the raw zone, without being told which days that is."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from wattlake.entities import ENTITIES
-from wattlake.operators.frames import literal_frame
-from wattlake.plans.staging import StagingReport, stage_loads
+from wattlake.plans.staging import StagingReport, stage_loads, staging_ledger
 from wattlake.session import run_concurrently
 from wattlake.sources.dated_table import dated_folders
-from wattlake.sources.keyed_table import KeyedTable
 from wattlake.sources.lake import Lake
 from wattlake.sources.raw_files import RawFiles
 
-LEDGER_SCHEMA = "load_date date, fingerprint bigint"
-
 
 def stage_changed_loads(
-    spark: SparkSession, lake: Lake, *, entities: Sequence[str] = ENTITIES, **options
+    spark: SparkSession,
+    lake: Lake,
+    load_dates: Sequence[date] | None = None,
+    *,
+    entities: Sequence[str] = ENTITIES,
+    **options,
 ) -> list[StagingReport]:
-    """`stage_loads` for the days whose raw files are new or differ from those it last staged.
+    """`stage_loads` for those of some days, or all, whose raw files differ from the last staged.
 
-    This picks up skipped days, late files and same-day reruns. Files are compared by name, size
-    and modification time. They are listed before staging and noted after it, so a run that
-    stops, or a file that lands meanwhile, leaves the day due for the next run.
+    This picks up skipped days, late files and same-day reruns, and leaves a corrected day alone
+    until its raw files change. Files are compared by name, size and modification time. They are
+    listed before staging and noted after it, so a run that stops, or a file that lands meanwhile,
+    leaves the day due for the next run.
     """
 
     def catch_up(entity: str) -> StagingReport:
-        ledger = KeyedTable(spark, lake.progress(f"staged_{entity}"), LEDGER_SCHEMA, ["load_date"])
-        changed = _changed_loads(spark, lake.raw(entity), ledger)
-        days = [load.load_date for load in changed]
-        (report,) = stage_loads(spark, lake, days, entities=[entity], **options)
-        if changed:
-            ledger.upsert(literal_frame(spark, changed, LEDGER_SCHEMA))
-        return report
+        ledger, root = staging_ledger(spark, lake, entity), lake.raw(entity)
+        days = set(dated_folders(spark, root) if load_dates is None else load_dates)
+        seen = RawFiles(spark, root, days.intersection(ledger.dates())).versions()
+        due = sorted(days.difference(seen).union(ledger.changed(seen)))
+        return stage_loads(spark, lake, due, entities=[entity], **options)[0]
 
     return run_concurrently(spark, catch_up, entities)
-
-
-def _changed_loads(spark: SparkSession, root: str, ledger: KeyedTable) -> list[Row]:
-    """At most one row per calendar day."""
-    folders = dated_folders(spark, root)
-    if not folders:
-        return []
-    files = RawFiles(spark, root, folders.values()).versions()
-    fingerprint = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return files.groupBy("load_date").agg(fingerprint).subtract(ledger.read()).collect()

@@ -10,6 +10,9 @@ from wattlake.sources.exports import is_top_level_csv, is_upload, route_exports
 from wattlake.sources.lake import Lake
 from wattlake.sources.scratch import materialize
 
+# The name under which the outcomes of a landing are saved among the results.
+LANDING_REPORT = "landed_files"
+
 
 def land_exports(exports: DataFrame, lake: Lake) -> DataFrame:
     """Land an export source and report on each of its top-level CSV files.

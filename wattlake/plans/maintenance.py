@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from wattlake.entities import ENTITIES, TRANSACTIONS
 from wattlake.operators.frames import stack
-from wattlake.plans.staging import staged_table
+from wattlake.plans.staging import staged_table, staging_ledger
 from wattlake.session import run_concurrently
-from wattlake.sources.dated_table import FileLayout
+from wattlake.sources.dated_table import FileLayout, dates_in
 from wattlake.sources.lake import Lake
+from wattlake.sources.ledger import Ledger
+from wattlake.sources.listing import NO_FILES
+from wattlake.sources.raw_files import RawFiles
 from wattlake.sources.scratch import materialize
 
 ONE_PLAIN_FILE = FileLayout(files=1, compression="none")
@@ -25,9 +28,31 @@ def latest_versions(corrections: DataFrame) -> DataFrame:
     return rows.select(corrections.drop("exported_at").columns)
 
 
+def with_corrections(loads: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The loads with each corrected day replaced, or added, without writing anything."""
+    uncorrected = loads.where(~F.col("load_date").isin(dates_in(corrections)))
+    return uncorrected.unionByName(latest_versions(corrections))
+
+
 def apply_corrections(corrections: DataFrame, lake: Lake, entity: str = TRANSACTIONS) -> None:
     """Replace each corrected day with its latest standardized version. Other days stay."""
-    staged_table(corrections.sparkSession, lake, entity).publish(latest_versions(corrections))
+    loads, days = latest_versions(corrections), dates_in(corrections)
+    publish_corrected(corrections.sparkSession, lake, entity, loads, days)
+
+
+def publish_corrected(
+    spark: SparkSession, lake: Lake, entity: str, loads: DataFrame, days: Sequence[date]
+) -> None:
+    """Publish the corrected loads of some days, so that no job brings their originals back."""
+    superseded = RawFiles(spark, lake.raw(entity), days).versions()
+    staged_table(spark, lake, entity).publish(loads)
+    staging_ledger(spark, lake, entity).note(superseded)
+    correction_ledger(spark, lake, entity).note(dict.fromkeys(days, NO_FILES) | superseded)
+
+
+def correction_ledger(spark: SparkSession, lake: Lake, entity: str) -> Ledger:
+    """The days that were ever corrected, with the version of the raw load that was replaced."""
+    return Ledger(spark, lake.progress(f"corrected_{entity}"))
 
 
 def describe_files(

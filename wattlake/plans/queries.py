@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.entities import ALL_COLUMNS, CUSTOMERS, TRANSACTIONS
+from wattlake.entities import ALL_COLUMNS, CUSTOMERS, ENTITIES, TRANSACTIONS
 from wattlake.functions.rules import BASE_RULES
 from wattlake.operators.frames import stack
 from wattlake.plans import catalog, evolution, ingest, maintenance, reports, runbook, statements
+from wattlake.plans.crawl import crawl, describe_crawled_loads
 from wattlake.plans.scratch_lakes import cataloged_lake, scratch_database, staged_lake
 from wattlake.plans.staging import read_staged, stage_tables
+from wattlake.quality.load_checks import load_sizes
 from wattlake.sources.dated_table import date_span
 from wattlake.sources.export_lines import export_records, standardized_fields
 from wattlake.sources.results import read_result, save_result
@@ -29,8 +31,8 @@ REPORT_BATCH_SQL = (
     "FROM clientes |> WHERE tipo_identificacion = 'CC'",
     "FROM contratos",
     """FROM transacciones
-       |> EXTEND cantidad_comprada * precio AS total_pagado
-       |> DROP tipo_energia, load_date""",
+       |> SELECT tipo_transaccion, nombre_entidad, cantidad_comprada, precio
+       |> EXTEND cantidad_comprada * precio AS total_pagado""",
     """FROM transacciones
        |> WHERE tipo_transaccion = 'venta'
        |> JOIN clientes ON nombre = nombre_entidad
@@ -81,6 +83,19 @@ def evolve_staged_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return evolution.replay_days(spark, lake, scratch_database(spark))
 
 
+def query_saved_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl before and after the corrections, then query each load from the saved catalog alone."""
+    lake, database = staged_lake(spark, data_dir), scratch_database(spark)
+    crawl(spark, lake, database)
+    maintenance.apply_corrections(Tables(spark, data_dir).corrections, lake)
+    crawl(spark, lake, database)
+    catalog.open_tables(spark, lake, database, declare_documented=True)
+    counts = load_sizes({entity: spark.table(f"{database}.{entity}") for entity in ENTITIES})
+    return describe_crawled_loads(spark, lake, database).join(
+        counts.withColumnRenamed("entity", "table_name"), ["table_name", "load_date"]
+    )
+
+
 def replace_reexported_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the transactions, replace each corrected day, and return the staged table."""
     lake = staged_lake(spark, data_dir, [TRANSACTIONS])

@@ -7,7 +7,7 @@ from wattlake.entities import CUSTOMERS, TRANSACTIONS
 from wattlake.functions.numbers import line_total
 from wattlake.operators.pairs import sale_customer_pairs
 from wattlake.sources.lake import Lake
-from wattlake.sources.results import save_result
+from wattlake.sources.results import save_and_reread
 
 
 def customers_with_id_type(customers: DataFrame, id_type: str = "CC") -> DataFrame:
@@ -40,8 +40,7 @@ STANDARD_REPORTS = {
 
 
 def run_report(spark: SparkSession, lake: Lake, database: str, name: str, **options) -> DataFrame:
-    """Run a standard report on the cataloged tables, and keep its result in the lake as CSV."""
+    """Run a standard report once on the cataloged tables; save it as CSV and return those rows."""
     report, entities = STANDARD_REPORTS[name]
     result = report(*[spark.table(f"{database}.{entity}") for entity in entities], **options)
-    save_result(result, lake, name)
-    return result
+    return save_and_reread(result, lake, name)

@@ -6,12 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from wattlake.plans.catalog import register_tables
-from wattlake.plans.ingest import land_exports
+from wattlake.plans.catch_up import stage_changed_loads
+from wattlake.plans.ingest import LANDING_REPORT, land_exports
 from wattlake.plans.reports import STANDARD_REPORTS, run_report
-from wattlake.plans.staging import StagingReport, stage_loads
+from wattlake.plans.staging import StagingReport
 from wattlake.sources.dated_table import dates_in
 from wattlake.sources.exports import route_exports
 from wattlake.sources.lake import Lake
+from wattlake.sources.results import save_result
 
 
 @dataclass(frozen=True)
@@ -24,16 +26,22 @@ class RunOutcome:
 
 
 def run_all(
-    exports: DataFrame, lake: Lake, database: str, reports: Sequence[str] = tuple(STANDARD_REPORTS)
+    exports: DataFrame,
+    lake: Lake,
+    database: str,
+    reports: Sequence[str] = tuple(STANDARD_REPORTS),
+    **staging_options,
 ) -> RunOutcome:
-    """Land an export source, stage and catalog the days that it touches, and save the reports.
+    """Land an export source, stage and catalog the days that it changes, and save the reports.
 
-    Every step replaces what an earlier attempt wrote, so after a stop, simply run it again.
+    The outcome of every file is saved too. Every step replaces what an earlier attempt wrote, so
+    after a stop, simply run it again. Unchanged exports restage nothing and undo no correction.
     """
     spark = exports.sparkSession
     days = dates_in(route_exports(exports))
     files = land_exports(exports, lake)
-    staging = stage_loads(spark, lake, days)
+    save_result(files, lake, LANDING_REPORT)
+    staging = stage_changed_loads(spark, lake, days, **staging_options)
     register_tables(spark, lake, database, changed_dates=days, declare_documented=True)
     results = {name: run_report(spark, lake, database, name) for name in reports}
     return RunOutcome(files, staging, results)

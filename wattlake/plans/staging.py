@@ -17,15 +17,17 @@ from wattlake.session import run_concurrently
 from wattlake.sources import storage
 from wattlake.sources.dated_table import SIZED_FILES, DatedTable, FileLayout, is_grouped_by_date
 from wattlake.sources.lake import Lake
+from wattlake.sources.ledger import Ledger
 from wattlake.sources.raw_zone import RawLoads, read_raw_loads
 from wattlake.sources.scratch import scratch_scope
+from wattlake.sources.session_tables import CatalogedTable
 
 type Audit = Callable[[str, DataFrame], None]
 
 
 @dataclass(frozen=True)
 class StagingReport:
-    """What a run did for one entity. Missing and empty days keep what was staged before."""
+    """What a run did for one entity. Missing days keep what was staged before."""
 
     entity: str
     row_count: int
@@ -36,7 +38,12 @@ class StagingReport:
 
 
 def staged_table(spark: SparkSession, lake: Lake, entity: str) -> DatedTable:
-    return DatedTable(spark, lake.staged(entity))
+    return CatalogedTable(spark, lake.staged(entity), name=entity, catalogs=lake.catalogs)
+
+
+def staging_ledger(spark: SparkSession, lake: Lake, entity: str) -> Ledger:
+    """The version of each raw load that was last staged, or that a correction has superseded."""
+    return Ledger(spark, lake.progress(f"raw_versions_{entity}"))
 
 
 def read_staged(
@@ -63,11 +70,13 @@ def stage_loads(
     rules: Rules = STAGING_RULES,
     multiline: bool = False,
     layout: FileLayout = SIZED_FILES,
+    keep_if_empty: bool = True,
 ) -> list[StagingReport]:
     """Stage the given raw loads, or all of them. Each replaces its day and no other.
 
     A day is staged with the columns that its files have. Malformed lines replace that day's
-    quarantine. See `read_raw_loads` for `multiline`.
+    quarantine. A load without any record is taken for a failed export and replaces nothing,
+    unless `keep_if_empty` is off. See `read_raw_loads` for `multiline`.
     """
 
     @scratch_scope()
@@ -82,6 +91,9 @@ def stage_loads(
             row_count += counted.get["rows"]
         published = sorted(day for batch in loads.batches for day in batch.dates)
         empty = sorted(set(loads.dates) - set(published))
+        if not keep_if_empty:
+            table.clear(empty)
+        staging_ledger(spark, lake, entity).note(loads.versions)
         missing = sorted(set(load_dates or ()) - set(loads.dates))
         return StagingReport(entity, row_count, published, empty, missing, loads.malformed_count)
 
@@ -105,6 +117,7 @@ def stage_day_by_day(
     for day in sorted(rows_of):
         load = rows_of[day].where(F.col("load_date") == day)
         table.publish(standardize(load, rules), grouped=True)
+        staging_ledger(spark, lake, entity).note({day: loads.versions[day]})
         yield day
 
 
@@ -156,6 +169,7 @@ def backfill(
                     audit(entity, drafted)
                 staged_table(spark, lake, entity).publish(drafted, grouped=True)
         _quarantine(spark, lake, entity, loads)
+        staging_ledger(spark, lake, entity).note(loads.versions)
         days = literal_frame(spark, [[day] for day in loads.dates], "load_date date")
         storage.write_marked(days, f"{finished}/{entity}")
     return pending

@@ -12,7 +12,7 @@ from wattlake.functions.text import as_text
 from wattlake.operators.frames import literal_frame, map_columns
 from wattlake.plans.catalog import table_names
 from wattlake.sources.lake import Lake
-from wattlake.sources.results import save_result
+from wattlake.sources.results import save_and_reread, save_result
 
 OUTCOME_SCHEMA = (
     "statement_no int, status string, column_count int, row_count bigint, error string, "
@@ -37,10 +37,8 @@ def cells_as_text(result: DataFrame) -> DataFrame:
 
 
 def run_as_text(spark: SparkSession, lake: Lake, database: str, statement: str) -> DataFrame:
-    """Run a query, keep its whole result in the lake, and return it as text."""
-    text = cells_as_text(run_statement(spark, database, statement))
-    save_result(text, lake, "sql")
-    return text
+    """Run a query once, keep its whole result in the lake, and return that as text."""
+    return save_and_reread(cells_as_text(run_statement(spark, database, statement)), lake, "sql")
 
 
 def run_batch(

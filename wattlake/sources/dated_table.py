@@ -1,6 +1,6 @@
 """Parquet tables with one folder per date, which is the unit of replacement."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -85,7 +85,7 @@ class DatedTable:
         return list(dated_folders(self.spark, self.path, self.column))
 
     def is_stream_sink(self) -> bool:
-        """Whether a stream writes here. Only the files in its log then count as written."""
+        """Whether Spark's file sink writes here. Only the files in its log then count as written."""
         return storage.exists(self.spark, f"{self.path}/_spark_metadata")
 
     def read(
@@ -122,23 +122,45 @@ class DatedTable:
         Rows that are `grouped` already, with few dates in each task, are written where they
         are, unless the layout fixes the number of files.
         """
-        if self.is_stream_sink():
-            raise ValueError(f"A stream owns {self.path}; its log would hide these rows.")
+        self._require_plain_folder()
         in_place = grouped and layout.files is None
         placed = rows if in_place else layout.distribute(rows, self.column)
         placed.write.option("partitionOverwriteMode", "dynamic").parquet(
             self.path, mode="overwrite", partitionBy=self.column, compression=layout.compression
         )
+        self.files_changed()
+
+    def take_files(self, drafts: Mapping[date, str]) -> None:
+        """Move the files of each date's draft folder in, beside those that are there."""
+        self._require_plain_folder()
+        for day, folder in drafts.items():
+            for name in storage.child_names(self.spark, folder):
+                target = f"{self.path}/{self.column}={day}/{name}"
+                storage.move_file(self.spark, f"{folder}/{name}", target)
+        self.files_changed()
 
     def replace(self, rows: DataFrame, dates: Iterable[date]) -> None:
         """Make `rows` the whole content of `dates`, emptying the dates that it has no row for."""
-        stored = dated_folders(self.spark, self.path, self.column)
-        outdated = stored.keys() & set(dates)
+        outdated = set(self.dates()).intersection(dates)
         if outdated:
             outdated -= set(dates_in(rows, self.column))
         self.publish(rows)
-        for day in outdated:
-            rows.drop(self.column).limit(0).write.parquet(stored[day], mode="overwrite")
+        self.clear(outdated)
+
+    def clear(self, dates: Iterable[date]) -> None:
+        """Leave those of the dates that are stored with their columns but without rows."""
+        stored = dated_folders(self.spark, self.path, self.column)
+        for day in stored.keys() & set(dates):
+            no_rows = literal_frame(self.spark, [], self.read([day]).drop(self.column).schema)
+            no_rows.write.parquet(stored[day], mode="overwrite")
+            self.files_changed()
+
+    def files_changed(self) -> None:
+        """Called after every write, for tables of which something else keeps track."""
+
+    def _require_plain_folder(self) -> None:
+        if self.is_stream_sink():
+            raise ValueError(f"A stream owns {self.path}; its log would hide these rows.")
 
     def _scan(
         self, dates: Iterable[date] | None, schema: StructType | str | None

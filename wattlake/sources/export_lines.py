@@ -32,16 +32,18 @@ def entity_files(exports: DataFrame) -> DataFrame:
     return with_header(routed.where(F.col("entity").isin(*ENTITIES) & F.col("is_readable")))
 
 
-def data_lines(exports: DataFrame) -> DataFrame:
-    """The non-empty lines below each entity file's header. `line_no` counts all lines from 1."""
-    files = entity_files(exports).withColumn(
-        "header_no", F.array_position("lines", F.col("header"))
-    )
+def lines_below_header(files: DataFrame) -> DataFrame:
+    """A row for each non-empty `line_text` below the header. `line_no` counts all lines from 1."""
+    files = files.withColumn("header_no", F.array_position("lines", F.col("header")))
     numbered = files.select("*", F.posexplode_outer("lines").alias("offset", "line_text"))
-    line_no = F.col("offset") + 1
-    is_data = (line_no > F.col("header_no")) & (F.col("line_text") != "")
-    return numbered.where(is_data).select(
-        "file_id", line_no.alias("line_no"), "entity", "load_date", "names", "line_text"
+    is_data = (F.col("line_no") > F.col("header_no")) & (F.col("line_text") != "")
+    return numbered.withColumn("line_no", F.col("offset") + 1).where(is_data)
+
+
+def data_lines(exports: DataFrame) -> DataFrame:
+    """The `lines_below_header` of each entity file."""
+    return lines_below_header(entity_files(exports)).select(
+        "file_id", "line_no", "entity", "load_date", "names", "line_text"
     )
 
 

@@ -1,17 +1,19 @@
-"""A Parquet table with one row per key, updated without rewriting or endangering it."""
+"""Parquet tables that take small writes and small reads without touching all that they hold."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.operators.frames import greatest_per_key, literal_frame, union_all
 from wattlake.operators.joins import join_null_safe
 from wattlake.sources import storage
 
-VERSION = "table_version"
+MARKER = "_written-"
+BUCKET, DELETED = "_bucket", "_deleted"
+BUCKETS = 4096
 
 
 class Write(NamedTuple):
@@ -21,88 +23,134 @@ class Write(NamedTuple):
     series: int
     place: int
 
+    @property
+    def span(self) -> int:
+        """How many of the latest changes it holds: the lowest set bit of its place."""
+        return self.place & -self.place
+
     @property
     def folder(self) -> str:
-        return f"{self.series}-{self.place}"
+        return f"{self.series}-{self.place & 3 * self.span}"
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A full snapshot plus up to `max_changes` sets of changed rows, each in a folder of its own.
-
-    A folder counts only once it is complete, so a stopped write leaves the table as it was.
-    Two such series of folders take turns. A stream can therefore write forever in bounded
-    space, and a reader keeps its files until the snapshot after next. Null is a key like any
-    other. One writer at a time.
+class GrowingTable:
+    """A snapshot and the rows added since, in a few folders, each sorted by a hash of the keys.
+
+    Every second write takes in the one before, every fourth the three before, and so on; only
+    after `max_changes` is the snapshot rewritten. A folder counts once it is marked, and is reused
+    only well after it stopped counting. So a stopped write leaves the table as it was, and a
+    stream can write forever in a bounded number of folders. `cluster_by` is SQL over the keys
+    that is hashed in their place. One writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
-    max_changes: int = 8
+    max_changes: int = 255
+    cluster_by: str | None = None
 
     def version(self) -> int:
-        """The number of the last complete write that had rows; -1 for a new table."""
+        """The number of the last complete write; -1 for a new table."""
         return self._last_write().version
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those whose key occurs in `only`."""
-        reader = self.spark.read.schema(self.schema)
-        parts = [
-            reader.parquet(f"{self.path}/{write.folder}/{VERSION}={write.version}")
-            for write in self._live_writes()
-        ]
+        """All rows, or those whose key occurs in `only`. Pages of other buckets are skipped."""
+        parts = [self._read(write) for write in self._live_writes()]
         if not parts:
             return literal_frame(self.spark, [], self.schema)
-        current = self._overlay(parts[0], parts[1:])
         if only is None:
-            return current
-        return join_null_safe(current, only.select(*self.keys), self.keys, "left_semi")
-
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert or replace `rows`, which hold each key once.
-
-        A `version` that is already written is skipped, so replaying a stream's batch is safe.
-        """
-        last = self._last_write()
+            return self._current(parts).drop(BUCKET, DELETED)
+        buckets = [row[0] for row in only.select(self._bucket()).distinct().collect()]
+        in_buckets = F.expr(f"{BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'})")
+        nearby = self._current([part.where(in_buckets) for part in parts]).drop(BUCKET, DELETED)
+        return join_null_safe(nearby, only.select(*self.keys), self.keys, "left_semi")
+
+    def append(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add rows. A `version` that is already written is skipped, so a replay is safe."""
+        live, last = self._live_writes(), self._last_write()
         version = last.version + 1 if version is None else version
         if version <= last.version:
             return
-        if last.version < 0:
-            self._write(rows, Write(version, 0, 0))
-        elif last.place < self.max_changes:
-            self._write(rows, Write(version, last.series, last.place + 1))
+        if live and last.place < self.max_changes:
+            write = Write(version, last.series, last.place + 1)
+            absorbed = [self._read(old) for old in live if old.place > write.place - write.span]
+            self._write(self._combined([*absorbed, self._stored_form(rows)]), write)
         else:
-            self._write(self._overlay(self.read(), [rows]), Write(version, 1 - last.series, 0))
+            everything = self._current([*map(self._read, live), self._stored_form(rows)])
+            self._write(everything, Write(version, 1 - last.series, 0))
 
     def rebuild(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table. Without any, it stays as it is."""
+        """Make `rows` the whole table."""
         last = self._last_write()
-        self._write(rows, Write(last.version + 1, 1 - last.series, 0))
+        self._write(self._stored_form(rows), Write(last.version + 1, 1 - last.series, 0))
+
+    def _combined(self, changes: Sequence[DataFrame]) -> DataFrame:
+        """Successive writes as one."""
+        return union_all(changes)
+
+    def _current(self, parts: Sequence[DataFrame]) -> DataFrame:
+        """The table that a snapshot and the writes after it amount to."""
+        return union_all(parts)
+
+    def _bucket(self) -> Column:
+        hashed = [F.expr(self.cluster_by)] if self.cluster_by else self.keys
+        return F.pmod(F.hash(*hashed), F.lit(BUCKETS))
+
+    def _stored_form(self, rows: DataFrame) -> DataFrame:
+        flagged = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
+        return flagged.withColumn(BUCKET, self._bucket())
+
+    def _read(self, write: Write) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, {DELETED} boolean, {BUCKET} int")
+        return reader.parquet(f"{self.path}/{write.folder}")
 
     def _write(self, rows: DataFrame, write: Write) -> None:
-        numbered = rows.withColumn(VERSION, F.lit(write.version))
-        storage.write_marked(numbered, f"{self.path}/{write.folder}", partition_by=VERSION)
+        folder = f"{self.path}/{write.folder}"
+        clustered = rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET)
+        clustered.write.parquet(folder, mode="overwrite")
+        storage.write_text(self.spark, f"{folder}/{MARKER}{'-'.join(map(str, write))}")
 
     def _last_write(self) -> Write:
         return max(self._live_writes(), default=Write(-1, 1, 0))
 
     def _live_writes(self) -> list[Write]:
-        """The newest snapshot and the changes after it, oldest first."""
-        writes = sorted(
-            Write(int(name.removeprefix(f"{VERSION}=")), *map(int, folder.split("-")))
+        """The newest snapshot and the writes that no later one took in, oldest first."""
+        live = []
+        for write in sorted(
+            Write(*map(int, name.removeprefix(MARKER).split("-")))
             for folder in storage.child_names(self.spark, self.path)
-            if storage.is_complete(self.spark, f"{self.path}/{folder}")
             for name in storage.child_names(self.spark, f"{self.path}/{folder}")
-            if name.startswith(VERSION)
-        )
-        return writes[-1 - writes[-1].place :] if writes else []
-
-    def _overlay(self, snapshot: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
-        if not changes:
-            return snapshot
+            if name.startswith(MARKER)
+        ):
+            kept = [old for old in live if old.place <= write.place - write.span]
+            live = [*kept, write] if write.place else [write]
+        return live
+
+
+class KeyedTable(GrowingTable):
+    """Such a table with one row per key. Null is a key like any other."""
+
+    def upsert(
+        self, rows: DataFrame, version: int | None = None, *, deleted: DataFrame | None = None
+    ) -> None:
+        """Insert or replace `rows`, which hold each key once, and remove the `deleted` keys."""
+        if deleted is not None:
+            gone = deleted.select(*self.keys, F.lit(True).alias(DELETED))
+            rows = union_all([rows.withColumn(DELETED, F.lit(False)), gone])
+        self.append(rows, version)
+
+    def _combined(self, changes: Sequence[DataFrame]) -> DataFrame:
+        if len(changes) == 1:
+            return changes[0]
         numbered = union_all(rows.withColumn("_write", F.lit(n)) for n, rows in enumerate(changes))
-        changed = greatest_per_key(numbered, self.keys, ["_write"]).drop("_write")
-        kept = join_null_safe(snapshot, numbered.select(*self.keys), self.keys, "left_anti")
-        return kept.unionByName(changed)
+        return greatest_per_key(numbered, self.keys, ["_write"]).drop("_write")
+
+    def _current(self, parts: Sequence[DataFrame]) -> DataFrame:
+        rows, *changes = parts
+        if changes:
+            replaced = union_all(changes).select(*self.keys)
+            kept = join_null_safe(rows, replaced, self.keys, "left_anti")
+            rows = kept.unionByName(self._combined(changes))
+        return rows.where(~F.col(DELETED))

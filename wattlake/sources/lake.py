@@ -21,6 +21,11 @@ class Lake:
         """The entity's standardized Parquet, by load date."""
         return self.path("staged", entity)
 
+    @property
+    def catalogs(self) -> str:
+        """What crawls found out about the staged tables, in a folder per database."""
+        return self.path("crawls")
+
     def quarantine(self, name: str) -> str:
         """Lines and rows that were set aside, by load date."""
         return self.path("quarantine", name)

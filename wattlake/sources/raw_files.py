@@ -1,91 +1,50 @@
 """The CSV files of some raw loads, as lines that each know their own file's header."""
 
 from collections.abc import Iterable
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.functions.csv_text import header_names
-from wattlake.operators.joins import Lookup
 from wattlake.operators.skew import shuffle_width
 from wattlake.sources import task_files
-from wattlake.sources.export_lines import with_header
-from wattlake.sources.scratch import materialize
+from wattlake.sources.listing import LoadFiles
 
-# Up to this size, opening a file costs about as much as reading it, or more.
-SMALL_FILE_BYTES = 256 * 1024
+# A file is divided among tasks in ranges of this size.
+SPLIT_BYTES = 16 * 1024 * 1024
 
-# Hadoop's checksum layer for local files fails on a name with a colon, as in a time of day.
-# Landed files have no checksums anyway.
-NO_LOCAL_CHECKSUMS = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
 
-LISTING_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
-FILE_COLUMNS = ("load_date", "file_path", "header", "names")
+class RawFiles(LoadFiles):
+    """The .csv files of all loads under `root`, or of some."""
 
-
-class RawFiles:
-    """The .csv files in some `load_date=` folders under `root`."""
-
-    def __init__(self, spark: SparkSession, root: str, folders: Iterable[str]) -> None:
-        self._spark, self._root, self._folders = spark, root, list(folders)
-        self._listing = self.reader(LISTING_COLUMNS).format("binaryFile").load(self._folders)
-
-    def reader(self, columns: str) -> DataFrameReader:
-        """A reader that sees only CSV files and adds `load_date` from their folder's name."""
-        reader = self._spark.read.schema(f"{columns}, load_date date")
-        return reader.options(basePath=self._root, pathGlobFilter="*.csv", **NO_LOCAL_CHECKSUMS)
-
-    def versions(self) -> DataFrame:
-        """Each non-empty file's `path`, `length` and `modificationTime`. None is opened."""
-        return self._listing.drop("content")
+    def __init__(self, spark: SparkSession, root: str, dates: Iterable[date] | None = None) -> None:
+        super().__init__(spark, root, "*.csv", dates)
 
     def headers(self) -> DataFrame:
-        """Each file's `header` and whether it `has_data`, from its first bytes alone."""
-        return self._peek(self._listing)
+        """The `names` in each file's header and whether it `has_data`, from its first bytes."""
+        paths = self.listing.select("load_date", "path")
+        columns = f"{paths.schema.toDDL()}, header binary, has_data boolean"
+        return _with_names(paths.mapInArrow(task_files.read_headers, columns))
 
-    def lines_of_small_files(self) -> DataFrame:
-        """The non-empty lines of the small files, headers included.
+    def chunks(self) -> DataFrame:
+        """The non-empty `lines` below each header, some hundred to a row, with its `names`.
 
-        The files are opened once and packed into a table, which all later passes read instead.
+        Files of every size go through this one splitter. Their bytes are not checked or changed.
         """
-        files = self._listing.where(_is_small()).select(
-            "load_date", "_metadata.file_path", F.col("content").cast("string")
+        start = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(SPLIT_BYTES)))
+        splits = (
+            self.listing.select("load_date", "file_path", "path", start.alias("start"))
+            .withColumn("end", F.col("start") + SPLIT_BYTES)
+            .repartition(shuffle_width(self.spark))
+            .sortWithinPartitions("load_date", "path", "start")
         )
-        packed = materialize(self._in_few_tasks(files).sortWithinPartitions("load_date"))
-        line = F.explode_outer("lines").alias("line_text")
-        return with_header(packed).select(*FILE_COLUMNS, line).where(F.col("line_text") != "")
-
-    def lines_of_large_files(self) -> DataFrame | None:
-        """The same for all other files, if there are any. Each is split over many tasks."""
-        large = self._listing.where(~_is_small())
-        if large.isEmpty():
-            return None
-        headers = Lookup(self._peek(large).select("file_path", "header", "names"), ["file_path"])
-        line = F.col("value")
-        line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-        lines = (
-            self.reader("value string")
-            .text(self._folders, lineSep="\n")
-            .where(~_is_small() & ~F.col("value").isin("", "\r"))
-            .select("load_date", "_metadata.file_path", line.alias("line_text"))
-        )
-        return headers.add_to(lines).select(*FILE_COLUMNS, "line_text")
-
-    def _peek(self, listing: DataFrame) -> DataFrame:
-        paths = self._in_few_tasks(listing.select("load_date", "_metadata.file_path", "path"))
-        peeked = paths.mapInArrow(
-            task_files.read_headers, f"{paths.schema.toDDL()}, header binary, has_data boolean"
-        )
-        header = F.col("header").cast("string")
-        return peeked.withColumns({"header": header, "names": header_names(header)})
-
-    def _in_few_tasks(self, files: DataFrame) -> DataFrame:
-        """Spark would start a task for every few dozen files, however little is read of them."""
-        return files.coalesce(shuffle_width(self._spark))
+        columns = "load_date date, file_path string, header binary, lines array<binary>"
+        chunks = _with_names(splits.mapInArrow(task_files.read_splits, columns))
+        return chunks.withColumn("lines", F.col("lines").cast("array<string>"))
 
 
-def _is_small() -> Column:
-    return F.col("_metadata.file_size") <= SMALL_FILE_BYTES
+def _with_names(files: DataFrame) -> DataFrame:
+    """Replace the `header` by its `names`, which are null if its quoting or encoding is broken."""
+    names = header_names(F.try_validate_utf8(F.col("header").cast("string")))
+    return files.withColumn("names", names).drop("header")

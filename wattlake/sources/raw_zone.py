@@ -2,25 +2,27 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.functions import csv_text
 from wattlake.sources.csv_files import DIALECT, csv_writer
-from wattlake.sources.dated_table import SIZED_FILES, dated_folders
-from wattlake.sources.export_lines import sound_lines, values_by_name
+from wattlake.sources.dated_table import MIN_ROWS_PER_FILE, SIZED_FILES, dates_in
+from wattlake.sources.export_lines import values_by_name
 from wattlake.sources.lake import Lake
+from wattlake.sources.listing import LoadVersion
 from wattlake.sources.raw_files import RawFiles
 from wattlake.sources.scratch import materialize
 
 # Catalogs ignore case and reject most punctuation, so only such header names become columns.
-COLUMN_NAME = r"[a-z0-9_]+"
-# Fields under any other name, such as 'Precio', are kept in this column as a JSON object.
-RESCUED = "_rescued"
+COLUMN_NAME = r"(?!load_date$)[a-z0-9_]+"
+# Fields under any other name, such as 'Precio', are kept in this column as a JSON object. Its
+# dollar sign keeps it apart from every header name.
+RESCUED = "rescued$"
 RESERVED_NAMES = ("load_date", RESCUED)
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
@@ -38,13 +40,17 @@ class RawBatch:
 
 @dataclass(frozen=True)
 class RawLoads:
-    """What was found in the raw zone: the days, their records and their malformed lines."""
+    """What was found in the raw zone: each day's version, the records and the malformed lines."""
 
-    dates: list[date]
+    versions: dict[date, LoadVersion]
     batches: list[RawBatch]
     malformed: DataFrame | None = None
     malformed_count: int = 0
 
+    @property
+    def dates(self) -> list[date]:
+        return list(self.versions)
+
 
 def write_raw_loads(rows: DataFrame, lake: Lake, entity: str) -> None:
     """Land a table that has a `load_date` as raw CSV loads, replacing those days."""
@@ -52,6 +58,15 @@ def write_raw_loads(rows: DataFrame, lake: Lake, entity: str) -> None:
     writer.option("partitionOverwriteMode", "dynamic").save(lake.raw(entity), mode="overwrite")
 
 
+def replace_raw_loads(rows: DataFrame, lake: Lake, entity: str, dates: Iterable[date]) -> None:
+    """Make `rows` the whole raw loads of `dates`. A day without any keeps only its header."""
+    rows = materialize(rows)
+    write_raw_loads(rows, lake, entity)
+    for day in set(dates).difference(dates_in(rows)):
+        header_only = csv_writer(rows.drop("load_date").limit(0))
+        header_only.save(f"{lake.raw(entity)}/load_date={day}", mode="overwrite")
+
+
 def read_raw_loads(
     spark: SparkSession,
     lake: Lake,
@@ -63,116 +78,110 @@ def read_raw_loads(
     """Read the given loads of an entity, or all of them. No other day's files are touched.
 
     By default each line is one record under its own file's header. Large files are split over
-    tasks, and malformed lines are set aside. With `multiline`, quoted values may hold line
-    breaks; a day's files must then share one header, and a malformed record is an error.
+    tasks, and lines that are malformed or not UTF-8 are set aside. With `multiline`, quoted values
+    may hold line breaks; a day's files must then share one header, a malformed record is an
+    error, and the encoding is not checked.
     """
-    folders = dated_folders(spark, lake.raw(entity))
-    if load_dates is not None:
-        folders = {day: folders[day] for day in sorted(folders.keys() & set(load_dates))}
-    if not folders:
-        return RawLoads([], [])
-    files = RawFiles(spark, lake.raw(entity), folders.values())
-    return _read_multiline(files, folders) if multiline else _read_by_line(files, list(folders))
-
-
-def _read_by_line(files: RawFiles, dates: list[date]) -> RawLoads:
-    """One cheap pass finds each day's columns and malformed lines; a second gives the records."""
-    small, large = files.lines_of_small_files(), files.lines_of_large_files()
-    tally = _tally_lines(small if large is None else small.unionByName(large))
-    is_sound, is_header = F.col("reason").isNull(), _is_header()
-    header_repeats = (
-        tally.where(is_sound & is_header)
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .select(small.columns)
+    files = RawFiles(spark, lake.raw(entity), load_dates)
+    if not files.folders:
+        return RawLoads({}, [])
+    return _read_multiline(files) if multiline else _read_by_line(files)
+
+
+def _read_by_line(files: RawFiles) -> RawLoads:
+    """Read and check each line once. Columns, records and quarantine all come from that pass."""
+    totals = Observation()
+    checked = materialize(
+        files.chunks()
+        .withColumn("reasons", F.transform("lines", _reason))
+        .withColumn("malformed", F.size(F.array_compact("reasons")))
+        .withColumn("sound", F.size("lines") - F.col("malformed"))
+        .observe(
+            totals,
+            F.sum("sound").alias("sound"),
+            F.sum("malformed").alias("malformed"),
+            F.approx_count_distinct("file_path").alias("files"),
+        )
     )
-    scattered = small.where(~is_header).unionByName(header_repeats)
-
-    # One row per day and distinct header, which is at most one per listed file. The malformed
-    # lines of a day are counted under no names.
-    by_header = tally.groupBy("load_date", F.when(is_sound, F.col("names")).alias("names"))
-    headers = by_header.agg(F.sum("copies").alias("rows")).collect()
-
     batches = []
-    for columns, days in _days_by_columns([header for header in headers if header.names]).items():
-        # A split of a large file belongs to one day already; only the other rows are regrouped.
-        rows = SIZED_FILES.distribute(_records(scattered, columns, days), "load_date")
-        if large is not None:
-            rows = rows.unionByName(_records(large.where(~is_header), columns, days))
-        batches.append(RawBatch(days, rows))
-    malformed = tally.where(~is_sound).select(
-        "file_path", "reason", "line_text", "copies", "load_date"
+    for columns, days in _days_by_columns(checked).items():
+        chunks = checked.where(F.col("load_date").isin(days)).drop("file_path")
+        if totals.get["sound"] < MIN_ROWS_PER_FILE * totals.get["files"]:
+            chunks = SIZED_FILES.distribute(chunks, "load_date")
+        batches.append(RawBatch(days, _records(chunks, columns)))
+    malformed = (
+        _lines(checked.where(F.col("malformed") > 0))
+        .where(F.col("reason").isNotNull())
+        .withColumn("line_text", F.make_valid_utf8("line_text"))
+        .groupBy("file_path", "reason", "line_text", "load_date")
+        .agg(F.count("*").alias("copies"))
     )
-    malformed_count = sum(header.rows for header in headers if not header.names)
-    return RawLoads(dates, batches, malformed, malformed_count)
+    return RawLoads(files.versions(), batches, malformed, totals.get["malformed"] or 0)
 
 
-def _tally_lines(lines: DataFrame) -> DataFrame:
-    """Count the data lines by header, keeping file and text of malformed ones and header repeats.
+def _reason(line: Column) -> Column:
+    fault = csv_text.malformed_reason(line, F.col("names"))
+    return F.when(F.is_valid_utf8(line), fault).otherwise("bad_encoding")
 
-    A split scan cannot tell which copy of the header came first, so one copy per file is
-    taken off here, and the others rejoin the records later.
-    """
-    is_notable = F.col("reason").isNotNull() | _is_header()
-    details = [F.when(is_notable, F.col(name)).alias(name) for name in ("file_path", "line_text")]
-    return materialize(
-        lines.withColumn("reason", csv_text.malformed_reason(F.col("line_text"), F.col("names")))
-        .groupBy("load_date", "header", "reason", *details)
-        .count()
-        .withColumn("copies", F.col("count") - _is_header().cast("long"))
-        .where(F.col("copies") > 0)
-        .withColumn("names", csv_text.header_names(F.col("header")))
-    )
+
+def _lines(chunks: DataFrame) -> DataFrame:
+    lines = chunks.select("*", F.posexplode_outer("lines").alias("place", "line_text"))
+    return lines.withColumn("reason", F.get("reasons", F.col("place")))
 
 
-def _days_by_columns(headers: Sequence[Row]) -> dict[tuple[str, ...], list[date]]:
+def _days_by_columns(chunks: DataFrame) -> dict[tuple[str, ...], list[date]]:
     """Group days by the columns that their files have, ordered as in the most used header."""
-    columns_of_day = defaultdict(dict)
-    for header in sorted(headers, key=lambda row: (row.load_date, -row.rows, row.names)):
-        columns = (name if _is_column(name) else RESCUED for name in header.names)
-        columns_of_day[header.load_date].update(dict.fromkeys(columns))
+    column = F.when(F.col("name").rlike(rf"\A{COLUMN_NAME}\z"), F.col("name")).otherwise(RESCUED)
+    places = (
+        chunks.where(F.col("sound") > 0)
+        .groupBy("load_date", "names")
+        .agg(F.sum("sound").alias("rows"))
+        .select("*", F.posexplode("names").alias("position", "name"))
+        .groupBy("load_date", column.alias("column"))
+        .agg(F.min(F.struct(-F.col("rows"), F.xxhash64("names"), "position")).alias("place"))
+    )
+    columns_of_day = defaultdict(list)
+    for day, _, name in sorted(places.select("load_date", "place", "column").collect()):
+        columns_of_day[day].append(name)
     order_of, days = {}, defaultdict(list)
     for day, columns in columns_of_day.items():
         days[order_of.setdefault(frozenset(columns), tuple(columns))].append(day)
     return days
 
 
-def _records(lines: DataFrame, columns: Sequence[str], days: Sequence[date]) -> DataFrame:
+def _records(chunks: DataFrame, columns: Sequence[str]) -> DataFrame:
     plain = [name for name in columns if name != RESCUED]
     values = values_by_name(plain)
     if RESCUED in columns:
         names, fields = F.col("names"), F.col("fields")
         others = F.array_except(names, F.lit(plain).cast("array<string>"))
-        their_values = F.transform(others, lambda name: csv_text.value_under(name, names, fields))
-        as_json = F.to_json(F.map_from_arrays(others, their_values))
-        values.append(F.when(F.size(others) > 0, as_json).alias(RESCUED))
-    return sound_lines(lines.where(F.col("load_date").isin(days))).select(*values, "load_date")
+        chunks = chunks.withColumn("others", others)
+        their_values = F.transform("others", lambda name: csv_text.value_under(name, names, fields))
+        as_json = F.to_json(F.map_from_arrays("others", their_values))
+        values.append(F.when(F.size("others") > 0, as_json).alias(RESCUED))
+    sound = _lines(chunks).where(F.col("reason").isNull())
+    split = sound.withColumn("fields", csv_text.split_fields(F.col("line_text")))
+    return split.select(*values, "load_date")
 
 
-def _read_multiline(files: RawFiles, folders: Mapping[date, str]) -> RawLoads:
+def _read_multiline(files: RawFiles) -> RawLoads:
     """Read with Spark's own CSV reader, in one scan for all days that share a header."""
-    headers = files.headers().where("has_data").select("load_date", "names").distinct()
-    names_of_day, days_of_names = {}, defaultdict(list)
-    for day, names in sorted(headers.collect(), key=lambda header: header.load_date):
-        if names is None or names != names_of_day.setdefault(day, names):
-            raise ValueError(f"The files in {folders[day]} need one sound header.")
+    is_shared = F.bool_and(F.col("names").isNotNull()) & (F.min("names") == F.max("names"))
+    by_day = files.headers().where("has_data").groupBy("load_date")
+    days_of_names = defaultdict(list)
+    for day, names in sorted(by_day.agg(F.when(is_shared, F.min("names"))).collect()):
+        if names is None:
+            raise ValueError(f"The files in {files.folders[day]} need one sound header.")
         days_of_names[tuple(names)].append(day)
 
     batches = []
     for names, days in days_of_names.items():
         slots = ", ".join(f"_{position} string" for position in range(len(names)))
         reader = files.reader(slots).options(**DIALECT, mode="FAILFAST", multiLine=True)
-        rows = reader.csv([folders[day] for day in days])
+        rows = reader.csv([files.folders[day] for day in days])
         value = {name: F.col(f"_{names.index(name)}").alias(name) for name in names}
-        columns = [value[name] for name in value if _is_column(name)]
-        if others := [value[name] for name in value if not _is_column(name)]:
+        columns = [value[name] for name in value if re.fullmatch(COLUMN_NAME, name)]
+        if others := [value[name] for name in value if not re.fullmatch(COLUMN_NAME, name)]:
             columns.append(F.to_json(F.struct(*others), KEEP_NULLS).alias(RESCUED))
         batches.append(RawBatch(days, rows.select(*columns, "load_date")))
-    return RawLoads(list(folders), batches)
-
-
-def _is_header() -> Column:
-    return F.col("line_text").eqNullSafe(F.col("header"))
-
-
-def _is_column(name: str) -> bool:
-    return bool(re.fullmatch(COLUMN_NAME, name)) and name not in RESERVED_NAMES
+    return RawLoads(files.versions(), batches)

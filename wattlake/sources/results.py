@@ -33,6 +33,16 @@ def save_result(result: DataFrame, lake: Lake, name: str) -> SavedResult:
     return SavedResult(folder, written.get["rows"])
 
 
+def save_and_reread(result: DataFrame, lake: Lake, name: str) -> DataFrame:
+    """Compute a result of plain columns once, save it, and return exactly the saved rows.
+
+    Null and empty text stay apart, except in a result of one column, where both are empty text.
+    """
+    slots = result.toDF(*[f"_{position}" for position in range(len(result.columns))])
+    folder = save_result(result, lake, name).folder
+    return _read_exactly(result.sparkSession, folder, slots.schema).toDF(*result.columns)
+
+
 def read_result(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
     """Read a saved result with its report's schema, or else as text. Empty text becomes null.
 
@@ -40,3 +50,40 @@ def read_result(spark: SparkSession, folder: str, schema: StructType | None = No
     """
     reader = spark.read.options(**DIALECT, enforceSchema=schema is None)
     return reader.csv(folder, schema, mode="FAILFAST", multiLine=True)
+
+
+def saved_runs(spark: SparkSession, lake: Lake, name: str) -> list[str]:
+    """The runs of a report, including any that a stopped rewrite left only as a draft."""
+    folders = lake.results(name), lake.temp(f"results/{name}")
+    return sorted({run for folder in folders for run in storage.child_names(spark, folder)})
+
+
+def read_for_rewrite(
+    spark: SparkSession, lake: Lake, name: str, run: str
+) -> tuple[DataFrame, bool]:
+    """A run's rows as text, and whether they are the draft of a rewrite that did not finish."""
+    folder, draft = f"{lake.results(name)}/{run}", lake.temp(f"results/{name}/{run}")
+    if storage.is_complete(spark, draft):
+        return spark.read.parquet(draft), True
+    return _read_exactly(spark, folder), False
+
+
+def rewrite_result(rows: DataFrame, lake: Lake, name: str, run: str) -> None:
+    """Replace a run by rows derived from it. A draft holds them while the run is written over."""
+    spark, draft = rows.sparkSession, lake.temp(f"results/{name}/{run}")
+
+    def write(source: DataFrame) -> None:
+        writer = csv_writer(source).option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer.save(f"{lake.results(name)}/{run}", mode="overwrite")
+
+    if storage.is_complete(spark, draft):
+        write(rows)
+        rows = _read_exactly(spark, f"{lake.results(name)}/{run}")
+    with storage.draft(rows, draft) as drafted:
+        write(drafted)
+
+
+def _read_exactly(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
+    # Spark reads an unquoted empty field as `nullValue`, which no quoted field can equal.
+    reader = spark.read.options(**DIALECT, nullValue=uuid4().hex, lineSep="\n")
+    return reader.csv(folder, schema, mode="FAILFAST", multiLine=True)

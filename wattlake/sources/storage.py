@@ -1,7 +1,7 @@
-"""Folder listings and clean-up through the file systems that the Spark session knows."""
+"""Listings, small files and clean-up through the file systems that the Spark session knows."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +27,30 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small file of metadata, in place of any earlier one."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, or None if it does not exist."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file unless the target is there already, as after a move that was cut short."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if not (file_system.exists(new) or file_system.rename(old, new)):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
 def write_marked(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
     """Write Parquet followed by a completion marker, in place of all that the folder held."""
     marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
@@ -72,7 +96,7 @@ def draft(rows: DataFrame, folder: str) -> Iterator[DataFrame]:
     After a failure the draft stays for inspection, until the next attempt writes over it.
     """
     spark = rows.sparkSession
-    rows.write.parquet(folder, mode="overwrite")
+    write_marked(rows, folder)
     yield spark.read.schema(rows.schema).parquet(folder)
     file_system, location = _locate(spark, folder)
     file_system.delete(location, True)

@@ -1,7 +1,8 @@
 """File access from inside tasks, for what Spark's writers and readers cannot do.
 
-Spark names its output files itself and cannot stop reading after a file's first line. The raw
-zone needs both, so these helpers reach the same storage through Arrow's file systems.
+Spark names its output files itself, and its split scans cannot tell a file's first or last line
+from any other. The raw zone needs both, so these helpers reach the same storage through Arrow's
+file systems.
 """
 
 import codecs
@@ -11,7 +12,8 @@ import shutil
 import sys
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain, islice
+from itertools import batched
+from typing import BinaryIO
 from uuid import uuid4
 
 import pyarrow as pa
@@ -24,6 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Hadoop's URI schemes that Arrow knows under another name.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 COPY_BUFFER_BYTES = 8 * 1024 * 1024
+CHUNK_BYTES, CHUNKS_PER_BATCH = 32 * 1024, 128
 COPY_COLUMNS = ("content", "source", "target")
 
 
@@ -35,7 +38,7 @@ class TaskFiles:
 
     def open(self, uri: str) -> pa.NativeFile:
         store, path = self._locate(uri)
-        return store.open_input_stream(path, compression=None)
+        return store.open_input_file(path)
 
     def names_in(self, folder: str) -> list[str]:
         """The sorted names of the files directly inside a folder."""
@@ -58,12 +61,16 @@ class TaskFiles:
             store.delete_file(hidden)
             raise
 
-    def first_lines(self, uri: str, count: int) -> list[bytes]:
-        """Up to `count` leading non-empty lines, without byte order mark or line ends."""
-        with io.BufferedReader(self.open(uri)) as file:
-            lines = chain([file.readline().removeprefix(codecs.BOM_UTF8)], file)
-            texts = (line.removesuffix(b"\n").removesuffix(b"\r") for line in lines)
-            return list(islice(filter(None, texts), count))
+    def holds(self, uri: str, source: pa.NativeFile) -> bool:
+        """Whether there is a file with exactly these bytes."""
+        store, path = self._locate(uri)
+        if store.get_file_info(path).size != source.size():
+            return False
+        with self.open(uri) as stored:
+            return all(
+                stored.read_at(COPY_BUFFER_BYTES, start) == source.read_at(COPY_BUFFER_BYTES, start)
+                for start in range(0, source.size(), COPY_BUFFER_BYTES)
+            )
 
     def _locate(self, uri: str) -> tuple[fs.FileSystem, str]:
         scheme, _, rest = uri.partition(":")
@@ -74,20 +81,68 @@ class TaskFiles:
         return store, f"{base.rstrip('/')}/{path}"
 
 
+def split_lines(data: bytes) -> list[bytes]:
+    """The non-empty lines, without their LF or CRLF. A lone CR is not a line end."""
+    return list(filter(None, data.replace(b"\r\n", b"\n").split(b"\n")))
+
+
+def next_line(file: BinaryIO) -> bytes | None:
+    """The next non-empty line. A byte order mark at the start of the file is skipped."""
+    mark = b"" if file.tell() else codecs.BOM_UTF8
+    for line in file:
+        if found := split_lines(line.removeprefix(mark)):
+            return found[0]
+        mark = b""
+    return None
+
+
 def read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add the `header` line of the file at each row's `path`, and whether it `has_data`."""
     files = TaskFiles()
+
+    def first_lines(uri: str) -> tuple[bytes | None, bytes | None]:
+        with io.BufferedReader(files.open(uri)) as file:
+            return next_line(file), next_line(file)
+
     for batch in batches:
-        starts = [files.first_lines(uri, 2) for uri in batch["path"].to_pylist()]
-        headers = pa.array([lines[0] if lines else None for lines in starts], pa.binary())
-        has_data = pa.array([len(lines) > 1 for lines in starts], pa.bool_())
+        starts = list(map(first_lines, batch["path"].to_pylist()))
+        headers = pa.array([header for header, _ in starts], pa.binary())
+        has_data = pa.array([line is not None for _, line in starts], pa.bool_())
         yield batch.append_column("header", headers).append_column("has_data", has_data)
 
 
+def read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each `path`, `start` and `end` by the file's `header` and chunks of its `lines`."""
+    files = TaskFiles()
+
+    def chunks(path: str, start: int, end: int, **others: object) -> Iterator[dict]:
+        with io.BufferedReader(files.open(path), COPY_BUFFER_BYTES // 8) as file:
+            header = next_line(file)
+            for lines in lines_between(file, start, end):
+                yield {**others, "header": header, "lines": lines}
+
+    found = (chunk for batch in batches for split in batch.to_pylist() for chunk in chunks(**split))
+    for rows in batched(found, CHUNKS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def lines_between(file: BinaryIO, start: int, end: int) -> Iterator[list[bytes]]:
+    """Chunks of the unread, non-empty lines that begin at or after `start` and before `end`."""
+    if start > file.tell():
+        file.seek(start - 1)
+        file.readline()
+    while (left := end - file.tell()) > 0:
+        if not (data := file.read(min(left, CHUNK_BYTES) - 1) + file.readline()):
+            break
+        if lines := split_lines(data):
+            yield lines
+
+
 def put_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each row's `content`, or the file at its `source`, to its `target`, if it has one.
 
-    Those columns are replaced by an `error`, which is null unless the write failed.
+    Those columns are replaced by an `error`, which is null unless the write failed. A target that
+    has these bytes already is left alone, so that its load does not look changed.
     """
     files = TaskFiles()
 
@@ -95,7 +150,9 @@ def put_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         try:
             if target:
                 with files.open(source) if source else pa.BufferReader(content) as data:
-                    files.put(data, target)
+                    if not files.holds(target, data):
+                        data.seek(0)
+                        files.put(data, target)
         except (OSError, pa.ArrowInvalid) as error:
             return str(error)
         return None

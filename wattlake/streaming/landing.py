@@ -17,8 +17,9 @@ MANIFEST_SCHEMA = (
 
 
 def manifest(spark: SparkSession, lake: Lake) -> KeyedTable:
-    """The version, size and checksum of the file under each raw key."""
-    return KeyedTable(spark, lake.curated("raw_manifest"), MANIFEST_SCHEMA, ["raw_key"])
+    """The version, size and checksum of the file under each raw key, clustered by load date."""
+    path, day_folder = lake.curated("raw_manifest"), "split_part(raw_key, '/', -2)"
+    return KeyedTable(spark, path, MANIFEST_SCHEMA, ["raw_key"], cluster_by=day_folder)
 
 
 def land_continuously(exports: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:

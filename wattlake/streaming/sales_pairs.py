@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattlake.entities import CUSTOMERS, TRANSACTIONS
 from wattlake.operators.frames import literal_frame, stack
-from wattlake.operators.pairs import pairs_added_by, sale_customer_pairs
+from wattlake.operators.pairs import BY_NAME, pairs_added_by, sale_customer_pairs
 from wattlake.operators.standardize import standardize
 from wattlake.operators.transactions import named_sales
 from wattlake.sources import storage
+from wattlake.sources.keyed_table import GrowingTable
 from wattlake.sources.lake import Lake
 from wattlake.sources.scratch import scratch_scope
 from wattlake.streaming.runner import start
@@ -27,28 +28,52 @@ def pair_continuously(
     """Append each pair of a sale and a customer record of its name to a table, exactly once.
 
     Either side may be arbitrarily late, so nothing can ever be forgotten. A stream-stream join
-    would hold all sales in the state store, with a hot name's in one partition. Here both sides
-    are kept as Parquet by batch, and each batch joins only what it brings to what is there.
+    would hold all sales in the state store, with a hot name's in one partition. Here each side is
+    kept as Parquet, clustered by name, and a batch reads only the names that it brings.
     """
-    spark, history = raw_transactions.sparkSession, lake.curated(f"{PAIRS_TABLE}_inputs")
     sales = named_sales(standardize(raw_transactions)).drop("cantidad_comprada", "precio")
-    arrivals = stack({TRANSACTIONS: sales, CUSTOMERS: standardize(raw_customers)})
+    records = standardize(raw_customers).withColumnRenamed("nombre", "nombre_entidad")
+    sides = {TRANSACTIONS: sales, CUSTOMERS: records.dropna(subset=BY_NAME)}
 
     @scratch_scope()
     def pair(rows: DataFrame, batch_id: int) -> None:
-        rows.write.parquet(f"{history}/batch={batch_id}", mode="overwrite", partitionBy="entity")
-        seen = spark.read.schema(f"{rows.schema.toDDL()}, batch bigint").parquet(history)
-        sides = [seen.where(F.col("entity") == entity) for entity in (TRANSACTIONS, CUSTOMERS)]
-        is_new = F.col("batch") == batch_id
-        pairs = pairs_added_by(*sides, is_new) if batch_id else sale_customer_pairs(*sides)
-        pairs.write.parquet(f"{lake.curated(PAIRS_TABLE)}/batch={batch_id}", mode="overwrite")
+        spark, folder = rows.sparkSession, f"{lake.curated(PAIRS_TABLE)}/batch={batch_id}"
+        new, history = {}, {}
+        for entity, side in sides.items():
+            new[entity] = rows.where(F.col("entity") == entity).select(side.columns)
+            path = lake.curated(f"{PAIRS_TABLE}_{entity}")
+            history[entity] = GrowingTable(spark, path, side.schema.toDDL(), BY_NAME)
+        # The history takes a batch only after its pairs are complete, so no replay meets itself.
+        if not storage.is_complete(spark, folder):
+            storage.write_marked(_new_pairs(new, history, is_first=not batch_id), folder)
+        for entity, table in history.items():
+            table.append(new[entity], batch_id)
 
-    return start(arrivals.writeStream.foreachBatch(pair), lake, PAIRS_TABLE, every)
+    return start(stack(sides).writeStream.foreachBatch(pair), lake, PAIRS_TABLE, every)
 
 
 def read_pairs(spark: SparkSession, lake: Lake) -> DataFrame:
-    """All pairs found so far."""
-    folder = lake.curated(PAIRS_TABLE)
-    if not storage.exists(spark, folder):
+    """The pairs of all finished batches."""
+    table = lake.curated(PAIRS_TABLE)
+    numbers = sorted(int(name.removeprefix("batch=")) for name in storage.child_names(spark, table))
+    folders = [f"{table}/batch={number}" for number in numbers]
+    if folders and not storage.is_complete(spark, folders[-1]):
+        folders.pop()
+    if not folders:
         return literal_frame(spark, [], PAIRS_SCHEMA)
-    return spark.read.schema(PAIRS_SCHEMA).parquet(folder).drop("batch")
+    return spark.read.schema(PAIRS_SCHEMA).parquet(*folders)
+
+
+def _new_pairs(
+    new: dict[str, DataFrame], history: dict[str, GrowingTable], is_first: bool
+) -> DataFrame:
+    def with_earlier(entity: str, other: str) -> DataFrame:
+        """A side's new rows, and its earlier ones of the names that are new on the other."""
+        earlier = history[entity].read(only=new[other].select(BY_NAME).distinct())
+        return stack({"new": new[entity], "old": earlier}, "age")
+
+    sales = with_earlier(TRANSACTIONS, CUSTOMERS)
+    records = with_earlier(CUSTOMERS, TRANSACTIONS).withColumnRenamed("nombre_entidad", "nombre")
+    if is_first:
+        return sale_customer_pairs(sales, records)
+    return pairs_added_by(sales, records, F.col("age") == "new")

@@ -9,7 +9,10 @@ from wattlake.functions.numbers import is_finite, sum_where
 from wattlake.operators.frames import literal_frame
 from wattlake.operators.standardize import standardize
 from wattlake.operators.transactions import with_amount
+from wattlake.plans.maintenance import correction_ledger, publish_corrected
 from wattlake.plans.staging import read_staged, staged_table
+from wattlake.sources import storage
+from wattlake.sources.dated_table import SIZED_FILES, DatedTable, dated_folders
 from wattlake.sources.keyed_table import KeyedTable
 from wattlake.sources.lake import Lake
 from wattlake.streaming.runner import start
@@ -23,14 +26,26 @@ def stage_continuously(
 ) -> StreamingQuery:
     """Standardize a stream and append each row to its own load, exactly once.
 
-    The file sink logs what it commits, and readers of the entity's folder see only that. The
-    stream must therefore own the folder: loads that a batch job put there would be hidden.
+    A batch is drafted in full, in as few files per day as its size allows, and its files are then
+    moved into the table. A replay only moves what is left. The table stays plain Parquet, so its
+    days can be corrected and compacted between batches. Rows that arrive for a day that has been
+    corrected belong to the replaced version, and go to the quarantine.
     """
-    table = staged_table(raw.sparkSession, lake, entity)
-    if table.dates() and not table.is_stream_sink():
-        raise ValueError(f"{table.path} holds batch loads, which a stream's log would hide.")
-    writer = standardize(raw).writeStream.format("parquet").option("path", table.path)
-    return start(writer.partitionBy("load_date"), lake, f"stage_{entity}", every)
+    spark, name = raw.sparkSession, f"stage_{entity}"
+    table, draft = staged_table(spark, lake, entity), f"{lake.progress(name)}/draft"
+    superseded = DatedTable(spark, lake.quarantine(f"{entity}_superseded"))
+
+    def append(rows: DataFrame, batch_id: int) -> None:
+        marker = f"{draft}/_batch-{batch_id}"
+        if not storage.exists(spark, marker):
+            storage.write_marked(SIZED_FILES.distribute(rows, "load_date"), draft, "load_date")
+            storage.write_text(spark, marker)
+        drafts = dated_folders(spark, draft)
+        corrected = drafts.keys() & correction_ledger(spark, lake, entity).dates()
+        superseded.take_files({day: drafts.pop(day) for day in corrected})
+        table.take_files(drafts)
+
+    return start(standardize(raw).writeStream.foreachBatch(append), lake, name, every)
 
 
 def correction_versions(spark: SparkSession, lake: Lake) -> KeyedTable:
@@ -60,10 +75,11 @@ def correct_continuously(raw: DataFrame, lake: Lake, every: str | None = None) -
         rows.join(current, VERSION, "left_semi").write.parquet(
             f"{inbox}/batch={batch_id}", mode="overwrite", partitionBy="load_date"
         )
-        days = F.col("load_date").isin([version.load_date for version in changed])
-        received = spark.read.schema(rows.schema).parquet(inbox).where(days)
+        days = [version.load_date for version in changed]
+        kept = spark.read.schema(rows.schema).parquet(inbox)
+        received = kept.where(F.col("load_date").isin(days))
         loads = received.join(current, VERSION, "left_semi").drop("exported_at", "batch")
-        staged_table(spark, lake, TRANSACTIONS).publish(loads)
+        publish_corrected(spark, lake, TRANSACTIONS, loads, days)
 
     return start(standardize(raw).writeStream.foreachBatch(correct), lake, "correct_loads", every)
 
