@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattlake.market import bridge, prices, suppliers, volumes
+from wattlake.market.mart import TradingMart
 from wattlake.market.monthly_totals import MonthlyTotals
+from wattlake.plans.maintenance import with_corrections
 from wattlake.sources.scratch import scratch_lake
 from wattlake.sources.tables import Tables
 
@@ -67,3 +69,11 @@ def like_for_like_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each week's change in revenue into customers gained and lost, volume and price."""
     return bridge.revenue_bridge(Tables(spark, data_dir).transactions)
+
+
+def build_trading_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the corrected loads as facts with party and energy dimensions, and read them back."""
+    tables, mart = Tables(spark, data_dir), TradingMart(spark, scratch_lake(spark))
+    transactions = with_corrections(tables.transactions, tables.corrections)
+    mart.build(transactions, tables.customers, tables.suppliers)
+    return mart.read()

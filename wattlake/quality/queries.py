@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattlake.entities import TRANSACTIONS
 from wattlake.quality import drift, export_checks, join_checks, load_checks, repairs, value_checks
+from wattlake.quality.misread_exports import store_misread_records
 from wattlake.sources.scratch import scratch_lake
 from wattlake.sources.tables import Tables
 
@@ -99,3 +100,8 @@ def energy_source_aliases(
 ) -> DataFrame:
     """Map misspelt energy codes and synonyms to the source that they stand for."""
     return repairs.source_aliases(Tables(spark, data_dir).transactions, main_share)
+
+
+def recover_misread_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store for review the records of exports with an odd file name, separator or column name."""
+    return store_misread_records(Tables(spark, data_dir).export_files, scratch_lake(spark))
