@@ -90,12 +90,12 @@ def test_a_caught_up_day_can_be_corrected(spark, lake, exports, tmp_path):
     assert bag(read_staged(spark, lake, TRANSACTIONS).select("nombre_entidad")) == {("Bea",): 1}
 
 
-def test_corrections_stay_through_every_job_of_one_session(spark, lake, database, exports, tmp_path):
+def test_corrections_stay_through_all_jobs_of_a_session(spark, lake, database, exports, tmp_path):
     def run(*arguments, root=lake.root):
         assert main([*arguments, "--lake", root]) == 0
 
     def names(entity):
-        return {row[0] for row in spark.table(f"{database}.{entity}")[[NAME_COLUMN[entity]]].collect()}
+        return {row[NAME_COLUMN[entity]] for row in spark.table(f"{database}.{entity}").collect()}
 
     def curated(of):
         tables = (current_customers, history, MonthlyTotals, SalesTable)

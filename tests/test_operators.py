@@ -178,7 +178,7 @@ def test_near_pairs_misses_nothing(spark, rng, max_distance, budget):
 
 def test_the_nearest_pairs_survive_the_shortcut_for_crowded_keys(spark, rng):
     targets = [f"Comercial Andina {number:04}" for number in rng.sample(range(3000), 400)]
-    probes = {f"Comercial Andina {rng.randrange(9999):04}{rng.choice(['', 'x'])}" for _ in range(40)}
+    probes = {f"Comercial Andina {rng.randrange(9999):04}{ending}" for ending in ["", "x"] * 20}
     frames = [literal_frame(spark, zip(texts), "text string") for texts in (probes, targets)]
 
     pairs = set(bag(near_pairs(*frames, 2, nearest_only=True, comparisons_per_text=2)))

@@ -139,7 +139,7 @@ def test_shuffle_files_are_released_when_their_query_ends(spark):
     blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
 
     def shuffle_files():
-        return {path for folder in blocks.localDirsString() for path in Path(folder).rglob("*.data")}
+        return {path for root in blocks.localDirsString() for path in Path(root).rglob("*.data")}
 
     before = shuffle_files()
     with scratch.shuffles_released(spark):

@@ -110,7 +110,8 @@ def test_the_whole_run_can_be_repeated(spark, lake, database, odd_dir):
 
 def test_a_replaced_export_takes_back_what_it_brought(spark, lake, database):
     def upload(*files):
-        rows = [(0, moment(n), "clientes.csv", f"identificacion,nombre\n{text}") for n, text in files]
+        header = "identificacion,nombre\n"
+        rows = [(0, moment(number), "clientes.csv", header + text) for number, text in files]
         outcome = propagate_exports(raw(spark, EXPORT_FILES, rows), lake, database)
         stored = records.current_customers(spark, lake).read().select("identificacion", "nombre")
         return outcome.staging[0].published, dict(stored.collect())

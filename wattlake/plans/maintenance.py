@@ -20,12 +20,17 @@ from wattlake.sources.scratch import materialize
 ONE_PLAIN_FILE = FileLayout(files=1, compression="none")
 
 
-def latest_versions(corrections: DataFrame) -> DataFrame:
+def without_superseded(corrections: DataFrame) -> DataFrame:
     """Of each corrected day, the rows of the version that was exported last."""
     latest = corrections.groupBy("load_date").agg(F.max("exported_at").alias("exported_at"))
     # One row per calendar day, so the broadcast is bounded.
     rows = corrections.join(F.broadcast(latest), ["load_date", "exported_at"], "left_semi")
-    return rows.select(corrections.drop("exported_at").columns)
+    return rows.select(corrections.columns)
+
+
+def latest_versions(corrections: DataFrame) -> DataFrame:
+    """Those rows as plain loads."""
+    return without_superseded(corrections).drop("exported_at")
 
 
 def with_corrections(loads: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -85,7 +85,7 @@ class DatedTable:
         return list(dated_folders(self.spark, self.path, self.column))
 
     def is_stream_sink(self) -> bool:
-        """Whether Spark's file sink writes here. Only the files in its log then count as written."""
+        """Whether Spark's file sink writes here. Only the files in its log then count."""
         return storage.exists(self.spark, f"{self.path}/_spark_metadata")
 
     def read(

@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from wattlake.entities import ENTITIES
 from wattlake.operators.frames import literal_frame
-from wattlake.sources import storage
-from wattlake.sources.task_files import TaskFiles
+from wattlake.operators.skew import shuffle_width
+from wattlake.sources import storage, task_files
+from wattlake.sources.scratch import materialize
 
 
 def list_export_folder(
     spark: SparkSession, folder: str, run_at: datetime | None = None
 ) -> DataFrame:
-    """An export source for the files now in a folder. They are copied later, by tasks.
+    """An export source for the files now in a folder. A task lists them, and tasks copy them.
 
     Spark's own file listing would hide empty files and names that start with an underscore.
     """
@@ -27,10 +28,17 @@ def list_export_folder(
     if run_at.tzinfo:
         run_at = run_at.astimezone(UTC).replace(tzinfo=None)
     location = storage.qualified(spark, folder)
-    names = TaskFiles().names_in(location)
-    rows = [(number, run_at, name, f"{location}/{name}") for number, name in enumerate(names)]
-    schema = "file_id bigint, run_at timestamp_ntz, file_path string, source string"
-    return literal_frame(spark, rows, schema)
+    if not storage.exists(spark, location):
+        raise FileNotFoundError(f"There is no folder {location}.")
+    listed = literal_frame(spark, [[location]], "folder string").mapInArrow(
+        task_files.list_folders, "file_id bigint, file_path string"
+    )
+    return materialize(listed.repartition(shuffle_width(spark))).select(
+        "file_id",
+        F.lit(run_at.isoformat()).cast("timestamp_ntz").alias("run_at"),
+        "file_path",
+        F.concat(F.lit(f"{location}/"), "file_path").alias("source"),
+    )
 
 
 def is_top_level_csv() -> Column:

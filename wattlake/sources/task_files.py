@@ -81,6 +81,13 @@ class TaskFiles:
         return store, f"{base.rstrip('/')}/{path}"
 
 
+def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each `folder` by the `file_path` of each file in it, numbered in `file_id`."""
+    for batch in batches:
+        for names in filter(None, map(TaskFiles().names_in, batch["folder"].to_pylist())):
+            yield pa.record_batch({"file_id": range(len(names)), "file_path": names})
+
+
 def split_lines(data: bytes) -> list[bytes]:
     """The non-empty lines, without their LF or CRLF. A lone CR is not a line end."""
     return list(filter(None, data.replace(b"\r\n", b"\n").split(b"\n")))

@@ -1,19 +1,21 @@
 """Feeding the staged transactions from streams: new rows, and corrected loads."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattlake.entities import TRANSACTIONS
 from wattlake.functions.numbers import is_finite, sum_where
-from wattlake.operators.frames import literal_frame
+from wattlake.operators.frames import literal_frame, union_all
 from wattlake.operators.standardize import standardize
 from wattlake.operators.transactions import with_amount
-from wattlake.plans.maintenance import correction_ledger, publish_corrected
+from wattlake.plans.maintenance import correction_ledger, publish_corrected, without_superseded
 from wattlake.plans.staging import read_staged, staged_table
 from wattlake.sources import storage
 from wattlake.sources.dated_table import SIZED_FILES, DatedTable, dated_folders
-from wattlake.sources.keyed_table import KeyedTable
+from wattlake.sources.keyed_table import GrowingTable, KeyedTable
 from wattlake.sources.lake import Lake
 from wattlake.streaming.runner import start
 
@@ -53,15 +55,25 @@ def correction_versions(spark: SparkSession, lake: Lake) -> KeyedTable:
     return KeyedTable(spark, lake.curated("correction_versions"), VERSION_SCHEMA, VERSION)
 
 
+class _Inbox(GrowingTable):
+    """The received rows of corrected days. Superseded versions drop out whenever writes merge."""
+
+    def _combined(self, changes: Sequence[DataFrame]) -> DataFrame:
+        return without_superseded(union_all(changes))
+
+    _current = _combined
+
+
 def correct_continuously(raw: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep each staged day at the newest version that a stream of corrections has delivered.
 
-    A version may span batches. Its rows are kept by batch, and the day is published again from
-    all of them, because appending would double rows when a batch is replayed. Rows of a version
-    that is already superseded are only noted.
+    A version may span batches. Its rows are kept in an inbox, and the day is published again
+    from all of them, because appending would double rows when a batch is replayed. Rows of a
+    version that is already superseded are only noted.
     """
     spark = raw.sparkSession
-    ledger, inbox = correction_versions(spark, lake), lake.curated("correction_rows")
+    ledger, staged = correction_versions(spark, lake), standardize(raw)
+    inbox = _Inbox(spark, lake.curated("correction_inbox"), staged.schema.toDDL(), ["load_date"])
 
     def correct(rows: DataFrame, batch_id: int) -> None:
         arrived = rows.select(VERSION).distinct()
@@ -72,16 +84,11 @@ def correct_continuously(raw: DataFrame, lake: Lake, every: str | None = None) -
         if not changed:
             return
         current = F.broadcast(literal_frame(spark, changed, VERSION_SCHEMA))
-        rows.join(current, VERSION, "left_semi").write.parquet(
-            f"{inbox}/batch={batch_id}", mode="overwrite", partitionBy="load_date"
-        )
-        days = [version.load_date for version in changed]
-        kept = spark.read.schema(rows.schema).parquet(inbox)
-        received = kept.where(F.col("load_date").isin(days))
-        loads = received.join(current, VERSION, "left_semi").drop("exported_at", "batch")
-        publish_corrected(spark, lake, TRANSACTIONS, loads, days)
+        inbox.append(rows.join(current, VERSION, "left_semi"), batch_id)
+        loads = inbox.read(only=current).drop("exported_at")
+        publish_corrected(spark, lake, TRANSACTIONS, loads, [day for day, _ in changed])
 
-    return start(standardize(raw).writeStream.foreachBatch(correct), lake, "correct_loads", every)
+    return start(staged.writeStream.foreachBatch(correct), lake, "correct_loads", every)
 
 
 def describe_corrected_loads(spark: SparkSession, lake: Lake) -> DataFrame:
