@@ -5,6 +5,7 @@ columns of `documents`, and any other column is ignored. A stage's result is sto
 before the next one reads it. An empty table passes through every stage.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from wattlake.llm import bpe, mixing, near_dedup, quality_rules, substring_dedup
 from wattlake.llm.corpus import read_table
 from wattlake.llm.queries import SOURCE_WEIGHTS, multilingual_tokenizer
-from wattlake.sources.scratch import materialize_steps
+from wattlake.session import build_session
+from wattlake.sources.scratch import materialize_steps, scratch_scope
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -69,3 +71,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_steps(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    args = parser.parse_args()
+    with scratch_scope():
+        run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
