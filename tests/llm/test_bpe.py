@@ -17,6 +17,7 @@ from wattlake.llm import bpe, queries
 from wattlake.llm.corpus import read_table
 from wattlake.operators.frames import literal_frame
 
+ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
 BYTE_RANKS = {bytes([byte]): byte for byte in range(256)}
 
 
@@ -34,7 +35,7 @@ def expected_ids():
 
 
 @settings(max_examples=300)
-@given(st.text(st.characters(exclude_categories=["Cn", "Cs"]) | st.sampled_from("aest' \n\x1c\x85")))
+@given(st.text(ASSIGNED | st.sampled_from("aest' \n\x1c\x85")))
 def test_any_text_encodes_as_in_tiktoken(tokenizer, expected_ids, text):
     ids = tokenizer.encode(pa.array([text]))
     assert ids.to_pylist() == [expected_ids(text)]

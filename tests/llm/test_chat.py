@@ -11,8 +11,8 @@ from wattlake.llm import chat
 from wattlake.llm.chat_template import ChatTemplate, Flattener, read_turns, unescape
 from wattlake.operators.frames import literal_frame
 
-CONTROLS = ["</turn>\n", '<turn role="assistant">', '<image tokens="1"/>', "&lt;", "&quot;", "&amp;"]
-HOSTILE = st.lists(st.sampled_from([*CONTROLS, *'&<>"\\\n🌞a'])).map("".join)
+CONTROLS = ["</turn>\n", '<turn role="assistant">', '<image tokens="1"/>', "&lt;", "&amp;"]
+HOSTILE = st.lists(st.sampled_from([*CONTROLS, "&quot;", *'&<>"\\\n🌞a'])).map("".join)
 PART = "type string, text string, uri string, width int, height int, seconds double, pages int"
 
 

@@ -13,7 +13,11 @@ from wattlake.llm.language_id import fit_language_model, identify_languages, ngr
 from wattlake.llm.training_sample import SampleBound
 
 # Three made-up languages.
-SYLLABLES = {"aa": "ka ki ta ri mo".split(), "bb": "sch ung ei ta".split(), "cc": "да не ри".split()}
+SYLLABLES = {
+    "aa": "ka ki ta ri mo".split(),
+    "bb": "sch ung ei ta".split(),
+    "cc": "да не ри".split(),
+}
 
 
 @pytest.fixture(scope="module")

@@ -27,7 +27,7 @@ def brute_force(text):
     lines = [line for line in text.split("\n") if line.strip(" \t\v\f\r")]
     windows = list(zip(found, found[1:], found[2:]))
     uses = Counter(windows)
-    covered = {n + step for n, window in enumerate(windows) if uses[window] > 1 for step in range(3)}
+    covered = {n + k for n, window in enumerate(windows) if uses[window] > 1 for k in range(3)}
     symbols = len(re.findall("[#*$%&|<>]", text))
     return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), len(covered)
 
@@ -45,7 +45,8 @@ def test_binomial_tails_and_bounds_are_exact():
     exact = sum(comb(300, n) * 0.02**n * 0.98 ** (300 - n) for n in range(5))
     assert risk_control.binomial_cdf(4, 300, 0.02) == pytest.approx(exact)
     assert risk_control.upper_bound(0, 59, 0.05) == pytest.approx(1 - 0.05 ** (1 / 59))
-    assert [risk_control.certified_count([0, 0, 9], n, 0.05, 0.05) for n in (0, 58, 59)] == [0, 0, 2]
+    certified = [risk_control.certified_count([0, 0, 9], n, 0.05, 0.05) for n in (0, 58, 59)]
+    assert certified == [0, 0, 2]
 
 
 def test_a_certified_candidate_rarely_exceeds_the_limit():
@@ -79,8 +80,8 @@ def test_each_stratum_gets_its_own_cutoffs(spark, rng):
 def test_odd_rows_and_labels_leave_the_base_rules(spark, rng):
     texts = [*ODD_TEXTS, prose(rng, 49), "same words " * 40]
     rows = [(1, text, None) for text in texts] + [(None, prose(rng, 50), "en")] * 2
-    docs = with_clashes(documents(spark, rows, "lang string"), "kept", "n_words", "value", "symbols")
-    measured = measure_quality(docs)
+    docs = documents(spark, rows, "lang string")
+    measured = measure_quality(with_clashes(docs, "kept", "n_words", "value", "symbols"))
     labels = labelling(spark, [(1, 0), (1, 1), (2, None), (None, 0)])
     judged = judge_quality(measured, calibrate(measured, labels)).collect()
     assert [row.kept for row in judged] == [False] * len(texts) + [True] * 2

@@ -70,7 +70,8 @@ def test_colliding_node_hashes_change_nothing(spark, rng, monkeypatch):
 
 
 def test_layout_ids_and_other_columns(spark):
-    rows = [(2, "x  y\na b\tc  z\n"), (1, " a b c"), (1, " a b c"), (None, "a b c!"), (None, "a b c")]
+    rows = [(2, "x  y\na b\tc  z\n"), (1, " a b c"), (1, " a b c")]
+    rows += [(None, "a b c!"), (None, "a b c")]
     docs = with_clashes(documents(spark, [*rows, (3, None)]), "doc", "_row", "repeats", "N_WORDS")
     cut = remove_repeated_spans(docs, 3)
     found = cut.collect()

@@ -22,7 +22,7 @@ from wattlake.operators.frames import literal_frame
 
 
 def record(number, block):
-    fields = {"WARC-Type": "resource", "WARC-Record-ID": f"<urn:test:{number}>", "WARC-Date": "2024"}
+    fields = {"WARC-Type": "resource", "WARC-Record-ID": f"<urn:x:{number}>", "WARC-Date": "2024"}
     return encode_record(fields, block)
 
 
@@ -82,8 +82,8 @@ def test_a_record_inside_a_block_is_not_a_record():
 def test_pages_read_back_with_their_revisits(spark, tmp_path, rng):
     big, small, long = "é" * 500, "x" * 999, prose(rng, 400_000)
     rows = [(n, f"http://example.test/{n}", big) for n in range(40)] + [(39, "a\r\nb é", big)]
-    rows += [(50, None, small), (51, None, small), (52, "u", None), (53, "u", long), (None, "u", big)]
-    rows += [rows[0], (54, "u", "\r\n\r\nWARC/1.1\r\n")]
+    rows += [(50, None, small), (51, None, small), (52, "u", None), (53, "u", long)]
+    rows += [rows[0], (None, "u", big), (54, "u", "\r\n\r\nWARC/1.1\r\n")]
     table = with_clashes(pages(spark, rows), "payload", "group", "original")
 
     written = warc.write_archives(table, str(tmp_path), archive_bytes=2000)
