@@ -52,7 +52,7 @@ def fit_language_model(
 
     Document frequencies are counted over all other rows. The weights and the temperature are
     fitted on a `sample` of them, in which each language has an equal share and repeated rows
-    count once.
+    count once. So a rare language is not outvoted, and scores presume no language likelier.
     """
     known = docs.select("lang", text_of().alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
