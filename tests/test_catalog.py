@@ -102,6 +102,14 @@ def test_a_small_table_is_broadcast_while_its_size_is_known(spark, lake, databas
     assert "BroadcastHashJoin" in plan_of(spark.sql(query))
 
 
+def test_a_lake_that_only_hadoop_can_reach_is_crawled_and_opened(spark, lake, database):
+    mount = "fs.viewfs.mounttable.remote.link./lakes"
+    spark._jsc.hadoopConfiguration().set(mount, Path(lake.root).parent.as_uri())
+    remote = Lake(f"viewfs://remote/lakes/{Path(lake.root).name}")
+    catalog.register_tables(spark, remote, f"{database}_remote")
+    assert spark.table(f"{database}_remote.clientes").count() == 2
+
+
 def test_the_returned_rows_are_the_saved_ones(spark, lake, database):
     text = statements.run_as_text(spark, lake, database, "SELECT now() AS a, uuid() AS b")
     (saved,) = files_under(lake.results("sql")).values()

@@ -7,6 +7,8 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from wattlake.operators.skew import shuffle_width
+
 # No result depends on these settings; the jobs also run in a session made elsewhere.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -16,6 +18,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def build_session(
@@ -23,7 +26,11 @@ def build_session(
 ) -> SparkSession:
     """Start or join a session. Without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("wattlake").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.conf.get(LISTING_TASKS, None) is None:
+        # By default Spark starts a task for each daily folder that it lists.
+        spark.conf.set(LISTING_TASKS, shuffle_width(spark))
+    return spark
 
 
 def run_concurrently[T, R](

@@ -3,8 +3,11 @@
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from wattlake.sources.task_files import TaskFiles
+
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with scheme and authority, so that it means the same on every machine."""
@@ -30,6 +33,10 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small file of metadata, in place of any earlier one."""
     file_system, location = _locate(spark, path)
+    if file_system.getUri().getScheme() == "file":
+        # Hadoop would start two processes for every local file, just to set its permissions.
+        TaskFiles().put(pa.BufferReader(text.encode()), qualified(spark, path))
+        return
     with closing(file_system.create(location, True)) as stream:
         stream.write(text.encode())
 
