@@ -120,14 +120,19 @@ def decode_tokens(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     )
 
 
-def with_id_digests(rows: DataFrame) -> DataFrame:
-    """Add `ids_sha256`, the checksum of encoded `token_ids` as little-endian 32-bit integers."""
+def with_checksums(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Add `ids_sha256`, of the ids as little-endian 32-bit integers, and `decoded_sha256`.
 
-    def digests(lists: pa.ListArray) -> Columns:
+    This audits the result of `encode_texts` without sending the decoded texts back to Spark.
+    """
+
+    def checksums(lists: pa.ListArray) -> Columns:
         stored = (ids.values.to_numpy().astype(ID_TYPE) for ids in lists)
-        return [[hashlib.sha256(ids).hexdigest() for ids in stored]]
+        forms = stored, tokenizer.decode(lists).to_pylist()
+        return [[hashlib.sha256(data).hexdigest() for data in form] for form in forms]
 
-    return with_computed(rows, F.col("token_ids"), digests, "ids_sha256 string")
+    fields = "ids_sha256 string, decoded_sha256 string"
+    return with_computed(encoded, F.col("token_ids"), checksums, fields)
 
 
 def to_piece(token: bytes) -> str:

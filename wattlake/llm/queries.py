@@ -95,12 +95,9 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document, with checksums of the ids and of the decoded bytes."""
     tokenizer = multilingual_tokenizer()
     encoded = bpe.encode_texts(read_table(spark, sf_dir, "documents"), tokenizer)
-    return bpe.with_id_digests(bpe.decode_tokens(encoded, tokenizer)).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "ids_sha256",
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    audited = bpe.with_checksums(encoded, tokenizer)
+    return audited.select("doc_id", n_tokens, "ids_sha256", "decoded_sha256")
 
 
 def multilingual_tokenizer(folder: str | None = None) -> bpe.Tokenizer:
