@@ -37,7 +37,8 @@ def classes_in(result):
         members[row.class_id].add(row.doc_id)
     for row in rows:
         of_class = members[row.class_id]
-        assert (row.class_id, row.class_size) == (min(of_class), len(of_class))
+        assert row.class_id == min(of_class)
+        assert "class_size" not in row or row.class_size == len(of_class)
         assert row.is_duplicate == (row.doc_id != row.class_id)
     return set(map(frozenset, members.values()))
 

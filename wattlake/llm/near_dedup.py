@@ -8,9 +8,8 @@ A tile returns a spanning forest of its links, so no list of pairs is ever made.
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.llm.bag_minhash import Bags, band_hashes, signatures
@@ -111,12 +110,8 @@ def _labels(rows: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFr
     wanted = nodes.join(members, "node", "left_semi").select("node", *IDENTITY)
     texts = materialize(rows.dropDuplicates(IDENTITY).join(wanted, IDENTITY).select("node", "text"))
 
-    # The pivot joins every tile of its canopy, which usually connects a large group at once.
-    own_tile = F.array(F.pmod(F.xxhash64("node", "pivot"), "tiles"))
-    tiles = F.when(F.col("node") == F.col("pivot"), _below(F.col("tiles"))).otherwise(own_tile)
-    placed = members.withColumns({"label": F.col("node"), "tile": F.explode(tiles)})
     alone = texts.select("node", F.col("node").alias("label"))
-    labels = _merge_labels(alone, _verify(placed, texts, similarity))
+    labels = _merge_labels(alone, _verify(_first_tiles(members), texts, similarity))
 
     crowded = members.where(F.col("tiles") > 1)
     if crowded.isEmpty():
@@ -138,6 +133,23 @@ def _canopies(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return with_group_summary(members, "pivot", spread_by="node", tiles=tiles)
 
 
+def _first_tiles(members: DataFrame) -> DataFrame:
+    """Each member's tile. A canopy of one tile is settled here; a split one only gets a start.
+
+    A large group of copies fills a canopy for nearly every band. Its two largest, whose tiles
+    interlock and all hold their pivot, usually connect it, so the others are skipped for now.
+    """
+    is_pivot, tiles = F.col("node") == F.col("pivot"), F.col("tiles")
+    largest_first = Window.partitionBy("node").orderBy(tiles.desc(), "pivot")
+    own_tile = F.array(F.pmod(F.xxhash64("node", "pivot"), tiles))
+    return (
+        members.withColumn("place", F.row_number().over(largest_first))
+        .where((tiles == 1) | (F.col("place") <= 2) | is_pivot)
+        .withColumn("tile", F.explode(F.when(is_pivot, _below(tiles)).otherwise(own_tile)))
+        .withColumn("label", F.col("node"))
+    )
+
+
 def _undecided(
     crowded: DataFrame, labels: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
@@ -146,6 +158,7 @@ def _undecided(
     Shingles that no other crowded text has bound a text's overlap with any of them. That rules
     out, in linear time, texts that only share boilerplate and copies that were edited too much.
     Of the rest, a member `is_stray` unless it is in the class of its canopy's most typical text.
+    Canopies that agree on that class become one.
     """
     elements = flat_map_texts(
         texts.join(crowded, "node", "left_semi"),
@@ -170,7 +183,8 @@ def _undecided(
     )
     reachable = shared >= least_overlap(size + F.col("smallest"), similarity.threshold)
     is_stray = (F.col("label") != F.col("typical")).alias("is_stray")
-    return described.where(reachable).select("pivot", "node", "size", "label", is_stray)
+    merged = F.col("typical").alias("pivot")
+    return described.where(reachable).select(merged, "node", "size", "label", is_stray).distinct()
 
 
 def _cross_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:

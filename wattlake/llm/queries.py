@@ -71,7 +71,8 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's class of exact and near copies."""
-    return near_duplicate_classes(read_table(spark, sf_dir, "documents"))
+    classes = near_duplicate_classes(read_table(spark, sf_dir, "documents"))
+    return classes.select("doc_id", "class_id", "is_duplicate")
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
