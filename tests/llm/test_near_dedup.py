@@ -92,6 +92,13 @@ def test_classes_match_brute_force_however_small_the_tiles(spark, rng, tile_weig
     assert classes_in(found) == brute_force(rows)
 
 
+def test_a_group_of_many_short_texts_is_split_and_loses_no_link(spark, rng):
+    base = words(rng, 100)
+    texts = [edited(rng, base, rng.choice([1, 1, 2, 3])) for _ in range(600)]
+    rows = list(enumerate(map(" ".join, texts)))
+    assert classes_in(near_duplicate_classes(documents(spark, rows))) == brute_force(rows)
+
+
 def test_dropping_keeps_one_row_of_each_class_with_its_columns(spark, rng):
     long, other = words(rng, 300_000), prose(rng, 30)
     rows = [(7, " ".join(long)), (5, " ".join(edited(rng, long, 900))), (None, other), (9, other)]

@@ -22,6 +22,8 @@ from wattlake.sources.scratch import materialize, materialize_counted, materiali
 
 # What a text weighs in a tile besides its shingles, which also bounds the number of texts.
 TEXT_WEIGHT = 500
+# A canopy of more texts than this is split, however short they are.
+FIRST_TILE_TEXTS = 128
 IDENTITY = ["doc", "digest"]
 
 
@@ -129,7 +131,8 @@ def _canopies(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         banded, "bucket", spread_by="node", having=F.count("*") > 1, pivot=F.min("node")
     )
     members = shared.select("pivot", "node", "size").distinct()
-    tiles = _parts(F.lit(True), similarity.tile_weight)
+    by_weight = _parts(F.lit(True), similarity.tile_weight)
+    tiles = F.greatest(by_weight, F.ceil(F.count("*") / FIRST_TILE_TEXTS))
     return with_group_summary(members, "pivot", spread_by="node", tiles=tiles)
 
 
