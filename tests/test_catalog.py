@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, plan_of
 from tests.made_up import bag, day, files_under, sale, staged
@@ -14,7 +15,7 @@ from wattlake.expected_sql import expected_sql
 from wattlake.operators.frames import literal_frame
 from wattlake.plans import catalog, statements
 from wattlake.plans.crawl import describe_crawled_loads
-from wattlake.plans.queries import REPORT_BATCH_SQL, query_saved_catalog
+from wattlake.plans.queries import REPORT_BATCH_SQL, SALES_REPORT_SQL, query_saved_catalog
 from wattlake.plans.staging import staged_table
 from wattlake.sources.results import read_result
 
@@ -123,6 +124,26 @@ def test_the_totals_statement_keeps_five_columns_on_an_evolved_lake(spark, lake,
     assert len(statements.run_statement(spark, database, REPORT_BATCH_SQL[2]).columns) == 5
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_the_sales_statement_spreads_a_hot_name_and_loses_no_pair(spark, lake, database):
+    names = ["Ana", "Ana", "Eva", None]
+    columns = "nombre string, tipo_identificacion string, identificacion string, ciudad string"
+    stage(spark, lake, 0, columns, *[(name, "CC", str(n), "Cali") for n, name in enumerate(names)])
+    numbered = staged(spark, TRANSACTIONS, [sale("Ana", 0)]).withColumn(
+        "n", F.explode(F.sequence(F.lit(1), F.lit(900_000)))
+    )
+    name = F.lit(["Ana", "Eva", "Unknown"])[F.col("n") % 3]
+    sales = numbered.withColumns({"nombre_entidad": name, "precio": F.col("n").cast("float")})
+    staged_table(spark, lake, TRANSACTIONS).publish(sales.drop("n"))
+    catalog.register_tables(spark, lake, database)
+
+    pairs = statements.run_statement(spark, database, SALES_REPORT_SQL)
+    per_task = pairs.groupBy("identificacion", F.spark_partition_id()).count()
+    totals = per_task.groupBy("identificacion").agg(F.sum("count"), F.max("count")).collect()
+    assert {record: rows for record, rows, _ in totals} == dict.fromkeys("012", 300_000)
+    assert all(in_one_task < 0.75 * rows for _, rows, in_one_task in totals)
+
+
 def test_the_saved_catalog_query(spark, odd_dir):
     loads = query_saved_catalog(spark, odd_dir).where("recorded_bytes > 0").drop("recorded_bytes")
     assert_matches_sql(loads, expected_sql("wattlake.plans", "crawled_load_counts"), odd_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattlake.entities import ALL_COLUMNS, CUSTOMERS, ENTITIES, TRANSACTIONS
 from wattlake.functions.rules import BASE_RULES
 from wattlake.operators.frames import stack
+from wattlake.operators.skew import HOT_KEY_ROWS
 from wattlake.plans import catalog, evolution, ingest, maintenance, reports, runbook, statements
 from wattlake.plans.crawl import crawl, describe_crawled_loads
 from wattlake.plans.scratch_lakes import cataloged_lake, scratch_database, staged_lake
@@ -26,6 +27,30 @@ COUNTERPARTY_ACTIVITY_SQL = """
     GROUP BY ALL
 """
 
+# A name gets a salt for each thousandth of all sales that it holds, so at most 500 are broadcast.
+SALES_REPORT_SQL = f"""
+    WITH sales AS (FROM transacciones |> WHERE tipo_transaccion = 'venta'),
+    hot AS (
+        SELECT nombre_entidad AS hot_name,
+               count(*) DIV (SELECT greatest(count(*) DIV 1000, {HOT_KEY_ROWS}) FROM sales) AS salts
+        FROM sales
+        GROUP BY nombre_entidad
+        HAVING salts > 1
+    ),
+    scattered AS (
+        SELECT /*+ BROADCAST(hot) */ nombre_entidad, tipo_energia,
+               pmod(xxhash64(cantidad_comprada, precio, load_date), coalesce(salts, 1)) AS salt
+        FROM sales LEFT JOIN hot ON hot_name = nombre_entidad
+    ),
+    copied AS (
+        SELECT /*+ BROADCAST(hot) */ nombre AS nombre_entidad, tipo_identificacion, identificacion,
+               ciudad, explode(sequence(0, coalesce(salts, 1) - 1)) AS salt
+        FROM clientes LEFT JOIN hot ON hot_name = nombre
+    )
+    SELECT nombre_entidad, tipo_identificacion, identificacion, ciudad, tipo_energia
+    FROM scattered JOIN copied USING (nombre_entidad, salt)
+"""
+
 # The standard reports as SQL. The second statement names a table that the lake does not have.
 REPORT_BATCH_SQL = (
     "FROM clientes |> WHERE tipo_identificacion = 'CC'",
@@ -33,10 +58,7 @@ REPORT_BATCH_SQL = (
     """FROM transacciones
        |> SELECT tipo_transaccion, nombre_entidad, cantidad_comprada, precio
        |> EXTEND cantidad_comprada * precio AS total_pagado""",
-    """FROM transacciones
-       |> WHERE tipo_transaccion = 'venta'
-       |> JOIN clientes ON nombre = nombre_entidad
-       |> SELECT nombre_entidad, tipo_identificacion, identificacion, ciudad, tipo_energia""",
+    SALES_REPORT_SQL,
 )
 
 
