@@ -24,8 +24,7 @@ from wattlake.market.monthly_totals import MonthlyTotals
 from wattlake.plans.catch_up import stage_changed_loads
 from wattlake.plans.ingest import LANDING_REPORT
 from wattlake.plans.staging import read_staged
-from wattlake.sources import storage
-from wattlake.sources.scratch import shared_root
+from wattlake.sources import scratch, storage
 from wattlake.sources.tables import CORRECTIONS
 from wattlake.streaming.live_tables import weekly_totals
 
@@ -150,9 +149,13 @@ def test_a_missing_export_folder_fails_with_one_line(lake, tmp_path, capsys):
     assert "nowhere" in message
 
 
-def test_a_query_leaves_only_its_result_behind(spark, lake, odd_dir):
+def test_a_query_leaves_only_its_result_behind(spark, lake, odd_dir, monkeypatch):
+    # Other sessions may be writing to the checkpoint folder, so the query gets a part of its own.
+    own_root = scratch.scratch_folder(spark, "query")
+    monkeypatch.setattr(scratch, "shared_root", lambda spark: own_root)
+
     def leftovers():
-        return spark.sql("SHOW DATABASES").count(), storage.child_names(spark, shared_root(spark))
+        return spark.sql("SHOW DATABASES").count(), storage.child_names(spark, own_root)
 
     before = leftovers()
     assert main(["query", "customers_by_id_type", "--tables", odd_dir, "--lake", lake.root]) == 0
