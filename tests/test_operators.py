@@ -234,3 +234,11 @@ def test_a_sample_depends_on_the_seed_but_not_on_row_order(spark, rng):
         return bag(stratified_sample(table, ["stratum"], 10, seed))
 
     assert draw(1) == draw(1) != draw(2)
+
+
+def test_a_crowded_key_whose_pairs_are_all_near_is_salted_and_loses_none(spark, monkeypatch):
+    monkeypatch.setattr("wattlake.operators.edit_distance.PAIRS_PER_SALT", 20)
+    probes, targets = ([f"Lote {last}" for last in ends] for ends in ("abcdefghij", "0123456789"))
+    sides = [literal_frame(spark, list(zip(texts)), "text string") for texts in (probes, targets)]
+    found = near_pairs(*sides, 1, comparisons_per_text=2).select("probe", "target", "distance")
+    assert sorted(map(tuple, found.collect())) == [(a, b, 1) for a in probes for b in targets]

@@ -6,7 +6,8 @@ every way of leaving out k segments, and only texts that share a key are compare
 the partition filter of Li, Deng, Wang and Feng, "Pass-Join", VLDB 2012.
 
 Texts with a long common part, such as a legal form, can crowd one key. They are not compared
-there but keyed again by the part that was left out, which is within distance k as well.
+there but keyed again by the part that was left out, which is within distance k as well. Once
+that part is so short that all pairs are near, a crowded key is salted instead.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,12 +18,13 @@ from pyspark.sql import functions as F
 
 from wattlake.operators.frames import stack, union_all
 from wattlake.operators.joins import Lookup
-from wattlake.operators.skew import shuffle_width
+from wattlake.operators.skew import SALT, shuffle_width
 from wattlake.sources.scratch import materialize, materialize_counted
 
 KEPT_SEGMENTS = 3
 # A key is crowded when comparing its texts would cost more than this for each of them.
 COMPARISONS_PER_TEXT = 32
+PAIRS_PER_SALT = 1_000_000
 
 
 def near_pairs(
@@ -56,8 +58,8 @@ def near_pairs(
         crowded = _crowded_keys(*keyed, max_distance, comparisons_per_text)
         if not crowded.is_empty:
             marked = [crowded.add_to(rows, "left") for rows in keyed]
-            keyed = [rows.where(F.col("targets").isNull()) for rows in marked]
-            pending = union_all(marked).dropna(subset="targets").drop("targets").distinct()
+            keyed = [_salted(rows.where(F.col("targets").isNull())) for rows in marked]
+            pending = union_all(marked).dropna(subset="targets").select(texts.columns).distinct()
         if try_closer and pending is not None:
             is_probe, try_closer = F.col("side") == "probe", False
             stuck = marked[0].dropna(subset="targets").select(*within, "text").distinct()
@@ -86,23 +88,37 @@ def near_pairs(
 def _crowded_keys(
     probes: DataFrame, targets: DataFrame, max_distance: int, comparisons_per_text: int
 ) -> Lookup:
-    """Keys with too many pairs, unless so little is left out that the pairs are near anyway.
+    """Keys with too many pairs, with their number of `targets` if they are to be keyed again.
 
+    Where so little is left out that the pairs are near anyway, only the number of `salts` is set.
     Probes have far more keys than targets, so they are counted only where targets are many.
     """
     probe_count, target_count = F.col("count").cast("double"), F.col("targets")
     popular = Lookup(
         targets.groupBy("key")
         .agg(F.count("*").alias("targets"), F.max(F.length("rest")).alias("longest_rest"))
-        .where((target_count > comparisons_per_text) & (F.col("longest_rest") > max_distance))
-        .drop("longest_rest"),
+        .where(target_count > comparisons_per_text),
         ["key"],
     )
     if popular.is_empty:
         return popular
-    counts = popular.add_to(probes).groupBy("key", "targets").count()
-    is_crowded = probe_count * target_count > (probe_count + target_count) * comparisons_per_text
-    return Lookup(counts.where(is_crowded).drop("count"), ["key"])
+    counts = popular.add_to(probes).groupBy("key", "targets", "longest_rest").count()
+    pairs, is_long = probe_count * target_count, F.col("longest_rest") > max_distance
+    is_crowded = pairs > (probe_count + target_count) * comparisons_per_text
+    crowded = counts.where(is_crowded & (is_long | (pairs > PAIRS_PER_SALT))).select(
+        "key",
+        F.when(is_long, target_count).alias("targets"),
+        F.when(~is_long, F.ceil(pairs / PAIRS_PER_SALT)).alias("salts"),
+    )
+    return Lookup(crowded, ["key"])
+
+
+def _salted(rows: DataFrame) -> DataFrame:
+    """Split each key that has `salts`: a probe goes to one of them, and a target to all."""
+    salts = F.coalesce("salts", F.lit(1))
+    one, every = F.array(F.pmod(F.xxhash64("text"), salts)), F.sequence(F.lit(0), salts - 1)
+    salt = F.explode(F.when(F.col("side") == "probe", one).otherwise(every))
+    return rows.withColumn(SALT, salt).withColumn("key", F.xxhash64("key", SALT))
 
 
 def _keyed(texts: DataFrame, side: str, max_distance: int) -> DataFrame:
