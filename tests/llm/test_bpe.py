@@ -4,6 +4,8 @@ import base64
 import hashlib
 import os
 import struct
+import sys
+from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
@@ -17,7 +19,7 @@ from wattlake.llm import bpe, queries
 from wattlake.llm.corpus import read_table
 from wattlake.operators.frames import literal_frame
 
-ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
+SURROGATES = range(0xD800, 0xE000)
 BYTE_RANKS = {bytes([byte]): byte for byte in range(256)}
 
 
@@ -35,13 +37,21 @@ def expected_ids():
 
 
 @settings(max_examples=300)
-@given(st.text(ASSIGNED | st.sampled_from("aest' \n\x1c\x85")))
+@given(st.text(st.characters(codec="utf-8") | st.sampled_from("aest' \n\x1c\x85")))
 def test_any_text_encodes_as_in_tiktoken(tokenizer, expected_ids, text):
     ids = tokenizer.encode(pa.array([text]))
     assert ids.to_pylist() == [expected_ids(text)]
     assert tokenizer.decode(ids).to_pylist() == [text.encode()]
 
 
+def test_every_code_point_is_split_as_in_tiktoken(tokenizer, expected_ids):
+    characters = (chr(code) for code in range(sys.maxunicode + 1) if code not in SURROGATES)
+    for some in batched(characters, 4096):
+        # A sign takes the apostrophe with it, and a letter or number leaves it to the s.
+        text = "'s".join(some)
+        assert tokenizer.encode(pa.array([text])).to_pylist() == [expected_ids(text)]
+
+
 def test_odd_rows_make_the_round_trip(spark, rng, tokenizer, expected_ids):
     texts = [*ODD_TEXTS * 2, "<unk> <|endoftext|> ▁Ā", "a" * 20_001, " " * 999, prose(rng, 200_000)]
     docs = with_clashes(documents(spark, [(None, text) for text in texts]), "token_ids", "decoded")

@@ -18,16 +18,13 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.llm.arrays import offsets_of
 from wattlake.llm.batches import Columns, text_of, with_computed
-
-# How GPT-2 style vocabularies split a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from wattlake.llm.pre_tokens import SPLIT_PATTERN, split_texts
 
 # Byte b stands as U+0100 + b. These are all letters, which SentencePiece gives no special role.
 BYTE_LETTERS = "".join(chr(0x100 + byte) for byte in range(256))
@@ -61,7 +58,7 @@ class Tokenizer:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        split = list(map(regex.compile(self.pattern).findall, texts.to_pylist()))
+        split = list(split_texts(texts, self.pattern))
         self._learn(set().union(*split))
         encoded = [b"".join(map(self._known.__getitem__, pre_tokens)) for pre_tokens in split]
         offsets = offsets_of([len(ids) // ID_TYPE.itemsize for ids in encoded])
