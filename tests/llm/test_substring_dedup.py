@@ -89,6 +89,16 @@ def test_different_texts_under_one_id_keep_a_passage_once(spark):
     assert sorted(row.n_removed for row in remove_repeated_spans(docs, 3).collect()) == [0, 3]
 
 
+def test_repeats_of_a_row_add_nothing_to_what_is_gathered_for_it(spark, rng):
+    passage = prose(rng, 30)
+    rows = [(1, f"{passage} between {passage}")] * 400
+    texts = documents(spark, rows).toDF("doc", "text").repartition(8)
+    unsettled = substring_dedup._unsettled_minimizers(texts, 20)
+    for gathered in (unsettled, substring_dedup._junctions(texts, unsettled, 20)):
+        ((_, hashes),) = gathered.collect()
+        assert len(hashes) == len(set(hashes))
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_spans(documents(spark, [])).collect() == []
 

@@ -78,7 +78,7 @@ def _unsettled_minimizers(texts: DataFrame, k: int) -> DataFrame:
         occurrences.withColumn("unsettled", (least != greatest) | (least == EXAMINE))
         .where("unsettled")
         .groupBy("doc")
-        .agg(F.collect_list("minimizer").alias("minimizers"))
+        .agg(F.collect_set("minimizer").alias("minimizers"))
     )
 
 
@@ -89,7 +89,7 @@ def _junctions(texts: DataFrame, unsettled: DataFrame, k: int) -> DataFrame:
     )
     branches = F.min("edges") != F.max("edges")
     at_junctions = with_group_summary(visits, "node", spread_by="doc", having=branches)
-    return at_junctions.groupBy("doc").agg(F.collect_list("node").alias("junctions"))
+    return at_junctions.groupBy("doc").agg(F.collect_set("node").alias("junctions"))
 
 
 def _repeated_paths(texts: DataFrame, junctions: DataFrame, k: int) -> DataFrame:
