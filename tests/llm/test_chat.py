@@ -85,6 +85,13 @@ def test_odd_and_long_conversations_read_back_however_they_are_split(spark, rng,
         assert row[1:5] == digests([turn[1:] for turn in conversations[row.conv_id]])
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark):
+    broken, mended = "string(X'61FF')", "a\N{REPLACEMENT CHARACTER}"
+    parts = f"array(named_struct('text', {broken}), NULL) parts"
+    turns = spark.range(1).selectExpr("id conv_id", "0 turn", f"{broken} role", parts)
+    assert list(read_turns(chat.format_conversations(turns).first().text)) == [(mended, mended)]
+
+
 def test_an_empty_table(spark):
     formatted = chat.format_conversations(text_turns(spark, []))
     assert chat.transcript_digests(formatted).collect() == []

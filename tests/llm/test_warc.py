@@ -112,6 +112,16 @@ def test_archives_are_repeatable_plain_gzip_and_never_overwritten(spark, tmp_pat
         warc.write_archives(table, str(tmp_path / "a"))
 
 
+def test_bytes_that_are_not_utf8_are_archived_as_they_are(spark, tmp_path):
+    url, html = "http://example.org/año".encode("latin-1"), "ñ".encode("latin-1") * 1000
+    rows = [(1, url, html), (2, url, html)]
+    stored = literal_frame(spark, rows, "page_id long, url binary, html binary")
+    warc.write_archives(stored.selectExpr("page_id", "string(url)", "string(html)"), str(tmp_path))
+    records = warc.read_archives(spark, str(tmp_path)).collect()
+    assert {row.fields["warc-target-uri"] for row in records} == {"http://example.org/a%F1o"}
+    assert sorted(row.payload for row in records) == [b"", html]
+
+
 def test_gaps_are_logged(spark, tmp_path):
     first, folder = gzip_member(record(1, b"one")), tmp_path / "the crawl"
     folder.mkdir()

@@ -8,8 +8,9 @@ from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from wattlake.llm.batches import map_records, text_of
+from wattlake.llm.batches import map_records
 from wattlake.llm.chat_template import ChatTemplate, Flattener, read_turns, unescape
 from wattlake.operators.joins import Lookup
 
@@ -29,7 +30,7 @@ DIGEST_FIELDS = (
 
 def text_parts(text: str | Column) -> Column:
     """The `parts` of a turn that is plain text."""
-    return F.array(F.struct(F.lit("text").alias("type"), text_of(text).alias("text")))
+    return F.array(F.named_struct(F.lit("type"), F.lit("text"), F.lit("text"), text))
 
 
 def format_conversations(
@@ -50,11 +51,12 @@ def format_conversations(
 
     A null role, text or list of parts is empty, and a null part is skipped. Null is a `conv_id`
     like any other. Turns without a number come last, ties are ordered by role and parts, and
-    repeated rows are all kept.
+    repeated rows are all kept. Bytes that are not UTF-8 become U+FFFD.
     """
     number = F.col("turn").cast("long")
     section = F.call_function("div", number, F.lit(section_turns)).alias("section")
-    rows = turns.select("conv_id", section, number, "role", "parts")
+    role = F.make_valid_utf8("role").alias("role")
+    rows = turns.select("conv_id", section, number, role, _readable_parts(turns).alias("parts"))
     split = rows.where(~F.col("section").eqNullSafe(0)).select("conv_id").distinct()
     flags = Lookup(split.withColumn("is_split", F.lit(True)), ["conv_id"])
     in_order = (
@@ -83,6 +85,19 @@ def transcript_digests(formatted: DataFrame) -> DataFrame:
     return whole.union(map_records(regrouped, _digest, fields))
 
 
+def _readable_parts(turns: DataFrame) -> Column:
+    """The `parts`, with every text in them made valid UTF-8."""
+
+    def readable(part: Column) -> Column:
+        mended = part
+        for field in turns.schema["parts"].dataType.elementType:
+            if isinstance(field.dataType, StringType):
+                mended = mended.withField(f"`{field.name}`", F.make_valid_utf8(part[field.name]))
+        return mended
+
+    return F.transform("parts", readable)
+
+
 def _id_field(rows: DataFrame) -> str:
     return f"conv_id {rows.schema['conv_id'].dataType.simpleString()}"
 

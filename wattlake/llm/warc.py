@@ -52,8 +52,9 @@ def write_archives(
     of at least `min_revisit_bytes`, that of the largest id is stored as a response, and the others
     as revisits of it. The fields `Page-ID` and `Refers-To-Page-ID` carry the ids.
 
-    Null html is an empty payload and a null url is `about:blank`. A page without an id is always
-    a response. Repeated rows give repeated records. A retried task replaces its own archives.
+    Null html is an empty payload and a null url is `about:blank`. Any other url is percent-encoded
+    byte by byte, so it need not be UTF-8. A page without an id is always a response. Repeated rows
+    give repeated records. A retried task replaces its own archives.
     """
     spark = pages.sparkSession
     if storage.child_names(spark, folder):
@@ -64,7 +65,7 @@ def write_archives(
     own_group = F.xxhash64("page_id", "url", "html").cast("string").cast("binary")
     grouped = pages.select(
         "page_id",
-        "url",
+        F.col("url").cast("binary"),
         payload.alias("payload"),
         may_revisit.alias("may_revisit"),
         F.when(may_revisit, F.unhex(F.sha2(payload, 256))).otherwise(own_group).alias("group"),
@@ -163,7 +164,8 @@ def _page_record(page: Mapping, date: str) -> bytes:
 
 
 def _record_id(page: Mapping, digest: str, date: str) -> str:
-    return f"<{uuid5(NAMESPACE_URL, f'{page['page_id']} {page['url']} {digest} {date}').urn}>"
+    name = f"{page['page_id']} {_target_uri(page)} {digest} {date}"
+    return f"<{uuid5(NAMESPACE_URL, name).urn}>"
 
 
 def _target_uri(page: Mapping) -> str:
