@@ -6,19 +6,36 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql
 from tests.made_up import bag, day, files_under, moment, odd_exports, raw, sale, staged
-from wattlake.curation import propagate_exports
+from wattlake.curation import propagate_exports, refresh_curated
 from wattlake.customers import records
 from wattlake.customers.sales_table import SalesTable
 from wattlake.entities import CUSTOMERS, TRANSACTIONS
 from wattlake.expected_sql import expected_sql
 from wattlake.market.monthly_totals import MonthlyTotals
 from wattlake.plans.runbook import run_all
+from wattlake.plans.staging import staged_table
 from wattlake.quality.export_checks import quarantine_lines
 from wattlake.quality.value_checks import split_valid
 from wattlake.sources.dated_table import DatedTable
 from wattlake.sources.tables import CORRECTIONS, EXPORT_FILES, Tables
 
 
+def test_a_refresh_finds_replaced_and_emptied_days_by_itself(spark, lake):
+    transactions = staged_table(spark, lake, TRANSACTIONS)
+    transactions.publish(staged(spark, TRANSACTIONS, [sale("Ana", n) for n in (0, 1, 2, 40)]))
+    customer = staged(spark, CUSTOMERS, [("CC", "1", "Ana", "Alba", day(0))])
+    staged_table(spark, lake, CUSTOMERS).publish(customer)
+    assert refresh_curated(spark, lake) == [day(0), day(1), day(2), day(40)]
+
+    transactions.replace(staged(spark, TRANSACTIONS, [sale("Ana", 1, 5)]), map(day, (1, 2, 40)))
+
+    assert refresh_curated(spark, lake) == [day(1), day(2), day(40)]
+    totals = MonthlyTotals(spark, lake).read().select("month", "total_amount")
+    assert bag(totals) == {(day(0), 6.0): 1}
+    assert SalesTable(spark, lake).read().count() == 2
+    assert refresh_curated(spark, lake) == []
+
+
 def test_customer_loads_merge_in_any_order_and_twice(spark, lake, odd_dir):
     customers, table = Tables(spark, odd_dir).customers, records.current_customers(spark, lake)
     for first, last in [(45, 200), (0, 9), (0, 44), (45, 200)]:

@@ -13,31 +13,37 @@ from wattlake.plans.runbook import RunOutcome, run_all
 from wattlake.plans.staging import read_staged
 from wattlake.sources.lake import Lake
 from wattlake.sources.ledger import Ledger
-from wattlake.sources.listing import LoadFiles
+from wattlake.sources.listing import LoadFiles, LoadVersion
 from wattlake.sources.scratch import scratch_scope
 
 
 @scratch_scope()
-def refresh_curated(spark: SparkSession, lake: Lake, load_dates: Sequence[date]) -> None:
+def refresh_curated(spark: SparkSession, lake: Lake, load_dates: Sequence[date] = ()) -> list[date]:
     """Update current customers, customer history, monthly totals and the stored sales report.
 
-    Running it again for the same days changes nothing.
+    This takes in, and returns, every staged day that is new or was replaced since it last ran,
+    and the `load_dates` in any case. Days are noted at the end, so a stopped run leaves them due.
+    Taking a day in again changes nothing.
     """
-    if not load_dates:
-        return
+    due = [_due_loads(spark, lake, name, f"curated_{name}") for name in (CUSTOMERS, TRANSACTIONS)]
+    days = sorted(set(load_dates).union(*(changed for _, changed in due)))
+    if not days:
+        return []
     customers = read_staged(spark, lake, CUSTOMERS)
     transactions = read_staged(spark, lake, TRANSACTIONS)
     refresh_current_customers(spark, lake)
     records.publish_history(customers, lake)
-    MonthlyTotals(spark, lake).apply_loads(read_staged(spark, lake, TRANSACTIONS, load_dates))
-    SalesTable(spark, lake).restate(transactions, customers, since=min(load_dates))
+    MonthlyTotals(spark, lake).apply_loads(read_staged(spark, lake, TRANSACTIONS, days), days)
+    SalesTable(spark, lake).restate(transactions, customers, since=days[0])
+    for ledger, changed in due:
+        ledger.note(changed)
+    return days
 
 
 @scratch_scope()
 def refresh_current_customers(spark: SparkSession, lake: Lake) -> None:
     """Apply the staged customer loads that are new or were replaced since this last ran."""
-    ledger = Ledger(spark, lake.progress("current_customers"))
-    changed = ledger.changed(LoadFiles(spark, lake.staged(CUSTOMERS), "*").versions())
+    ledger, changed = _due_loads(spark, lake, CUSTOMERS, "current_customers")
     if changed:
         table = records.current_customers(spark, lake)
         records.restate_loads(table, read_staged(spark, lake, CUSTOMERS), list(changed))
@@ -53,3 +59,11 @@ def propagate_exports(exports: DataFrame, lake: Lake, database: str) -> RunOutco
     outcome = run_all(exports, lake, database, reports=[], keep_if_empty=False)
     refresh_current_customers(exports.sparkSession, lake)
     return outcome
+
+
+def _due_loads(
+    spark: SparkSession, lake: Lake, entity: str, job: str
+) -> tuple[Ledger, dict[date, LoadVersion]]:
+    """A job's ledger, and the staged loads of an entity that it has not seen as they are now."""
+    ledger = Ledger(spark, lake.progress(job))
+    return ledger, ledger.changed(LoadFiles(spark, lake.staged(entity), "*").versions())

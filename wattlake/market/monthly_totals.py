@@ -1,5 +1,8 @@
 """Stored monthly totals per counterparty that follow corrected loads."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,9 +29,12 @@ class MonthlyTotals:
         self._days = DatedTable(spark, lake.curated("daily_totals"))
         self._months = DatedTable(spark, lake.curated("monthly_totals"), "month")
 
-    def apply_loads(self, transactions: DataFrame) -> None:
-        """Count whole staged loads, in place of whatever their days held before."""
-        days = dates_in(transactions)
+    def apply_loads(self, transactions: DataFrame, days: Sequence[date] | None = None) -> None:
+        """Count whole staged loads, in place of whatever their days held before.
+
+        Name the `days` if a load may have lost all its rows.
+        """
+        days = dates_in(transactions) if days is None else days
         subtotals = (
             billed(transactions)
             .groupBy("load_date", *GROUP)
