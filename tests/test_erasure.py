@@ -1,19 +1,26 @@
-"""Erasure leaves no trace of an expired name, and changes nothing else."""
+"""Erasure leaves no trace of an expired name, and changes nothing else.
 
+All names and broken lines here are made up for the tests.
+"""
+
+import re
 from pathlib import Path
 
 import pytest
 
-from tests.made_up import TRANSACTION_HEADER, bag, day, put_raw
+from tests.made_up import TRANSACTION_HEADER, bag, day, files_under, put_raw
 from wattlake.entities import CUSTOMERS, TRANSACTIONS
+from wattlake.operators.frames import literal_frame
+from wattlake.operators.redaction import Redactor
 from wattlake.plans.catalog import register_tables
 from wattlake.plans.catch_up import stage_changed_loads
 from wattlake.plans.erasure import erase_expired
 from wattlake.plans.maintenance import ONE_PLAIN_FILE
 from wattlake.plans.reports import STANDARD_REPORTS, run_report
-from wattlake.plans.staging import stage_loads
-from wattlake.sources import results
+from wattlake.plans.staging import quarantined_lines, stage_loads, staged_table
+from wattlake.sources import raw_files, results
 from wattlake.sources.dated_table import DatedTable
+from wattlake.sources.lake import Lake
 
 
 def files_with(lake, name):
@@ -25,7 +32,8 @@ def stop(*_):
     raise InterruptedError
 
 
-def test_a_stopped_erasure_is_finished_by_running_it_again(spark, lake, database, monkeypatch):
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_stopped_erasure_is_finished_by_a_rerun(spark, lake, database, monkeypatch, multiline):
     put_raw(lake, CUSTOMERS, 0, "nombre,ciudad\nExpired,Alba\n")
     put_raw(lake, CUSTOMERS, 1, "nombre,ciudad\nExpired,Alba\nActive, Zumba\n")
     put_raw(lake, TRANSACTIONS, 2, f"{TRANSACTION_HEADER}\nVENTA,Expired,2,n/a,\nventa,Other,,,\n")
@@ -39,8 +47,8 @@ def test_a_stopped_erasure_is_finished_by_running_it_again(spark, lake, database
     for owner, step in ((results, "csv_writer"), (DatedTable, "clear")):
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(owner, step, stop)
-            erase_expired(spark, lake, 28)
-    erase_expired(spark, lake, 28)
+            erase_expired(spark, lake, 28, multiline=multiline)
+    erase_expired(spark, lake, 28, multiline=multiline)
 
     assert files_with(lake, "Expired") == []
     assert files_with(lake, "VENTA,,2,n/a,") and files_with(lake, "Active, Zumba")
@@ -51,11 +59,68 @@ def test_a_stopped_erasure_is_finished_by_running_it_again(spark, lake, database
     }
     (totals,) = Path(lake.results("transaction_totals")).iterdir()
     assert results.read_result(spark, str(totals)).count() == 3
-    assert erase_expired(spark, lake, 28).collect() == []
+    assert erase_expired(spark, lake, 28, multiline=multiline).collect() == []
     assert not any(report.published for report in stage_changed_loads(spark, lake))
 
 
-def test_raw_loads_that_cannot_be_written_back_stop_it_first(spark, lake):
+def test_untidy_files_lose_the_names_and_no_other_byte(spark, lake, tmp_path, monkeypatch):
+    # What stands in angle brackets is to go.
+    files = {
+        "clientes.1.csv": '\ufeffnombre,ciudad\r\n<Peña,Alba\r\n>\r\n"Active",Peña\r\n<Peña,A,B>',
+        "clientes.2.csv": 'ciudad,nombre\n<Alba,"Luz ""Sol"", S.A."\nAlba,"Peña\n>total\n',
+        "clientes.3.csv": "Nombre;ciudad\n<Peña;Alba\n>Peña Ruiz;Alba\n",
+        "transacciones.1.csv": 'precio,nombre_entidad\n"1",<"Luz ""Sol"", S.A.">\n2,<Peña>,3\n',
+        "transacciones.2.csv": "precio;nombre_entidad;x\n" + "1;<Peña>;a\n2;Active;b\n" * 30,
+        "transacciones.3.csv": "Nombre,Precio\n<Peña>,4\n",
+        "transacciones.latin.csv": "nombre_entidad,tipo_energia\n<Peña>,eólica\n",
+        "_transacciones.csv": "nombre_entidad,precio\n<Peña>,5\n",
+        "respaldo.Clientes.csv": "nombre\n<Peña\n>Active\n",
+        "respaldo.clientes.vacío.csv": "",
+        "respaldo.proveedores.csv": "nombre_proveedor\nPeña\n",
+    }
+
+    def fill(target, removed):
+        for name, content in files.items():
+            path = Path(target.raw(name.partition(".")[0]), f"load_date={day(0)}", name)
+            path.parent.mkdir(parents=True, exist_ok=True)
+            encoding = "latin-1" if "latin" in name else "utf-8"
+            path.write_bytes(re.sub(removed, "", content).encode(encoding))
+        put_raw(target, TRANSACTIONS, 30, "nombre_entidad\nActive\n")
+        stage_loads(spark, target)
+
+    def contents(of, entity):
+        quarantined = quarantined_lines(spark, of, entity).read().drop("file_path")
+        staged = staged_table(spark, of, entity).read()
+        return files_under(of.path("raw")), bag(quarantined), bag(staged[sorted(staged.columns)])
+
+    expected = Lake(str(tmp_path / "expected"))
+    fill(expected, "<[^>]*>")
+    fill(lake, "[<>]")
+    monkeypatch.setattr(raw_files, "SPLIT_BYTES", 100)
+
+    erased = erase_expired(spark, lake, 28)
+
+    for entity in (CUSTOMERS, TRANSACTIONS):
+        assert contents(lake, entity) == contents(expected, entity)
+    by_zone = dict(erased.groupBy("zone").sum().collect())
+    assert by_zone == {"raw": 41, "staged": 35, "quarantine": 4}
+    assert not any(report.published for report in stage_changed_loads(spark, lake))
+
+
+def test_only_whole_fields_are_redacted(spark):
+    names = literal_frame(spark, [["Ana"], ["Sol, S.A."], ['""']], "name string")
+    expected = {
+        "Ana": "",
+        'x;"Ana;Ana,': "x;;,",
+        'a,"Sol, S.A.",b': "a,,b",
+        "Ana Ruiz,,Sol,ana": None,
+        None: None,
+    }
+    texts = literal_frame(spark, zip(expected), "text string")
+    assert dict(Redactor(names).add_to(texts, texts.text).collect()) == expected
+
+
+def test_multiline_loads_that_cannot_be_written_back_stop_it_first(spark, lake):
     put_raw(lake, CUSTOMERS, 0, "nombre,Ciudad\nExpired,Alba\n")
     with pytest.raises(ValueError, match="written back"):
-        erase_expired(spark, lake, 28)
+        erase_expired(spark, lake, 28, multiline=True)

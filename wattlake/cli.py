@@ -126,14 +126,14 @@ def run(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> bool:
 
 
 def refresh(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> bool:
-    """Merge newly staged or corrected days into the curated tables."""
-    refresh_curated(spark, lake, args.dates or [today_utc()])
+    """Merge some days, and all that were staged or corrected since, into the curated tables."""
+    print("refreshed:", *refresh_curated(spark, lake, args.dates or [today_utc()]))
     return True
 
 
 def erase(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> bool:
     """Erase, for good, the customers who have not appeared within the retention period."""
-    erased = erase_expired(spark, lake, args.retention_days)
+    erased = erase_expired(spark, lake, args.retention_days, multiline=args.multiline)
     _show_saved(spark, save_result(erased, lake, "erasures").folder)
     return True
 
@@ -164,7 +164,7 @@ COMMANDS: dict[Callable[..., bool], list[str]] = {
     report: ["--database", "--no-crawl"],
     sql: ["statement", "--database", "--no-crawl"],
     refresh: ["--dates"],
-    erase: ["--retention-days"],
+    erase: ["--retention-days", "--multiline"],
     query: ["name", "--tables", "--params"],
     stream: ["job", "tables", "--every"],
 }

@@ -52,6 +52,12 @@ def value_under(name: Column | str, names: Column, fields: Column) -> Column:
     return field_value(F.get(fields, (F.array_position(names, name) - 1).cast("int")))
 
 
+def with_field_emptied(line: Column, position: Column) -> Column:
+    """A sound line without the text of one field, counted from 1. The others keep their quoting."""
+    up_to_field = F.format_string(rf"\A((?:{FIELD},){{%d}}){FIELD}", position - 1)
+    return F.regexp_replace(line, up_to_field, F.lit("$1"))
+
+
 def fits_header(line: Column, names: Column) -> Column:
     """Whether a line has sound quoting and one field for each of its header's names."""
     return F.coalesce(count_fields(line) == F.array_size(names), F.lit(False))

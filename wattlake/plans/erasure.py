@@ -1,20 +1,23 @@
 """Erasing the customers who are past the retention period."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import date, timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.entities import CUSTOMERS, NAME_COLUMN, TRANSACTIONS
+from wattlake.functions import csv_text
 from wattlake.operators.frames import literal_frame, stack, union_all
 from wattlake.operators.joins import Lookup
-from wattlake.plans.staging import read_staged, staged_table, staging_ledger
+from wattlake.operators.redaction import Redactor
+from wattlake.plans.staging import quarantined_lines, read_staged, staged_table, staging_ledger
 from wattlake.sources import results
-from wattlake.sources.dated_table import date_span
+from wattlake.sources.dated_table import DatedTable, date_span
 from wattlake.sources.lake import Lake
-from wattlake.sources.raw_files import RawFiles
-from wattlake.sources.raw_zone import RESCUED, RawLoads, read_raw_loads, replace_raw_loads
+from wattlake.sources.raw_files import RawFiles, landed_lines, replace_lines
+from wattlake.sources.raw_zone import RESCUED, RawBatch, RawLoads, read_raw_loads, replace_raw_loads
 from wattlake.sources.scratch import materialize, scratch_scope
 
 # The column of names in each saved report that has one.
@@ -27,40 +30,58 @@ REPORT_NAMES = {
 # Here a row only loses the name. Anywhere else it is deleted.
 KEPT_WITHOUT_NAME = (TRANSACTIONS, "transaction_totals")
 ERASED_SCHEMA = "zone string, table_name string, load_date date, erased_rows bigint"
+# A line that is not UTF-8 is read in this encoding, which gives every byte back.
+OTHER_ENCODING = "ISO-8859-1"
 
 
 @scratch_scope()
 def erase_expired(
-    spark: SparkSession, lake: Lake, retention_days: int, reports: Mapping[str, str] = REPORT_NAMES
+    spark: SparkSession,
+    lake: Lake,
+    retention_days: int,
+    reports: Mapping[str, str] = REPORT_NAMES,
+    *,
+    multiline: bool = False,
 ) -> DataFrame:
-    """Erase from saved `reports`, raw zone and staged zone; returns the rows erased from each load.
+    """Erase from saved `reports`, quarantine, raw and staged zone; returns the rows erased by load.
 
     A customer's name expires if no raw or staged row bears it in the `retention_days` that end on
     the last load. Their records go, and their transactions stay without the name. Only loads that
-    hold such a name are rewritten. The records go last, so after a stop a rerun finds the same
-    names and finishes.
+    hold such a name are rewritten, and a raw file keeps its name and all its other bytes. The
+    records go last, so after a stop a rerun finds the same names and finishes.
 
-    The raw loads must be rewritable without loss: sound records under one header of plain names
-    per day. Otherwise this fails before it changes anything. Curated tables and the quarantine
-    are not touched.
+    In a line that is malformed, or whose header lacks the usual column of names, any field that
+    equals an expired name is taken for it.
+
+    With `multiline`, quoted values may hold line breaks, and raw loads are written anew as a
+    whole. They must then be sound records under one header of plain names per day; otherwise
+    this fails before it changes anything.
     """
     entities = (TRANSACTIONS, CUSTOMERS)
-    raw = {entity: read_raw_loads(spark, lake, entity, multiline=True) for entity in entities}
-    for batch in (batch for loads in raw.values() for batch in loads.batches):
+    raw = {entity: read_raw_loads(spark, lake, entity, multiline=multiline) for entity in entities}
+    if multiline:
+        _require_rewritable(batch for loads in raw.values() for batch in loads.batches)
+
+    expired = _expired_names(spark, lake, raw, retention_days)
+    eraser = _Eraser(spark, lake, expired)
+    if not expired.is_empty:
+        for report, column in reports.items():
+            eraser.erase_report(report, column)
+        for entity, loads in raw.items():
+            eraser.erase_quarantined(entity)
+            eraser.erase_raw(entity, loads, multiline)
+            eraser.erase_staged(entity)
+    erased = literal_frame(spark, eraser.tally, ERASED_SCHEMA)
+    return erased.groupBy(erased.columns[:-1]).agg(F.sum("erased_rows").alias("erased_rows"))
+
+
+def _require_rewritable(batches: Iterable[RawBatch]) -> None:
+    for batch in batches:
         if RESCUED in batch.rows.columns:
             raise ValueError(f"The raw header of {batch.dates[0]} could not be written back.")
         # A malformed record is noticed only when all of its columns are read.
         batch.rows.write.format("noop").save(mode="overwrite")
 
-    eraser = _Eraser(spark, lake, _expired_names(spark, lake, raw, retention_days))
-    for report, column in reports.items():
-        eraser.erase_report(report, column)
-    for entity, loads in raw.items():
-        eraser.erase_raw(entity, loads)
-        eraser.erase_staged(entity)
-    erased = literal_frame(spark, eraser.tally, ERASED_SCHEMA)
-    return erased.groupBy(erased.columns[:-1]).agg(F.sum("erased_rows").alias("erased_rows"))
-
 
 def _expired_names(
     spark: SparkSession, lake: Lake, raw: Mapping[str, RawLoads], retention_days: int
@@ -81,6 +102,8 @@ def _expired_names(
 
 
 class _Eraser:
+    """Each step takes the names out of some rows, marks those as `_expired`, and stores them."""
+
     def __init__(self, spark: SparkSession, lake: Lake, expired: Lookup) -> None:
         self._spark, self._lake, self._expired = spark, lake, expired
         self.tally = []
@@ -88,41 +111,103 @@ class _Eraser:
     def erase_report(self, report: str, column: str) -> None:
         for run in results.saved_runs(self._spark, self._lake, report):
             rows, is_unfinished = results.read_for_rewrite(self._spark, self._lake, report, run)
-            kept, days = self._erase("results", report, rows, column)
-            if days or is_unfinished:
-                results.rewrite_result(kept, self._lake, report, run)
+            marked = self._without_names(rows, column)
+            undated = marked.withColumn("load_date", F.lit(None).cast("date"))
+            if self._count("results", report, undated) or is_unfinished:
+                results.rewrite_result(_kept(report, marked), self._lake, report, run)
+
+    def erase_quarantined(self, entity: str) -> None:
+        table = quarantined_lines(self._spark, self._lake, entity)
+        if table.dates():
+            searched = self._redactor.add_to(table.read(), F.col("line_text"))
+            marked = _redact(searched.withColumn("_expired", F.lit(False)), "line_text")
+            self._replace("quarantine", entity, table, marked)
 
-    def erase_raw(self, entity: str, loads: RawLoads) -> None:
+    def erase_raw(self, entity: str, loads: RawLoads, multiline: bool) -> None:
         """A rewritten load that was staged is noted as such again, so its correction stays."""
         ledger = staging_ledger(self._spark, self._lake, entity)
         due = ledger.changed(loads.versions)
-        for batch in loads.batches:
-            kept, days = self._erase("raw", entity, batch.rows, NAME_COLUMN[entity])
-            if days:
-                replace_raw_loads(kept, self._lake, entity, days)
-                rewritten = RawFiles(self._spark, self._lake.raw(entity), days - due.keys())
-                ledger.note(rewritten.versions())
+        rewritten = self._rewrite_loads(entity, loads) if multiline else self._rewrite_lines(entity)
+        for days in rewritten:
+            ledger.note(RawFiles(self._spark, self._lake.raw(entity), days - due.keys()).versions())
 
     def erase_staged(self, entity: str) -> None:
-        table = staged_table(self._spark, self._lake, entity)
-        if table.dates():
-            kept, days = self._erase("staged", entity, table.read(), NAME_COLUMN[entity])
-            if days:
-                table.replace(kept, days)
-
-    def _erase(
-        self, zone: str, table: str, rows: DataFrame, column: str
-    ) -> tuple[DataFrame, list[date | None]]:
-        """What is left of the loads with an expired name, and their days (null in a report)."""
+        table, column = staged_table(self._spark, self._lake, entity), NAME_COLUMN[entity]
+        if not table.dates():
+            return
+        marked = self._without_names(table.read(), column)
+        if RESCUED in marked.columns:
+            is_nameless = F.col(column).isNull() if column in marked.columns else F.lit(True)
+            searched = self._redactor.add_to_json(marked, F.when(is_nameless, F.col(RESCUED)))
+            marked = _redact(searched, RESCUED)
+        self._replace("staged", entity, table, marked)
+
+    def _rewrite_loads(self, entity: str, loads: RawLoads) -> Iterator[list[date]]:
+        """Write raw loads anew from their records, yielding the days as they are done."""
+        for batch in loads.batches:
+            marked = self._without_names(batch.rows, NAME_COLUMN[entity])
+            if days := self._count("raw", entity, marked):
+                kept = _kept(entity, marked).where(F.col("load_date").isin(days))
+                replace_raw_loads(kept, self._lake, entity, days)
+                yield days
+
+    def _rewrite_lines(self, entity: str) -> Iterator[list[date]]:
+        """Change or drop single lines of the raw files, misfiled ones too, and yield their days."""
+        edits = materialize(self._line_edits(entity, landed_lines(self._spark, self._lake, entity)))
+        if days := self._count("raw", entity, edits.withColumn("_expired", F.lit(True))):
+            replace_lines(edits)
+            yield days
+
+    def _line_edits(self, entity: str, lines: DataFrame) -> DataFrame:
+        """The lines that hold an expired name, each with its `replacement`."""
+        column, names, text = NAME_COLUMN[entity], F.col("names"), F.col("text")
+        is_utf8 = F.is_valid_utf8("line")
+        decoded = F.decode(F.col("line").cast("binary"), OTHER_ENCODING)
+        has_name = csv_text.fits_header(text, names) & F.array_contains(names, column)
+        name = F.when(has_name, csv_text.value_under(column, names, csv_text.split_fields(text)))
+        read = lines.withColumn("text", F.when(is_utf8, F.col("line")).otherwise(decoded))
+        searched = self._redactor.add_to(read, F.when(~has_name, text))
+        marked = self._expired.add_to(searched.withColumn("_name", name), "left")
+
+        emptied = csv_text.with_field_emptied(text, F.array_position(names, column))
+        left = F.when(F.col("_expired"), emptied).otherwise(F.col("_redacted"))
+        # Readers skip an empty line, so a record of nothing but the name keeps a pair of quotes.
+        record = F.when(left == "", '""').otherwise(left)
+        encoded = F.when(is_utf8, record.cast("binary")).otherwise(F.encode(record, OTHER_ENCODING))
+        replacement = encoded if entity in KEPT_WITHOUT_NAME else F.lit(None).cast("binary")
+        changed = marked.where(F.col("_expired") | F.col("_redacted").isNotNull())
+        return changed.select(*lines.columns, replacement.alias("replacement"))
+
+    def _without_names(self, rows: DataFrame, column: str) -> DataFrame:
         if column not in rows.columns:
-            return rows, []
-        marked = self._expired.add_to(rows.withColumn("_name", F.col(column)), "left")
-        day = F.lit(None).cast("date") if zone == "results" else F.col("load_date")
-        erased = dict(marked.where("_expired").groupBy(day).count().collect())
+            return rows.withColumn("_expired", F.lit(False))
+        joined = self._expired.add_to(rows.withColumn("_name", F.col(column)), "left")
+        is_expired = F.col("_expired").isNotNull()
+        changes = {column: F.when(~is_expired, F.col(column)), "_expired": is_expired}
+        return joined.withColumns(changes).drop("_name")
+
+    def _replace(self, zone: str, entity: str, table: DatedTable, marked: DataFrame) -> None:
+        if days := self._count(zone, entity, marked):
+            table.replace(_kept(entity, marked).where(F.col("load_date").isin(days)), days)
+
+    def _count(self, zone: str, table: str, marked: DataFrame) -> list[date | None]:
+        """Tally the marked rows, and return the days that have any."""
+        erased = dict(marked.where("_expired").groupBy("load_date").count().collect())
         self.tally += [(zone, table, *load) for load in erased.items()]
+        return list(erased)
+
+    @cached_property
+    def _redactor(self) -> Redactor:
+        return Redactor(self._expired.rows.select(F.col("_name").alias("name")))
+
+
+def _redact(searched: DataFrame, column: str) -> DataFrame:
+    """Put what a `Redactor` left in place of the column, and mark the rows that it changed."""
+    is_expired = F.col("_expired") | F.col("_redacted").isNotNull()
+    changes = {column: F.coalesce("_redacted", column), "_expired": is_expired}
+    return searched.withColumns(changes).drop("_redacted")
+
 
-        is_kept = F.col("_expired").isNull()
-        left = marked if table in KEPT_WITHOUT_NAME else marked.where(is_kept)
-        left = left if zone == "results" else left.where(day.isin(list(erased)))
-        nameless = left.withColumn(column, F.when(is_kept, F.col(column)))
-        return nameless.drop("_name", "_expired"), list(erased)
+def _kept(table: str, marked: DataFrame) -> DataFrame:
+    left = marked if table in KEPT_WITHOUT_NAME else marked.where(~F.col("_expired"))
+    return left.drop("_expired")

@@ -41,6 +41,11 @@ def staged_table(spark: SparkSession, lake: Lake, entity: str) -> DatedTable:
     return CatalogedTable(spark, lake.staged(entity), name=entity, catalogs=lake.catalogs)
 
 
+def quarantined_lines(spark: SparkSession, lake: Lake, entity: str) -> DatedTable:
+    """The raw lines that staging could not read."""
+    return DatedTable(spark, lake.quarantine(f"{entity}_lines"))
+
+
 def staging_ledger(spark: SparkSession, lake: Lake, entity: str) -> Ledger:
     """The version of each raw load that was last staged, or that a correction has superseded."""
     return Ledger(spark, lake.progress(f"raw_versions_{entity}"))
@@ -177,4 +182,4 @@ def backfill(
 
 def _quarantine(spark: SparkSession, lake: Lake, entity: str, loads: RawLoads) -> None:
     if loads.malformed is not None:
-        DatedTable(spark, lake.quarantine(f"{entity}_lines")).replace(loads.malformed, loads.dates)
+        quarantined_lines(spark, lake, entity).replace(loads.malformed, loads.dates)

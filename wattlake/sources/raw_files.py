@@ -2,14 +2,19 @@
 
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattlake.entities import ENTITIES
 from wattlake.functions.csv_text import header_names
+from wattlake.operators.frames import literal_frame
 from wattlake.operators.skew import shuffle_width
-from wattlake.sources import task_files
+from wattlake.sources import storage, task_files
+from wattlake.sources.lake import Lake
 from wattlake.sources.listing import LoadFiles
+from wattlake.sources.scratch import materialize, scratch_folder, scratch_scope
 
 # A file is divided among tasks in ranges of this size.
 SPLIT_BYTES = 16 * 1024 * 1024
@@ -32,16 +37,68 @@ class RawFiles(LoadFiles):
 
         Files of every size go through this one splitter. Their bytes are not checked or changed.
         """
-        start = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(SPLIT_BYTES)))
-        splits = (
-            self.listing.select("load_date", "file_path", "path", start.alias("start"))
-            .withColumn("end", F.col("start") + SPLIT_BYTES)
-            .repartition(shuffle_width(self.spark))
-            .sortWithinPartitions("load_date", "path", "start")
-        )
-        columns = "load_date date, file_path string, header binary, lines array<binary>"
-        chunks = _with_names(splits.mapInArrow(task_files.read_splits, columns))
-        return chunks.withColumn("lines", F.col("lines").cast("array<string>"))
+        return _chunks(self.listing).drop("path", "chunk_end")
+
+
+def landed_lines(spark: SparkSession, lake: Lake, entity: str) -> DataFrame:
+    """Each `line` of an entity's raw loads, and of its exports that were filed under other names.
+
+    A line has its `load_date`, its header's `names`, its file's `path`, and in `chunk_end` a
+    position soon after it.
+    """
+    listing, loads = _misfiled(spark, lake, entity), RawFiles(spark, lake.raw(entity))
+    if loads.folders:
+        listing = listing.union(loads.listing.select(listing.columns))
+    return _chunks(listing).withColumn("line", F.explode("lines")).drop("lines", "file_path")
+
+
+@scratch_scope()
+def replace_lines(edits: DataFrame) -> None:
+    """Put the bytes of its `replacement` in place of each of some `landed_lines`; null drops it.
+
+    All other bytes stay. Tasks first draft every changed file, and only then copy the drafts over
+    the originals, so a task that is retried never edits a file twice.
+    """
+    spark = edits.sparkSession
+    folder, tasks = storage.qualified(spark, scratch_folder(spark, "drafts")), shuffle_width(spark)
+    in_order = (
+        edits.select("path", "chunk_end", F.col("line").cast("binary"), "replacement")
+        .repartition(tasks, "path")
+        .sortWithinPartitions("path", "chunk_end")
+    )
+    draft = partial(task_files.draft_edited_files, folder=folder)
+    drafts = materialize(in_order.mapInArrow(draft, "path string, source string"))
+    copies = drafts.withColumn("target", F.col("path")).repartition(tasks)
+    outcomes = copies.mapInArrow(task_files.put_files, "path string, error string")
+    if failure := outcomes.agg(F.min(F.concat("path", F.lit(": "), "error"))).first()[0]:
+        raise OSError(f"Could not replace {failure}")
+
+
+def _misfiled(spark: SparkSession, lake: Lake, entity: str) -> DataFrame:
+    """Files such as `_clientes.csv`. Tasks list them, since Spark hides some of these names."""
+    zone = storage.qualified(spark, lake.path(lake.raw_prefix))
+    names = [name for name in storage.child_names(spark, zone) if name not in ENTITIES]
+    folders = literal_frame(spark, [[f"{zone}/{name}"] for name in names], "folder string")
+    files = folders.mapInArrow(task_files.walk_folders, "path string, length bigint")
+    day = F.regexp_extract("path", rf"/load_date=([^/]+)/[^/]*(?i:{entity})[^/]*\.csv\z", 1)
+    dated = files.withColumns({"load_date": day.try_cast("date"), "file_path": F.col("path")})
+    return dated.where(F.col("load_date").isNotNull() & (F.col("length") > 0))
+
+
+def _chunks(listing: DataFrame) -> DataFrame:
+    start = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(SPLIT_BYTES)))
+    splits = (
+        listing.select("load_date", "file_path", "path", start.alias("start"))
+        .withColumn("end", F.col("start") + SPLIT_BYTES)
+        .repartition(shuffle_width(listing.sparkSession))
+        .sortWithinPartitions("load_date", "path", "start")
+    )
+    columns = (
+        "load_date date, file_path string, path string, chunk_end bigint, header binary, "
+        "lines array<binary>"
+    )
+    chunks = _with_names(splits.mapInArrow(task_files.read_splits, columns))
+    return chunks.withColumn("lines", F.col("lines").cast("array<string>"))
 
 
 def _with_names(files: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.functions import csv_text
@@ -14,7 +14,7 @@ from wattlake.sources.csv_files import DIALECT, csv_writer
 from wattlake.sources.dated_table import MIN_ROWS_PER_FILE, SIZED_FILES, dates_in
 from wattlake.sources.export_lines import values_by_name
 from wattlake.sources.lake import Lake
-from wattlake.sources.listing import LoadVersion
+from wattlake.sources.listing import NO_LOCAL_CHECKSUMS, LoadVersion
 from wattlake.sources.raw_files import RawFiles
 from wattlake.sources.scratch import materialize
 
@@ -54,7 +54,7 @@ class RawLoads:
 
 def write_raw_loads(rows: DataFrame, lake: Lake, entity: str) -> None:
     """Land a table that has a `load_date` as raw CSV loads, replacing those days."""
-    writer = csv_writer(SIZED_FILES.distribute(rows, "load_date")).partitionBy("load_date")
+    writer = _raw_writer(SIZED_FILES.distribute(rows, "load_date")).partitionBy("load_date")
     writer.option("partitionOverwriteMode", "dynamic").save(lake.raw(entity), mode="overwrite")
 
 
@@ -63,7 +63,7 @@ def replace_raw_loads(rows: DataFrame, lake: Lake, entity: str, dates: Iterable[
     rows = materialize(rows)
     write_raw_loads(rows, lake, entity)
     for day in set(dates).difference(dates_in(rows)):
-        header_only = csv_writer(rows.drop("load_date").limit(0))
+        header_only = _raw_writer(rows.drop("load_date").limit(0))
         header_only.save(f"{lake.raw(entity)}/load_date={day}", mode="overwrite")
 
 
@@ -88,6 +88,11 @@ def read_raw_loads(
     return _read_multiline(files) if multiline else _read_by_line(files)
 
 
+def _raw_writer(rows: DataFrame) -> DataFrameWriter:
+    """Like landed files, these get no checksum files, which an edit would leave out of date."""
+    return csv_writer(rows).options(**NO_LOCAL_CHECKSUMS)
+
+
 def _read_by_line(files: RawFiles) -> RawLoads:
     """Read and check each line once. Columns, records and quarantine all come from that pass."""
     totals = Observation()

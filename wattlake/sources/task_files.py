@@ -10,9 +10,11 @@ import io
 import posixpath
 import shutil
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import cache
-from itertools import batched
+from itertools import batched, groupby
+from operator import itemgetter
 from typing import BinaryIO
 from uuid import uuid4
 
@@ -27,6 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 COPY_BUFFER_BYTES = 8 * 1024 * 1024
 CHUNK_BYTES, CHUNKS_PER_BATCH = 32 * 1024, 128
+LINES_PER_WRITE = 10_000
 COPY_COLUMNS = ("content", "source", "target")
 
 
@@ -46,7 +49,20 @@ class TaskFiles:
         children = store.get_file_info(fs.FileSelector(path))
         return sorted(child.base_name for child in children if child.is_file)
 
+    def sizes_below(self, folder: str) -> dict[str, int]:
+        """The size of each file at any depth, by its URI. A plain file has none below it."""
+        store, path = self._locate(folder)
+        if store.get_file_info(path).is_file:
+            return {}
+        found = store.get_file_info(fs.FileSelector(path, recursive=True))
+        return {folder + file.path.removeprefix(path): file.size for file in found if file.is_file}
+
     def put(self, source: pa.NativeFile, uri: str) -> None:
+        with self.create(uri) as target:
+            shutil.copyfileobj(source, target, COPY_BUFFER_BYTES)
+
+    @contextmanager
+    def create(self, uri: str) -> Iterator[pa.NativeFile]:
         """Write under a hidden name, then rename, so a retried task never shows half a file."""
         store, path = self._locate(uri)
         folder = posixpath.dirname(path)
@@ -55,7 +71,7 @@ class TaskFiles:
         target = store.open_output_stream(hidden, compression=None)
         try:
             with target:
-                shutil.copyfileobj(source, target, COPY_BUFFER_BYTES)
+                yield target
             store.move(hidden, path)
         except (OSError, pa.ArrowInvalid):
             store.delete_file(hidden)
@@ -88,6 +104,13 @@ def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"file_id": range(len(names)), "file_path": names})
 
 
+def walk_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each `folder` by the `path` and `length` of each file below it."""
+    for batch in batches:
+        for sizes in filter(None, map(TaskFiles().sizes_below, batch["folder"].to_pylist())):
+            yield pa.record_batch({"path": list(sizes), "length": list(sizes.values())})
+
+
 def split_lines(data: bytes) -> list[bytes]:
     """The non-empty lines, without their LF or CRLF. A lone CR is not a line end."""
     return list(filter(None, data.replace(b"\r\n", b"\n").split(b"\n")))
@@ -126,7 +149,8 @@ def read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with io.BufferedReader(files.open(path), COPY_BUFFER_BYTES // 8) as file:
             header = next_line(file)
             for lines in lines_between(file, start, end):
-                yield {**others, "header": header, "lines": lines}
+                place = {"path": path, "chunk_end": file.tell()}
+                yield {**others, **place, "header": header, "lines": lines}
 
     found = (chunk for batch in batches for split in batch.to_pylist() for chunk in chunks(**split))
     for rows in batched(found, CHUNKS_PER_BATCH):
@@ -145,6 +169,34 @@ def lines_between(file: BinaryIO, start: int, end: int) -> Iterator[list[bytes]]
             yield lines
 
 
+def draft_edited_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Replace the sorted edits of each `path` by the `source` in `folder` that has them applied."""
+    files = TaskFiles()
+    edits = (edit for batch in batches for edit in batch.to_pylist())
+    for path, of_file in groupby(edits, itemgetter("path")):
+        draft = f"{folder}/{uuid4().hex}"
+        with io.BufferedReader(files.open(path)) as file, files.create(draft) as target:
+            for lines in batched(edited_lines(file, of_file), LINES_PER_WRITE):
+                target.write(b"".join(lines))
+        yield pa.record_batch({"path": [path], "source": [draft]})
+
+
+def edited_lines(file: BinaryIO, edits: Iterable[Mapping]) -> Iterator[bytes]:
+    """A file's bytes, with each `line` below the header and up to its `chunk_end` replaced."""
+    next_line(file)
+    position = file.tell()
+    file.seek(0)
+    yield file.read(position)
+    for chunk_end, of_chunk in groupby(edits, itemgetter("chunk_end")):
+        replacements = {edit["line"]: edit["replacement"] for edit in of_chunk}
+        while position < chunk_end and (stored := file.readline()):
+            position += len(stored)
+            line = b"".join(split_lines(stored))
+            if (replacement := replacements.get(line, line)) is not None:
+                yield replacement + stored[len(line) :]
+    yield from file
+
+
 def put_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each row's `content`, or the file at its `source`, to its `target`, if it has one.
 
