@@ -92,6 +92,13 @@ def test_a_key_that_multiplies_is_spread_even_if_its_rows_are_few(spark):
         assert side.where("key = -1").select(SALT).distinct().count() > 32
 
 
+def test_the_same_input_gets_the_same_salts_in_every_run(spark):
+    key = F.when(F.col("id") % 9 < 3, F.col("id")).otherwise(-1 - F.col("id") % 3).alias("key")
+    facts, keys = spark.range(200_000).select(key), spark.range(-3, 0).toDF("key")
+    first, *others = (bag(salt_hot_keys(facts, keys, ["key"])[1]) for _ in range(4))
+    assert len(first) > 3 and all(other == first for other in others)
+
+
 @pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(10_000, True), (10, False)])
 def test_a_lookup_is_broadcast_only_within_its_size_limit(spark, max_bytes, is_broadcast):
     lookup = Lookup(keyed(spark, {"a": 1, None: 1}, "y"), ["key"], max_bytes)

@@ -84,7 +84,7 @@ def _hot_key_salts(
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     sampled = union_all(
         rows.select(*keys)
-        .sample(fraction, seed=side)
+        .sample(fraction=fraction, seed=side)
         .select(F.xxhash64(*keys).alias("key_hash"), F.lit(side).alias("side"))
         for side, rows in enumerate(sides)
     )
