@@ -2,12 +2,13 @@
 
 import io
 import math
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_duckdb(sql: str, data_dir: str | Path) -> pa.Table:
@@ -66,6 +67,21 @@ def rows_scanned(rows: DataFrame) -> int:
     return under(rows._jdf.queryExecution().executedPlan())
 
 
+def rows_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job, and count the rows that its stages wrote to shuffles."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+
+    def jobs() -> set[int]:
+        context.listenerBus().waitUntilEmpty()
+        return set(tracker.getJobIdsForGroup())
+
+    before = jobs()
+    job()
+    stages = {stage for new in jobs() - before for stage in tracker.getJobInfo(new).stageIds}
+    known = filter(tracker.getStageInfo, stages)
+    return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in known)
+
+
 def _types(table: pa.Table) -> dict[str, pa.DataType]:
     return {field.name: field.type for field in table.schema}
 

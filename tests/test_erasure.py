@@ -3,14 +3,18 @@
 All names and broken lines here are made up for the tests.
 """
 
+import gzip
 import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.comparison import rows_shuffled
 from tests.made_up import TRANSACTION_HEADER, bag, day, files_under, put_raw
 from wattlake.entities import CUSTOMERS, TRANSACTIONS
 from wattlake.operators.frames import literal_frame
+from wattlake.operators.joins import BROADCAST_BYTES, Lookup
 from wattlake.operators.redaction import Redactor
 from wattlake.plans.catalog import register_tables
 from wattlake.plans.catch_up import stage_changed_loads
@@ -21,6 +25,7 @@ from wattlake.plans.staging import quarantined_lines, stage_loads, staged_table
 from wattlake.sources import raw_files, results
 from wattlake.sources.dated_table import DatedTable
 from wattlake.sources.lake import Lake
+from wattlake.sources.raw_zone import OPEN_FILES_SETTING, read_raw_loads, write_raw_loads
 
 
 def files_with(lake, name):
@@ -124,3 +129,43 @@ def test_multiline_loads_that_cannot_be_written_back_stop_it_first(spark, lake):
     put_raw(lake, CUSTOMERS, 0, "nombre,Ciudad\nExpired,Alba\n")
     with pytest.raises(ValueError, match="written back"):
         erase_expired(spark, lake, 28, multiline=True)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 0])
+def test_loads_are_written_and_erased_without_a_shuffle(spark, lake, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(Lookup.__init__, "__defaults__", (broadcast_bytes,))
+    sales = spark.range(0, 20_000, numPartitions=2).select(
+        F.nullif(F.col("id") % 5_000, F.lit(0)).cast("string").alias("nombre_entidad"),
+        F.col("id").cast("string").alias("tipo_energia"),
+        F.lit(day(0)).alias("load_date"),
+    )
+    assert rows_shuffled(spark, lambda: write_raw_loads(sales, lake, TRANSACTIONS)) < 100
+    put_raw(lake, CUSTOMERS, 0, "nombre\n7\n")
+    put_raw(lake, CUSTOMERS, 30, "nombre\n8\n")
+    put_raw(lake, CUSTOMERS, 90, "nombre\n")
+    stage_loads(spark, lake, multiline=True)
+
+    assert rows_shuffled(spark, lambda: erase_expired(spark, lake, 28, multiline=True)) < 1_000
+
+    (raw,) = read_raw_loads(spark, lake, TRANSACTIONS, multiline=True).batches
+    expected = bag(sales.replace("7", None, "nombre_entidad"))
+    assert bag(raw.rows) == bag(staged_table(spark, lake, TRANSACTIONS).read()) == expected
+    (raw,) = read_raw_loads(spark, lake, CUSTOMERS, multiline=True).batches
+    assert bag(raw.rows) == {("8", day(30)): 1}
+    assert spark.conf.get(OPEN_FILES_SETTING) == "0"
+
+
+def test_a_compressed_report_stays_compressed_across_a_stop(spark, lake, monkeypatch):
+    put_raw(lake, CUSTOMERS, 0, "nombre\nExpired\n")
+    put_raw(lake, CUSTOMERS, 30, "nombre\nActive\n")
+    report = literal_frame(spark, [("Expired", 1), ("Active", 2)], "nombre_entidad string, n int")
+    saved = results.save_result(report.coalesce(1), lake, "sales_report", gzip=True)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(results, "csv_writer", stop)
+        erase_expired(spark, lake, 28, multiline=True)
+    erase_expired(spark, lake, 28, multiline=True)
+
+    (file,) = Path(saved.folder).glob("part-*")
+    assert gzip.decompress(file.read_bytes()) == b"nombre_entidad,n\nActive,2\n"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.brute_force import components_of, least_squares_day_effects, levenshtein
 from tests.comparison import plan_of
 from tests.made_up import bag, day
-from wattlake.operators import components
+from wattlake.operators import components, joins
 from wattlake.operators.edit_distance import near_pairs
 from wattlake.operators.fixed_effects import day_effects
 from wattlake.operators.frames import literal_frame
@@ -249,3 +249,12 @@ def test_a_crowded_key_whose_pairs_are_all_near_is_salted_and_loses_none(spark,
     sides = [literal_frame(spark, list(zip(texts)), "text string") for texts in (probes, targets)]
     found = near_pairs(*sides, 1, comparisons_per_text=2).select("probe", "target", "distance")
     assert sorted(map(tuple, found.collect())) == [(a, b, 1) for a in probes for b in targets]
+
+
+@pytest.mark.parametrize("words", [1, joins.FILTER_WORDS])
+def test_a_filtered_lookup_is_exact_however_full_its_filter_is(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    facts = spark.range(2_000).selectExpr("id", "string(nullif(id % 700, 0)) AS key")
+    table = facts.where("id % 9 = 0").withColumnRenamed("id", "value")
+    found = joins.Lookup(table, ["key"], max_bytes=0).add_to_few(facts)
+    assert bag(found) == bag(joins.join_null_safe(facts, table, ["key"], "left"))

@@ -2,9 +2,9 @@
 
 import operator
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from wattlake.operators.frames import union_all
@@ -13,6 +13,8 @@ from wattlake.sources.scratch import materialize
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 BYTES_PER_CELL = 16
+# A Bloom filter has this many words of 64 bits, and a key sets so many bits of one word.
+FILTER_WORDS, FILTER_BITS = 2**20, 4
 
 
 def join_null_safe(
@@ -66,6 +68,34 @@ class Lookup:
             return join_null_safe(facts, F.broadcast(self.rows), self.keys, how)
         return skew_join(facts, self.rows, self.keys, how, null_safe=True)
 
+    def add_to_few(self, facts: DataFrame) -> DataFrame:
+        """A left join for facts of which few match, with keys of the same types as here.
+
+        For a table that is too large to broadcast, a Bloom filter of fixed size is broadcast.
+        Only the facts that pass it are shuffled and joined; the others stay in their tasks.
+        """
+        if self.is_small:
+            return self.add_to(facts, "left")
+        word, bits = self._filter_place()
+        probed = facts.join(F.broadcast(self._filter), word == F.col("_word"), "left")
+        may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+        candidates = materialize(probed.where(may_match).drop("_word", "_bits"))
+        others = probed.where(~may_match).drop("_word", "_bits")
+        return union_all([self.add_to(candidates, "left"), others])
+
+    @cached_property
+    def _filter(self) -> DataFrame:
+        word, bits = self._filter_place()
+        by_word = self.rows.groupBy(word.alias("_word"))
+        return materialize(by_word.agg(F.bit_or(bits).alias("_bits")))
+
+    def _filter_place(self) -> tuple[Column, Column]:
+        """The word of the filter that a key belongs to, and its bits in that word."""
+        word, *places = (F.xxhash64(*self.keys, F.lit(seed)) for seed in range(FILTER_BITS + 1))
+        one = F.lit(1).cast("long")
+        bits = (F.call_function("shiftleft", one, F.pmod(at, 64).cast("int")) for at in places)
+        return F.pmod(word, FILTER_WORDS), reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+
 
 def as_of_join(
     events: DataFrame,

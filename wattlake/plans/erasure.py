@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from wattlake.entities import CUSTOMERS, NAME_COLUMN, TRANSACTIONS
 from wattlake.functions import csv_text
+from wattlake.functions.dates import today_utc
 from wattlake.operators.frames import literal_frame, stack, union_all
 from wattlake.operators.joins import Lookup
 from wattlake.operators.redaction import Redactor
 from wattlake.plans.staging import quarantined_lines, read_staged, staged_table, staging_ledger
 from wattlake.sources import results
-from wattlake.sources.dated_table import DatedTable, date_span
+from wattlake.sources.dated_table import DatedTable
 from wattlake.sources.lake import Lake
 from wattlake.sources.raw_files import RawFiles, landed_lines, replace_lines
 from wattlake.sources.raw_zone import RESCUED, RawBatch, RawLoads, read_raw_loads, replace_raw_loads
@@ -92,13 +93,25 @@ def _expired_names(
         ).select(F.col(NAME_COLUMN[entity]).alias("_name"), "load_date")
         for entity, loads in raw.items()
     }
-    is_customer = F.bool_or(F.col("entity") == CUSTOMERS).alias("is_customer")
-    names = materialize(
-        stack(mentions).groupBy("_name").agg(F.max("load_date").alias("load_date"), is_customer)
-    )
-    cutoff = date_span(names)[1] - timedelta(retention_days)
-    expired = names.dropna().where(F.col("is_customer") & (F.col("load_date") <= cutoff))
-    return Lookup(expired.select("_name", F.lit(True).alias("_expired")), ["_name"])
+    days = {
+        day
+        for entity, loads in raw.items()
+        for day in (*loads.dates, *staged_table(spark, lake, entity).dates())
+    }
+    cutoff = _last_day_with_rows(stack(mentions), days) - timedelta(retention_days)
+    # An older transaction neither makes a name a customer's nor keeps it from expiring.
+    recent = mentions[TRANSACTIONS].where(F.col("load_date") > cutoff)
+    names = mentions[CUSTOMERS].union(recent).dropna().groupBy("_name")
+    expired = names.agg(F.bool_and(F.col("load_date") <= cutoff).alias("_expired"))
+    return Lookup(expired.where("_expired"), ["_name"])
+
+
+def _last_day_with_rows(rows: DataFrame, days: Iterable[date]) -> date:
+    """Days are tried from the last, since a load may be empty. Without any row, it is today."""
+    for day in sorted(days, reverse=True):
+        if not rows.where(F.col("load_date") == day).isEmpty():
+            return day
+    return today_utc()
 
 
 class _Eraser:
@@ -181,14 +194,15 @@ class _Eraser:
     def _without_names(self, rows: DataFrame, column: str) -> DataFrame:
         if column not in rows.columns:
             return rows.withColumn("_expired", F.lit(False))
-        joined = self._expired.add_to(rows.withColumn("_name", F.col(column)), "left")
+        joined = self._expired.add_to_few(rows.withColumn("_name", F.col(column)))
         is_expired = F.col("_expired").isNotNull()
         changes = {column: F.when(~is_expired, F.col(column)), "_expired": is_expired}
         return joined.withColumns(changes).drop("_name")
 
     def _replace(self, zone: str, entity: str, table: DatedTable, marked: DataFrame) -> None:
         if days := self._count(zone, entity, marked):
-            table.replace(_kept(entity, marked).where(F.col("load_date").isin(days)), days)
+            kept = _kept(entity, marked).where(F.col("load_date").isin(days))
+            table.replace(kept, days, grouped=True)
 
     def _count(self, zone: str, table: str, marked: DataFrame) -> list[date | None]:
         """Tally the marked rows, and return the days that have any."""

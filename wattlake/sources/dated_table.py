@@ -28,14 +28,14 @@ def date_span(rows: DataFrame) -> tuple[date, date]:
     return (first, last) if first else (today_utc(),) * 2
 
 
-def is_grouped_by_date(rows: DataFrame) -> bool:
+def is_grouped_by_date(rows: DataFrame, min_rows: int = MIN_ROWS_PER_FILE) -> bool:
     """Whether a table is stored in such order that its tasks can write large files per load.
 
     Only the date column is read to find that out.
     """
     tasks = rows.select("load_date").withColumn("task", F.spark_partition_id())
     (rows_per_file,) = tasks.groupBy("task", "load_date").count().agg(F.avg("count")).first()
-    return (rows_per_file or 0) >= MIN_ROWS_PER_FILE
+    return (rows_per_file or 0) >= min_rows
 
 
 def dated_folders(spark: SparkSession, path: str, column: str = "load_date") -> dict[date, str]:
@@ -139,12 +139,12 @@ class DatedTable:
                 storage.move_file(self.spark, f"{folder}/{name}", target)
         self.files_changed()
 
-    def replace(self, rows: DataFrame, dates: Iterable[date]) -> None:
+    def replace(self, rows: DataFrame, dates: Iterable[date], *, grouped: bool = False) -> None:
         """Make `rows` the whole content of `dates`, emptying the dates that it has no row for."""
         outdated = set(self.dates()).intersection(dates)
         if outdated:
             outdated -= set(dates_in(rows, self.column))
-        self.publish(rows)
+        self.publish(rows, grouped=grouped)
         self.clear(outdated)
 
     def clear(self, dates: Iterable[date]) -> None:

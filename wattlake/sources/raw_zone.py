@@ -5,13 +5,14 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.functions import csv_text
 from wattlake.sources.csv_files import DIALECT, csv_writer
-from wattlake.sources.dated_table import MIN_ROWS_PER_FILE, SIZED_FILES, dates_in
+from wattlake.sources.dated_table import MIN_ROWS_PER_FILE, SIZED_FILES, is_grouped_by_date
 from wattlake.sources.export_lines import values_by_name
 from wattlake.sources.lake import Lake
 from wattlake.sources.listing import NO_LOCAL_CHECKSUMS, LoadVersion
@@ -25,6 +26,13 @@ COLUMN_NAME = r"(?!load_date$)[a-z0-9_]+"
 RESCUED = "rescued$"
 RESERVED_NAMES = ("load_date", RESCUED)
 KEEP_NULLS = {"ignoreNullFields": "false"}
+# Readers pack small raw files, so only tiny ones are worth a shuffle. One that holds line breaks
+# cannot be split, so there is an upper bound too.
+MIN_ROWS_PER_RAW_FILE, MAX_ROWS_PER_RAW_FILE = 1_000, 1_000_000
+# A task writes to this many days at once before it falls back on sorting its rows by day.
+OPEN_FILES_SETTING, OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 128
+
+_changing_settings = Lock()
 
 
 @dataclass(frozen=True)
@@ -54,15 +62,19 @@ class RawLoads:
 
 def write_raw_loads(rows: DataFrame, lake: Lake, entity: str) -> None:
     """Land a table that has a `load_date` as raw CSV loads, replacing those days."""
-    writer = _raw_writer(SIZED_FILES.distribute(rows, "load_date")).partitionBy("load_date")
-    writer.option("partitionOverwriteMode", "dynamic").save(lake.raw(entity), mode="overwrite")
+    if not is_grouped_by_date(rows, MIN_ROWS_PER_RAW_FILE):
+        rows = SIZED_FILES.distribute(rows, "load_date")
+    _write_days(rows, lake.raw(entity))
 
 
 def replace_raw_loads(rows: DataFrame, lake: Lake, entity: str, dates: Iterable[date]) -> None:
-    """Make `rows` the whole raw loads of `dates`. A day without any keeps only its header."""
-    rows = materialize(rows)
-    write_raw_loads(rows, lake, entity)
-    for day in set(dates).difference(dates_in(rows)):
+    """Make `rows` the whole raw loads of `dates`. A day without any keeps only its header.
+
+    The rows come from those loads, so each task writes back what it has read, without a shuffle.
+    """
+    written = Observation()
+    _write_days(rows.observe(written, F.collect_set("load_date").alias("days")), lake.raw(entity))
+    for day in set(dates).difference(written.get["days"]):
         header_only = _raw_writer(rows.drop("load_date").limit(0))
         header_only.save(f"{lake.raw(entity)}/load_date={day}", mode="overwrite")
 
@@ -88,6 +100,19 @@ def read_raw_loads(
     return _read_multiline(files) if multiline else _read_by_line(files)
 
 
+def _write_days(rows: DataFrame, folder: str) -> None:
+    """Write rows from the tasks that hold them. Their days are swapped in once all are done."""
+    settings, writer = rows.sparkSession.conf, _raw_writer(rows).partitionBy("load_date")
+    writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_ROWS_PER_RAW_FILE)
+    with _changing_settings:
+        before = settings.get(OPEN_FILES_SETTING)
+        settings.set(OPEN_FILES_SETTING, OPEN_FILES)
+        try:
+            writer.save(folder, mode="overwrite")
+        finally:
+            settings.set(OPEN_FILES_SETTING, before)
+
+
 def _raw_writer(rows: DataFrame) -> DataFrameWriter:
     """Like landed files, these get no checksum files, which an edit would leave out of date."""
     return csv_writer(rows).options(**NO_LOCAL_CHECKSUMS)

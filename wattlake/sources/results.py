@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,9 @@ from wattlake.sources.lake import Lake
 
 # Values may hold line breaks, so a result file cannot be split when read. This bounds its size.
 ROWS_PER_FILE = 2_000_000
+# A compressed run says so in its name, which outlasts a rewrite that stops with the folder empty.
+GZIP_SUFFIX = "-gzip"
+FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 class SavedResult(NamedTuple):
@@ -22,14 +25,17 @@ class SavedResult(NamedTuple):
     row_count: int
 
 
-def save_result(result: DataFrame, lake: Lake, name: str) -> SavedResult:
-    """Write a whole result to a new folder. Earlier runs stay, and a failed one leaves nothing."""
-    folder = f"{lake.results(name)}/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid4().hex[:8]}"
-    written = Observation()
+def save_result(result: DataFrame, lake: Lake, name: str, *, gzip: bool = False) -> SavedResult:
+    """Write a whole result to a new folder. Earlier runs stay, and a failed one leaves nothing.
+
+    With `gzip`, the same headed CSV is stored in `.csv.gz` files.
+    """
+    run = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid4().hex[:8]}{GZIP_SUFFIX if gzip else ''}"
+    folder, written = f"{lake.results(name)}/{run}", Observation()
     cells = map_columns(result, lambda field, value: value.cast("string"))
     counted = cells.observe(written, F.count("*").alias("rows"))
     with storage.new_folder(result.sparkSession, folder):
-        csv_writer(counted).option("maxRecordsPerFile", ROWS_PER_FILE).save(folder, mode="append")
+        _run_writer(counted, run).save(folder, mode="append")
     return SavedResult(folder, written.get["rows"])
 
 
@@ -73,8 +79,7 @@ def rewrite_result(rows: DataFrame, lake: Lake, name: str, run: str) -> None:
     spark, draft = rows.sparkSession, lake.temp(f"results/{name}/{run}")
 
     def write(source: DataFrame) -> None:
-        writer = csv_writer(source).option("maxRecordsPerFile", ROWS_PER_FILE)
-        writer.save(f"{lake.results(name)}/{run}", mode="overwrite")
+        _run_writer(source, run).save(f"{lake.results(name)}/{run}", mode="overwrite")
 
     if storage.is_complete(spark, draft):
         write(rows)
@@ -83,6 +88,11 @@ def rewrite_result(rows: DataFrame, lake: Lake, name: str, run: str) -> None:
         write(drafted)
 
 
+def _run_writer(rows: DataFrame, run: str) -> DataFrameWriter:
+    writer = csv_writer(rows).option("maxRecordsPerFile", ROWS_PER_FILE)
+    return writer.options(**FAST_GZIP) if run.endswith(GZIP_SUFFIX) else writer
+
+
 def _read_exactly(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
     # Spark reads an unquoted empty field as `nullValue`, which no quoted field can equal.
     reader = spark.read.options(**DIALECT, nullValue=uuid4().hex, lineSep="\n")
