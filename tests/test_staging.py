@@ -24,8 +24,9 @@ from wattlake.plans.evolution import replay_days
 from wattlake.plans.ingest import land_exports
 from wattlake.plans.staging import StagingReport, read_staged, staged_table
 from wattlake.quality.load_checks import load_sizes
-from wattlake.sources import raw_files, task_files
+from wattlake.sources import raw_files, raw_zone, task_files
 from wattlake.sources.dated_table import DatedTable, FileLayout, is_grouped_by_date
+from wattlake.sources.listing import LoadFiles
 from wattlake.sources.raw_zone import RESCUED, read_raw_loads, write_raw_loads
 from wattlake.sources.tables import CORRECTIONS, EXPORT_FILES, Tables
 
@@ -266,3 +267,25 @@ def test_compaction_changes_files_but_no_rows(spark, lake, layout, codec):
     for name in files:
         assert pq.read_metadata(Path(lake.root, name)).row_group(0).column(0).compression == codec
     assert bag(read_staged(spark, lake, TRANSACTIONS)) == bag(standardize(rows))
+
+
+def test_tasks_list_the_same_files_and_versions_as_spark(spark, lake):
+    names = ["a.csv", "100% #1?.csv", "ñ\xa0[x]{y}+;=@&'.csv", "9:30.csv", "_a=b.csv"]
+    for name in [*names, "_hidden.csv", ".hidden.csv", "b.CSV", "c.csv.bak"]:
+        put_raw(lake, CUSTOMERS, 0, "nombre\nAna\n", name)
+    put_raw(lake, CUSTOMERS, 1, "")
+    by_tasks = raw_files.RawFiles(spark, lake.raw(CUSTOMERS))
+    by_spark = LoadFiles(spark, lake.raw(CUSTOMERS), "*.csv")
+
+    assert by_tasks.listing.count() == len(names)
+    assert bag(by_tasks.listing[by_spark.listing.columns]) == bag(by_spark.listing)
+    assert by_tasks.versions() == by_spark.versions()
+    assert not [path for path in by_tasks.chunks().inputFiles() if path.endswith(".csv")]
+
+
+def test_a_large_day_of_small_files_is_parsed_by_several_tasks(spark, lake, monkeypatch):
+    monkeypatch.setattr(raw_zone, "MIN_ROWS_PER_FILE", 100)
+    for number in range(40):
+        put_raw(lake, CUSTOMERS, 0, "nombre\n" + "Ana\n" * 10, f"clientes.{number}.csv")
+    (batch,) = read_raw_loads(spark, lake, CUSTOMERS).batches
+    assert list(bag(batch.rows.select(F.spark_partition_id(), "nombre")).values()) == [100] * 4

@@ -10,7 +10,7 @@ from wattlake.plans.staging import StagingReport, stage_loads, staging_ledger
 from wattlake.session import run_concurrently
 from wattlake.sources.dated_table import dated_folders
 from wattlake.sources.lake import Lake
-from wattlake.sources.raw_files import RawFiles
+from wattlake.sources.raw_files import raw_versions
 
 
 def stage_changed_loads(
@@ -32,7 +32,7 @@ def stage_changed_loads(
     def catch_up(entity: str) -> StagingReport:
         ledger, root = staging_ledger(spark, lake, entity), lake.raw(entity)
         days = set(dated_folders(spark, root) if load_dates is None else load_dates)
-        seen = RawFiles(spark, root, days.intersection(ledger.dates())).versions()
+        seen = raw_versions(spark, root, days.intersection(ledger.dates()))
         due = sorted(days.difference(seen).union(ledger.changed(seen)))
         return stage_loads(spark, lake, due, entities=[entity], **options)[0]
 

@@ -17,7 +17,7 @@ from wattlake.plans.staging import quarantined_lines, read_staged, staged_table,
 from wattlake.sources import results
 from wattlake.sources.dated_table import DatedTable
 from wattlake.sources.lake import Lake
-from wattlake.sources.raw_files import RawFiles, landed_lines, replace_lines
+from wattlake.sources.raw_files import landed_lines, raw_versions, replace_lines
 from wattlake.sources.raw_zone import RESCUED, RawBatch, RawLoads, read_raw_loads, replace_raw_loads
 from wattlake.sources.scratch import materialize, scratch_scope
 
@@ -142,7 +142,7 @@ class _Eraser:
         due = ledger.changed(loads.versions)
         rewritten = self._rewrite_loads(entity, loads) if multiline else self._rewrite_lines(entity)
         for days in rewritten:
-            ledger.note(RawFiles(self._spark, self._lake.raw(entity), days - due.keys()).versions())
+            ledger.note(raw_versions(self._spark, self._lake.raw(entity), days - due.keys()))
 
     def erase_staged(self, entity: str) -> None:
         table, column = staged_table(self._spark, self._lake, entity), NAME_COLUMN[entity]

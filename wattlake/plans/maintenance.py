@@ -14,7 +14,7 @@ from wattlake.sources.dated_table import FileLayout, dates_in
 from wattlake.sources.lake import Lake
 from wattlake.sources.ledger import Ledger
 from wattlake.sources.listing import NO_FILES
-from wattlake.sources.raw_files import RawFiles
+from wattlake.sources.raw_files import raw_versions
 from wattlake.sources.scratch import materialize
 
 ONE_PLAIN_FILE = FileLayout(files=1, compression="none")
@@ -49,7 +49,7 @@ def publish_corrected(
     spark: SparkSession, lake: Lake, entity: str, loads: DataFrame, days: Sequence[date]
 ) -> None:
     """Publish the corrected loads of some days, so that no job brings their originals back."""
-    superseded = RawFiles(spark, lake.raw(entity), days).versions()
+    superseded = raw_versions(spark, lake.raw(entity), days)
     staged_table(spark, lake, entity).publish(loads)
     staging_ledger(spark, lake, entity).note(superseded)
     correction_ledger(spark, lake, entity).note(dict.fromkeys(days, NO_FILES) | superseded)

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from wattlake.operators.frames import literal_frame
 from wattlake.operators.skew import shuffle_width
 from wattlake.sources import storage, task_files
 from wattlake.sources.lake import Lake
-from wattlake.sources.listing import LoadFiles
+from wattlake.sources.listing import LoadFiles, LoadVersion
 from wattlake.sources.scratch import materialize, scratch_folder, scratch_scope
 
 # A file is divided among tasks in ranges of this size.
@@ -26,6 +26,17 @@ class RawFiles(LoadFiles):
     def __init__(self, spark: SparkSession, root: str, dates: Iterable[date] | None = None) -> None:
         super().__init__(spark, root, "*.csv", dates)
 
+    @cached_property
+    def listing(self) -> DataFrame:
+        """Tasks list the days and store what they find, as a load may have any number of files."""
+        root = storage.qualified(self.spark, self._root)
+        days = [(day, root + path.removeprefix(self._root)) for day, path in self.folders.items()]
+        files = literal_frame(self.spark, days, "load_date date, folder string").mapInArrow(
+            task_files.list_loads,
+            "load_date date, path string, file_path string, length bigint, modified_ms bigint",
+        )
+        return materialize(files).withColumn("modificationTime", F.timestamp_millis("modified_ms"))
+
     def headers(self) -> DataFrame:
         """The `names` in each file's header and whether it `has_data`, from its first bytes."""
         paths = self.listing.select("load_date", "path")
@@ -37,7 +48,13 @@ class RawFiles(LoadFiles):
 
         Files of every size go through this one splitter. Their bytes are not checked or changed.
         """
-        return _chunks(self.listing).drop("path", "chunk_end")
+        return _chunks(self.listing).drop("path")
+
+
+@scratch_scope()
+def raw_versions(spark: SparkSession, root: str, dates: Iterable[date]) -> dict[date, LoadVersion]:
+    """The present version of some raw loads."""
+    return RawFiles(spark, root, dates).versions()
 
 
 def landed_lines(spark: SparkSession, lake: Lake, entity: str) -> DataFrame:

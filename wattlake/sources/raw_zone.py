@@ -135,9 +135,9 @@ def _read_by_line(files: RawFiles) -> RawLoads:
     )
     batches = []
     for columns, days in _days_by_columns(checked).items():
-        chunks = checked.where(F.col("load_date").isin(days)).drop("file_path")
+        chunks = checked.where(F.col("load_date").isin(days))
         if totals.get["sound"] < MIN_ROWS_PER_FILE * totals.get["files"]:
-            chunks = SIZED_FILES.distribute(chunks, "load_date")
+            chunks = _packed_by_day(chunks, totals.get["sound"])
         batches.append(RawBatch(days, _records(chunks, columns)))
     malformed = (
         _lines(checked.where(F.col("malformed") > 0))
@@ -149,6 +149,18 @@ def _read_by_line(files: RawFiles) -> RawLoads:
     return RawLoads(files.versions(), batches, malformed, totals.get["malformed"] or 0)
 
 
+def _packed_by_day(chunks: DataFrame, most_lines: int) -> DataFrame:
+    """Gather the chunks of small files by day, with about one large file's lines in each task.
+
+    Sized by their compressed bytes, a million lines would be left for one task to parse.
+    """
+    if most_lines >= 2 * MIN_ROWS_PER_FILE:
+        tasks = chunks.agg(F.sum("sound")).first()[0] // MIN_ROWS_PER_FILE
+        if tasks > 1:
+            return chunks.repartitionByRange(tasks, "load_date", "file_path", "chunk_end")
+    return SIZED_FILES.distribute(chunks, "load_date")
+
+
 def _reason(line: Column) -> Column:
     fault = csv_text.malformed_reason(line, F.col("names"))
     return F.when(F.is_valid_utf8(line), fault).otherwise("bad_encoding")

@@ -8,6 +8,7 @@ file systems.
 import codecs
 import io
 import posixpath
+import re
 import shutil
 import sys
 from collections.abc import Iterable, Iterator, Mapping
@@ -16,6 +17,7 @@ from functools import cache
 from itertools import batched, groupby
 from operator import itemgetter
 from typing import BinaryIO
+from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -30,7 +32,11 @@ ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 COPY_BUFFER_BYTES = 8 * 1024 * 1024
 CHUNK_BYTES, CHUNKS_PER_BATCH = 32 * 1024, 128
 LINES_PER_WRITE = 10_000
+FILES_PER_BATCH = 10_000
 COPY_COLUMNS = ("content", "source", "target")
+# The file and folder names that Spark's readers pass over, and the characters that its URIs escape.
+HIDDEN_NAME = re.compile(r"/\.|/_[^/=]*(/|\Z)|\._COPYING_/")
+URI_ESCAPED = re.compile(r'[\s\x00-\x1f\x7f-\x9f"#%<>?\[\\\]^`{|}]')
 
 
 class TaskFiles:
@@ -49,13 +55,17 @@ class TaskFiles:
         children = store.get_file_info(fs.FileSelector(path))
         return sorted(child.base_name for child in children if child.is_file)
 
-    def sizes_below(self, folder: str) -> dict[str, int]:
-        """The size of each file at any depth, by its URI. A plain file has none below it."""
+    def files_below(self, folder: str) -> dict[str, fs.FileInfo]:
+        """Each file at any depth, by what follows `folder` in its URI. A plain file has none."""
         store, path = self._locate(folder)
         if store.get_file_info(path).is_file:
             return {}
         found = store.get_file_info(fs.FileSelector(path, recursive=True))
-        return {folder + file.path.removeprefix(path): file.size for file in found if file.is_file}
+        return {file.path.removeprefix(path): file for file in found if file.is_file}
+
+    def sizes_below(self, folder: str) -> dict[str, int]:
+        """The size of each file at any depth, by its URI."""
+        return {folder + name: file.size for name, file in self.files_below(folder).items()}
 
     def put(self, source: pa.NativeFile, uri: str) -> None:
         with self.create(uri) as target:
@@ -111,6 +121,26 @@ def walk_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"path": list(sizes), "length": list(sizes.values())})
 
 
+def list_loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the `folder` of each `load_date` by the visible, non-empty .csv files below it."""
+    files = TaskFiles()
+    found = (
+        {
+            "load_date": load["load_date"],
+            "path": load["folder"] + name,
+            "file_path": URI_ESCAPED.sub(lambda match: quote(match[0]), load["folder"] + name),
+            "length": file.size,
+            "modified_ms": file.mtime_ns // 1_000_000,
+        }
+        for batch in batches
+        for load in batch.to_pylist()
+        for name, file in files.files_below(load["folder"]).items()
+        if file.size and name.endswith(".csv") and not HIDDEN_NAME.search(name)
+    )
+    for rows in batched(found, FILES_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(rows)
+
+
 def split_lines(data: bytes) -> list[bytes]:
     """The non-empty lines, without their LF or CRLF. A lone CR is not a line end."""
     return list(filter(None, data.replace(b"\r\n", b"\n").split(b"\n")))
@@ -146,7 +176,8 @@ def read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files = TaskFiles()
 
     def chunks(path: str, start: int, end: int, **others: object) -> Iterator[dict]:
-        with io.BufferedReader(files.open(path), COPY_BUFFER_BYTES // 8) as file:
+        stored = files.open(path)
+        with io.BufferedReader(stored, min(stored.size() + 1, COPY_BUFFER_BYTES // 8)) as file:
             header = next_line(file)
             for lines in lines_between(file, start, end):
                 place = {"path": path, "chunk_end": file.tell()}
