@@ -1,5 +1,6 @@
 """Registering staged tables, and running SQL on them."""
 
+import gzip
 import os
 from pathlib import Path
 
@@ -203,3 +204,17 @@ def test_a_batch_carries_on_past_failures_and_keeps_earlier_results(spark, lake,
     saved = sorted(run.parent.name for run in Path(lake.path("results")).glob("*/*"))
     assert saved == ["statement_4", "statement_4", "statement_5", "statement_5"]
     assert read_result(spark, outcomes[3].folder).count() == 2
+
+
+def test_a_batch_saves_the_same_csv_in_a_fraction_of_the_space(spark, lake, database):
+    batch = ["SELECT nombre, id % 7 AS n FROM clientes, range(0, 5000, 1, 1) ORDER BY ALL"]
+
+    def saved(**options):
+        outcome = statements.run_batch(spark, lake, database, batch, **options).first()
+        assert read_result(spark, outcome.folder).count() == outcome.row_count == 10_000
+        (content,) = files_under(outcome.folder).values()
+        return content
+
+    compressed, plain = saved(), saved(gzip=False)
+    assert gzip.decompress(compressed) == plain
+    assert plain.startswith(b"nombre,n\n") and len(compressed) < len(plain) / 5

@@ -39,6 +39,7 @@ OPTIONS = {
     "--lake": {"required": True, "help": "the lake's root path or URI"},
     "--raw-prefix": {"default": "raw", "help": "the raw zone's folder (default: raw)"},
     "--database": {"default": "wattlake", "help": "the catalog database (default: wattlake)"},
+    "--gzip": {"action": "store_true", "help": "compress the saved CSV files"},
     "--no-crawl": {"action": "store_true", "help": "use the catalog as it was last saved"},
     "--date": {"type": date.fromisoformat, "help": "the load date (default: today in UTC)"},
     "--dates": {"type": date.fromisoformat, "nargs": "+", "help": "default: today in UTC"},
@@ -109,7 +110,7 @@ def report(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> bool:
 def sql(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> bool:
     """Run SQL statements and save each result, carrying on past any that fails."""
     _open_database(spark, lake, args)
-    outcomes = statements.run_batch(spark, lake, args.database, args.statement)
+    outcomes = statements.run_batch(spark, lake, args.database, args.statement, gzip=args.gzip)
     for outcome in outcomes.dropna(subset="folder").collect():
         _show_saved(spark, outcome.folder)
     return _show_outcomes(outcomes, "statement_no", save_result(outcomes, lake, "batch").folder)
@@ -162,7 +163,7 @@ COMMANDS: dict[Callable[..., bool], list[str]] = {
     compact: ["--dates", "--files", "--compression"],
     register: ["--database"],
     report: ["--database", "--no-crawl"],
-    sql: ["statement", "--database", "--no-crawl"],
+    sql: ["statement", "--database", "--no-crawl", "--gzip"],
     refresh: ["--dates"],
     erase: ["--retention-days", "--multiline"],
     query: ["name", "--tables", "--params"],

@@ -42,18 +42,19 @@ def run_as_text(spark: SparkSession, lake: Lake, database: str, statement: str)
 
 
 def run_batch(
-    spark: SparkSession, lake: Lake, database: str, statements: Sequence[str]
+    spark: SparkSession, lake: Lake, database: str, statements: Sequence[str], *, gzip: bool = True
 ) -> DataFrame:
     """Run statements in order and save each result; returns one outcome per statement.
 
-    A statement that fails is reported, saves nothing and does not stop the others.
+    A statement that fails is reported, saves nothing and does not stop the others. As text, results
+    are many times the size of their tables, so they are compressed unless `gzip` is off.
     """
     outcomes = []
     for number, statement in enumerate(statements, start=1):
         try:
             result = run_statement(spark, database, statement)
-            width = len(result.columns)
-            folder, rows = save_result(result, lake, f"statement_{number}") if width else (None, 0)
+            width, name = len(result.columns), f"statement_{number}"
+            folder, rows = save_result(result, lake, name, gzip=gzip) if width else (None, 0)
             outcomes.append((number, "succeeded", width, rows, None, folder))
         except (PySparkException, Py4JJavaError) as error:
             cause = error.java_exception.toString() if isinstance(error, Py4JJavaError) else error
