@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import plan_of
-from tests.made_up import day
+from tests.made_up import bag, day, sale, staged
+from wattlake.entities import CUSTOMERS, TRANSACTIONS
+from wattlake.operators import pairs, skew
 from wattlake.plans import reports
 from wattlake.plans.scratch_lakes import cataloged_lake
 from wattlake.registry import QUERIES
@@ -29,6 +31,18 @@ def test_the_sales_report_pushes_its_filter_and_reads_no_measure(tables):
     assert "Broadcast" not in plan
 
 
+@pytest.mark.parametrize(("size", "tasks"), [(1_000, 100), (2_000, 200)])
+def test_the_sales_join_gets_more_tasks_as_its_tables_grow(spark, monkeypatch, size, tasks):
+    monkeypatch.setattr(pairs, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 20)
+    names = list(map(str, range(size)))
+    sales = staged(spark, TRANSACTIONS, [sale(name, 0) for name in names])
+    customers = staged(spark, CUSTOMERS, [("CC", name, name, "Alba", day(0)) for name in names])
+    joined = pairs.sale_customer_pairs(sales, customers).select("nombre_entidad", "identificacion")
+    assert re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_of(joined)) == [str(tasks)] * 2
+    assert bag(joined) == dict.fromkeys(zip(names, names), 1)
+
+
 def test_a_date_filter_prunes_loads(tables):
     plan = plan_of(reports.totals_paid(tables[0].where(F.col("load_date") == day(0))))
     assert re.search(r"PartitionFilters: .*2024-01-01", plan)

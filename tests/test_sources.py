@@ -7,6 +7,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_scanned
 from tests.made_up import bag, day, files_under
+from wattlake.operators import skew
 from wattlake.operators.frames import literal_frame
 from wattlake.session import run_concurrently
 from wattlake.sources import scratch
@@ -118,6 +120,17 @@ def test_one_key_is_read_from_a_small_part_of_a_large_history(spark, tmp_path, k
     assert found.collect() == [("77", 77)]
 
 
+def test_no_task_sorts_all_the_rows_of_a_hot_key(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1_000)
+    table = GrowingTable(spark, str(tmp_path), PAIRS, ["key"])
+    numbers = spark.range(0, 8_000, numPartitions=16)
+    rows = numbers.selectExpr("if(id % 2 = 0, 'hot', string(id)) AS key", "1 AS value")
+    table.append(rows)
+    assert max(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) < 2_000
+    assert bag(table.read()) == bag(rows)
+    assert table.read(only=literal_frame(spark, [["hot"]], "key string")).count() == 4_000
+
+
 def test_tasks_reach_an_object_store_by_its_hadoop_address(tmp_path, monkeypatch):
     connections = []
 

@@ -35,11 +35,19 @@ def skew_join(
     *,
     null_safe: bool = False,
     hot_rows: int = HOT_KEY_ROWS,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """An inner or left equi-join whose hot keys are spread over all tasks."""
+    """An inner or left equi-join whose hot keys are spread over all tasks.
+
+    With `tasks`, both sides are shuffled into that many, whatever the session's settings.
+    """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}.")
-    left, right = salt_hot_keys(left, right, keys, split_right=how == "inner", hot_rows=hot_rows)
+    left, right = salt_hot_keys(
+        left, right, keys, split_right=how == "inner", hot_rows=hot_rows, tasks=tasks
+    )
+    if tasks:
+        left, right = (side.repartition(tasks, *keys, SALT) for side in (left, right))
     join = join_null_safe if null_safe else DataFrame.join
     return join(left, right, [*keys, SALT], how).drop(SALT)
 

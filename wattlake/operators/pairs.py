@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.operators.joins import Lookup, skew_join
+from wattlake.operators.skew import shuffle_width, tasks_to_sort
 from wattlake.operators.transactions import named_sales
 
 BY_NAME = ["nombre_entidad"]
@@ -16,11 +17,14 @@ PAIR_COLUMNS = [
     "sale_load_date",
     "customer_load_date",
 ]
+# A side with fewer rows is left for Spark to broadcast.
+BROADCAST_ROWS = 100_000
 
 
 def sale_customer_pairs(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     """Each sale with each customer record of its name, and the load date of both."""
-    return skew_join(_sales(transactions), _records(customers), BY_NAME).select(PAIR_COLUMNS)
+    sides = _sales(transactions), _records(customers)
+    return skew_join(*sides, BY_NAME, tasks=_join_tasks(*sides)).select(PAIR_COLUMNS)
 
 
 def pairs_added_by(transactions: DataFrame, customers: DataFrame, is_new: Column) -> DataFrame:
@@ -35,6 +39,17 @@ def pairs_added_by(transactions: DataFrame, customers: DataFrame, is_new: Column
     return pairs.unionByName(new_records.add_to(_sales(transactions.where(~is_new))))
 
 
+def _join_tasks(sales: DataFrame, records: DataFrame) -> int | None:
+    """The number of tasks for a join that has outgrown the session's shuffle partitions."""
+    row_count = 0
+    for side in (records, sales):
+        if (rows := side.count()) < BROADCAST_ROWS:
+            return None
+        row_count += rows
+    tasks = tasks_to_sort(row_count)
+    return tasks if tasks > shuffle_width(sales.sparkSession) else None
+
+
 def _sales(transactions: DataFrame) -> DataFrame:
     return named_sales(transactions).select(
         "nombre_entidad", "tipo_energia", F.col("load_date").alias("sale_load_date")

@@ -17,6 +17,8 @@ HOT_SHARES, HOT_KEY_ROWS = 1.5, 25_000
 SAMPLED_ROWS_PER_HOT_KEY = 100
 # Salts are hashed to tasks, so they must be well below a fair share to even out.
 SALTS_PER_SHARE = 8
+# A task sorts this many narrow rows in about 100 MB.
+ROWS_PER_TASK = 500_000
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -25,6 +27,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def tasks_to_sort(row_count: int) -> int:
+    """How many tasks it takes for the memory of each not to grow with the rows."""
+    return ceil(row_count / ROWS_PER_TASK)
+
+
 def scatter(rows: DataFrame, salts: Column | int) -> DataFrame:
     """Deal the rows out over `salts` values of `SALT`.
 
@@ -44,15 +51,18 @@ def salt_hot_keys(
     *,
     split_right: bool = False,
     hot_rows: int = HOT_KEY_ROWS,
+    tasks: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Add a `SALT` column to both sides, such that rows with equal keys share exactly one salt.
 
     A hot key gets salts in proportion to its size. Its rows are scattered over them, and its rows
     on the other side are copied to each. No other row is sorted or copied. With `split_right`, a
     key is scattered on whichever side has more of it; without, left rows are never copied, as
-    outer joins require.
+    outer joins require. The work is shared among `tasks`, by default the `shuffle_width`.
     """
-    hot_left, hot_right = _hot_key_salts([left, right] if split_right else [left], keys, hot_rows)
+    sides = [left, right] if split_right else [left]
+    tasks = tasks or shuffle_width(left.sparkSession)
+    hot_left, hot_right = _hot_key_salts(sides, keys, hot_rows, tasks)
     key_hash = F.xxhash64(*keys)
 
     def salts_in(hot: Mapping[int, int]) -> Column:
@@ -74,7 +84,7 @@ def salt_hot_keys(
 
 
 def _hot_key_salts(
-    sides: Sequence[DataFrame], keys: Sequence[str], hot_rows: int
+    sides: Sequence[DataFrame], keys: Sequence[str], hot_rows: int, tasks: int
 ) -> tuple[dict[int, int], dict[int, int]]:
     """The number of salts by key hash, for the keys to scatter on the first side and the second.
 
@@ -95,7 +105,7 @@ def _hot_key_salts(
 
     first, second = (F.count_if(F.col("side") == side) for side in (0, 1))
     work = first + second + at_least(first) * at_least(second)
-    tasks, total = shuffle_width(sampled.sparkSession), Observation()
+    total = Observation()
     largest = (
         sampled.groupBy("key_hash")
         .agg(work.alias("work"), (second > first).alias("on_second"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattlake.operators.frames import greatest_per_key, literal_frame, union_all
 from wattlake.operators.joins import join_null_safe
+from wattlake.operators.skew import tasks_to_sort
 from wattlake.sources import storage
 
 MARKER = "_written-"
@@ -94,6 +95,18 @@ class GrowingTable:
         """The table that a snapshot and the writes after it amount to."""
         return union_all(parts)
 
+    def _distributed(self, rows: DataFrame) -> DataFrame:
+        """Give each task a run of buckets and a bounded number of rows.
+
+        A hot key's rows compress too well to be divided by their bytes. Its bucket is cut
+        between the tasks that its rows come from, which parts even identical ones.
+        """
+        tasks = tasks_to_sort(rows.count())
+        if tasks <= 1:
+            return rows.hint("rebalance", BUCKET)
+        sourced = rows.withColumn("_source", F.spark_partition_id())
+        return sourced.repartitionByRange(tasks, BUCKET, "_source").drop("_source")
+
     def _bucket(self) -> Column:
         hashed = [F.expr(self.cluster_by)] if self.cluster_by else self.keys
         return F.pmod(F.hash(*hashed), F.lit(BUCKETS))
@@ -108,7 +121,7 @@ class GrowingTable:
 
     def _write(self, rows: DataFrame, write: Write) -> None:
         folder = f"{self.path}/{write.folder}"
-        clustered = rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET)
+        clustered = self._distributed(rows).sortWithinPartitions(BUCKET)
         clustered.write.parquet(folder, mode="overwrite")
         storage.write_text(self.spark, f"{folder}/{MARKER}{'-'.join(map(str, write))}")
 
@@ -141,6 +154,10 @@ class KeyedTable(GrowingTable):
             rows = union_all([rows.withColumn(DELETED, F.lit(False)), gone])
         self.append(rows, version)
 
+    def _distributed(self, rows: DataFrame) -> DataFrame:
+        """No key is hot here, so the rows need not be counted."""
+        return rows.hint("rebalance", BUCKET)
+
     def _combined(self, changes: Sequence[DataFrame]) -> DataFrame:
         if len(changes) == 1:
             return changes[0]
