@@ -69,6 +69,15 @@ def rows_scanned(rows: DataFrame) -> int:
 
 def rows_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
     """Run a job, and count the rows that its stages wrote to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, job))
+
+
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job, and count the rows that its stages read from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, job))
+
+
+def _stages_of(spark: SparkSession, job: Callable[[], object]) -> list:
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
 
     def jobs() -> set[int]:
@@ -79,7 +88,7 @@ def rows_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
     job()
     stages = {stage for new in jobs() - before for stage in tracker.getJobInfo(new).stageIds}
     known = filter(tracker.getStageInfo, stages)
-    return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in known)
+    return [context.statusStore().lastStageAttempt(n) for n in known]
 
 
 def _types(table: pa.Table) -> dict[str, pa.DataType]:

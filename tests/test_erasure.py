@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import rows_shuffled
+from tests.comparison import rows_read, rows_shuffled
 from tests.made_up import TRANSACTION_HEADER, bag, day, files_under, put_raw
 from wattlake.entities import CUSTOMERS, TRANSACTIONS
 from wattlake.operators.frames import literal_frame
@@ -169,3 +169,60 @@ def test_a_compressed_report_stays_compressed_across_a_stop(spark, lake, monkeyp
 
     (file,) = Path(saved.folder).glob("part-*")
     assert gzip.decompress(file.read_bytes()) == b"nombre_entidad,n\nActive,2\n"
+
+
+def test_loads_and_reports_are_read_few_times(spark, lake):
+    old = recent = reported = 1_000
+    put_raw(lake, CUSTOMERS, 0, "nombre\nExpired\n")
+    put_raw(lake, TRANSACTIONS, 0, "nombre_entidad,precio\n" + "Expired,1\n" * old)
+    put_raw(lake, TRANSACTIONS, 30, "nombre_entidad,precio\n" + "Active,1\n" * recent)
+    stage_loads(spark, lake, multiline=True)
+    report = literal_frame(spark, [("Expired", 1)] * reported, "nombre_entidad string, n int")
+    results.save_result(report, lake, "sales_report")
+
+    read = rows_read(spark, lambda: erase_expired(spark, lake, 28, multiline=True))
+
+    assert read < 4 * old + 4 * recent + reported + 500
+
+
+def test_repeats_count_and_rows_without_a_name_stay(spark, lake):
+    put_raw(lake, CUSTOMERS, 2, "nombre,ciudad\nExpired,Alba\nExpired,Alba\n,\nActive,\n")
+    put_raw(lake, TRANSACTIONS, 2, "nombre_entidad,precio\nExpired,1\nExpired,1\n,\n")
+    put_raw(lake, TRANSACTIONS, 3, "nombre_entidad,precio\nActive,1\n")
+    put_raw(lake, TRANSACTIONS, 30, "nombre_entidad,precio\n,\n")
+    stage_loads(spark, lake, multiline=True)
+    runs = [[("Expired", 1), ("Expired", 1), (None, 2)], [("Active", 3)], []]
+    frames = (literal_frame(spark, rows, "nombre_entidad string, n int") for rows in runs)
+    changed, *others = (results.save_result(rows, lake, "sales_report").folder for rows in frames)
+    untouched = list(map(files_under, others))
+
+    assert set(bag(erase_expired(spark, lake, 28, multiline=True))) == {
+        ("raw", CUSTOMERS, day(2), 2),
+        ("raw", TRANSACTIONS, day(2), 2),
+        ("staged", CUSTOMERS, day(2), 2),
+        ("staged", TRANSACTIONS, day(2), 2),
+        ("results", "sales_report", None, 2),
+    }
+    assert bag(results.read_result(spark, changed)) == {(None, "2"): 1}
+    assert list(map(files_under, others)) == untouched
+
+
+@pytest.mark.parametrize("customer", ["Expired", "Active"])
+def test_a_malformed_multiline_record_stops_it_before_any_change(spark, lake, customer):
+    put_raw(lake, CUSTOMERS, 0, f"nombre,ciudad\n{customer},Alba\n")
+    put_raw(lake, CUSTOMERS, 30, "nombre,ciudad\nActive,Alba,surplus\n")
+    put_raw(lake, TRANSACTIONS, 0, f"nombre_entidad,precio\n{customer},1\n")
+    before = files_under(lake.root)
+
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
+        erase_expired(spark, lake, 28, multiline=True)
+
+    assert files_under(lake.root) == before
+
+
+def test_a_rescued_name_is_erased_within_the_retention_period(spark, lake):
+    put_raw(lake, CUSTOMERS, 0, "nombre\nExpired\n")
+    put_raw(lake, TRANSACTIONS, 30, "Nombre,precio\nExpired,1\n")
+    stage_loads(spark, lake)
+
+    assert ("staged", TRANSACTIONS, day(30), 1) in bag(erase_expired(spark, lake, 28))

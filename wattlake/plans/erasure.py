@@ -4,7 +4,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from datetime import date, timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.entities import CUSTOMERS, NAME_COLUMN, TRANSACTIONS
@@ -34,6 +34,9 @@ ERASED_SCHEMA = "zone string, table_name string, load_date date, erased_rows big
 # A line that is not UTF-8 is read in this encoding, which gives every byte back.
 OTHER_ENCODING = "ISO-8859-1"
 
+# The rows that are to stay in some raw loads, and the days of those loads.
+type Rewrite = tuple[DataFrame, list[date]]
+
 
 @scratch_scope()
 def erase_expired(
@@ -63,14 +66,16 @@ def erase_expired(
     if multiline:
         _require_rewritable(batch for loads in raw.values() for batch in loads.batches)
 
-    expired = _expired_names(spark, lake, raw, retention_days)
-    eraser = _Eraser(spark, lake, expired)
+    expired, cutoff = _expired_names(spark, lake, raw, retention_days)
+    eraser, rewrites = _Eraser(spark, lake, expired, cutoff), {}
+    if multiline:
+        rewrites = {entity: eraser.plan_rewrites(entity, loads) for entity, loads in raw.items()}
     if not expired.is_empty:
         for report, column in reports.items():
             eraser.erase_report(report, column)
         for entity, loads in raw.items():
             eraser.erase_quarantined(entity)
-            eraser.erase_raw(entity, loads, multiline)
+            eraser.erase_raw(entity, loads, rewrites.get(entity))
             eraser.erase_staged(entity)
     erased = literal_frame(spark, eraser.tally, ERASED_SCHEMA)
     return erased.groupBy(erased.columns[:-1]).agg(F.sum("erased_rows").alias("erased_rows"))
@@ -80,13 +85,12 @@ def _require_rewritable(batches: Iterable[RawBatch]) -> None:
     for batch in batches:
         if RESCUED in batch.rows.columns:
             raise ValueError(f"The raw header of {batch.dates[0]} could not be written back.")
-        # A malformed record is noticed only when all of its columns are read.
-        batch.rows.write.format("noop").save(mode="overwrite")
 
 
 def _expired_names(
     spark: SparkSession, lake: Lake, raw: Mapping[str, RawLoads], retention_days: int
-) -> Lookup:
+) -> tuple[Lookup, date]:
+    """The names, and the last day before the retention period."""
     mentions = {
         entity: union_all(
             [read_staged(spark, lake, entity), *(batch.rows for batch in loads.batches)]
@@ -103,7 +107,7 @@ def _expired_names(
     recent = mentions[TRANSACTIONS].where(F.col("load_date") > cutoff)
     names = mentions[CUSTOMERS].union(recent).dropna().groupBy("_name")
     expired = names.agg(F.bool_and(F.col("load_date") <= cutoff).alias("_expired"))
-    return Lookup(expired.where("_expired"), ["_name"])
+    return Lookup(expired.where("_expired"), ["_name"]), cutoff
 
 
 def _last_day_with_rows(rows: DataFrame, days: Iterable[date]) -> date:
@@ -117,17 +121,30 @@ def _last_day_with_rows(rows: DataFrame, days: Iterable[date]) -> date:
 class _Eraser:
     """Each step takes the names out of some rows, marks those as `_expired`, and stores them."""
 
-    def __init__(self, spark: SparkSession, lake: Lake, expired: Lookup) -> None:
-        self._spark, self._lake, self._expired = spark, lake, expired
+    def __init__(self, spark: SparkSession, lake: Lake, expired: Lookup, cutoff: date) -> None:
+        self._spark, self._lake, self._expired, self._cutoff = spark, lake, expired, cutoff
         self.tally = []
 
+    def plan_rewrites(self, entity: str, loads: RawLoads) -> list[Rewrite]:
+        """Find the raw loads to write anew, in a pass that fails on any malformed record."""
+        rewrites = []
+        for batch in loads.batches:
+            marked = self._without_names(batch.rows, NAME_COLUMN[entity])
+            # A malformed record is noticed only when all of its columns are read.
+            if days := self._count("raw", entity, marked, also_read=batch.rows.columns):
+                rewrites.append((_kept(entity, marked).where(F.col("load_date").isin(days)), days))
+        return rewrites
+
     def erase_report(self, report: str, column: str) -> None:
+        """A run is searched up to its first expired name, and counted while it is rewritten."""
         for run in results.saved_runs(self._spark, self._lake, report):
             rows, is_unfinished = results.read_for_rewrite(self._spark, self._lake, report, run)
-            marked = self._without_names(rows, column)
-            undated = marked.withColumn("load_date", F.lit(None).cast("date"))
-            if self._count("results", report, undated) or is_unfinished:
-                results.rewrite_result(_kept(report, marked), self._lake, report, run)
+            marked, erased = self._without_names(rows, column), Observation()
+            if is_unfinished or not marked.where("_expired").isEmpty():
+                counted = marked.observe(erased, F.count_if("_expired").alias("rows"))
+                results.rewrite_result(_kept(report, counted), self._lake, report, run)
+                if erased_rows := erased.get["rows"]:
+                    self.tally.append(("results", report, None, erased_rows))
 
     def erase_quarantined(self, entity: str) -> None:
         table = quarantined_lines(self._spark, self._lake, entity)
@@ -136,11 +153,17 @@ class _Eraser:
             marked = _redact(searched.withColumn("_expired", F.lit(False)), "line_text")
             self._replace("quarantine", entity, table, marked)
 
-    def erase_raw(self, entity: str, loads: RawLoads, multiline: bool) -> None:
-        """A rewritten load that was staged is noted as such again, so its correction stays."""
+    def erase_raw(self, entity: str, loads: RawLoads, rewrites: list[Rewrite] | None) -> None:
+        """Carry out the planned `rewrites`, or without a plan edit single lines.
+
+        A rewritten load that was staged is noted as such again, so its correction stays.
+        """
         ledger = staging_ledger(self._spark, self._lake, entity)
         due = ledger.changed(loads.versions)
-        rewritten = self._rewrite_loads(entity, loads) if multiline else self._rewrite_lines(entity)
+        if rewrites is None:
+            rewritten = self._rewrite_lines(entity)
+        else:
+            rewritten = self._rewrite_loads(entity, rewrites)
         for days in rewritten:
             ledger.note(raw_versions(self._spark, self._lake.raw(entity), days - due.keys()))
 
@@ -148,21 +171,22 @@ class _Eraser:
         table, column = staged_table(self._spark, self._lake, entity), NAME_COLUMN[entity]
         if not table.dates():
             return
-        marked = self._without_names(table.read(), column)
+        rows = table.read()
+        if RESCUED not in rows.columns:
+            # Within the retention period, only a rescued field can hold an expired name.
+            rows = rows.where(F.col("load_date") <= self._cutoff)
+        marked = self._without_names(rows, column)
         if RESCUED in marked.columns:
             is_nameless = F.col(column).isNull() if column in marked.columns else F.lit(True)
             searched = self._redactor.add_to_json(marked, F.when(is_nameless, F.col(RESCUED)))
             marked = _redact(searched, RESCUED)
         self._replace("staged", entity, table, marked)
 
-    def _rewrite_loads(self, entity: str, loads: RawLoads) -> Iterator[list[date]]:
+    def _rewrite_loads(self, entity: str, rewrites: list[Rewrite]) -> Iterator[list[date]]:
         """Write raw loads anew from their records, yielding the days as they are done."""
-        for batch in loads.batches:
-            marked = self._without_names(batch.rows, NAME_COLUMN[entity])
-            if days := self._count("raw", entity, marked):
-                kept = _kept(entity, marked).where(F.col("load_date").isin(days))
-                replace_raw_loads(kept, self._lake, entity, days)
-                yield days
+        for kept, days in rewrites:
+            replace_raw_loads(kept, self._lake, entity, days)
+            yield days
 
     def _rewrite_lines(self, entity: str) -> Iterator[list[date]]:
         """Change or drop single lines of the raw files, misfiled ones too, and yield their days."""
@@ -200,13 +224,18 @@ class _Eraser:
         return joined.withColumns(changes).drop("_name")
 
     def _replace(self, zone: str, entity: str, table: DatedTable, marked: DataFrame) -> None:
-        if days := self._count(zone, entity, marked):
+        if days := self._count(zone, entity, marked.where("_expired")):
             kept = _kept(entity, marked).where(F.col("load_date").isin(days))
-            table.replace(kept, days, grouped=True)
+            # Where no row is deleted, there is no need to look for days that end up empty.
+            may_end_empty = [] if entity in KEPT_WITHOUT_NAME else days
+            table.replace(kept, may_end_empty, grouped=True)
 
-    def _count(self, zone: str, table: str, marked: DataFrame) -> list[date | None]:
+    def _count(
+        self, zone: str, table: str, marked: DataFrame, also_read: Iterable[str] = ()
+    ) -> list[date]:
         """Tally the marked rows, and return the days that have any."""
-        erased = dict(marked.where("_expired").groupBy("load_date").count().collect())
+        by_day = marked.groupBy("load_date").agg(F.count_if("_expired"), *map(F.count, also_read))
+        erased = {day: rows for day, rows, *_ in by_day.collect() if rows}
         self.tally += [(zone, table, *load) for load in erased.items()]
         return list(erased)
 
