@@ -1,13 +1,20 @@
 """The trading mart keeps its keys, and shows only runs that passed their checks."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.comparison import assert_matches_sql
-from tests.made_up import bag, sale, staged
+from tests.comparison import assert_matches_sql, rows_read
+from tests.made_up import bag, day, sale, staged, write_tables
 from wattlake.entities import CUSTOMERS, SUPPLIERS, TRANSACTIONS
 from wattlake.expected_sql import expected_sql
 from wattlake.market import mart
 from wattlake.market.queries import build_trading_mart
+from wattlake.sources.scratch import CONCURRENT_WRITERS
+from wattlake.sources.tables import Tables
+
+
+def no_rosters(spark):
+    return [staged(spark, entity, []) for entity in (CUSTOMERS, SUPPLIERS)]
 
 
 def test_the_query_matches_its_sql_with_one_key_for_each_member(spark, odd_dir):
@@ -39,3 +46,44 @@ def test_keys_last_and_a_failed_check_publishes_nothing(spark, lake, monkeypatch
     build("Ana", "Cris")
     assert keys() == [("Ana", 3), ("Cris", 2)]
     assert warehouse.table("quarantine").count() == 1
+
+
+def test_a_build_reads_few_times_and_keeps_nulls_and_repeats(spark, lake, tmp_path):
+    blank = (None, None, None, None, None, day(0))
+    rows = [sale("Ana", 0), sale(None, 0), sale("Ana", 0, "Infinity"), blank] * 500
+    transactions = Tables(spark, write_tables(tmp_path, {TRANSACTIONS: rows})).transactions
+    warehouse = mart.TradingMart(spark, lake)
+
+    read = rows_read(spark, lambda: warehouse.build(transactions, *no_rosters(spark)))
+
+    assert read < 4 * len(rows)
+    facts = warehouse.read().select("nombre_entidad", "party_key")
+    assert bag(facts) == {(None, 1): 500, ("Ana", 2): 500}
+    infinite = ("venta", "Ana", float("inf"), 1, "solar", day(0))
+    assert bag(warehouse.table("quarantine")) == {infinite: 500, blank: 500}
+    assert spark.conf.get(CONCURRENT_WRITERS) == "0"
+
+
+def test_empty_loads_give_an_empty_mart(spark, empty_dir):
+    assert build_trading_mart(spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("table", "damage", "message"),
+    [
+        ("facts", lambda rows: rows.limit(1), "1 of 2 rows"),
+        ("energies", lambda rows: rows.withColumn("energy_key", F.lit(2**40)), "energy_key"),
+        ("parties", lambda rows: rows.replace(1, None, "party_key"), "party_key"),
+    ],
+)
+def test_lost_facts_and_unsound_keys_fail(spark, lake, monkeypatch, table, damage, message):
+    warehouse = mart.TradingMart(spark, lake)
+    write = warehouse._write
+
+    def write_damaged(rows, name, run):
+        write(damage(rows) if name == table else rows, name, run)
+
+    monkeypatch.setattr(warehouse, "_write", write_damaged)
+    sales = [sale("Ana", 0), ("venta", "Ana", "1", "1", None, day(0))]
+    with pytest.raises(mart.FailedCheck, match=message):
+        warehouse.build(staged(spark, TRANSACTIONS, sales), *no_rosters(spark))

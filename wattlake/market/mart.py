Build the trading mart from one pass over its transactions

Symptom: build_trading_mart evaluated the corrected transactions four times and scanned the stored facts three times before publishing.
Evidence: On 4.8M input rows it read 39,632,967 rows in 36 scans. The stages for members, facts and quarantine each parsed every quantity and price again.
Fix: Parse the transactions once into a scratch table, split into usable and rejected rows and counted on the way. Take the fact count and both key validations from one scan of the stored facts. To offset the scratch table, compress it and release the dimensions' shuffle files early.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2395 -> 1696 s, shuffle 5.62 -> 5.65 GB, spill 0.00 -> 0.00 GB, read 5.95 -> 5.00 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 8952 -> 6093 s, shuffle 34.31 -> 34.44 GB, spill 0.00 -> 0.00 GB, read 35.30 -> 29.71 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 508 -> 570 MB; with hot keys, at 1 GB of input CPU 2224 -> 1702 s, shuffle 5.39 -> 5.42 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 4.65 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -13,7 +13,12 @@ from wattlake.operators.transactions import is_purchase, is_sale
 from wattlake.sources import storage
 from wattlake.sources.dated_table import SIZED_FILES
 from wattlake.sources.lake import Lake
-from wattlake.sources.scratch import materialize, scratch_scope
+from wattlake.sources.scratch import (
+    materialize,
+    materialize_split,
+    scratch_scope,
+    shuffles_released,
+)
 
 SCHEMAS = {
     "parties": (
@@ -52,22 +57,25 @@ class TradingMart:
         that was ever given stays, even if its party or source no longer trades.
         """
         run = self._last_run() + 1
-        is_fact = ((is_sale() | is_purchase()) & is_finite(line_total())).eqNullSafe(True)
+        is_fact = (is_sale() | is_purchase()) & is_finite(line_total())
+        (usable, usable_rows), (rejected, rejected_rows) = materialize_split(transactions, is_fact)
         role = F.when(is_sale(), "customer").otherwise("supplier")
         derived = {"role": role, "total_pagado": line_total()}
-        trades = transactions.where(is_fact).withColumns(derived)
-        members = materialize(trades.select("role", "nombre_entidad", "tipo_energia").distinct())
-
-        parties = _described(self._keyed("parties", members), customers, suppliers)
-        self._write(parties, "parties", run)
-        self._write(self._keyed("energies", members), "energies", run)
+        trades = usable.withColumns(derived)
+        traded = trades.select("role", "nombre_entidad", "tipo_energia").distinct()
+
+        with shuffles_released(self._spark):
+            members = materialize(traded)
+            parties = _described(self._keyed("parties", members), customers, suppliers)
+            self._write(parties, "parties", run)
+            self._write(self._keyed("energies", members), "energies", run)
         for name, (key, natural) in DIMENSIONS.items():
             keys = Lookup(self.table(name, run).select(key, *natural), natural)
             trades = keys.add_to(trades, "left")
         self._write(trades, "facts", run)
-        self._write(transactions.where(~is_fact), "quarantine", run)
+        self._write(rejected, "quarantine", run)
 
-        self._check(run, transactions.count())
+        self._check(run, usable_rows + rejected_rows)
         storage.write_text(self._spark, f"{self._root}/published/{run}")
 
     def table(self, name: str, run: int | None = None) -> DataFrame:
@@ -97,15 +105,28 @@ class TradingMart:
         return given.union(ranked.select(F.col("position") + last_key, *natural))
 
     def _check(self, run: int, input_rows: int) -> None:
-        facts = self.table("facts", run)
-        stored_rows = facts.count() + self.table("quarantine", run).count()
+        fact_rows, unresolved = self._audit_facts(run)
+        stored_rows = fact_rows + self.table("quarantine", run).count()
         if stored_rows != input_rows:
             raise FailedCheck(f"Facts and quarantine hold {stored_rows} of {input_rows} rows.")
         for name, (key, _) in DIMENSIONS.items():
-            unique = self.table(name, run).groupBy(key).count().where("count = 1")
-            if not facts.select(key).distinct().join(unique, key, "left_anti").isEmpty():
+            if key in unresolved:
                 raise FailedCheck(f"A {key} of the facts does not name one row of the {name}.")
 
+    def _audit_facts(self, run: int) -> tuple[int, list[str]]:
+        """From one scan, the number of stored facts and the key columns that fail to resolve."""
+        given = {
+            key: self.table(name, run).select(F.col(key).alias("value")).dropna()
+            for name, (key, _) in DIMENSIONS.items()
+        }
+        used = self.table("facts", run).unpivot([], list(given), "key", "value")
+        values = stack({"used": used, "given": stack(given, "key")}, "side")
+        counts = (F.count_if(F.col("side") == side).alias(side) for side in ("used", "given"))
+        by_value = values.groupBy("key", "value").agg(*counts).where("used > 0")
+        unresolved = F.collect_set(F.when(F.col("given") != 1, F.col("key")))
+        uses, keys = by_value.agg(F.sum("used"), unresolved).first()
+        return (uses or 0) // len(DIMENSIONS), keys
+
     def _write(self, rows: DataFrame, name: str, run: int) -> None:
         rows = rows.select(self.table(name, 0).columns)
         by_date = "load_date" if "load_date" in rows.columns else None

@@ -6,13 +6,14 @@ from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.sources import storage
 from wattlake.sources.lake import Lake
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+CONCURRENT_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 _open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -79,6 +80,26 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, written.get["rows"]
 
 
+def materialize_split(rows: DataFrame, condition: Column) -> list[tuple[DataFrame, int]]:
+    """Store the rows that meet `condition` and all others in one pass, each part with its count.
+
+    Each part has a folder of its own, so reading one does not scan the other.
+    """
+    spark, meets, written = rows.sparkSession, F.col("_meets"), Observation()
+    marked = rows.withColumn("_meets", condition.eqNullSafe(True))
+    parts = {"meeting": meets, "others": ~meets}
+    counted = marked.observe(written, *(F.count_if(parts[name]).alias(name) for name in parts))
+    folder, before = scratch_folder(spark, "table"), spark.conf.get(CONCURRENT_WRITERS)
+    # A task sorts its rows by folder unless it may open more files than there are parts.
+    spark.conf.set(CONCURRENT_WRITERS, 3)
+    try:
+        counted.write.parquet(folder, mode="append", partitionBy="_meets", compression="zstd")
+    finally:
+        spark.conf.set(CONCURRENT_WRITERS, before)
+    stored = spark.read.schema(marked.schema).parquet(folder)
+    return [(stored.where(parts[name]).drop("_meets"), written.get[name]) for name in parts]
+
+
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
