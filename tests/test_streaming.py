@@ -146,6 +146,35 @@ def test_sales_pairs(spark, lake, feed, odd_dir):
     assert read == {"batch=0", "batch=1"}
 
 
+def test_a_batch_of_sales_and_customers_is_read_once(spark, lake, feed):
+    sales = [sale("Ana", 0), sale("Ana", 0), sale("Bea", 0), sale(None, 0)]
+    records = [("cc", "1-2", "Ana", None, day(1))] * 2 + [(None, None, None, None, day(1))]
+    queries = []
+
+    def job(*sides):
+        queries.append(sales_pairs.pair_continuously(*sides, lake))
+        return queries[-1]
+
+    feed.deliver(job, transacciones=sales, clientes=records)
+
+    read = sum(batch.numInputRows for batch in queries[0].recentProgress)
+    assert 0 < read <= len(sales) + len(records)
+    pair = ("Ana", "CC", "12", None, "solar", day(0), day(1))
+    assert bag(sales_pairs.read_pairs(spark, lake)) == {pair: 4}
+
+
+def test_batches_may_lack_sales_customers_or_both(spark, lake, feed):
+    def job(*sides):
+        return sales_pairs.pair_continuously(*sides, lake)
+
+    feed.deliver(job, transacciones=[], clientes=[])
+    feed.deliver(job, transacciones=[sale("", 0)], clientes=[])
+    assert not bag(sales_pairs.read_pairs(spark, lake))
+    feed.deliver(job, transacciones=[sale(None, 1)], clientes=[(None, None, "", None, day(1))])
+    pair = ("", None, None, None, "solar", day(0), day(1))
+    assert bag(sales_pairs.read_pairs(spark, lake)) == {pair: 1}
+
+
 def test_spells(spark, lake, feed, odd_dir):
     spells = ActivitySpells(spark, lake)
     feed.deliver_odd_tables(spells.follow, TRANSACTIONS)

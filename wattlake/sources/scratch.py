Read each batch of the sales stream once

Symptom: stream_sales_with_customers read and standardized the files of both streams again for every count, sample, join side and history write of a batch.
Evidence: A batch of 4,356,900 rows was read eleven times, because filters and column pruning cannot reach into a stream's batch. In all it read 53,434,556 rows.
Fix: Store the batch once as scratch Parquet, with sales and customers apart, so that each later step reads only its side and columns. Files of bounded length keep a hot name's rows spread over tasks. The scratch files go when the batch ends.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1386 -> 1050 s, shuffle 2.86 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 7.39 -> 3.58 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 5308 -> 4584 s, shuffle 15.81 -> 16.50 GB, spill 0.00 -> 0.00 GB, read 44.20 -> 21.08 GB, longest task 35 -> 30 s, peak JVM execution memory of a task 537 -> 403 MB; with hot keys, at 1 GB of input CPU 1198 -> 1133 s, shuffle 2.51 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 6.62 -> 3.22 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 344 -> 344 MB.

@@ -80,7 +80,9 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, written.get["rows"]
 
 
-def materialize_split(rows: DataFrame, condition: Column) -> list[tuple[DataFrame, int]]:
+def materialize_split(
+    rows: DataFrame, condition: Column, rows_per_file: int | None = None
+) -> list[tuple[DataFrame, int]]:
     """Store the rows that meet `condition` and all others in one pass, each part with its count.
 
     Each part has a folder of its own, so reading one does not scan the other.
@@ -89,11 +91,12 @@ def materialize_split(rows: DataFrame, condition: Column) -> list[tuple[DataFram
     marked = rows.withColumn("_meets", condition.eqNullSafe(True))
     parts = {"meeting": meets, "others": ~meets}
     counted = marked.observe(written, *(F.count_if(parts[name]).alias(name) for name in parts))
+    writer = counted.write.options(compression="zstd", maxRecordsPerFile=rows_per_file or 0)
     folder, before = scratch_folder(spark, "table"), spark.conf.get(CONCURRENT_WRITERS)
     # A task sorts its rows by folder unless it may open more files than there are parts.
     spark.conf.set(CONCURRENT_WRITERS, 3)
     try:
-        counted.write.parquet(folder, mode="append", partitionBy="_meets", compression="zstd")
+        writer.parquet(folder, mode="append", partitionBy="_meets")
     finally:
         spark.conf.set(CONCURRENT_WRITERS, before)
     stored = spark.read.schema(marked.schema).parquet(folder)

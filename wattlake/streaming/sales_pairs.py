@@ -12,7 +12,7 @@ from wattlake.operators.transactions import named_sales
 from wattlake.sources import storage
 from wattlake.sources.keyed_table import GrowingTable
 from wattlake.sources.lake import Lake
-from wattlake.sources.scratch import scratch_scope
+from wattlake.sources.scratch import materialize_split, scratch_scope
 from wattlake.streaming.runner import start
 
 PAIRS_TABLE = "live_sales_report"
@@ -20,6 +20,9 @@ PAIRS_SCHEMA = (
     "nombre_entidad string, tipo_identificacion string, identificacion string, ciudad string, "
     "tipo_energia string, sale_load_date date, customer_load_date date"
 )
+# A hot name's rows compress too well to be shared among tasks by their bytes. A task takes only
+# so many files, so this bounds the rows that it gets of a stored batch.
+ROWS_PER_BATCH_FILE = 100_000
 
 
 def pair_continuously(
@@ -38,9 +41,11 @@ def pair_continuously(
     @scratch_scope()
     def pair(rows: DataFrame, batch_id: int) -> None:
         spark, folder = rows.sparkSession, f"{lake.curated(PAIRS_TABLE)}/batch={batch_id}"
+        # Any use of `rows` reads both streams' files again, whichever side or columns it needs.
+        parts = materialize_split(rows, F.col("entity") == TRANSACTIONS, ROWS_PER_BATCH_FILE)
         new, history = {}, {}
-        for entity, side in sides.items():
-            new[entity] = rows.where(F.col("entity") == entity).select(side.columns)
+        for (entity, side), (part, _) in zip(sides.items(), parts, strict=True):
+            new[entity] = part.select(side.columns)
             path = lake.curated(f"{PAIRS_TABLE}_{entity}")
             history[entity] = GrowingTable(spark, path, side.schema.toDDL(), BY_NAME)
         # The history takes a batch only after its pairs are complete, so no replay meets itself.
